@@ -19,7 +19,7 @@ def label_name(label: Column) -> Column:
 
 def is_usable_name(name: Column) -> Column:
     """Whether a label's name can be a score column: present, not empty and not part of the key."""
-    return name.isNotNull() & ~name.isin(*_UNUSABLE_NAMES)
+    return ~F.coalesce(name, F.lit("")).isin(*_UNUSABLE_NAMES)
 
 
 def topic_columns(topics: Sequence[str]) -> list[str]:

@@ -46,16 +46,22 @@ def may_match(text: Column, rules: Sequence[Rule] = RULES) -> Column:
 
 def redact(text: Column, rules: Sequence[Rule] = RULES) -> Column:
     """The text after all rules, each working on the result of the one before."""
-    cleaned = text
-    for rule in rules:
-        cleaned = rule.replace(cleaned)
-    return F.when(may_match(text, rules), cleaned).otherwise(text)
+    return F.when(may_match(text, rules), _stages(text, rules)[-1]).otherwise(text)
 
 
 def match_counts(text: Column, rules: Sequence[Rule] = RULES) -> Column:
     """How many replacements :func:`redact` makes, as an array with one count per rule."""
-    counts, cleaned = [], text
-    for rule in rules:
-        counts.append(rule.count(cleaned))
-        cleaned = rule.replace(cleaned)
+    counts = (
+        F.when(may_match(before, [rule]), rule.count(before)).otherwise(0) if before is text else rule.count(before)
+        for rule, before in zip(rules, _stages(text, rules)[:-1], strict=True)
+    )
     return F.when(may_match(text, rules), F.array(*counts)).otherwise(F.array_repeat(F.lit(0), len(rules)))
+
+
+def _stages(text: Column, rules: Sequence[Rule]) -> list[Column]:
+    """The text before and after each rule. The first, the costly search for mail addresses, has its own guard."""
+    first, *others = rules
+    stages = [text, F.when(may_match(text, [first]), first.replace(text)).otherwise(text)]
+    for rule in others:
+        stages.append(rule.replace(stages[-1]))
+    return stages

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 # Words that flip the sense of the next word in their sentence.
 NEGATORS = ("not", "no", "never")
+SENTENCE_ENDS = ".!?\n"
 
 _TOKEN = r"\p{L}+"
-_SENTENCE = r"[^.!?\n]+"
+_SENTENCE = f"[^{SENTENCE_ENDS}]+"
 
 
 def is_blank(text: Column) -> Column:
@@ -34,16 +35,22 @@ def sentences(text: Column) -> Column:
     return F.transform(parts, lambda part: F.regexp_extract_all(part, F.lit(_TOKEN), 0))
 
 
+def tokens_and_stops(text: Column) -> Column:
+    """The tokens with the characters that end sentences left between them."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_TOKEN}|[{SENTENCE_ENDS}]"), 0)
+
+
+def is_negated(sequence: Column, index: Column) -> Column:
+    """Whether the token at ``index`` follows a negating word; null for the first token."""
+    return F.get(sequence, index - 1).isin(*NEGATORS)
+
+
 def map_with_negation(sentence: Column, convert: Callable[[Column, Column], Column]) -> Column:
-    """Apply ``convert(token, negated)`` to each token of a sentence."""
-    return F.transform(
-        sentence,
-        lambda token, index: convert(token, F.coalesce(F.get(sentence, index - 1).isin(*NEGATORS), F.lit(False))),
-    )
-
-
-def phrases(token_column: str, length: int) -> Column:
-    """Every run of ``length`` consecutive tokens, joined by spaces, overlapping ones too."""
-    last_start = F.array_size(token_column) - (length - 1)
-    starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start))
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(token_column, start, length)))
+    """Apply ``convert(token, is_negated)`` to each token of a sentence."""
+    return F.transform(sentence, lambda token, index: convert(token, is_negated(sentence, index)))
+
+
+def phrase_at(sequence: Column, index: Column, length: int) -> Column:
+    """The ``length`` tokens from ``index`` on, joined by spaces; null if the text ends before that."""
+    parts = [part for offset in range(length) for part in (F.lit(" "), F.get(sequence, index + offset))]
+    return F.concat(*parts[1:])

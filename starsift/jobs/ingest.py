@@ -113,7 +113,7 @@ def stage_records(table: Table, batch: DataFrame, lines: DataFrame, keep_rejects
     """Stage a batch, and quarantine the bad pages and the records without id among its page ``lines``."""
     is_bad_page, error = F.col("state").isin(FAILED, MALFORMED), F.col(ERROR)
     rejects = lines.where(is_bad_page | F.expr("pos IS NOT NULL AND id IS NULL"))
-    described = rejects.select("market", "id", "fetch_id", "page", "pos", "state", "raw")
+    described = rejects.select("market", "id", "fetch_id", "page", "pos", "state", "raw").distinct()
     return stage(
         table,
         with_rejects(batch, described, F.when(is_bad_page, F.col("state")).otherwise(NULL_ID)),

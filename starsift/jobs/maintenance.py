@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from starsift.functions.privacy import RULES, Rule
 from starsift.jobs.outcome import Outcome, report, require
@@ -16,14 +15,6 @@ from starsift.sources.staging import stage, with_null_ids
 from starsift.sources.table import Contents, Table
 
 WEEK_FOLDERS = ("market", "iso_year", "iso_week")
-WEEKLY_REVIEWS = StructType(
-    [
-        *REVIEWS,
-        StructField("review_day", DateType()),
-        StructField("iso_year", IntegerType()),
-        StructField("iso_week", IntegerType()),
-    ]
-)
 
 
 def deduplicate_reviews(spark: SparkSession, *, reviews: str) -> Outcome:
@@ -79,5 +70,4 @@ def export_by_week(spark: SparkSession, *, reviews: str, output: str) -> Outcome
 
 def read_week(spark: SparkSession, export: str, iso_year: int, iso_week: int) -> DataFrame:
     """The reviews of one week from the folders that :func:`export_by_week` wrote."""
-    rows = Table(spark, export).read(WEEKLY_REVIEWS)
-    return rows.where((F.col("iso_year") == iso_year) & (F.col("iso_week") == iso_week))
+    return Table(spark, export).read_folders(iso_year=iso_year, iso_week=iso_week)

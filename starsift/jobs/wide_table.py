@@ -11,8 +11,16 @@ from pyspark.sql.types import StructType
 from starsift.jobs.outcome import Outcome, report, require
 from starsift.operators.keys import MESSAGE_ORDER, latest_messages
 from starsift.operators.merge import Merge
-from starsift.operators.wide import Country, check_countries, in_countries, wide_rows, with_market
-from starsift.schemas import COMPLAINT_SCORES, NEED_SCORES, REVIEWS, SENTIMENT, WIDE_REVIEW_COLUMNS
+from starsift.operators.wide import (
+    Country,
+    check_countries,
+    in_countries,
+    join_scores,
+    join_stored,
+    wide_columns,
+    with_market,
+)
+from starsift.schemas import COMPLAINT_SCORES, KEY, NEED_SCORES, REVIEWS, SENTIMENT, WIDE_REVIEW_COLUMNS
 from starsift.sources.staging import stage
 from starsift.sources.table import Step, Table
 
@@ -29,13 +37,12 @@ class ReviewTables:
     def __post_init__(self):
         require(**vars(self))
 
-    def with_schemas(self) -> dict[str, tuple[str, StructType]]:
-        """The location and schema of each table by name, reviews first."""
-        schemas = (REVIEWS, SENTIMENT, NEED_SCORES, COMPLAINT_SCORES)
-        return {name: (location, schema) for (name, location), schema in zip(vars(self).items(), schemas, strict=True)}
+    def with_schemas(self) -> list[tuple[str, StructType]]:
+        """The location and schema of each table, reviews first."""
+        return list(zip(vars(self).values(), (REVIEWS, SENTIMENT, NEED_SCORES, COMPLAINT_SCORES), strict=True))
 
     def read(self, spark: SparkSession, countries: Sequence[Country]) -> list[DataFrame]:
-        return [read_countries(spark, *source, countries) for source in self.with_schemas().values()]
+        return [read_countries(spark, *source, countries) for source in self.with_schemas()]
 
 
 def read_countries(spark: SparkSession, location: str, schema: StructType, countries: Sequence[Country]) -> DataFrame:
@@ -61,7 +68,7 @@ def build_wide_table(
     require(tables=tables, countries=countries, output=output)
     check_countries(countries)
     table = Table(spark, output)
-    rows = wide_rows(*tables.read(spark, countries), countries)
+    rows = wide_columns(join_stored(*tables.read(spark, countries)), countries)
     return report("build_wide_table", table, table.replace(rows, partition_by=["country"], step=step))
 
 
@@ -80,9 +87,10 @@ def refresh_wide_table(
         raise FileNotFoundError(f"there is no wide table at {output} to refresh; build it first")
     latest = latest_messages(messages.select("market", *WIDE_REVIEW_COLUMNS, *MESSAGE_ORDER))
     staged = stage(table, in_countries(latest, countries).select("country", *WIDE_REVIEW_COLUMNS))
-    _, *score_tables = tables.read(spark, countries)
+    keys = with_market(staged.rows, countries).select(*KEY)
+    score_tables = [scores.join(keys, KEY, "left_semi") for scores in tables.read(spark, countries)[1:]]
 
     def with_scores(unpublished: DataFrame) -> DataFrame:
-        return wide_rows(with_market(unpublished, countries), *score_tables, countries)
+        return wide_columns(join_scores(with_market(unpublished, countries), *score_tables), countries)
 
     return report("refresh_wide_table", table, Merge(("id", "country"), complete=with_scores).into(table, staged))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.text import map_with_negation, sentences
+from starsift.functions.text import SENTENCE_ENDS, is_negated, tokens_and_stops
 from starsift.jobs.outcome import Outcome, report, require
 from starsift.operators.keys import spread
 from starsift.operators.pairing import totals
@@ -17,10 +17,12 @@ def word_weights(reviews: DataFrame, min_occurrences: int = 5, smoothing: int =
     lexicon scorer would negate it. ``smoothing`` neutral votes pull rare words towards 0.
     """
     rated = spread(reviews.where("stars BETWEEN 1 AND 5 AND review IS NOT NULL").select("stars", "review"))
-    uses = map_with_negation(F.col("sentence"), lambda token, negated: F.struct(token, negated))
-    votes = rated.select(
-        ((F.col("stars").cast("double") - 3) / 2).alias("vote"), F.explode(sentences(F.col("review"))).alias("sentence")
-    ).select("vote", F.inline(uses).alias("word", "negated"))
+    votes = (
+        rated.select(F.expr("(double(stars) - 3) / 2 AS vote"), tokens_and_stops(F.col("review")).alias("sequence"))
+        .selectExpr("*", "posexplode_outer(sequence) AS (index, word)")
+        .where(~F.col("word").isin(*SENTENCE_ENDS))
+        .withColumn("negated", is_negated(F.col("sequence"), F.col("index")))
+    )
     weight = f"sum(IF(negated, -vote, vote)) / (count(*) + {smoothing}) AS weight"
     return totals(votes, ["word"], "count(*) AS occurrences", weight).where(F.col("occurrences") >= min_occurrences)
 

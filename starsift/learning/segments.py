@@ -39,7 +39,8 @@ def segment_reviews(
     """
     require(output=output)
     profiles = per_review(scores, *(f"max(`{label}`) AS `{label}`" for label in labels)).dropna()
-    points = materialize(profiles, "profiles")
+    # Parquet columns read back as nullable. Saying that these are not keeps the generated distance code short.
+    points = materialize(profiles, "profiles").withColumns({label: F.coalesce(label, F.lit(0.0)) for label in labels})
     centres = means = _seed(points, labels, segments)
     sizes = np.zeros(0, dtype=np.int64)
     for _ in range(max_steps if len(centres) else 0):
@@ -60,13 +61,13 @@ def segment_reviews(
 
 
 def _with_distances(points: DataFrame, labels: Sequence[str], centres: np.ndarray) -> DataFrame:
-    """Add the squared ``distances`` to the centres. As one constant, new centres reuse the generated code."""
-    squares = (
-        " + ".join(f"pow(`{label}` - centres[{index}][{axis}], 2)" for axis, label in enumerate(labels))
-        for index in range(len(centres))
-    )
-    placed = points.withColumn("centres", constant(centres.tolist(), "array<array<double>>"))
-    return placed.withColumn("distances", F.expr(f"array({', '.join(squares) or '0D'})")).drop("centres")
+    """Add the squared ``distances`` to the centres."""
+
+    def squared_distance(centre: list[float]) -> str:
+        offsets = (f"(`{label}` - {value!r}D)" for label, value in zip(labels, centre, strict=True))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    return points.withColumn("distances", F.expr(f"array({', '.join(map(squared_distance, centres.tolist())) or '0D'})"))
 
 
 def _with_nearest(points: DataFrame, labels: Sequence[str], centres: np.ndarray, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,15 +25,15 @@ from starsift.functions.text import tokens
 from starsift.jobs.outcome import log, require
 from starsift.operators.keys import current_texts
 from starsift.operators.pairing import MENTION, per_review, rows_of, totals
-from starsift.operators.topics import one_row_per_topic
 from starsift.schemas import COMPLAINTS, KEY, TOKEN_WEIGHTS
 from starsift.scoring.linear import BIAS, LinearSentimentScorer, LinearTopicScorer, sentiment_features
-from starsift.session import cached
+from starsift.session import cached, materialize
 from starsift.sources.table import Table
 
 VOCABULARY_SIZE = 50_000
 
 _AUC_BINS = 10_000
+_FITS_AT_ONCE = 6
 
 
 @dataclass(frozen=True)
@@ -56,29 +56,26 @@ def train_sentiment_model(
     """
     require(model=model, held_out_from=held_out_from)
     spark = reviews.sparkSession
-    earlier, later = _split_by_day(reviews, held_out_from)
-    labels = per_review(sentiment, "avg(sentiment_score) AS label").where("label IS NOT NULL")
-    examples = earlier.join(labels, KEY).select(sentiment_features(F.col("review")).alias("words"), "label")
-
-    with cached(examples):
-        mean, words = examples.agg(F.coalesce(F.avg("label"), F.lit(0.0)), F.max(F.array_size("words"))).first()
-        vocabulary, weights = [], [mean]
-        if words:
-            vocabulary, counts = _vectorize(examples)
-            vectors = Normalizer(inputCol="features", outputCol="unit").transform(counts)
-            ridge = LinearRegression(featuresCol="unit", regParam=0.01, solver="l-bfgs", maxIter=20, tol=1e-3)
-            fitted = ridge.fit(vectors)
-            weights = [*fitted.coefficients.toArray(), fitted.intercept]
+    earlier, later = _examples(reviews, per_review(sentiment, "avg(sentiment_score) AS label"), held_out_from)
+    training = earlier.where("label IS NOT NULL")
+    mean = training.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
+    vocabulary, vectors = _vectorize(training.select(sentiment_features(F.col("review")).alias("words"), "label"))
+    weights = [mean]
+    if vocabulary:
+        ridge = LinearRegression(featuresCol="unit", regParam=0.01, solver="l-bfgs", maxIter=20, tol=1e-3)
+        with cached(Normalizer(inputCol="features", outputCol="unit").transform(vectors).drop("features")) as unit:
+            fitted = ridge.fit(unit)
+        weights = [*fitted.coefficients.toArray(), fitted.intercept]
     table = _save(spark, model, vocabulary, {"sentiment_score": weights})
 
-    scored = LinearSentimentScorer.load(spark, model)(later)
-    predictions = _keep(table, "predictions", scored.selectExpr("market", "id", "sentiment_score AS predicted_score"))
-    quality = predictions.join(labels, KEY).agg(
-        F.count("*").alias("labelled_reviews"),
+    scored = LinearSentimentScorer.load(spark, model)(later).withColumnRenamed("sentiment_score", "predicted_score")
+    held_out = _keep(table, "predictions", scored.select("market", "id", "predicted_score", "label"))
+    quality = held_out.agg(
+        F.count("label").alias("labelled_reviews"),
         F.avg(F.abs(F.col("predicted_score") - F.col("label"))).alias("mean_absolute_error"),
         F.avg(F.abs(mean - F.col("label"))).alias("baseline_error"),
     )
-    return _trained(table, predictions, quality)
+    return _trained(table, held_out.drop("label"), quality)
 
 
 def train_topic_model(
@@ -96,33 +93,33 @@ def train_topic_model(
     """
     require(model=model, held_out_from=held_out_from)
     spark = reviews.sparkSession
-    earlier, later = _split_by_day(reviews, held_out_from)
     targets = [f"is_{label}" for label in labels]
     truth = per_review(scores, *(f"double(max(`{label}`) >= {MENTION}) AS is_{label}" for label in labels))
-    examples = earlier.join(truth, KEY).select(F.array_distinct(tokens(F.col("review"))).alias("words"), *targets)
-
-    with cached(examples):
-        classes = (F.expr(f"array(count_if({target} = 1), count_if({target} = 0)) AS {target}") for target in targets)
-        seen = examples.agg(F.max(F.array_size("words")).alias("words"), *classes).first()
-        vocabulary, vectors = _vectorize(examples) if seen["words"] else ([], None)
-
-        def fit(target: str) -> Sequence[float]:
-            positives, negatives = seen[target]
-            if not (vocabulary and positives and negatives):
-                return [*np.zeros(len(vocabulary)), math.log((positives + 1) / (negatives + 1))]
-            logistic = LogisticRegression(labelCol=target, family="binomial", regParam=0.01, maxIter=20, tol=1e-3)
-            fitted = logistic.fit(vectors.where(F.col(target).isNotNull()))
-            return [*fitted.coefficients.toArray(), fitted.intercept]
-
-        # The fits are independent and each waits on many short jobs, so they run side by side.
-        with ThreadPoolExecutor(len(targets)) as pool:
-            weights = list(pool.map(inheritable_thread_target(spark)(fit), targets))
-    table = _save(spark, model, vocabulary, dict(zip(labels, weights, strict=True)))
-
-    scored = one_row_per_topic(LinearTopicScorer.load(spark, model)(later, topics_of(labels)), labels)
-    predictions = _keep(table, "predictions", scored.selectExpr("market", "id", "label", "score AS probability"))
-    answers = truth.selectExpr(*KEY, rows_of("label, positive", (f"'{label}', is_{label}" for label in labels)))
-    return _trained(table, predictions, area_under_curve(predictions.join(answers, [*KEY, "label"])))
+    earlier, later = _examples(reviews, truth, held_out_from)
+    training = earlier.dropna(how="all", subset=targets)
+    seen = training.selectExpr(*(f"array(count_if({name} = 1), count_if({name} = 0)) AS {name}" for name in targets))
+    classes = seen.first()
+    vocabulary, vectors = _vectorize(training.select(tokens(F.col("review")).alias("words"), *targets))
+
+    def fit(target: str) -> Sequence[float]:
+        positives, negatives = classes[target]
+        if not (vocabulary and positives and negatives):
+            return [*np.zeros(len(vocabulary)), math.log((positives + 1) / (negatives + 1))]
+        logistic = LogisticRegression(labelCol=target, family="binomial", regParam=0.01, maxIter=20, tol=1e-3)
+        fitted = logistic.fit(vectors.where(F.col(target).isNotNull()))
+        return [*fitted.coefficients.toArray(), fitted.intercept]
+
+    # The fits are independent and each waits on many short jobs, so they run side by side.
+    with cached(vectors), ThreadPoolExecutor(_FITS_AT_ONCE) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(fit), target) for target in targets]
+        weights = {label: pending.result() for label, pending in zip(labels, fits, strict=True)}
+    table = _save(spark, model, vocabulary, weights)
+
+    scored = LinearTopicScorer.load(spark, model)(later, topics_of(labels))
+    per_label = (f"'{label}', scores[{index}], is_{label}" for index, label in enumerate(labels))
+    long = scored.selectExpr("market", "id", rows_of("label, probability, positive", per_label))
+    held_out = _keep(table, "predictions", long)
+    return _trained(table, held_out.drop("positive"), area_under_curve(held_out))
 
 
 def area_under_curve(pairs: DataFrame) -> DataFrame:
@@ -146,16 +143,20 @@ def area_under_curve(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _split_by_day(reviews: DataFrame, day: datetime.date | str) -> tuple[DataFrame, DataFrame]:
-    texts = current_texts(reviews.where(review_day().isNotNull()))
+def _examples(reviews: DataFrame, labels: DataFrame, day: datetime.date | str) -> tuple[DataFrame, DataFrame]:
+    """Each review's current text with its labels, if any: those dated before ``day``, and the others."""
     is_earlier = F.col("date") < parse_day(day).isoformat()
+    texts = materialize(current_texts(reviews.where(review_day().isNotNull())).join(labels, KEY, "left"), "examples")
     return texts.where(is_earlier), texts.where(~is_earlier)
 
 
 def _vectorize(examples: DataFrame) -> tuple[list[str], DataFrame]:
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-    fitted = counter.fit(examples)
-    return fitted.vocabulary, fitted.transform(examples).drop("words")
+    """The commonest of the examples' ``words``, ties broken by spelling, and which of them each example has."""
+    counts = examples.selectExpr("explode_outer(words) AS word").dropna().groupBy("word").count()
+    vocabulary = [word for word, _ in counts.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
+    if vocabulary:
+        examples = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True).transform(examples)
+    return vocabulary, examples.drop("words")
 
 
 def _save(spark: SparkSession, location: str, vocabulary: list[str], weights: Mapping[str, Sequence[float]]) -> Table:

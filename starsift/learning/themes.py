@@ -25,6 +25,7 @@ _THEMES = pa.schema(
 )
 _FACTOR_STEPS = 400
 _SHORT_LIST = 64
+_LONG_TEXT = 50
 
 
 def discover_themes(
@@ -72,11 +73,15 @@ def _vocabulary(texts: DataFrame, size: int, min_texts: int, languages: Sequence
 
 
 def _cooccurrence(texts: DataFrame, size: int) -> np.ndarray:
-    """Meetings of two words in different sentences of a text, each divided by the text's number of words."""
+    """Meetings of two words in different sentences of a text.
+
+    A text's meetings together weigh as much as it has words, up to a point, so that one essay cannot outvote
+    a thousand reviews.
+    """
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         words, sentence_lengths, owners, text_lengths = _unpack(batch)
-        weights = 1 / np.maximum(text_lengths, 1)
+        weights = np.minimum(text_lengths, _LONG_TEXT) / np.maximum(text_lengths, 1) ** 2
         _add_products(total, words, text_lengths, weights)
         _add_products(total, words, sentence_lengths, -weights[owners])
 

@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starsift.learning.sums import sum_over_tasks
-from starsift.operators.pairing import per_review
-from starsift.operators.wide import join_scores
+from starsift.operators.pairing import join_totals, per_review
 from starsift.schemas import COMPLAINTS, KEY, NEEDS
 from starsift.session import cached
 
@@ -25,7 +24,7 @@ def fit_topic_effects(reviews: DataFrame, needs: DataFrame, complaints: DataFram
     """
     topic_tables = {"needs": (needs, NEEDS), "complaints": (complaints, COMPLAINTS)}
     complete = {name: (rows.dropna(subset=list(labels)), labels) for name, (rows, labels) in topic_tables.items()}
-    means = join_scores(
+    means = join_totals(
         per_review(reviews.dropna(subset=["stars"]), "count(*) AS review_rows", "avg(double(stars)) AS stars"),
         *(
             per_review(rows, f"count(*) AS {name}_rows", *(f"avg(`{label}`) AS {label}_mean" for label in labels))

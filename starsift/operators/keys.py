@@ -1,6 +1,7 @@
 """Choosing and matching rows by key when one key may hold a large share of a table."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,10 +12,18 @@ from starsift.schemas import KEY
 from starsift.sources.files import Location
 
 MESSAGE_ORDER = ("published_at", "message_id")
+HOT_KEY_ROWS = 100_000
 
+_HOT_KEY_SAMPLE = 10
+_FEW_FILES = 64
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
+def keyed(rows: DataFrame) -> DataFrame:
+    """The rows with a whole key. It is the filter that a join infers, so plans with and without one share work."""
+    return rows.where("id IS NOT NULL AND market IS NOT NULL")
+
+
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's greatest row by ``order`` and then by its other columns, nulls lowest, plus any ``totals``.
 
@@ -29,26 +38,36 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str],
 
 def latest_messages(messages: DataFrame) -> DataFrame:
     """The last message of each review. Select the columns that you need first: all of them are shuffled."""
-    return greatest_per_key(messages.where("id IS NOT NULL"), KEY, MESSAGE_ORDER)
+    return greatest_per_key(keyed(messages), KEY, MESSAGE_ORDER)
 
 
 def current_texts(reviews: DataFrame) -> DataFrame:
     """Each review's key with its latest text that is not blank, and that text's date."""
-    scorable = reviews.where(F.col("id").isNotNull() & ~is_blank(F.col("review")))
+    scorable = keyed(reviews).where(~is_blank(F.col("review")))
     return greatest_per_key(scorable.select("market", "id", "date", "review"), KEY, ["date", "review"])
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table of one row per key, such that a hot key can be split over several tasks.
+def lookup(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``key`` such that a hot key can be split over several tasks.
 
-    Adaptive execution splits a join only if both sides come straight from a shuffle, and an aggregate that
-    is already partitioned by the key does not. Joining on the key's hash as well gives it that shuffle.
+    Adaptive execution splits a join only if both sides come straight from a shuffle. The result of an
+    aggregation or another join on the same key does not. Joining on the key's hash as well gives it one.
     """
     fingerprint = F.xxhash64(*key)
-    left, right = rows.withColumn("_key_hash", fingerprint), per_key.withColumn("_key_hash", fingerprint)
+    left, right = rows.withColumn("_key_hash", fingerprint), others.withColumn("_key_hash", fingerprint)
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 
+def has_hot_key(*tables: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> bool:
+    """Whether some review key has about ``hot_rows`` rows or more in these tables, judged by a sample of keys.
+
+    The answer only chooses between plans that give the same rows.
+    """
+    keys = reduce(DataFrame.union, (keyed(rows).select(*KEY) for rows in tables))
+    sampled = keys.sample(min(1.0, _HOT_KEY_SAMPLE / hot_rows), seed=0)
+    return not sampled.groupBy(*KEY).count().where(F.col("count") >= _HOT_KEY_SAMPLE).isEmpty()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores before costly per-row work.
 
@@ -57,10 +76,10 @@ def spread(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = rows.inputFiles()
-    if not files or 2 * len(files) > cores:
+    if not files or 2 * len(files) >= cores or len(files) > _FEW_FILES:
         return rows
     row_groups = sum(Location(spark, file, escaped=True).size() // _ROW_GROUP_BYTES + 1 for file in files)
-    return rows if 2 * row_groups > cores else rows.repartition(cores)
+    return rows if 2 * row_groups >= cores else rows.repartition(cores)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

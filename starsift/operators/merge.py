@@ -48,23 +48,25 @@ class Merge:
 
         marked = batch.selectExpr("*", "true AS _matched").alias("batch")
         kept = stored.alias("stored").join(marked, self._same_key(), "left").selectExpr(*map(merged, stored.columns))
-        stored_keys = stored.select(*self.key).distinct().alias("stored")
-        unmatched = batch.alias("batch").join(stored_keys, self._same_key(), "left_anti")
+        matched_keys = self._matched(stored.select(*self.key), batch).distinct().alias("stored")
+        unmatched = batch.alias("batch").join(matched_keys, self._same_key(), "left_anti")
         return kept.unionByName(self.complete(unmatched) if self.complete else unmatched, allowMissingColumns=True)
 
     def into(self, table: Table, batch: Staged, step: Step | None = None) -> Version:
         """Merge a staged batch into a table, rewriting only the files that hold one of its keys."""
         if not batch.counts["rows_staged"]:
             return table.extend(batch.contents, batch.counts, step)
-        keys = batch.rows.select(*self.key).alias("batch")
         return table.rewrite(
-            select=lambda stored: stored.alias("stored").join(keys, self._same_key(), "left_semi"),
+            select=lambda stored: self._matched(stored, batch.rows),
             change=lambda stored: self.apply(stored, batch.rows),
             schema=batch.contents.schema,
             counts=batch.counts,
             step=step,
         )
 
+    def _matched(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return stored.alias("stored").join(batch.select(*self.key).alias("batch"), self._same_key(), "left_semi")
+
     def _same_key(self) -> Column:
         equals = "<=>" if self.null_safe else "="
         return F.expr(" AND ".join(f"stored.{quoted(name)} {equals} batch.{quoted(name)}" for name in self.key))

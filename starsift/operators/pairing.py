@@ -6,10 +6,12 @@ shrinks before the shuffle instead of growing after it.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.keys import keyed
 from starsift.schemas import KEY
 
 # A review mentions a topic if its score is at least this.
@@ -23,7 +25,7 @@ def totals(rows: DataFrame, by: Sequence[str | Column], *aggregates: str) -> Dat
 
 def per_review(rows: DataFrame, *aggregates: str, by: Sequence[str | Column] = ()) -> DataFrame:
     """Totals per review key and ``by``. Rows without id match nothing and are left out."""
-    return totals(rows.where("id IS NOT NULL"), [*KEY, *by], *aggregates)
+    return totals(keyed(rows), [*KEY, *by], *aggregates)
 
 
 def review_totals(reviews: DataFrame, *by: str | Column) -> DataFrame:
@@ -56,6 +58,11 @@ def topic_totals(scores: DataFrame, table: str, labels: Sequence[str]) -> DataFr
     )
 
 
+def join_totals(*per_key: DataFrame) -> DataFrame:
+    """Put totals side by side for the keys that all of them have. Folded rows have no hot key left."""
+    return reduce(lambda joined, other: joined.join(other, KEY), per_key)
+
+
 def mentions_any(labels: Sequence[str]) -> str:
     """SQL for whether a row mentions one of the labels; null rather than false if some scores are null."""
     return "(" + " OR ".join(f"`{label}` >= {MENTION}" for label in labels) + ")"

@@ -27,16 +27,10 @@ def count_personal_data(
     rows: DataFrame, columns: Sequence[str] = TEXT_FIELDS, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """Per market, column and kind: how many matches redaction would replace, and in how many rows."""
-    per_row = rows.select("market", F.concat(*(match_counts(F.col(name), rules) for name in columns)).alias("matches"))
-    # Most rows have the same counts, so they are folded before each becomes a row per column and kind.
-    cells = per_row.groupBy("market", "matches").count().selectExpr("*", "posexplode(matches) AS (cell, found)")
-    totals = cells.groupBy("market", "cell").agg(
-        F.expr("sum(found * count) AS match_count"), F.expr("sum(IF(found > 0, count, 0)) AS rows_affected")
-    )
-    return totals.select(
-        "market",
-        F.get(constant([name for name in columns for _ in rules]), "cell").alias("column_name"),
-        F.get(constant([rule.kind for _ in columns for rule in rules]), "cell").alias("kind"),
-        "match_count",
-        "rows_affected",
+    texts = rows.unpivot("market", list(columns), "column_name", "text")
+    found = texts.select("*", F.posexplode_outer(match_counts(F.col("text"), rules)).alias("rule", "matches"))
+    counted = found.groupBy("market", "column_name", "rule").agg(
+        F.sum("matches").alias("match_count"), F.count_if(F.col("matches") > 0).alias("rows_affected")
     )
+    kind = F.get(constant([rule.kind for rule in rules]), "rule").alias("kind")
+    return counted.select("market", "column_name", kind, "match_count", "rows_affected")

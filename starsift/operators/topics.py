@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant
 from starsift.functions.labels import is_usable_name, label_name
-from starsift.operators.keys import collect_at_most, lookup
+from starsift.operators.keys import collect_at_most
 
 MAX_LABEL_COLUMNS = 1_000
 
@@ -40,14 +40,11 @@ def label_report(scores: DataFrame) -> DataFrame:
     A label is ``unusable`` if it cannot name a column, and ``shared`` if another spelling names the same one.
     """
     labels = with_column_name(scores.groupBy("topic_table", "label").agg(F.count("*").alias("row_count")))
-    column = ["topic_table", "column_name"]
-    spellings = labels.groupBy(*column).agg(F.count("row_count").alias("spellings"))
-    status = (
-        F.when(~is_usable_name(F.col("column_name")), "unusable").when(F.col("spellings") > 1, "shared").otherwise("ok")
-    )
-    return lookup(labels, spellings, column).select(
-        "topic_table", "label", "column_name", status.alias("status"), "row_count"
-    )
+    usable = is_usable_name(F.col("column_name"))
+    # Unusable labels may be many and all have the same name, so they are kept out of each other's window.
+    same_column = Window.partitionBy("topic_table", "column_name", F.when(~usable, F.col("label")))
+    status = F.when(~usable, "unusable").when(F.count("*").over(same_column) > 1, "shared").otherwise("ok")
+    return labels.select("topic_table", "label", "column_name", status.alias("status"), "row_count")
 
 
 def one_row_per_topic(scored: DataFrame, topics: Sequence[str]) -> DataFrame:

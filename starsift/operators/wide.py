@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant
 from starsift.functions.labels import quoted
-from starsift.operators.keys import collect_at_most
+from starsift.operators.keys import collect_at_most, has_hot_key, lookup
 from starsift.schemas import KEY, WIDE
 
 MAX_COUNTRIES = 1_000
@@ -62,18 +62,26 @@ def with_market(rows: DataFrame, countries: Sequence[Country]) -> DataFrame:
     return rows.withColumn("market", constant(markets, _TEXT_MAP)[F.col("country")])
 
 
-def join_scores(reviews: DataFrame, *score_tables: DataFrame) -> DataFrame:
-    """One row per combination of a review with a row of its key from each score table."""
-    return reduce(lambda joined, scores: joined.join(scores, KEY), score_tables, reviews)
+def join_scores(reviews: DataFrame, *score_tables: DataFrame, hot_keys: bool = True) -> DataFrame:
+    """One row per combination of a review with a row of its key from each score table.
 
+    Without ``hot_keys`` each table is shuffled once and all joins run in one stage, but Spark could split a
+    hot key only in the first of them. With it, every join can be split. The score tables are then joined
+    first, narrowest first, so that the text is still shuffled only once.
+    """
+    if not hot_keys:
+        return reduce(lambda joined, scores: joined.join(scores, KEY), score_tables, reviews)
+    narrowest_first = sorted(score_tables, key=lambda scores: len(scores.columns))
+    all_scores = reduce(lambda joined, scores: lookup(scores, joined, KEY, "inner"), narrowest_first)
+    own_columns = (quoted(name) for rows in (reviews, *score_tables) for name in rows.columns if name not in KEY)
+    return lookup(reviews, all_scores, KEY, "inner").selectExpr(*KEY, *own_columns)
 
-def wide_columns(joined: DataFrame) -> DataFrame:
-    """The 29 columns of the wide table, in order."""
-    return joined.selectExpr(*map(quoted, WIDE.names))
 
+def wide_columns(joined: DataFrame, countries: Sequence[Country]) -> DataFrame:
+    """The joined rows of the listed countries, in the 29 columns of the wide table."""
+    return in_countries(joined, countries).selectExpr(*map(quoted, WIDE.names))
 
-def wide_rows(
-    reviews: DataFrame, sentiment: DataFrame, needs: DataFrame, complaints: DataFrame, countries: Sequence[Country]
-) -> DataFrame:
-    """The wide table of the listed countries. A review that lacks one of its three score rows is absent."""
-    return wide_columns(join_scores(in_countries(reviews, countries), sentiment, needs, complaints))
+
+def join_stored(*tables: DataFrame) -> DataFrame:
+    """:func:`join_scores` for whole tables, where a look at the keys costs less than two needless shuffles."""
+    return join_scores(*tables, hot_keys=has_hot_key(*tables))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import review_day
 from starsift.operators.filters import with_calendar
-from starsift.operators.pairing import review_totals, rows_of, sentiment_totals, topic_totals, totals
-from starsift.operators.wide import join_scores
+from starsift.operators.pairing import join_totals, review_totals, rows_of, sentiment_totals, topic_totals, totals
 from starsift.schemas import COMPLAINTS, NEEDS
 
 # Each label with its topic table, and the row count of the other topic table that multiplies its rows.
@@ -69,19 +68,22 @@ def topic_impact(
     reviews: DataFrame, sentiment: DataFrame, needs: DataFrame, complaints: DataFrame, markets: DataFrame
 ) -> DataFrame:
     """Per country and topic, the rating and sentiment of reviews that mention it and of those that do not."""
+    counts = [f"{label}_{kind}" for label, _, _ in _LABELS for kind in ("scores", "mentions")]
+    # Most reviews share their pattern of mentions, so patterns are summed before each becomes 19 rows.
+    patterns = totals(
+        _wide_totals(reviews, sentiment, needs, complaints, markets),
+        ["country", "needs_rows", "complaints_rows", *counts],
+        "sum(review_rows * sentiment_rows) AS pairs",
+        "sum(star_count * sentiment_rows) AS star_count",
+        "sum(star_sum * sentiment_rows) AS star_sum",
+        "sum(score_count * review_rows) AS score_count",
+        "sum(score_sum * review_rows) AS score_sum",
+    )
     per_label = (
         f"'{label}', {label}_mentions * {others}, ({label}_scores - {label}_mentions) * {others}"
         for label, _, others in _LABELS
     )
-    labelled = _wide_totals(reviews, sentiment, needs, complaints, markets).selectExpr(
-        "country",
-        "review_rows * sentiment_rows AS pairs",
-        "star_count * sentiment_rows AS star_count",
-        "star_sum * sentiment_rows AS star_sum",
-        "score_count * review_rows AS score_count",
-        "score_sum * review_rows AS score_sum",
-        rows_of("label, n_with, n_without", per_label),
-    )
+    labelled = patterns.selectExpr("*", rows_of("label, n_with, n_without", per_label))
     sides = ("with", "without")
     return totals(
         labelled,
@@ -100,7 +102,7 @@ def _wide_totals(
     markets: DataFrame,
     *by: str | Column,
 ) -> DataFrame:
-    keys = join_scores(
+    keys = join_totals(
         review_totals(reviews, *by),
         sentiment_totals(sentiment),
         topic_totals(complaints, "complaints", COMPLAINTS),

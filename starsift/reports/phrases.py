@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.text import phrases, tokens
+from starsift.functions.text import phrase_at, tokens
 from starsift.operators.keys import lookup, spread
 from starsift.operators.pairing import topic_totals, totals
 from starsift.schemas import COMPLAINTS, KEY, NEEDS
@@ -22,10 +22,12 @@ def uncovered_phrases(
     """
     scored = topic_totals(needs, "needs", NEEDS).join(topic_totals(complaints, "complaints", COMPLAINTS), KEY)
     coverage = scored.selectExpr(*KEY, "needs_mentioning + complaints_mentioning = 0 AS uncovered")
+    pairs = F.transform("tokens", lambda _, index: phrase_at(F.col("tokens"), index, 2))
     found = (
         lookup(spread(reviews.where(_LOW_RATED).select(*KEY, "review")), coverage, KEY, "inner")
         .withColumn("tokens", tokens(F.col("review")))
-        .select("uncovered", F.explode(F.array_distinct(phrases("tokens", 2))).alias("phrase"))
+        .select("uncovered", F.explode(F.array_distinct(pairs)).alias("phrase"))
+        .where("phrase IS NOT NULL")
     )
     best_first = [F.desc("score"), F.asc("phrase")]
     return (
@@ -48,7 +50,9 @@ def frequent_phrases(reviews: DataFrame, share: float = 0.002, length: int = 3)
     found = (
         spread(reviews.where(_LOW_RATED).select("market", "review"))
         .withColumn("tokens", tokens(F.col("review")))
-        .select("market", F.explode(phrases("tokens", length)).alias("phrase"))
+        .selectExpr("*", "posexplode_outer(tokens) AS (index, token)")
+        .where(f"index + {length} <= size(tokens)")
+        .select("market", phrase_at(F.col("tokens"), F.col("index"), length).alias("phrase"))
     )
     reported, tracked = math.ceil(2 / share), math.ceil(12 / share)
     return (

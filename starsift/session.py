@@ -9,26 +9,32 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-_SPLIT_CHAINED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Settings that the plans count on. None changes a result, and a value that the session already has wins.
+TUNING = {
+    # Split a hot key even if the next step could have reused the join's partitioning, as in a chain of joins.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing rather than sorting wide rows, once the other side's partitions are measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write a few folders side by side instead of sorting the rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The JVM never compiles a longer method, so such a stage is faster without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    builder = SparkSession.builder.appName("starsift").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("starsift").config(map={"spark.ui.enabled": "false", **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    split_skewed_joins(spark)
+    tune(spark)
     return spark
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Let adaptive execution split a hot key in every join, unless the session says otherwise.
-
-    By default Spark leaves a skewed join alone when the next step reuses its partitioning, which is
-    the case for each join but the last in a chain on the review key.
-    """
-    if spark.conf.get(_SPLIT_CHAINED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_CHAINED_JOINS, "true")
+def tune(spark: SparkSession) -> None:
+    """Apply the settings of ``TUNING`` that the session has not set itself."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def send_code_with_tasks() -> None:

@@ -36,6 +36,11 @@ class Location:
         indexes = range(len(found))
         return [found[index].getPath().getName() for index in (indexes[-1:] if last_only else indexes)]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        found = self._system.globStatus(self._below(pattern)) or []
+        return [entry.getPath().toString().removeprefix(f"{self.uri}/") for entry in found]
+
     def relative(self, file_uris: list[str]) -> list[str]:
         """The paths below this location of files as Spark reports them."""
         prefix = self._root.toUri().getPath()

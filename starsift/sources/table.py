@@ -11,13 +11,14 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.functions.labels import quoted
-from starsift.session import split_skewed_joins
+from starsift.session import tune
 from starsift.sources.files import Location
 
 _DATA = "_data"
@@ -70,7 +71,7 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, name: str = "main"):
         if not location:
             raise ValueError("a table needs a location")
-        split_skewed_joins(spark)
+        tune(spark)
         self.spark = spark
         self.name = name
         self._folder = Location(spark, location)
@@ -118,15 +119,25 @@ class Table:
 
     def read(self, schema: StructType | None = None, *, version: int | None = None) -> DataFrame:
         """The rows, with the declared columns or else the stored ones. Columns that a file lacks are null."""
-        found = self.version(version)
-        if found == Version():
-            raise FileNotFoundError(f"there is no {self.name} table at {self.location}")
-        return self.scan(replace(found.contents, schema=schema or found.contents.schema))
+        contents = self._existing(version)
+        return self.scan(replace(contents, schema=schema or contents.schema))
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """Like :meth:`read`, but a table that does not exist yet has no rows."""
         return self.scan(replace(self.version().contents, schema=schema))
 
+    def read_folders(self, **values: int) -> DataFrame:
+        """The rows with these values in some partition columns, found without listing the other folders."""
+        contents = self._existing()
+        levels = [f"{name}={values.get(name, '*')}" for name in contents.partition_by]
+        narrowed = {}
+        for root, paths in contents.paths.items():
+            folder = Location(self.spark, self._root_uri(root))
+            whole_writes = (folder.matching("/".join([path, *levels])) for path in paths if path and "/" not in path)
+            narrowed[root] = [*chain.from_iterable(whole_writes), *(path for path in paths if not path or "/" in path)]
+        rows = self.scan(replace(contents, paths=narrowed))
+        return reduce(DataFrame.where, (F.col(name) == value for name, value in values.items()), rows)
+
     def scan(self, contents: Contents) -> DataFrame:
         """The rows of some files of this table, published or not."""
         scans = [self._scan_root(root, paths, contents.schema) for root, paths in contents.paths.items() if paths]
@@ -140,9 +151,7 @@ class Table:
     def adopt(self, source: str, schema: StructType) -> "Table":
         """Make the current rows of the table at ``source`` this table's rows, without copying them."""
         other = Table(self.spark, source)
-        if not other.exists():
-            raise FileNotFoundError(f"there is no table at {source}")
-        contents = other.version().contents
+        contents = other._existing()
         paths = {other._root_uri(root): paths for root, paths in contents.paths.items()}
         self.publish(replace(contents, schema=contents.schema or schema, paths=paths))
         return self
@@ -225,6 +234,12 @@ class Table:
                 used.update(path.split("/")[0] for path in table.version(number).contents.paths.get(_DATA, []))
         return [f"{self._root_uri(_DATA)}/{name}" for name in self._folder.names(f"{_DATA}/*") if name not in used]
 
+    def _existing(self, number: int | None = None) -> Contents:
+        version = self.version(number)
+        if version == Version():
+            raise FileNotFoundError(f"there is no {self.name} table at {self.location}")
+        return version.contents
+
     def _root_uri(self, root: str) -> str:
         return f"{self.location}/{_DATA}" if root == _DATA else root
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.jobs.outcome import report, require
-from starsift.operators.wide import Country, check_countries, in_countries, join_scores, wide_columns
+from starsift.operators.wide import Country, check_countries, join_scores, wide_columns
 from starsift.schemas import KEY, WIDE, WIDE_REVIEW_COLUMNS
 from starsift.sources.table import Step, Table
 from starsift.streaming.run import Run
@@ -56,7 +56,7 @@ def join_arrivals(
             for name, stream in streams.items()
         )
         completed = join_scores(*sides).where(" OR ".join(f"new_{name}" for name in streams))
-        report("join_arrivals", table, table.append(wide_columns(in_countries(completed, countries)), step=step))
+        report("join_arrivals", table, table.append(wide_columns(completed, countries), step=step))
         arrivals.extend(written, counts, step)
 
     tagged = (stream.withColumn("source", F.lit(name)) for name, stream in streams.items())

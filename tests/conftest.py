@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from starsift.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables, fixed_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +28,20 @@ def spark(tmp_path_factory):
 def data_dir() -> Path:
     """The folder that holds the sample tables at their several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> Path:
+    """A folder of small tables full of repeats, ties, nulls and broken values."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Path:
+    """A folder in which only the fixed tables have rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), fixed_tables())
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir) -> Path:
+    return data_dir / "sf0.01"

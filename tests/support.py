@@ -1,21 +1,26 @@
 """Builders for small tables, and comparisons of results."""
 
 import datetime
+import io
+import itertools
 import json
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.schemas import TABLES
+from starsift.sources.table import Table
 
 START = datetime.datetime(2025, 1, 13, tzinfo=datetime.UTC)
 
@@ -68,6 +73,45 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows that raise in a task as soon as they are computed."""
+    return rows.where(F.raise_error(F.lit("the disk is gone")).isNull())
+
+
+class Stopped(Exception):
+    """Stands for a process that is killed."""
+
+
+@contextmanager
+def stop_before_publishing(name: str = "main", number: int = 1) -> Iterator[None]:
+    """Stop just before the ``number``-th time from now that a table or side table of this name is published."""
+    calls, publish = itertools.count(1), Table.publish
+
+    def publish_or_stop(table, *arguments, **options):
+        if table.name == name and next(calls) == number:
+            raise Stopped
+        return publish(table, *arguments, **options)
+
+    with mock.patch.object(Table, "publish", publish_or_stop):
+        yield
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that Spark ends up running for the rows."""
+    rows.collect()
+    return _explained(rows, "simple").split("== Initial Plan ==")[0]
+
+
+def optimized_plan(rows: DataFrame) -> str:
+    return _explained(rows, "extended").split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+
+
+def _explained(rows: DataFrame, mode: str) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in changes}
