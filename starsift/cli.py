@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift import schemas
 from starsift.functions.dates import parse_day
 from starsift.jobs import daily, enrich, fetch, ingest, maintenance, upsert, wide_table
-from starsift.jobs.outcome import Outcome, require
+from starsift.jobs.outcome import Outcome
 from starsift.learning import lexicon, text_models
 from starsift.operators.wide import Country, countries_of
 from starsift.plans.catalog import QUERIES
@@ -64,7 +64,7 @@ _OPTIONS = {
     "iso-week": {"type": int, "help": "classify only this ISO week"},
     "iso-year": {"type": int, "help": "the year of --iso-week; by default every year"},
     "day": {"type": parse_day, "help": "classify only this day"},
-    "held-out-from": {"type": parse_day, "help": "train on reviews before this day and judge on the rest"},
+    "held-out-from": {"type": parse_day, "help": "train on reviews before this day and test on the rest"},
     "run": {"help": "name of the run; repeating a name resumes that run"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "interval": {"help": "keep running and look for input this often, such as '1 minute'"},
@@ -251,8 +251,9 @@ def _learn_topics(spark: SparkSession, given: Options) -> None:
 @_command("stream-pages", "pages reviews sentiment checkpoint", f"interval {_SENTIMENT_SCORERS}")
 def _stream_pages(spark: SparkSession, given: Options) -> None:
     """Upsert and score reviews as page files land."""
-    pages, scorer = read_feed(spark, given.pages, schemas.PAGES), _sentiment_scorer(spark, given)
-    tables = _pick(given, "reviews sentiment")
+    landed = Table(spark, given.pages)
+    pages = read_feed(spark, landed.all_writes() if landed.is_versioned() else given.pages, schemas.PAGES)
+    scorer, tables = _sentiment_scorer(spark, given), _pick(given, "reviews sentiment")
     review_streams.enrich_pages(pages, scorer=scorer, run=_run(given), **tables).awaitTermination()
 
 

@@ -12,7 +12,7 @@ from starsift.jobs.enrich import enrich_sentiment, enrich_topics
 from starsift.jobs.ingest import ingest_reviews
 from starsift.jobs.outcome import Outcome, log, require
 from starsift.jobs.wide_table import ReviewTables, build_wide_table
-from starsift.operators.wide import Country, check_countries
+from starsift.operators.wide import Country, check_countries, is_per_country
 from starsift.schemas import COMPLAINTS, NEEDS
 from starsift.scoring import SentimentScorer, TopicScorer
 from starsift.sources.table import Step, Table
@@ -43,6 +43,8 @@ def daily_refresh(
     require(pages=pages, tables=tables, output=output, products=products, countries=countries, today=today)
     require(sentiment_scorer=sentiment_scorer, topic_scorer=topic_scorer)
     check_countries(countries)
+    if any(is_per_country(location) for location, _ in tables.with_schemas()):
+        raise ValueError("the daily flow needs tables that all markets share")
     day = parse_day(today)
     week = day.isocalendar().week if iso_week is None else iso_week
     step = Step("daily_refresh", run or day.isoformat())
@@ -63,7 +65,7 @@ def daily_refresh(
         table = Table(spark, location)
         if table.has_done(step):
             log.info("%s of run %s is already done", name, step.name)
-            outcomes[name] = Outcome(table, table.version())
+            outcomes[name] = Outcome(table, table.version_of(step))
         else:
             outcomes[name] = job(spark, step=step)
     return outcomes

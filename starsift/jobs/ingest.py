@@ -64,7 +64,7 @@ def ingest_reviews(
         fetches, counts = _report_fetches(table, lines)
         if strict and counts["fetches_broken"]:
             raise IncompleteFetch(f"{counts['fetches_broken']} fetches broke off; see the fetches table of {reviews}")
-        batch = _newest_records(lines, fetches, starts)
+        batch = _newest_records(before_stop(lines, fetches, counts["pages_skipped"]), starts)
         staged = stage_records(table, redact_columns(batch) if redact else batch, lines)
     return report("ingest_reviews", table, Merge().into(table, staged.counting(**counts), step))
 
@@ -86,17 +86,19 @@ def catch_up(
         fetch_days = fetch_days.where(F.col("run_day") > parse_day(done))
     lines = lookup(_lines(landed, products, keep_raw=True), fetch_days, ["fetch_id"], "inner")
     lines = materialize(lines, "catch-up", partition_by=["run_day"])
-    fetches, _ = _report_fetches(table, lines)
+    fetches, overall = _report_fetches(table, lines)
     totals = [total.alias(name) for name, total in _fetch_totals().items()]
     days = fetches.join(fetch_days, "fetch_id").groupBy("run_day").agg(*totals)
 
-    for day, *counts in sorted(collect_at_most(days, MAX_CATCH_UP_DAYS, "days to catch up on")):
+    for row in sorted(collect_at_most(days, MAX_CATCH_UP_DAYS, "days to catch up on")):
+        counts = row.asDict()
+        day = counts.pop("run_day")
         step = Step(run, day.isoformat())
         starts = _log_starts(table, products, day, lookback_days, False, step)
         of_day = lines.where(F.col("run_day") == day)
-        staged = stage_records(table, _newest_records(of_day, fetches, starts), of_day, keep_rejects=step)
-        staged = staged.counting(**dict(zip(days.columns[1:], counts, strict=True)))
-        report(f"catch_up {day}", table, Merge().into(table, staged, step))
+        batch = _newest_records(before_stop(of_day, fetches, overall["pages_skipped"]), starts)
+        staged = stage_records(table, batch, of_day, keep_rejects=step)
+        report(f"catch_up {day}", table, Merge().into(table, staged.counting(**counts), step))
     return Outcome(table, table.ensure(REVIEWS))
 
 
@@ -142,6 +144,7 @@ def _fetch_totals() -> dict[str, Column]:
     return {
         "pages_read": F.sum("pages_read"),
         "records_read": F.sum("records_read"),
+        "pages_skipped": F.sum("pages_skipped"),
         "fetches_broken": F.count_if(F.col("stop_reason") != EMPTY),
     }
 
@@ -156,8 +159,8 @@ def _report_fetches(table: Table, lines: DataFrame) -> tuple[DataFrame, dict[str
     return fetches.scan(written), counts
 
 
-def _newest_records(lines: DataFrame, fetches: DataFrame, starts: DataFrame) -> DataFrame:
+def _newest_records(read: DataFrame, starts: DataFrame) -> DataFrame:
     start_days = starts.selectExpr("market", "product_id AS requested_product", "start_day")
-    records = before_stop(lines.where("id IS NOT NULL"), fetches).join(start_days, ["market", "requested_product"])
+    records = read.where("id IS NOT NULL").join(start_days, ["market", "requested_product"])
     candidates = records.where(is_from_start()).select(*dict.fromkeys([*REVIEWS.names, *RECORD_ORDER]))
     return greatest_per_key(candidates, KEY, RECORD_ORDER).select(*REVIEWS.names)

@@ -15,6 +15,7 @@ from starsift.operators.wide import (
     Country,
     check_countries,
     in_countries,
+    is_per_country,
     join_scores,
     join_stored,
     wide_columns,
@@ -51,7 +52,7 @@ def read_countries(spark: SparkSession, location: str, schema: StructType, count
     The second applies if ``location`` has placeholders (see ``Country.locate``). A country's own table
     needs no ``market`` column.
     """
-    if all(country.locate(location) == str(location) for country in countries):
+    if not is_per_country(location):
         return Table(spark, location).read(schema)
 
     def own_rows(country: Country) -> DataFrame:

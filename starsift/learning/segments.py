@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import constant
 from starsift.jobs.outcome import log, require
 from starsift.operators.pairing import per_review, totals
 from starsift.schemas import COMPLAINTS
@@ -67,7 +66,8 @@ def _with_distances(points: DataFrame, labels: Sequence[str], centres: np.ndarra
         offsets = (f"(`{label}` - {value!r}D)" for label, value in zip(labels, centre, strict=True))
         return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
-    return points.withColumn("distances", F.expr(f"array({', '.join(map(squared_distance, centres.tolist())) or '0D'})"))
+    distances = ", ".join(map(squared_distance, centres.tolist()))
+    return points.withColumn("distances", F.expr(f"array({distances})").cast("array<double>"))
 
 
 def _with_nearest(points: DataFrame, labels: Sequence[str], centres: np.ndarray, name: str) -> DataFrame:

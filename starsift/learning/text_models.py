@@ -155,7 +155,8 @@ def _vectorize(examples: DataFrame) -> tuple[list[str], DataFrame]:
     counts = examples.selectExpr("explode_outer(words) AS word").dropna().groupBy("word").count()
     vocabulary = [word for word, _ in counts.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
     if vocabulary:
-        examples = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True).transform(examples)
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+        examples = vectorizer.transform(examples)
     return vocabulary, examples.drop("words")
 
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starsift.learning.sums import sum_over_tasks
+from starsift.operators.keys import lookup
 from starsift.operators.pairing import join_totals, per_review
 from starsift.schemas import COMPLAINTS, KEY, NEEDS
 from starsift.session import cached
@@ -64,4 +65,5 @@ def weighted_moments(rows: DataFrame) -> np.ndarray:
 
 def _deviations(rows: DataFrame, means: DataFrame, name: str, labels: Sequence[str]) -> DataFrame:
     offsets = (f"`{term}` - {term}_mean" if term in labels else "0D" for term in _TERMS)
-    return rows.join(means.where(f"{name}_rows > 1"), KEY).selectExpr(f"weight / {name}_rows", *offsets, "0D")
+    repeated = lookup(rows, means.where(f"{name}_rows > 1"), KEY, "inner")
+    return repeated.selectExpr(f"weight / {name}_rows", *offsets, "0D")

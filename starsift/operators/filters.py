@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import iso_year, parse_day, review_day
+from starsift.operators.keys import lookup
 from starsift.schemas import KEY, PRODUCTS
 
 
@@ -51,4 +52,4 @@ def with_calendar(reviews: DataFrame) -> DataFrame:
 
 def pending(rows: DataFrame, done: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """The rows whose key has no row in ``done``. A null id matches nothing, so it is always pending."""
-    return rows.join(done.select(*key), list(key), "left_anti").select(*rows.columns)
+    return lookup(rows, done.select(*key).distinct(), key, "left_anti").select(*rows.columns)

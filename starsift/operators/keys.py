@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import quoted
 from starsift.functions.text import is_blank
 from starsift.schemas import KEY
-from starsift.sources.files import Location
+from starsift.sources.files import few_file_sizes, is_small
 
 MESSAGE_ORDER = ("published_at", "message_id")
 HOT_KEY_ROWS = 100_000
+MAX_BROADCAST_ROWS = 2_000_000
 
 _HOT_KEY_SAMPLE = 10
-_FEW_FILES = 64
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
@@ -58,11 +58,18 @@ def lookup(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "l
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Broadcast rows of a few numbers each if their counted number allows it; else leave the join to Spark."""
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
 def has_hot_key(*tables: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> bool:
     """Whether some review key has about ``hot_rows`` rows or more in these tables, judged by a sample of keys.
 
     The answer only chooses between plans that give the same rows.
     """
+    if is_small(*tables):
+        return False
     keys = reduce(DataFrame.union, (keyed(rows).select(*KEY) for rows in tables))
     sampled = keys.sample(min(1.0, _HOT_KEY_SAMPLE / hot_rows), seed=0)
     return not sampled.groupBy(*KEY).count().where(F.col("count") >= _HOT_KEY_SAMPLE).isEmpty()
@@ -73,13 +80,11 @@ def spread(rows: DataFrame) -> DataFrame:
 
     A Parquet row group is read by one task. Input that has enough of them is returned without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not files or 2 * len(files) >= cores or len(files) > _FEW_FILES:
-        return rows
-    row_groups = sum(Location(spark, file, escaped=True).size() // _ROW_GROUP_BYTES + 1 for file in files)
-    return rows if 2 * row_groups >= cores else rows.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = few_file_sizes(rows)
+    if sizes and 2 * sum(size // _ROW_GROUP_BYTES + 1 for size in sizes) < cores:
+        return rows.repartition(cores)
+    return rows
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

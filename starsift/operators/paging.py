@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import review_day
-from starsift.operators.keys import lookup
+from starsift.operators.keys import broadcast_if_few, lookup
 from starsift.sources.pages import FAILED, MALFORMED, OK
 from starsift.sources.staging import NULL_ID
 
@@ -67,9 +67,12 @@ def read_pages(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     return joined.where("page BETWEEN 1 AND pages_read").drop("pages_read")
 
 
-def before_stop(lines: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The records of the pages that :func:`walk_fetches` reads. Only the few broken fetches are joined."""
-    broken = fetches.where("pages_skipped > 0").select("fetch_id", "pages_read")
+def before_stop(lines: DataFrame, fetches: DataFrame, pages_skipped: int) -> DataFrame:
+    """The records of the pages that :func:`walk_fetches` reads.
+
+    Only fetches that skip a page are joined, and there are at most ``pages_skipped`` of them.
+    """
+    broken = broadcast_if_few(fetches.where("pages_skipped > 0").select("fetch_id", "pages_read"), pages_skipped)
     joined = lines.where("pos IS NOT NULL AND page >= 1").join(broken, "fetch_id", "left")
     return joined.where("pages_read IS NULL OR page <= pages_read").drop("pages_read")
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from starsift.session import materialize
 
-PIECE_ROWS = 1_000_000
+PIECE_ROWS = 250_000
+
+_MAX_PIECES = 200_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class Sequences:
         pieces = (
             rows.join(long_keys, list(self.key), "left_semi")
             .dropDuplicates(identity)
-            .repartitionByRange(math.ceil(long_rows / self.piece_rows), *identity)
+            .repartitionByRange(min(math.ceil(long_rows / self.piece_rows), _MAX_PIECES), *identity)
             .withColumn("_piece", F.spark_partition_id())
         )
         # The ranges come from a sample. Writing them down keeps every later pass on the same pieces.

@@ -33,6 +33,11 @@ class Country:
         return template
 
 
+def is_per_country(location: str) -> bool:
+    """Whether a location has one of the placeholders that :meth:`Country.locate` fills."""
+    return Country("", "").locate(location) != str(location)
+
+
 def countries_of(markets: DataFrame) -> list[Country]:
     """The country list that a markets table holds."""
     columns = markets.select("market", "country_merge", "country", "country_short_replica")

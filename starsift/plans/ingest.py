@@ -3,7 +3,6 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.functions.dates import review_day
 from starsift.jobs import ingest

@@ -84,7 +84,8 @@ _LABEL_COLUMNS = ", ".join(f"""max(model_score) FILTER (label = '{label}') AS "{
 
 BATCH_INFERENCE = f"""
     SELECT market, id, {columns(COMPLAINTS)}, {_REFUSAL} AS error
-    FROM reviews LEFT JOIN (SELECT review, {_LABEL_COLUMNS} FROM {MODEL_SCORES} GROUP BY review HAVING {_REFUSAL} IS NULL)
+    FROM reviews
+    LEFT JOIN (SELECT review, {_LABEL_COLUMNS} FROM {MODEL_SCORES} GROUP BY review HAVING {_REFUSAL} IS NULL)
         USING (review)"""
 
 ROW_ERROR_ISOLATION = f"SELECT market, id, {_REFUSAL} AS error FROM reviews WHERE error IS NOT NULL"

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.operators.wide import countries_of
 from starsift.plans.scoring import lexicon_scorer
 from starsift.schemas import KEY, REVIEWS, SENTIMENT_MEASURES, TABLES
+from starsift.session import is_local
 from starsift.sources.dataset import KEYED_TABLES, Dataset
 from starsift.sources.table import Table
 from starsift.streaming.feeds import replay
@@ -36,7 +37,7 @@ def stream_redact_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Each message of the feed once, without personal data and tagged with its complaint words."""
     data = Dataset(spark, folder)
     output = data.output("tagged")
-    redact_and_tag(_replay(data, "review_messages"), output=output, run=_run(data)).awaitTermination()
+    redact_and_tag(_replay(data, "review_messages"), output=output, run=_stateful_run(data)).awaitTermination()
     return Table(spark, output).read_or_empty(TAGGED_MESSAGES)
 
 
@@ -53,7 +54,7 @@ def stream_hourly_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and mean rating per market, store and hour after streaming the feed."""
     data = Dataset(spark, folder)
     output = data.output("hours")
-    hourly_ratings(_replay(data, "review_messages"), output=output, run=_run(data)).awaitTermination()
+    hourly_ratings(_replay(data, "review_messages"), output=output, run=_stateful_run(data)).awaitTermination()
     return Table(spark, output).read()
 
 
@@ -71,3 +72,9 @@ def _replay(data: Dataset, name: str) -> DataFrame:
 
 def _run(data: Dataset) -> Run:
     return Run(data.output("checkpoint"))
+
+
+def _stateful_run(data: Dataset) -> Run:
+    """On one machine, more state stores than cores only add commits."""
+    cores = data.spark.sparkContext.defaultParallelism
+    return Run(data.output("checkpoint"), state_partitions=cores if is_local(data.spark) else None)

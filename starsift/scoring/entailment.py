@@ -25,7 +25,7 @@ class EntailmentScorer:
     The folder holds a sequence classifier exported to ONNX: ``model.onnx``, ``tokenizer.json``, and a
     ``config.json`` whose ``id2label`` names the classes. A review that does not fit into ``max_tokens`` is
     read in overlapping windows, and a topic gets its best score in any of them. The model costs far more
-    than a shuffle, so the rows are dealt out to ``tasks`` tasks, by default one per core.
+    than a shuffle, so the rows are dealt out to ``tasks`` tasks, by default one per shuffle partition.
     """
 
     location: str
@@ -39,7 +39,7 @@ class EntailmentScorer:
         folder = on_executors(spark, self.location)
         hypotheses = [self.hypothesis.format(topic) for topic in topics]
         return apply_model(
-            rows.repartition(self.tasks or spark.sparkContext.defaultParallelism),
+            rows.repartition(self.tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))),
             lambda: EntailmentModel.load(Path(folder()), hypotheses, self.max_tokens, self.tokens_per_call),
             StructType([StructField("scores", ArrayType(DoubleType()))]),
         )

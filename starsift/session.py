@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 TUNING = {
     # Split a hot key even if the next step could have reused the join's partitioning, as in a chain of joins.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Split it early: scoring and writing text cost far more per byte than the defaults assume.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Size the partitions of cached results like any others.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Join by hashing rather than sorting wide rows, once the other side's partitions are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Write a few folders side by side instead of sorting the rows by folder first.
@@ -22,9 +27,9 @@ TUNING = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("starsift").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("starsift").config(map={"spark.ui.enabled": "false", **(config or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     tune(spark)
     return spark
@@ -37,11 +42,31 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def send_code_with_tasks() -> None:
     """Ship the library's few Python task functions by value, so that executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 
@@ -50,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starsift-"))
     return context.getCheckpointDir()

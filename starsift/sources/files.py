@@ -5,15 +5,20 @@ from collections.abc import Callable
 from urllib.parse import unquote, urlsplit
 
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Below this size, doing the work on all rows is quicker than a job that finds out how to do less.
+SMALL_BYTES = 32 * 1024 * 1024
+
+_FEW_FILES = 64
 
 
 class Location:
-    """A file or folder, given as a local path or a URI. Spark reports file names with ``escaped`` characters."""
+    """A file or folder, given as a local path or a URI such as ``hdfs://...``."""
 
-    def __init__(self, spark: SparkSession, location: str, escaped: bool = False):
+    def __init__(self, spark: SparkSession, location: str):
         self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        given = self._new_path(unquote(location) if escaped else str(location))
+        given = self._new_path(str(location))
         self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._system.makeQualified(given)
         self.uri: str = self._root.toString()
@@ -66,6 +71,20 @@ class Location:
             raise FileExistsError(f"{self.uri}/{relative} was created by another writer")
 
 
+def few_file_sizes(*inputs: DataFrame) -> list[int] | None:
+    """The sizes of the files that the inputs read, or ``None`` if there are too many to ask one by one."""
+    files = {file for rows in inputs for file in rows.inputFiles()}
+    if len(files) > _FEW_FILES:
+        return None
+    return [Location(inputs[0].sparkSession, unquote(file)).size() for file in files]
+
+
+def is_small(*inputs: DataFrame) -> bool:
+    """Whether the inputs are read from files of less than ``SMALL_BYTES`` in all."""
+    sizes = few_file_sizes(*inputs)
+    return bool(sizes) and sum(sizes) < SMALL_BYTES
+
+
 def on_executors(spark: SparkSession, location: str) -> Callable[[], str]:
     """Make a folder readable with ordinary file calls in tasks. Returns a function that gives its path there.
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from starsift.functions.labels import quoted
 from starsift.session import tune
-from starsift.sources.files import Location
+from starsift.sources.files import Location, is_small
 
 _DATA = "_data"
 _VERSIONS = "_versions"
@@ -109,6 +109,9 @@ class Table:
     def exists(self) -> bool:
         return self.version() != Version()
 
+    def is_versioned(self) -> bool:
+        return self._folder.exists(f"{_VERSIONS}/{self.name}")
+
     def ensure(self, schema: StructType, partition_by: Sequence[str] = ()) -> Version:
         """The current version, after creating the table without rows if it does not exist."""
         return self.version() if self.exists() else self.publish(Contents(schema, {}, list(partition_by)))
@@ -117,6 +120,13 @@ class Table:
         """Whether ``step`` is the last write that its writer made."""
         return step is not None and self.version().progress.get(step.writer) == step.name
 
+    def version_of(self, step: Step) -> Version:
+        """The version that a done ``step`` published, even if other writers have published since."""
+        found = self.version()
+        while (before := self.version(found.number - 1)).progress.get(step.writer) == step.name:
+            found = before
+        return found
+
     def read(self, schema: StructType | None = None, *, version: int | None = None) -> DataFrame:
         """The rows, with the declared columns or else the stored ones. Columns that a file lacks are null."""
         contents = self._existing(version)
@@ -191,7 +201,7 @@ class Table:
         """Replace the files that hold a row kept by ``select`` with ``change`` of all their rows.
 
         Other files are neither read in full nor written, so the cost follows the change rather than the
-        table. ``schema`` describes the rows in case the table does not exist yet.
+        table; only a small table is rewritten whole. ``schema`` describes a table that does not exist yet.
         """
         current = self.version()
         stored = self._described(current.contents) if current != Version() else Contents(schema)
@@ -225,6 +235,10 @@ class Table:
         self._folder.create(f"{_VERSIONS}/{self.name}/{version.number:010d}.json", version.to_json())
         return version
 
+    def all_writes(self) -> str:
+        """A glob of every folder written for this table. A stream can follow it if the table is only appended to."""
+        return f"{self._root_uri(_DATA)}/_write={self.name}-*"
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Data folders that the last versions of the tables at this location no longer need."""
         used = set()
@@ -258,8 +272,8 @@ class Table:
     def _split(self, contents: Contents, select: Transform) -> tuple[Contents, Contents]:
         """The files that hold a selected row, and the others. Only file names are collected."""
         scans = {root: self._scan_root(root, paths, contents.schema) for root, paths in contents.paths.items() if paths}
-        if not scans:
-            return contents, contents
+        if not scans or is_small(*scans.values()):
+            return contents, replace(contents, paths={})
         names = [quoted(name) for name in contents.schema.names]
         located = (
             scan.selectExpr(*names, f"{index} AS _root", "_metadata.file_path AS _file")

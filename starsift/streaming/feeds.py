@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsift.sources.table import Table
+
 FILES_PER_BATCH = 1_000
 
 
@@ -12,6 +14,8 @@ def read_feed(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the files that land in or below a folder. A backlog is worked off in bounded batches."""
+    if Table(spark, location).is_versioned():
+        raise ValueError(f"{location} is a versioned table; a stream would not see its rows")
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return reader.parquet(str(location))
 

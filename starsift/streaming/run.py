@@ -1,6 +1,7 @@
 """Starting a stream, and making its table writes safe to repeat."""
 
 import json
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsift.jobs.outcome import require
+from starsift.session import settings
 from starsift.sources.files import Location
 from starsift.sources.table import Step
 
@@ -18,6 +20,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -25,31 +28,31 @@ class Run:
     """Where a stream keeps its ``checkpoint``, and how often it looks for input.
 
     Without an ``interval`` such as ``"1 minute"``, the stream works off what has arrived and stops. Starting
-    it again with the same checkpoint resumes it.
+    it again with the same checkpoint resumes it. ``state_partitions``, by default the session's shuffle
+    partitions, is fixed by the first start.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def __post_init__(self):
         require(checkpoint=self.checkpoint)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a writer. The stream copies the session's settings, so the state defaults are set just for that."""
+        """Start a writer. The stream copies the session's settings, so its own are set just for that moment."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, _STATE_DEFAULTS[name])
-            return writer.option("checkpointLocation", str(self.checkpoint)).trigger(**trigger).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+        with _STARTING:
+            own = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+            if self.state_partitions:
+                own["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            with settings(spark, own):
+                return writer.option("checkpointLocation", str(self.checkpoint)).trigger(**trigger).start()
 
     def each_batch(
         self, stream: DataFrame, process: Callable[[DataFrame, Step], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``process`` with each batch and its step. After a crash the last batch comes again with the same step."""
+        """Call ``process`` with each batch and its step. After a crash, the last batch and step come again."""
         spark = stream.sparkSession
         checkpoint = Location(spark, self.checkpoint)
 

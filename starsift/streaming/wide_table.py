@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.jobs.outcome import report, require
+from starsift.operators.keys import lookup
 from starsift.operators.wide import Country, check_countries, join_scores, wide_columns
 from starsift.schemas import KEY, WIDE, WIDE_REVIEW_COLUMNS
 from starsift.sources.table import Step, Table
@@ -49,7 +50,7 @@ def join_arrivals(
             return
         written, counts = arrivals.write(batch, partition_by=["source"])
         new = arrivals.scan(written)
-        earlier = arrivals.read_or_empty(written.schema).join(new.select(*KEY), KEY, "left_semi")
+        earlier = lookup(arrivals.read_or_empty(written.schema), new.select(*KEY).distinct(), KEY, "left_semi")
         rows = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         sides = (
             rows.where(F.col("source") == name).select(*stream.columns, F.col("is_new").alias(f"new_{name}"))

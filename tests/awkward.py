@@ -96,7 +96,7 @@ def fixed_tables() -> dict[str, list[dict]]:
             {"market": market, "country": name.title(), "country_merge": name, "country_short_replica": market}
             for market, name in countries.items()
         ],
-        "tracked_products": [{"market": market, "product_id": product} for market in countries for product in (1, 2, 9)],
+        "tracked_products": [{"market": market, "product_id": app} for market in countries for app in (1, 2, 9)],
         "sentiment_lexicon": [{"word": word, "weight": weight} for word, weight in lexicon.items()],
         "topic_model": [
             {"label": label, "token": token, "weight": weight}
@@ -167,7 +167,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     resent = [row | {"message_id": 1000 + row["message_id"]} for row in messages[:50]]
     sentiment = {"sentiment_score": (None, -1.0, -0.25, 0.0, 0.25, 0.7), "sentiment_magnitude": (None, 0.0, 1.0, 2.5)}
     topic_scores = (None, 0.0, 0.0, 0.5, 1.0, *(round(0.5 * chance.random(), 4) for _ in range(30)))
-    labels = (None, "ID", "Market", "???", "login", " LOGIN ", "App-Crash", "order", "add money", "Add__Money", "wallet")
+    unusable = (None, "ID", "Market", "???")
+    labels = (*unusable, "login", " LOGIN ", "App-Crash", "order", "add money", "Add__Money", "wallet")
     return fixed_tables() | {
         "reviews": with_copies([any_review() for _ in range(160)] + [review("r1", date="unknown", market="ch")]),
         "review_messages": with_copies(messages + resent),

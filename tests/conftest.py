@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from starsift.session import build_session
+from starsift.sources import files
 from tests.awkward import awkward_tables, fixed_tables, write_tables
 
 
@@ -45,3 +46,9 @@ def empty(tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def sample(data_dir) -> Path:
     return data_dir / "sf0.01"
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    """Make tiny tables take the paths of large ones."""
+    monkeypatch.setattr(files, "SMALL_BYTES", 0)

@@ -112,21 +112,6 @@ def _explained(rows: DataFrame, mode: str) -> str:
     return printed.getvalue()
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -14,8 +14,8 @@ from tests.support import run_sql, values
 
 
 @pytest.fixture(params=["awkward", "large"])
-def folder(request):
-    return request.getfixturevalue("data_dir") / "sf0.1" if request.param == "large" else request.getfixturevalue("awkward")
+def folder(request, data_dir, awkward):
+    return data_dir / "sf0.1" if request.param == "large" else awkward
 
 
 def exact(folder, query):
@@ -77,7 +77,8 @@ def test_frequent_phrases(spark, folder):
     counts = exact(
         folder,
         f"""SELECT market, phrase, [count(*), sum(count(*)) OVER (PARTITION BY market)::BIGINT] FROM (
-                SELECT market, unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS phrase
+                SELECT market,
+                    unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS phrase
                 FROM (SELECT market, {sql.tokens()} AS words FROM reviews WHERE stars <= 2))
             GROUP BY market, phrase""",
     )

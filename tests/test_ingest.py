@@ -83,7 +83,8 @@ def test_a_strict_load_refuses_a_broken_fetch(spark, load):
 def test_only_its_own_mark_gives_a_new_product_its_history(spark, load):
     parameters = load([review("a", product_id=2)], [page(1, 1, [record("old", date="2020-01-01T00:00:00")])])
     assert values(ingest_reviews(spark, **parameters, today="2025-01-13").rows(), "id") == ["a"]
-    assert values(ingest_reviews(spark, **parameters, today="2025-01-13", per_product=True).rows(), "id") == ["a", "old"]
+    by_product = ingest_reviews(spark, **parameters, today="2025-01-13", per_product=True)
+    assert values(by_product.rows(), "id") == ["a", "old"]
 
 
 def test_earlier_landings_can_be_skipped(spark, load):

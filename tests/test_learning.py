@@ -37,15 +37,14 @@ def test_the_topic_model_ranks_later_reviews_well(spark, sample, tmp_path):
     tables = Dataset(spark, sample).tables("reviews", "review_complaints")
     trained = train_topic_model(*tables, model=tmp_path, held_out_from=HELD_OUT_FROM)
     greatest = ", ".join(f'max("{label}") AS "{label}"' for label in COMPLAINTS)
-    truth = run_sql(
-        sample, f"SELECT market, id, {greatest} FROM {HELD_OUT} LEFT JOIN review_complaints USING (market, id) GROUP BY ALL"
-    ).to_pandas()
+    query = f"SELECT market, id, {greatest} FROM {HELD_OUT} LEFT JOIN review_complaints USING (market, id) GROUP BY ALL"
+    truth = run_sql(sample, query).to_pandas()
     both = trained.predictions.toPandas().merge(truth, how="outer")
     assert len(both) == 6 * len(truth) and both.probability.between(0, 1).all()
     reported = dict(values(trained.quality, "label", "area_under_curve"))
     for label, rows in both.groupby("label"):
-        margins = np.subtract.outer(*(rows.probability[side].to_numpy() for side in (rows[label] >= 0.5, rows[label] < 0.5)))
-        area = (np.sign(margins).mean() + 1) / 2
+        positive, negative = (rows.probability[side].to_numpy() for side in (rows[label] >= 0.5, rows[label] < 0.5))
+        area = (np.sign(np.subtract.outer(positive, negative)).mean() + 1) / 2
         assert area > 0.88
         assert reported[label] == pytest.approx(area, abs=0.002)
 

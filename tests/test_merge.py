@@ -36,13 +36,13 @@ def test_a_batch_that_repeats_a_key_is_refused(spark):
 
 
 def test_an_older_row_does_not_overwrite_when_order_counts(spark):
-    stored = frame(spark, [review("a", "stored", "2"), review("b", "stored", None), review("c", "stored", "1")], REVIEWS)
-    batch = frame(spark, [review("a", "new", "1"), review("b", "new", "1"), review("c", "new", None)], REVIEWS)
-    merged = Merge(newer_by=["date"]).apply(stored, batch)
+    stored = [review("a", "stored", "2"), review("b", "stored", None), review("c", "stored", "1")]
+    batch = [review("a", "new", "1"), review("b", "new", "1"), review("c", "new", None)]
+    merged = Merge(newer_by=["date"]).apply(frame(spark, stored, REVIEWS), frame(spark, batch, REVIEWS))
     assert values(merged, "id", "review") == [("a", "stored"), ("b", "new"), ("c", "stored")]
 
 
-def test_merging_messages_stages_quarantines_and_can_be_repeated(spark, tmp_path):
+def test_merging_messages_stages_quarantines_and_can_be_repeated(spark, tmp_path, nothing_is_small):
     location = land(tmp_path, [review("a", title="old"), review("a"), review(None)], REVIEWS)
     land(tmp_path, [review("far away")], REVIEWS)
     feed = [message(2, 0, "a", "first"), message(1, 5, "a", "last", date="2020"), message(3, 0, None, "lost")]

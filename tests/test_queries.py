@@ -1,10 +1,12 @@
 """Every ready-made query against the SQL that states its result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
 from starsift.plans.catalog import QUERIES, expected_sql
+from starsift.sources import files
 from tests.support import assert_same_rows, run_sql
 
 
@@ -18,7 +20,9 @@ def results(request, spark):
         return QUERIES[name](spark, str(folder)).toArrow()
 
     names = [case["name"] for case in cases if case["results"] == request.param]
-    with ThreadPoolExecutor(4) as pool:
+    # The awkward tables take the paths of large ones, so that both are compared with the SQL.
+    small_bytes = 0 if request.param == "awkward" else files.SMALL_BYTES
+    with mock.patch.object(files, "SMALL_BYTES", small_bytes), ThreadPoolExecutor(4) as pool:
         yield request.param, folder, {name: pool.submit(run, name) for name in names}
 
 

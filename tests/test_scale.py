@@ -12,9 +12,10 @@ from starsift.plans.catalog import QUERIES
 from starsift.plans.monitoring_sql import REVIEW_EDIT_HISTORY
 from starsift.reports.feed import edit_history
 from starsift.schemas import COMPLAINTS, KEY, NEEDS, REVIEWS
+from starsift.session import settings
 from starsift.sources.dataset import KEYED_TABLES, Dataset
 from tests.awkward import fixed_tables, write_tables
-from tests.support import assert_same_rows, final_plan, land, optimized_plan, review, run_sql, settings, values
+from tests.support import assert_same_rows, final_plan, land, optimized_plan, review, run_sql, values
 
 COPIES = 20_000
 

@@ -63,7 +63,7 @@ def test_overlap_counts_whole_distinct_words_and_the_earliest_topic_wins_a_tie(s
 
 
 def test_the_linear_model_refuses_a_text_that_is_too_long(spark):
-    weights = [{"label": "Log-In", "token": "stuck", "weight": 3.0}, {"label": "Log-In", "token": "<bias>", "weight": -3}]
+    weights = [{"label": "Log-In", "token": token, "weight": value} for token, value in (("stuck", 3), ("<bias>", -3))]
     scorer = LinearTopicScorer(frame(spark, weights, TOKEN_WEIGHTS), max_tokens=2)
     assert in_order(scorer(texts(spark, "stuck stuck", "?", "a b c"), ["log in"]), "scores", "error") == [
         ([0.5], None),

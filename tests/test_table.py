@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.schemas import REVIEWS, SENTIMENT
-from starsift.session import scratch_location, shared_folder, tune
+from starsift.session import scratch_location, settings, shared_folder, tune
 from starsift.sources.staging import ERROR, mark_rejects, stage
 from starsift.sources.table import Step, Table
-from tests.support import failing, frame, land, review, settings, values
+from tests.support import failing, frame, land, review, values
 
 
 @pytest.fixture
@@ -65,7 +65,7 @@ def test_a_column_cannot_change_its_type(spark, table):
         table.append(rows(spark, "b").withColumn("stars", F.lit("five")))
 
 
-def test_plain_parquet_with_folders_can_be_changed_in_place(spark, tmp_path):
+def test_plain_parquet_with_folders_can_be_changed_in_place(spark, tmp_path, nothing_is_small):
     rows(spark, "a").union(rows(spark, "b", market="de")).write.partitionBy("market").parquet(str(tmp_path / "t"))
     table = Table(spark, tmp_path / "t")
     table.rewrite(lambda old: old.where("id = 'a'"), lambda old: old.withColumn("review", F.lit("new")), REVIEWS)
@@ -79,7 +79,7 @@ def test_an_adopted_source_is_never_changed(spark, table, tmp_path):
     assert [path.name for path in Path(source).iterdir()] == ["part-00000.parquet"]
 
 
-def test_a_rewrite_keeps_the_files_that_it_does_not_touch(spark, table):
+def test_a_rewrite_keeps_the_files_that_it_does_not_touch(spark, table, nothing_is_small):
     markets = ["a b", "c/d", "e%20f", "[g]", "007"]
     table.replace(frame(spark, [review(market, market=market) for market in markets], REVIEWS), partition_by=["market"])
     for market in markets:

@@ -57,7 +57,7 @@ def test_each_country_may_have_tables_of_its_own(spark, tmp_path):
     assert values(wide, "country", "sentiment_score") == [("germany", 0.75), ("uk", 0.25)]
 
 
-def test_a_refresh_touches_only_changed_files_and_can_be_repeated(spark, tables, tmp_path):
+def test_a_refresh_touches_only_changed_files_and_can_be_repeated(spark, tables, tmp_path, nothing_is_small):
     publication = {"tables": tables, "countries": [UK, GERMANY], "output": tmp_path / "wide"}
     built = build_wide_table(spark, **publication).rows()
     feed = [message(1, 0, "a", "edited"), message(2, 0, "late", "new"), message(3, 0, "unscored")]
