@@ -26,7 +26,7 @@ from starsift.scoring.overlap import word_overlap
 from starsift.scoring.service import ServiceScorer
 from starsift.session import build_session
 from starsift.sources.api import HttpPages
-from starsift.sources.table import Table
+from starsift.sources.table import MAIN, Table
 from starsift.streaming import ratings as rating_streams
 from starsift.streaming import reviews as review_streams
 from starsift.streaming.feeds import read_feed
@@ -64,11 +64,13 @@ _OPTIONS = {
     "iso-week": {"type": int, "help": "classify only this ISO week"},
     "iso-year": {"type": int, "help": "the year of --iso-week; by default every year"},
     "day": {"type": parse_day, "help": "classify only this day"},
+    "only-pending": {"action": "store_true", "help": "skip reviews that have a score for every topic"},
     "held-out-from": {"type": parse_day, "help": "train on reviews before this day and test on the rest"},
     "run": {"help": "name of the run; repeating a name resumes that run"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "interval": {"help": "keep running and look for input this often, such as '1 minute'"},
     "sort-by": {"nargs": "+", "default": (), "help": "columns to sort the files by"},
+    "part": {"default": MAIN, "help": "a side table instead of the table itself, such as quarantine"},
     "keep-versions": {"type": int, "default": 2, "help": "how many of the latest versions must stay readable"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "folder that holds the tables as <name>.parquet"},
@@ -140,10 +142,10 @@ def _rescore(spark: SparkSession, given: Options) -> Outcome:
     return enrich.rescore_edited(spark, scorer=_sentiment_scorer(spark, given), **tables)
 
 
-@_command("topics", "reviews scores topics", f"iso-week iso-year day {_TOPIC_SCORERS}")
+@_command("topics", "reviews scores topics", f"iso-week iso-year day only-pending {_TOPIC_SCORERS}")
 def _topics(spark: SparkSession, given: Options) -> Outcome:
     """Classify reviews against a list of topics."""
-    options = _pick(given, "reviews scores topics iso-week iso-year day")
+    options = _pick(given, "reviews scores topics iso-week iso-year day only-pending")
     return enrich.enrich_topics(spark, scorer=_topic_scorer(spark, given), **options)
 
 
@@ -212,10 +214,10 @@ def _export(spark: SparkSession, given: Options) -> Outcome:
     return maintenance.export_by_week(spark, **_pick(given, "reviews output"))
 
 
-@_command("compact", "table", "sort-by")
+@_command("compact", "table", "sort-by part")
 def _compact(spark: SparkSession, given: Options) -> Outcome:
     """Rewrite a table into few, even files."""
-    return maintenance.compact(spark, location=given.table, sort_by=given.sort_by)
+    return maintenance.compact(spark, location=given.table, **_pick(given, "sort-by part"))
 
 
 @_command("history", "table", "keep-versions")

@@ -63,9 +63,9 @@ def daily_refresh(
     outcomes = {}
     for name, (location, job) in chain.items():
         table = Table(spark, location)
-        if table.has_done(step):
+        if published := table.version_of(step):
             log.info("%s of run %s is already done", name, step.name)
-            outcomes[name] = Outcome(table, table.version_of(step))
+            outcomes[name] = Outcome(table, published)
         else:
             outcomes[name] = job(spark, step=step)
     return outcomes

@@ -12,7 +12,7 @@ from starsift.jobs.outcome import Outcome, report, require
 from starsift.operators.filters import in_iso_week, on_day, pending
 from starsift.operators.keys import MESSAGE_ORDER, greatest_per_key, latest_messages, lookup, spread
 from starsift.operators.merge import Merge
-from starsift.schemas import KEY, MESSAGES, REVIEWS, SENTIMENT, SENTIMENT_MEASURES
+from starsift.schemas import KEY, MESSAGES, REVIEWS, SENTIMENT, SENTIMENT_MEASURES, score_table
 from starsift.scoring import BLANK_TEXT, SentimentScorer, TopicScorer
 from starsift.sources.staging import ERROR, NULL_ID, RECORD, Staged, mark_rejects, stage
 from starsift.sources.table import Step, Table
@@ -43,12 +43,14 @@ def enrich_topics(
     iso_week: int | None = None,
     iso_year: int | None = None,
     day: datetime.date | str | None = None,
+    only_pending: bool = False,
     step: Step | None = None,
 ) -> Outcome:
     """Score reviews against ``topics`` and merge one column per topic into the table at ``scores``.
 
     All reviews are taken, scored before or not, unless ``iso_week`` (in any year, or in ``iso_year``) or
-    ``day`` narrows them down. A new topic adds a column; columns of other topics keep their values.
+    ``day`` narrows them down. ``only_pending`` skips those that have a score for every topic, which fills
+    gaps without paying for the model again. A new topic adds a column; other columns keep their values.
     """
     require(reviews=reviews, scores=scores, topics=topics, scorer=scorer)
     columns = _score_columns(topics)
@@ -58,6 +60,8 @@ def enrich_topics(
     if day is not None:
         selected = on_day(selected, day)
     table = Table(spark, scores)
+    if only_pending:
+        selected = pending(selected, table.read_or_empty(score_table(topic_columns(topics))).dropna())
     staged = _stage_scores(table, scorer(_texts_to_score(selected), topics), columns)
     return report("enrich_topics", table, Merge().into(table, staged, step))
 

@@ -11,8 +11,9 @@ from starsift.operators.filters import with_calendar
 from starsift.operators.keys import greatest_per_key, spread
 from starsift.operators.privacy import redact_and_flag
 from starsift.schemas import KEY, REVIEW_FIELDS, REVIEWS
+from starsift.sources.contents import Contents
 from starsift.sources.staging import stage, with_null_ids
-from starsift.sources.table import Contents, Table
+from starsift.sources.table import MAIN, Table
 
 WEEK_FOLDERS = ("market", "iso_year", "iso_week")
 
@@ -24,12 +25,13 @@ def deduplicate_reviews(spark: SparkSession, *, reviews: str) -> Outcome:
     """
     require(reviews=reviews)
     table = Table(spark, reviews)
-    stored = table.read()
+    current = table.version()
+    stored = table.read(version=current.number)
     order = ["date", *(name for name in REVIEW_FIELDS if name != "date")]
     kept = greatest_per_key(stored.where("id IS NOT NULL"), KEY, order, copies=F.count("*"))
     staged = stage(table, with_null_ids(kept, stored))
     repaired = Contents(stored.schema, staged.contents.paths)
-    return report("deduplicate_reviews", table, table.publish(repaired, staged.counts))
+    return report("deduplicate_reviews", table, table.publish(repaired, staged.counts, after=current))
 
 
 def redact_reviews(spark: SparkSession, *, reviews: str, output: str, rules: Sequence[Rule] = RULES) -> Outcome:
@@ -41,13 +43,14 @@ def redact_reviews(spark: SparkSession, *, reviews: str, output: str, rules: Seq
     return report("redact_reviews", table, table.publish(written, counts))
 
 
-def compact(spark: SparkSession, *, location: str, sort_by: Sequence[str] = ()) -> Outcome:
+def compact(spark: SparkSession, *, location: str, sort_by: Sequence[str] = (), part: str = MAIN) -> Outcome:
     """Rewrite a table into few, even files, after many small batches were added to it.
 
     Sorting reviews by ``date`` lets day filters skip files, and keeps later merges to the recent ones.
+    ``part`` names a side table, such as the ``arrivals`` of a stream, which must be stopped meanwhile.
     """
     require(location=location)
-    table = Table(spark, location)
+    table = Table(spark, location, part)
     current = table.version()
     rows, folders = table.read(version=current.number), current.contents.partition_by
     if sort_by:

@@ -23,6 +23,7 @@ from starsift.session import cached
 _THEMES = pa.schema(
     {"theme": pa.int32(), "place": pa.int32(), "word": pa.string(), "weight": pa.float64(), "reviews": pa.int64()}
 )
+_FACTOR_TRIALS = 4
 _FACTOR_STEPS = 400
 _SHORT_LIST = 64
 _LONG_TEXT = 50
@@ -31,7 +32,7 @@ _LONG_TEXT = 50
 def discover_themes(
     reviews: DataFrame,
     *,
-    themes: int = 20,
+    themes: int = 24,
     leading_words: int = 8,
     vocabulary_size: int = 2_000,
     min_texts: int = 5,
@@ -136,8 +137,12 @@ def _factorise(association: np.ndarray, themes: int) -> np.ndarray:
     if not association.any():
         return np.zeros((len(association), 0))
     shape = (len(association), min(themes, len(association)))
-    loadings = np.random.default_rng(0).random(shape) * np.sqrt(association.mean() / themes)
-    for _ in range(_FACTOR_STEPS):
-        loadings *= 0.5 + 0.5 * (association @ loadings) / (loadings @ (loadings.T @ loadings) + 1e-12)
-    loadings = loadings.round(9)
-    return loadings[:, loadings.any(axis=0)]
+
+    def trial(seed: int) -> np.ndarray:
+        found = np.random.default_rng(seed).random(shape) * np.sqrt(association.mean() / themes)
+        for _ in range(_FACTOR_STEPS):
+            found *= 0.5 + 0.5 * (association @ found) / (found @ (found.T @ found) + 1e-12)
+        return found.round(9)
+
+    best = min(map(trial, range(_FACTOR_TRIALS)), key=lambda found: np.linalg.norm(association - found @ found.T))
+    return best[:, best.any(axis=0)]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import quoted
 from starsift.schemas import KEY
+from starsift.sources.contents import Transform
 from starsift.sources.staging import Staged
-from starsift.sources.table import Step, Table, Transform, Version
+from starsift.sources.table import Step, Table, Version
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from starsift.jobs import ingest
 from starsift.operators.keys import spread
 from starsift.operators.marks import high_water_marks, plan_load
 from starsift.operators.paging import read_pages
-from starsift.reports.fetches import distinct_fetched_reviews, fetch_metrics
+from starsift.reports.fetches import distinct_fetched_reviews, fetch_metrics, products_to_refetch
 from starsift.schemas import PRODUCTS, REVIEWS
 from starsift.sources.dataset import Dataset
 from starsift.sources.pages import distinct_pages, page_records
@@ -78,6 +78,11 @@ def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_metrics(Dataset(spark, folder).read("review_pages"))
 
 
+def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The tracked products to fetch again, because their latest fetch broke off or there was none."""
+    return products_to_refetch(*Dataset(spark, folder).tables("review_pages", "tracked_products"))
+
+
 def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Each fault in the landed pages and their records, as written to a quarantine table."""
     data = Dataset(spark, folder)

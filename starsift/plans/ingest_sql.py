@@ -88,6 +88,16 @@ INGEST_METRICS = f"""
         count(*) FILTER (page > pages_read + 1) AS pages_skipped
     FROM landed JOIN fetches USING (fetch_id) GROUP BY fetch_id, pages_read, records_read"""
 
+REFETCH_PLAN = f"""
+    SELECT market, product_id, fetch_id, coalesce(stop_reason, 'never_fetched') AS reason,
+        coalesce(pages_read, 0) + 1 AS first_unread_page
+    FROM tracked_products LEFT JOIN (
+        FROM ({INGEST_METRICS})
+        JOIN (SELECT fetch_id, min(fetched_at) AS started_at FROM review_pages GROUP BY ALL) USING (fetch_id)
+        QUALIFY row_number() OVER (PARTITION BY market, product_id ORDER BY started_at DESC, fetch_id DESC) = 1
+    ) USING (market, product_id)
+    WHERE reason != 'empty'"""
+
 INGEST_QUARANTINE = f"""
     WITH checked AS MATERIALIZED {records(PAGES)}
     SELECT fetch_id, page, NULL::INTEGER AS pos, state AS reason, market, NULL AS id

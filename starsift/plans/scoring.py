@@ -51,6 +51,11 @@ def enrich_topics_new_labels(spark: SparkSession, folder: str) -> DataFrame:
     return _classified(Dataset(spark, folder), "review_complaints", CHANGED_TOPICS)
 
 
+def enrich_topics_pending(spark: SparkSession, folder: str) -> DataFrame:
+    """The complaints table after classifying just the reviews that lack a row with all six scores."""
+    return _classified(Dataset(spark, folder), "review_complaints", topics_of(COMPLAINTS), only_pending=True)
+
+
 def pending_anti_join(spark: SparkSession, folder: str) -> DataFrame:
     """The review rows that have no sentiment row."""
     return pending(*Dataset(spark, folder).tables("reviews", "review_sentiment"))

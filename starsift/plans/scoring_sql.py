@@ -61,6 +61,12 @@ ENRICH_TOPICS_NEW_LABELS = "FROM " + topics_after(
     kept=COMPLAINTS,
 )
 
+_FULLY_SCORED = f"(FROM review_complaints WHERE list_count([{columns(COMPLAINTS)}]) = {len(COMPLAINTS)})"
+
+ENRICH_TOPICS_PENDING = "FROM " + topics_after(
+    f"(FROM reviews ANTI JOIN {_FULLY_SCORED} USING (market, id))", "true", "review_complaints", COMPLAINTS
+)
+
 PENDING_ANTI_JOIN = f"SELECT {REVIEW_COLUMNS} FROM reviews ANTI JOIN review_sentiment USING (market, id)"
 
 SENTIMENT_SCORE = f"""

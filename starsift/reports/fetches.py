@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import utc_day
-from starsift.operators.keys import spread
+from starsift.operators.keys import greatest_per_key, spread
 from starsift.operators.paging import walk_fetches
 from starsift.operators.pairing import totals
-from starsift.sources.pages import distinct_pages, parse_pages, record_ids
+from starsift.schemas import PRODUCTS
+from starsift.sources.pages import EMPTY, distinct_pages, parse_pages, record_ids
 
 # A HyperLogLog sketch of 2^14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -18,6 +19,25 @@ def fetch_metrics(pages: DataFrame) -> DataFrame:
     return walk_fetches(parse_pages(spread(pages)).withColumn("record_count", F.array_size("records")))
 
 
+def products_to_refetch(pages: DataFrame, products: DataFrame) -> DataFrame:
+    """The tracked products that were never fetched or whose latest fetch broke off, and at which page.
+
+    Other products move a market's mark on, so the reviews behind such a break are lost unless fetched soon.
+    """
+    starts = totals(pages, ["fetch_id"], "min(fetched_at) AS started_at")
+    latest = greatest_per_key(fetch_metrics(pages).join(starts, "fetch_id"), PRODUCTS.names, ["started_at", "fetch_id"])
+    return (
+        products.join(latest, PRODUCTS.names, "left")
+        .where(~F.col("stop_reason").eqNullSafe(EMPTY))
+        .selectExpr(
+            *PRODUCTS.names,
+            "fetch_id",
+            "coalesce(stop_reason, 'never_fetched') AS reason",
+            "coalesce(pages_read, 0) + 1 AS first_unread_page",
+        )
+    )
+
+
 def distinct_fetched_reviews(pages: DataFrame) -> DataFrame:
     """Records and estimated different reviews per market and UTC day, and per market with a null day."""
     ids = parse_pages(spread(pages)).select(

@@ -22,8 +22,9 @@ class ServiceScorer:
 
     At most ``tasks * calls_per_task`` calls are in flight, which is how to stay within a quota; without
     ``tasks`` the rows keep their partitioning. The client must be thread-safe if ``calls_per_task`` is above
-    one. Errors in ``retry_on`` are tried again after a pause that doubles. Any other error, or an answer
-    out of range, rejects that row alone.
+    one. Errors in ``retry_on`` are tried again after a pause that doubles; after ``give_up_after`` texts in
+    a row have failed so, the service counts as down and the task rejects its other rows without asking. Any
+    other error, or an answer out of range, rejects that row alone.
     """
 
     connect: Callable[[], Client]
@@ -31,6 +32,7 @@ class ServiceScorer:
     calls_per_task: int = 8
     attempts: int = 3
     pause_seconds: float = 0.5
+    give_up_after: int = 100
     retry_on: tuple[type[Exception], ...] = (ConnectionError, TimeoutError)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
@@ -38,13 +40,18 @@ class ServiceScorer:
         return apply_model(rows.repartition(self.tasks) if self.tasks else rows, self._open, outputs)
 
     def _open(self) -> Model:
-        client = self.connect()
+        client, unanswered = self.connect(), 0
 
         def answer(text: str) -> tuple[float, float] | Exception:
+            nonlocal unanswered
+            if unanswered >= self.give_up_after:
+                return ConnectionError("the service is down")
             try:
-                return _checked(*self._with_retries(client, text))
+                result = _checked(*self._with_retries(client, text))
             except Exception as error:
-                return error
+                result = error
+            unanswered = unanswered + 1 if isinstance(result, self.retry_on) else 0
+            return result
 
         def answer_all(texts: list[str]) -> list[tuple[float, float] | Exception]:
             if self.calls_per_task == 1:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starsift.sources.table import Contents, Step, Table
+from starsift.sources.contents import Contents
+from starsift.sources.table import Step, Table
 
 # The leading underscores keep these apart from score columns, which callers name.
 ERROR = "_error"

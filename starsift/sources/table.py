@@ -7,26 +7,21 @@ version. Nothing is ever overwritten or deleted. A table has one writer at a tim
 """
 
 import json
-import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property, reduce
-from itertools import chain
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.functions.labels import quoted
 from starsift.session import tune
-from starsift.sources.files import Location, is_small
+from starsift.sources.contents import DATA, Contents, DataFolder, Transform
+from starsift.sources.files import Location
 
-_DATA = "_data"
-_VERSIONS = "_versions"
+MAIN = "main"
 
-# Files and folders, relative to a root: the table's own data folder or the URI of adopted Parquet.
-Paths = dict[str, list[str]]
-Transform = Callable[[DataFrame], DataFrame]
+_VERSIONS = "_versions"
 
 
 @dataclass(frozen=True)
@@ -37,15 +32,6 @@ class Step:
     name: str
 
 
-@dataclass(frozen=True)
-class Contents:
-    """Parquet files and how to read them. A schema of ``None`` is taken from the files."""
-
-    schema: StructType | None = None
-    paths: Paths = field(default_factory=dict)
-    partition_by: Sequence[str] = ()
-
-
 @dataclass(frozen=True)
 class Version:
     """A published state of a table, with the last step of each writer and the counts of the write."""
@@ -55,6 +41,10 @@ class Version:
     progress: dict[str, str] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
 
+    def has_done(self, step: Step | None) -> bool:
+        """Whether ``step`` is the last write that its writer made."""
+        return step is not None and self.progress.get(step.writer) == step.name
+
     def to_json(self) -> bytes:
         return json.dumps(asdict(self), default=StructType.jsonValue).encode()
 
@@ -68,14 +58,15 @@ class Version:
 class Table:
     """The table at ``location``. Plain Parquet that already lies there is its version 0."""
 
-    def __init__(self, spark: SparkSession, location: str, name: str = "main"):
+    def __init__(self, spark: SparkSession, location: str, name: str = MAIN):
         if not location:
             raise ValueError("a table needs a location")
         tune(spark)
-        self.spark = spark
-        self.name = name
+        self.spark, self.name = spark, name
         self._folder = Location(spark, location)
         self.location = self._folder.uri
+        self._data = DataFolder(spark, self.location)
+        self._last_seen = 0
 
     def side_table(self, name: str) -> "Table":
         """Another table that is kept at the same location, such as the staging table."""
@@ -93,39 +84,31 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The given version, or the current one."""
-        pattern = "*.json" if number is None else f"{number:010d}.json"
-        for name in self._folder.names(f"{_VERSIONS}/{self.name}/{pattern}", last_only=True):
-            return Version.from_json(self._folder.read(f"{_VERSIONS}/{self.name}/{name}"))
+        number = self._last_number() if number is None else number
         if number:
-            raise FileNotFoundError(f"{self.location} has no version {number}")
-        if self.name == "main" and (self._folder.is_file() or self._folder.names("[!_.]*", last_only=True)):
+            return Version.from_json(self._folder.read(self._version_file(number)))
+        if self.name == MAIN and (self._folder.is_file() or self._folder.names("[!_.]*", last_only=True)):
             return Version(contents=Contents(paths={self.location: [""]}))
         return Version()
 
+    def version_of(self, step: Step) -> Version | None:
+        """The version that ``step`` published, if it is the last step of its writer."""
+        found = self.version()
+        if not found.has_done(step):
+            return None
+        while (before := self.version(found.number - 1)).has_done(step):
+            found = before
+        return found
+
     def history(self) -> list[Version]:
         """All published versions, oldest first."""
-        return [self.version(number) for number in range(1, self.version().number + 1)]
+        return [self.version(number) for number in range(1, self._last_number() + 1)]
 
     def exists(self) -> bool:
         return self.version() != Version()
 
     def is_versioned(self) -> bool:
-        return self._folder.exists(f"{_VERSIONS}/{self.name}")
-
-    def ensure(self, schema: StructType, partition_by: Sequence[str] = ()) -> Version:
-        """The current version, after creating the table without rows if it does not exist."""
-        return self.version() if self.exists() else self.publish(Contents(schema, {}, list(partition_by)))
-
-    def has_done(self, step: Step | None) -> bool:
-        """Whether ``step`` is the last write that its writer made."""
-        return step is not None and self.version().progress.get(step.writer) == step.name
-
-    def version_of(self, step: Step) -> Version:
-        """The version that a done ``step`` published, even if other writers have published since."""
-        found = self.version()
-        while (before := self.version(found.number - 1)).progress.get(step.writer) == step.name:
-            found = before
-        return found
+        return self._folder.exists(self._version_file(1))
 
     def read(self, schema: StructType | None = None, *, version: int | None = None) -> DataFrame:
         """The rows, with the declared columns or else the stored ones. Columns that a file lacks are null."""
@@ -137,57 +120,49 @@ class Table:
         return self.scan(replace(self.version().contents, schema=schema))
 
     def read_folders(self, **values: int) -> DataFrame:
-        """The rows with these values in some partition columns, found without listing the other folders."""
-        contents = self._existing()
-        levels = [f"{name}={values.get(name, '*')}" for name in contents.partition_by]
-        narrowed = {}
-        for root, paths in contents.paths.items():
-            folder = Location(self.spark, self._root_uri(root))
-            whole_writes = (folder.matching("/".join([path, *levels])) for path in paths if path and "/" not in path)
-            narrowed[root] = [*chain.from_iterable(whole_writes), *(path for path in paths if not path or "/" in path)]
-        rows = self.scan(replace(contents, paths=narrowed))
-        return reduce(DataFrame.where, (F.col(name) == value for name, value in values.items()), rows)
+        """The rows with these values in some partition columns."""
+        rows = self.scan(self._data.narrowed(self._existing(), values))
+        for name, value in values.items():
+            rows = rows.where(F.col(name) == value)
+        return rows
 
     def scan(self, contents: Contents) -> DataFrame:
         """The rows of some files of this table, published or not."""
-        scans = [self._scan_root(root, paths, contents.schema) for root, paths in contents.paths.items() if paths]
-        if contents.schema is None:
-            return reduce(DataFrame.unionByName, scans)
-        if not scans:
-            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(contents.schema.toNullable()))))
-        names = [quoted(name) for name in contents.schema.names]
-        return reduce(DataFrame.union, (scan.selectExpr(*names) for scan in scans))
+        return self._data.scan(contents)
+
+    def ensure(self, schema: StructType, partition_by: Sequence[str] = ()) -> Version:
+        """The current version, after creating the table without rows if it does not exist."""
+        return self.version() if self.exists() else self.publish(Contents(schema, {}, list(partition_by)))
 
     def adopt(self, source: str, schema: StructType) -> "Table":
         """Make the current rows of the table at ``source`` this table's rows, without copying them."""
         other = Table(self.spark, source)
         contents = other._existing()
-        paths = {other._root_uri(root): paths for root, paths in contents.paths.items()}
+        paths = {other._data.root_uri(root): paths for root, paths in contents.paths.items()}
         self.publish(replace(contents, schema=contents.schema or schema, paths=paths))
         return self
 
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), step: Step | None = None) -> Version:
         """Replace the rows and the schema."""
-        written, counts = self.write(rows, partition_by)
-        return self.publish(written, counts, step)
+        current = self.version()
+        return self.publish(*self.write(rows, partition_by), step, after=current)
 
     def append(self, rows: DataFrame, *, partition_by: Sequence[str] = (), step: Step | None = None) -> Version:
         """Add rows, unless ``step`` added them already. ``partition_by`` applies to a new table."""
         current = self.version()
-        if self.has_done(step):
+        if current.has_done(step):
             return current
-        written, counts = self.write(rows, current.contents.partition_by if current.number else partition_by)
-        return self.extend(written, counts, step)
+        return self.extend(*self.write(rows, current.contents.partition_by if current.number else partition_by), step)
 
     def extend(self, written: Contents, counts: Mapping[str, int], step: Step | None = None) -> Version:
         """Like :meth:`append`, for rows already written at this location. They are copied only to change layout."""
         current = self.version()
-        if self.has_done(step):
+        if current.has_done(step):
             return current
-        stored = self._described(current.contents)
+        stored = self._data.described(current.contents)
         if current.number and list(stored.partition_by) != list(written.partition_by):
             written, _ = self.write(self.scan(written), stored.partition_by)
-        return self.publish(_combined(stored, written), counts, step, after=current)
+        return self.publish(stored.plus(written), counts, step, after=current)
 
     def rewrite(
         self,
@@ -204,22 +179,16 @@ class Table:
         table; only a small table is rewritten whole. ``schema`` describes a table that does not exist yet.
         """
         current = self.version()
-        stored = self._described(current.contents) if current != Version() else Contents(schema)
-        touched, untouched = self._split(stored, select)
+        stored = self._data.described(current.contents) if current != Version() else Contents(schema)
+        touched, untouched = self._data.split(stored, select)
         written, new_counts = self.write(change(self.scan(touched)), stored.partition_by)
-        return self.publish(_combined(untouched, written), {**(counts or {}), **new_counts}, step, after=current)
+        return self.publish(untouched.plus(written), {**(counts or {}), **new_counts}, step, after=current)
 
     def write(
         self, rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column
     ) -> tuple[Contents, dict[str, int]]:
-        """Write rows to a new folder without publishing it, and take the ``measures`` on the way."""
-        folder = f"_write={self.name}-{uuid.uuid4().hex}"
-        measures = measures or {"rows_written": F.count("*")}
-        observation = Observation()
-        observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-        observed.write.partitionBy(*partition_by).parquet(f"{self._root_uri(_DATA)}/{folder}")
-        counts = {name: value or 0 for name, value in observation.get.items()}
-        return Contents(rows.schema.toNullable(), {_DATA: [folder]}, list(partition_by)), counts
+        """Write rows without publishing them, and count them or take other ``measures`` on the way."""
+        return self._data.write(self.name, rows, partition_by, measures or {"rows_written": F.count("*")})
 
     def publish(
         self,
@@ -232,79 +201,36 @@ class Table:
         current = after or self.version()
         progress = {**current.progress, **({step.writer: step.name} if step else {})}
         version = Version(current.number + 1, contents, progress, dict(counts or {}))
-        self._folder.create(f"{_VERSIONS}/{self.name}/{version.number:010d}.json", version.to_json())
+        self._folder.create(self._version_file(version.number), version.to_json())
         return version
 
     def all_writes(self) -> str:
         """A glob of every folder written for this table. A stream can follow it if the table is only appended to."""
-        return f"{self._root_uri(_DATA)}/_write={self.name}-*"
+        return f"{self._data.uri}/_write={self.name}-*"
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Data folders that the last versions of the tables at this location no longer need."""
+        """Data folders that the last versions of the tables at this location do not need. Ask while none is written."""
         used = set()
         for table in map(self.side_table, self._folder.names(f"{_VERSIONS}/*")):
-            last = table.version().number
-            for number in range(max(1, last - keep_versions + 1), last + 1):
-                used.update(path.split("/")[0] for path in table.version(number).contents.paths.get(_DATA, []))
-        return [f"{self._root_uri(_DATA)}/{name}" for name in self._folder.names(f"{_DATA}/*") if name not in used]
+            last = table._last_number()
+            for number in range(max(1, last - max(1, keep_versions) + 1), last + 1):
+                used.update(path.split("/")[0] for path in table.version(number).contents.paths.get(DATA, []))
+        return [f"{self._data.uri}/{name}" for name in self._folder.names(f"{DATA}/*") if name not in used]
+
+    def _version_file(self, number: int) -> str:
+        return f"{_VERSIONS}/{self.name}/{number:010d}.json"
+
+    def _last_number(self) -> int:
+        """The versions are listed once and then followed, as a long-running stream makes very many."""
+        if not self._last_seen:
+            for name in self._folder.names(f"{_VERSIONS}/{self.name}/*.json", last_only=True):
+                self._last_seen = int(name.removesuffix(".json"))
+        while self._folder.exists(self._version_file(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
 
     def _existing(self, number: int | None = None) -> Contents:
         version = self.version(number)
         if version == Version():
             raise FileNotFoundError(f"there is no {self.name} table at {self.location}")
         return version.contents
-
-    def _root_uri(self, root: str) -> str:
-        return f"{self.location}/{_DATA}" if root == _DATA else root
-
-    def _scan_root(self, root: str, paths: list[str], schema: StructType | None) -> DataFrame:
-        uri = self._root_uri(root)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        if paths == [""]:
-            return reader.parquet(uri)
-        return reader.option("basePath", uri).parquet(*(f"{uri}/{path}" for path in paths))
-
-    def _described(self, contents: Contents) -> Contents:
-        if contents.schema is None and contents.paths:
-            return replace(contents, schema=self.scan(contents).schema)
-        return contents
-
-    def _split(self, contents: Contents, select: Transform) -> tuple[Contents, Contents]:
-        """The files that hold a selected row, and the others. Only file names are collected."""
-        scans = {root: self._scan_root(root, paths, contents.schema) for root, paths in contents.paths.items() if paths}
-        if not scans or is_small(*scans.values()):
-            return contents, replace(contents, paths={})
-        names = [quoted(name) for name in contents.schema.names]
-        located = (
-            scan.selectExpr(*names, f"{index} AS _root", "_metadata.file_path AS _file")
-            for index, scan in enumerate(scans.values())
-        )
-        found = select(reduce(DataFrame.union, located)).select("_root", "_file").distinct().collect()
-        touched, untouched = {}, {}
-        for index, (root, scan) in enumerate(scans.items()):
-            folder = Location(self.spark, self._root_uri(root))
-            touched[root] = sorted(folder.relative([file for owner, file in found if owner == index]))
-            untouched[root] = _without(contents.paths[root], folder.relative(scan.inputFiles()), set(touched[root]))
-        return replace(contents, paths=touched), replace(contents, paths=untouched)
-
-
-def _combined(old: Contents, new: Contents) -> Contents:
-    """The files of both, with the columns of ``old`` followed by those that ``new`` adds."""
-    fields = {column.name: column for column in old.schema or []}
-    for column in new.schema:
-        if fields.setdefault(column.name, column).dataType != column.dataType:
-            raise ValueError(f"column {column.name} is stored as {fields[column.name].dataType.simpleString()}")
-    paths = {root: old.paths.get(root, []) + new.paths.get(root, []) for root in old.paths | new.paths}
-    return Contents(StructType(list(fields.values())), paths, new.partition_by)
-
-
-def _without(paths: list[str], files: list[str], dropped: set[str]) -> list[str]:
-    """``paths`` less some of the ``files`` in them. Only a folder that loses a file is listed file by file."""
-    opened = {place for file in dropped for place in _enclosing(file)}.intersection(paths)
-    survivors = [file for file in files if file not in dropped and opened.intersection(_enclosing(file))]
-    return [path for path in paths if path not in opened] + sorted(survivors)
-
-
-def _enclosing(file: str) -> list[str]:
-    parts = file.split("/")
-    return ["/".join(parts[:length]) for length in range(len(parts) + 1)]

@@ -1,7 +1,10 @@
 """Streams of arriving Parquet files."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,6 +23,21 @@ def read_feed(
     return reader.parquet(str(location))
 
 
+def once_each(messages: DataFrame) -> DataFrame:
+    """Each message of a stream once, however late a copy comes. The state holds only the message numbers.
+
+    A stream drops duplicates only after its shuffle. So each Arrow batch is thinned out first, lest a storm
+    of redeliveries of one message all travel to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch.column("message_id").to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return messages.mapInArrow(thin, messages.schema).dropDuplicates(["message_id"])
+
+
 def replay(spark: SparkSession, source: str, schema: StructType, location: str, batches: int = 3) -> DataFrame:
     """Stream stored Parquet rows, unchanged, in several batches, as when a new flow is run over the history.
 

@@ -16,6 +16,7 @@ from starsift.operators.pairing import totals
 from starsift.schemas import PRODUCTS
 from starsift.sources.staging import stage
 from starsift.sources.table import Step, Table
+from starsift.streaming.feeds import once_each
 from starsift.streaming.run import Run
 
 BURST_GAP = datetime.timedelta(minutes=30)
@@ -40,7 +41,7 @@ def hourly_ratings(messages: DataFrame, *, output: str, run: Run) -> StreamingQu
     key = ("hour_start", "market", "store")
     ratings = messages.select("message_id", "market", "store", utc_hour("published_at").alias("hour_start"), "stars")
     hours = totals(
-        ratings.dropDuplicates(["message_id"]),
+        once_each(ratings),
         ["market", "store", "hour_start"],
         "count(*) AS messages",
         "count_if(stars <= 2) AS low_messages",

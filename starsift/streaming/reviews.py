@@ -22,6 +22,7 @@ from starsift.session import cached
 from starsift.sources.pages import page_lines, parse_pages
 from starsift.sources.staging import ERROR, RECORD, mark_rejects, stage, with_null_ids
 from starsift.sources.table import Step, Table
+from starsift.streaming.feeds import once_each
 from starsift.streaming.run import Run
 
 _PASSED_ON = ("message_id", "published_at", "market", "id", *TEXT_FIELDS)
@@ -79,7 +80,7 @@ def redact_and_tag(messages: DataFrame, *, output: str, run: Run, words: Sequenc
     Only message numbers are kept as state, so unredacted text reaches neither the output nor the checkpoint.
     """
     require(output=output, run=run)
-    once = messages.select(*_PASSED_ON).dropDuplicates(["message_id"])
+    once = once_each(messages.select(*_PASSED_ON))
     tags = F.concat_ws(",", F.array_intersect(constant(words), tokens(F.col("review"))))
     tagged = redact_columns(once).withColumn("complaints", tags)
     return run.start(messages.sparkSession, tagged.writeStream.format("parquet").option("path", str(output)))

@@ -46,7 +46,7 @@ def join_arrivals(
 
     def complete(batch: DataFrame, step: Step) -> None:
         # Arrivals are published last. Until then, a repeated batch sees the same earlier rows as before.
-        if arrivals.has_done(step):
+        if arrivals.version().has_done(step):
             return
         written, counts = arrivals.write(batch, partition_by=["source"])
         new = arrivals.scan(written)

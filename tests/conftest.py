@@ -12,7 +12,7 @@ from tests.awkward import awkward_tables, fixed_tables, write_tables
 def spark(tmp_path_factory):
     # A zone far from UTC, with a part-hour offset, shows up anything that depends on the session's zone.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",

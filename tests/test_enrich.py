@@ -1,4 +1,5 @@
 import pytest
+from pyspark import TaskContext
 
 from starsift.jobs.enrich import enrich_sentiment, enrich_topics, rescore_edited
 from starsift.operators.filters import in_iso_week
@@ -44,6 +45,19 @@ def test_pending_reviews_are_scored_once_and_rejects_stay_pending(spark, tmp_pat
         assert calls.value == 3
 
 
+def test_tasks_that_die_and_run_again_neither_lose_nor_double_rows(spark, tmp_path):
+    def connect():
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the machine is going down")
+        return lambda text: (0, 0)
+
+    reviews = land(tmp_path / "reviews", [review(f"{number:02d}") for number in range(40)], REVIEWS)
+    scorer = ServiceScorer(connect, tasks=3)
+    outcome = enrich_sentiment(spark, reviews=reviews, sentiment=tmp_path / "sentiment", scorer=scorer)
+    assert values(outcome.rows(), "id") == [f"{number:02d}" for number in range(40)]
+    assert outcome.counts == {"rows_staged": 40, "rows_rejected": 0}
+
+
 def test_a_scorer_that_fails_as_a_whole_leaves_the_table_readable(spark, tmp_path):
     reviews = land(tmp_path / "reviews", [review("a")], REVIEWS)
     location = land(tmp_path / "scores", [scores("a", login=0.5)], score_table(["login"]))

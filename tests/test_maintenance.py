@@ -33,4 +33,4 @@ def test_compaction_keeps_rows_folders_and_progress(spark, tmp_path):
     (only_file,) = compacted.inputFiles()
     assert "market=gb" in only_file
     assert values(compacted, "id") == ["a", "b", "c"]
-    assert table.has_done(Step("stream", "c"))
+    assert table.version().has_done(Step("stream", "c"))

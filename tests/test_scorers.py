@@ -123,6 +123,15 @@ def test_the_service_is_retried_and_its_answers_are_checked(spark):
     assert results == [(0.5, None), (None, "TimeoutError"), (None, "ValueError"), (None, "ValueError")]
 
 
+def test_a_service_that_is_down_is_not_asked_for_every_row(spark):
+    def analyse(text):
+        raise TimeoutError("no reply")
+
+    scorer = ServiceScorer(lambda: analyse, calls_per_task=1, pause_seconds=0, give_up_after=2)
+    errors = values(scorer(texts(spark, *"abcde")), "error")
+    assert errors == ["ConnectionError: the service is down"] * 3 + ["TimeoutError: no reply"] * 2
+
+
 class WordMatchSession:
     """Stands in for an ONNX session: a pair is entailed if the hypothesis's word is also in the premise."""
 

@@ -4,11 +4,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.schemas import REVIEWS, SENTIMENT
+from starsift.schemas import REVIEWS, SENTIMENT, score_table
 from starsift.session import scratch_location, settings, shared_folder, tune
 from starsift.sources.staging import ERROR, mark_rejects, stage
 from starsift.sources.table import Step, Table
-from tests.support import failing, frame, land, review, values
+from tests.support import failing, frame, land, review, scores, values
 
 
 @pytest.fixture
@@ -72,6 +72,31 @@ def test_plain_parquet_with_folders_can_be_changed_in_place(spark, tmp_path, not
     assert values(table.read(), "market", "id", "review") == [("de", "b", "fine"), ("gb", "a", "new")]
 
 
+def test_a_column_that_only_some_plain_files_have_survives_a_rewrite(spark, tmp_path):
+    land(tmp_path, [scores("old", a=0.1)], score_table("a"))
+    table = Table(spark, land(tmp_path, [scores("new", a=0.2, b=0.3)], score_table("ab")))
+    table.rewrite(lambda old: old, lambda old: old, score_table("a"))
+    assert values(table.read(), "id", "b") == [("new", 0.3), ("old", None)]
+
+
+def test_written_and_staged_files_can_make_up_one_table(spark, table, nothing_is_small):
+    table.replace(rows(spark, "a"))
+    staged = stage(table, rows(spark, "b", "c").repartition(2))
+    table.extend(staged.contents, staged.counts)
+    assert values(table.read(), "id") == ["a", "b", "c"]
+    table.rewrite(lambda old: old.where("id = 'b'"), lambda old: old.where("id != 'b'"), REVIEWS)
+    assert values(table.read(), "id") == ["a", "c"]
+    assert values(Table(spark, f"{table.location} copy").adopt(table.location, REVIEWS).read(), "id") == ["a", "c"]
+
+
+def test_a_table_sees_what_another_handle_published(spark, table):
+    table.replace(rows(spark, "a"))
+    assert table.version().number == 1
+    for name in "bc":
+        Table(spark, table.location).append(rows(spark, name))
+    assert values(table.read(), "id") == ["a", "b", "c"]
+
+
 def test_an_adopted_source_is_never_changed(spark, table, tmp_path):
     source = land(tmp_path / "source", [review("a")], REVIEWS)
     table.adopt(source, REVIEWS).rewrite(lambda old: old, lambda old: old.limit(0), REVIEWS)
