@@ -1,4 +1,5 @@
 import json
+from unittest import mock
 
 import pytest
 
@@ -67,6 +68,40 @@ def test_a_query_can_be_written_to_a_folder(spark, data, call):
     assert_same_rows(spark.read.parquet(data.output("result")), run_sql(data.folder, expected_sql("rating_rollup")))
 
 
+@pytest.mark.parametrize(
+    ("command", "options", "job"),
+    [
+        ("fetch", "url pages reviews products", "fetch.fetch_pages"),
+        ("ingest", "pages reviews products", "ingest.ingest_reviews"),
+        ("catch-up", "pages reviews products run", "ingest.catch_up"),
+        ("check-pages", "pages output", "ingest.quarantine_faults"),
+        ("sentiment", "reviews sentiment service", "enrich.enrich_sentiment"),
+        ("rescore", "reviews messages sentiment sentiment_model", "enrich.rescore_edited"),
+        ("wide-table", "reviews sentiment needs complaints markets output", "wide_table.build_wide_table"),
+        ("wide-table", "reviews sentiment needs complaints markets output messages", "wide_table.refresh_wide_table"),
+        ("merge-reviews", "reviews messages", "upsert.upsert_reviews"),
+        ("merge-sentiment", "sentiment batch", "upsert.upsert_sentiment"),
+        ("merge-topics", "scores batch", "upsert.upsert_topics"),
+        ("redact", "reviews output", "maintenance.redact_reviews"),
+        ("export", "reviews output", "maintenance.export_by_week"),
+        ("compact", "table", "maintenance.compact"),
+        ("learn-lexicon", "reviews output", "lexicon.learn_lexicon"),
+        ("learn-sentiment", "reviews sentiment held_out_from output", "text_models.train_sentiment_model"),
+        ("stream-reviews", "messages reviews checkpoint", "review_streams.upsert_messages"),
+        ("stream-tags", "messages output checkpoint", "review_streams.redact_and_tag"),
+        ("stream-hours", "messages output checkpoint", "rating_streams.hourly_ratings"),
+        ("stream-bursts", "messages output checkpoint", "rating_streams.low_star_bursts"),
+        ("stream-wide-table", "reviews sentiment needs complaints markets output checkpoint", "join_arrivals"),
+    ],
+)
+def test_each_other_command_calls_its_job_with_parameters_that_fit(data, call, command, options, job):
+    special = {"markets": data.location("markets"), "held_out_from": "2024-12-16", "service": "json:JSONDecoder"}
+    with mock.patch(f"starsift.cli.{job}", autospec=True) as patched:
+        patched.return_value.counts = {}
+        call(command, **{name: special.get(name, data.location("reviews")) for name in options.split()})
+    patched.assert_called_once()
+
+
 @pytest.mark.parametrize(
     ("command", "options", "complaint"),
     [
