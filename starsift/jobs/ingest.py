@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import parse_day, utc_day
 from starsift.jobs.outcome import Outcome, report, require
 from starsift.operators.filters import of_products
-from starsift.operators.keys import collect_at_most, greatest_per_key, lookup, spread
+from starsift.operators.keys import collect_at_most, lookup, spread
 from starsift.operators.marks import is_from_start, plan_load
 from starsift.operators.merge import Merge
-from starsift.operators.paging import RECORD_ORDER, before_stop, faults, walk_fetches
+from starsift.operators.paging import before_stop, faults, lines_to_load, newest_records, walk_fetches
 from starsift.operators.privacy import redact_columns
-from starsift.schemas import KEY, PAGES, REVIEWS
+from starsift.schemas import PAGES, REVIEWS
 from starsift.session import cached, materialize
 from starsift.sources.pages import EMPTY, FAILED, MALFORMED, page_lines, parse_pages
 from starsift.sources.staging import ERROR, NULL_ID, Staged, stage, with_rejects
@@ -60,11 +60,11 @@ def ingest_reviews(
         landed = landed.where(F.col("fetched_at") >= midnight)
     starts = _log_starts(table, products, parse_day(today), lookback_days, per_product, step)
 
-    with cached(_lines(landed, products, keep_raw=not redact)) as lines:
+    with cached(lines_to_load(of_products(spread(landed), products), keep_raw=not redact)) as lines:
         fetches, counts = _report_fetches(table, lines)
         if strict and counts["fetches_broken"]:
             raise IncompleteFetch(f"{counts['fetches_broken']} fetches broke off; see the fetches table of {reviews}")
-        batch = _newest_records(before_stop(lines, fetches, counts["pages_skipped"]), starts)
+        batch = _batch(before_stop(lines, fetches, counts["pages_skipped"]), starts)
         staged = stage_records(table, redact_columns(batch) if redact else batch, lines)
     return report("ingest_reviews", table, Merge().into(table, staged.counting(**counts), step))
 
@@ -84,7 +84,7 @@ def catch_up(
     fetch_days = landed.groupBy("fetch_id").agg(F.min(utc_day("fetched_at")).alias("run_day"))
     if done := table.version().progress.get(run):
         fetch_days = fetch_days.where(F.col("run_day") > parse_day(done))
-    lines = lookup(_lines(landed, products, keep_raw=True), fetch_days, ["fetch_id"], "inner")
+    lines = lookup(lines_to_load(of_products(spread(landed), products)), fetch_days, ["fetch_id"], "inner")
     lines = materialize(lines, "catch-up", partition_by=["run_day"])
     fetches, overall = _report_fetches(table, lines)
     totals = [total.alias(name) for name, total in _fetch_totals().items()]
@@ -96,7 +96,7 @@ def catch_up(
         step = Step(run, day.isoformat())
         starts = _log_starts(table, products, day, lookback_days, False, step)
         of_day = lines.where(F.col("run_day") == day)
-        batch = _newest_records(before_stop(of_day, fetches, overall["pages_skipped"]), starts)
+        batch = _batch(before_stop(of_day, fetches, overall["pages_skipped"]), starts)
         staged = stage_records(table, batch, of_day, keep_rejects=step)
         report(f"catch_up {day}", table, Merge().into(table, staged.counting(**counts), step))
     return Outcome(table, table.ensure(REVIEWS))
@@ -125,11 +125,6 @@ def stage_records(table: Table, batch: DataFrame, lines: DataFrame, keep_rejects
     )
 
 
-def _lines(landed: DataFrame, products: DataFrame, keep_raw: bool) -> DataFrame:
-    lines = page_lines(parse_pages(of_products(spread(landed), products))).drop("status", "exact_stars")
-    return lines.withColumn("raw", F.when(F.col("id").isNull() & keep_raw, F.col("raw")))
-
-
 def _log_starts(
     table: Table, products: DataFrame, today: datetime.date, lookback_days: int, per_product: bool, step: Step | None
 ) -> DataFrame:
@@ -159,8 +154,7 @@ def _report_fetches(table: Table, lines: DataFrame) -> tuple[DataFrame, dict[str
     return fetches.scan(written), counts
 
 
-def _newest_records(read: DataFrame, starts: DataFrame) -> DataFrame:
+def _batch(read: DataFrame, starts: DataFrame) -> DataFrame:
     start_days = starts.selectExpr("market", "product_id AS requested_product", "start_day")
-    records = read.where("id IS NOT NULL").join(start_days, ["market", "requested_product"])
-    candidates = records.where(is_from_start()).select(*dict.fromkeys([*REVIEWS.names, *RECORD_ORDER]))
-    return greatest_per_key(candidates, KEY, RECORD_ORDER).select(*REVIEWS.names)
+    admitted = read.join(start_days, ["market", "requested_product"]).where(is_from_start())
+    return newest_records(admitted).select(*REVIEWS.names)

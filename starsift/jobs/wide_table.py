@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.jobs.outcome import Outcome, report, require
-from starsift.operators.keys import MESSAGE_ORDER, latest_messages
+from starsift.operators.keys import MESSAGE_ORDER, KeySieve, latest_messages
 from starsift.operators.merge import Merge
 from starsift.operators.wide import (
     Country,
@@ -21,7 +21,7 @@ from starsift.operators.wide import (
     wide_columns,
     with_market,
 )
-from starsift.schemas import COMPLAINT_SCORES, KEY, NEED_SCORES, REVIEWS, SENTIMENT, WIDE_REVIEW_COLUMNS
+from starsift.schemas import COMPLAINT_SCORES, NEED_SCORES, REVIEWS, SENTIMENT, WIDE_REVIEW_COLUMNS
 from starsift.sources.staging import stage
 from starsift.sources.table import Step, Table
 
@@ -88,8 +88,8 @@ def refresh_wide_table(
         raise FileNotFoundError(f"there is no wide table at {output} to refresh; build it first")
     latest = latest_messages(messages.select("market", *WIDE_REVIEW_COLUMNS, *MESSAGE_ORDER))
     staged = stage(table, in_countries(latest, countries).select("country", *WIDE_REVIEW_COLUMNS))
-    keys = with_market(staged.rows, countries).select(*KEY)
-    score_tables = [scores.join(keys, KEY, "left_semi") for scores in tables.read(spark, countries)[1:]]
+    sieve = KeySieve(with_market(staged.rows, countries), staged.row_count)
+    score_tables = [sieve.candidates(scores) for scores in tables.read(spark, countries)[1:]]
 
     def with_scores(unpublished: DataFrame) -> DataFrame:
         return wide_columns(join_scores(with_market(unpublished, countries), *score_tables), countries)

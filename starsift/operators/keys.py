@@ -5,11 +5,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.functions.labels import quoted
 from starsift.functions.text import is_blank
 from starsift.schemas import KEY
 from starsift.sources.files import few_file_sizes, is_small
+from starsift.sources.table import Table
 
 MESSAGE_ORDER = ("published_at", "message_id")
 HOT_KEY_ROWS = 100_000
@@ -58,6 +60,29 @@ def lookup(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "l
     return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
 
 
+class KeySieve:
+    """Tells, without a shuffle, which rows of a large table can share a key with a batch of ``batch_rows`` rows.
+
+    It broadcasts eight bytes per batch row. Beyond ``MAX_BROADCAST_ROWS`` it lets every row through instead.
+    Either way the rows that pass must still be joined exactly.
+    """
+
+    def __init__(self, batch: DataFrame, batch_rows: int, key: Sequence[str] = KEY):
+        self.is_selective = batch_rows <= MAX_BROADCAST_ROWS
+        self._hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("_batch_hash")))
+        self._matches = F.xxhash64(*key) == F.col("_batch_hash")
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._hashes, self._matches, "left_semi") if self.is_selective else rows
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._hashes, self._matches, "left_anti") if self.is_selective else rows.where("false")
+
+    def read(self, table: Table, schema: StructType) -> DataFrame:
+        """A table's candidates, from just the files that hold any."""
+        return table.read_selected(self.candidates, schema) if self.is_selective else table.read_or_empty(schema)
+
+
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast rows of a few numbers each if their counted number allows it; else leave the join to Spark."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import quoted
+from starsift.operators.keys import KeySieve
 from starsift.schemas import KEY
 from starsift.sources.contents import Transform
+from starsift.sources.files import is_small
 from starsift.sources.staging import Staged
 from starsift.sources.table import Step, Table, Version
 
@@ -54,16 +56,25 @@ class Merge:
         return kept.unionByName(self.complete(unmatched) if self.complete else unmatched, allowMissingColumns=True)
 
     def into(self, table: Table, batch: Staged, step: Step | None = None) -> Version:
-        """Merge a staged batch into a table, rewriting only the files that hold one of its keys."""
-        if not batch.counts["rows_staged"]:
+        """Merge a staged batch into a table, rewriting only the files that hold one of its keys.
+
+        The other rows of those files are not shuffled, and so keep their order, as long as the batch or at
+        least the hashes of its keys can be broadcast.
+        """
+        if not batch.row_count:
             return table.extend(batch.contents, batch.counts, step)
-        return table.rewrite(
-            select=lambda stored: self._matched(stored, batch.rows),
-            change=lambda stored: self.apply(stored, batch.rows),
-            schema=batch.contents.schema,
-            counts=batch.counts,
-            step=step,
-        )
+        sieve = KeySieve(batch.rows, batch.row_count, self.key)
+
+        def touched(stored: DataFrame) -> DataFrame:
+            return sieve.candidates(stored) if sieve.is_selective else self._matched(stored, batch.rows)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            if is_small(batch.rows):
+                return self.apply(stored, batch.rows)
+            changed = self.apply(sieve.candidates(stored), batch.rows)
+            return sieve.others(stored).unionByName(changed, allowMissingColumns=True)
+
+        return table.rewrite(touched, merged, batch.contents.schema, counts=batch.counts, step=step)
 
     def _matched(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         return stored.alias("stored").join(batch.select(*self.key).alias("batch"), self._same_key(), "left_semi")

@@ -1,11 +1,12 @@
-"""Walking the landed pages of a fetch, and finding the faults in pages and records."""
+"""Walking the landed pages of a fetch, choosing among their records, and finding their faults."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import review_day
-from starsift.operators.keys import broadcast_if_few, lookup
-from starsift.sources.pages import FAILED, MALFORMED, OK
+from starsift.operators.keys import broadcast_if_few, greatest_per_key, keyed, lookup
+from starsift.schemas import KEY, REVIEWS
+from starsift.sources.pages import FAILED, MALFORMED, OK, page_lines, parse_pages
 from starsift.sources.staging import NULL_ID
 
 # Of several records of one review, the greatest by these columns is the current one.
@@ -77,6 +78,17 @@ def before_stop(lines: DataFrame, fetches: DataFrame, pages_skipped: int) -> Dat
     return joined.where("pages_read IS NULL OR page <= pages_read").drop("pages_read")
 
 
+def lines_to_load(pages: DataFrame, keep_raw: bool = True) -> DataFrame:
+    """The lines of the pages. Only those without id, which may be quarantined, can keep their ``raw`` text."""
+    lines = page_lines(parse_pages(pages)).drop("status", "exact_stars")
+    return lines.withColumn("raw", F.when(F.col("id").isNull() & keep_raw, F.col("raw")))
+
+
+def newest_records(lines: DataFrame) -> DataFrame:
+    """Each review's current record: the columns of the reviews table, then the others of ``RECORD_ORDER``."""
+    return greatest_per_key(keyed(lines).select(*dict.fromkeys([*REVIEWS.names, *RECORD_ORDER])), KEY, RECORD_ORDER)
+
+
 def faults(lines: DataFrame) -> DataFrame:
     """One row per fault of a page or record, with the ``raw`` body or record."""
     is_record = F.col("pos").isNotNull()

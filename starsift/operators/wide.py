@@ -88,5 +88,5 @@ def wide_columns(joined: DataFrame, countries: Sequence[Country]) -> DataFrame:
 
 
 def join_stored(*tables: DataFrame) -> DataFrame:
-    """:func:`join_scores` for whole tables, where a look at the keys costs less than two needless shuffles."""
+    """:func:`join_scores` for rows read from files, where a look at the keys costs less than two more shuffles."""
     return join_scores(*tables, hot_keys=has_hot_key(*tables))

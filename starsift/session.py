@@ -18,10 +18,6 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Size the partitions of cached results like any others.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Join by hashing rather than sorting wide rows, once the other side's partitions are measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Write a few folders side by side instead of sorting the rows by folder first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # The JVM never compiles a longer method, so such a stage is faster without whole-stage code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -8,7 +8,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 # Below this size, doing the work on all rows is quicker than a job that finds out how to do less.
-SMALL_BYTES = 32 * 1024 * 1024
+SMALL_BYTES = 10 * 1024 * 1024
 
 _FEW_FILES = 64
 

@@ -26,6 +26,10 @@ class Staged:
     contents: Contents
     counts: dict[str, int]
 
+    @property
+    def row_count(self) -> int:
+        return self.counts["rows_staged"]
+
     def counting(self, **counts: int) -> "Staged":
         """The same batch with further counts to report."""
         return Staged(self.rows, self.contents, {**counts, **self.counts})

@@ -119,6 +119,11 @@ class Table:
         """Like :meth:`read`, but a table that does not exist yet has no rows."""
         return self.scan(replace(self.version().contents, schema=schema))
 
+    def read_selected(self, select: Transform, schema: StructType) -> DataFrame:
+        """The rows kept by ``select``. It first runs on the few columns that it needs, to skip files without any."""
+        holding, _ = self._data.split(replace(self.version().contents, schema=schema), select)
+        return select(self.scan(holding))
+
     def read_folders(self, **values: int) -> DataFrame:
         """The rows with these values in some partition columns."""
         rows = self.scan(self._data.narrowed(self._existing(), values))

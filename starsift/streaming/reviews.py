@@ -11,15 +11,14 @@ from starsift.functions.arrays import constant
 from starsift.functions.text import tokens
 from starsift.jobs.ingest import stage_records
 from starsift.jobs.outcome import report, require
-from starsift.operators.keys import MESSAGE_ORDER, greatest_per_key, latest_messages
+from starsift.operators.keys import MESSAGE_ORDER, KeySieve, latest_messages
 from starsift.operators.merge import Merge
-from starsift.operators.paging import RECORD_ORDER
+from starsift.operators.paging import RECORD_ORDER, lines_to_load, newest_records
 from starsift.operators.pairing import per_review
 from starsift.operators.privacy import redact_columns
 from starsift.schemas import COMPLAINTS, KEY, MESSAGES, REVIEWS, SENTIMENT, TEXT_FIELDS
 from starsift.scoring import SentimentScorer
 from starsift.session import cached
-from starsift.sources.pages import page_lines, parse_pages
 from starsift.sources.staging import ERROR, RECORD, mark_rejects, stage, with_null_ids
 from starsift.sources.table import Step, Table
 from starsift.streaming.feeds import once_each
@@ -61,10 +60,11 @@ def enrich_pages(
     score_table.ensure(SENTIMENT)
 
     def merge(batch: DataFrame, step: Step) -> None:
-        with cached(page_lines(parse_pages(batch)).withColumn("raw", F.expr("IF(id IS NULL, raw, NULL)"))) as lines:
-            records = lines.where("id IS NOT NULL").select(*dict.fromkeys([*REVIEWS.names, *RECORD_ORDER]))
-            staged = stage_records(review_table, greatest_per_key(records, KEY, RECORD_ORDER), lines, keep_rejects=step)
-        scored = scorer(_new_texts(staged.rows, review_table.read(staged.contents.schema), score_table.read()))
+        with cached(lines_to_load(batch)) as lines:
+            staged = stage_records(review_table, newest_records(lines), lines, keep_rejects=step)
+        sieve = KeySieve(staged.rows, staged.row_count)
+        stored = sieve.read(review_table, staged.contents.schema)
+        scored = scorer(_new_texts(staged.rows, stored, sieve.candidates(score_table.read())))
         # A rejected text is listed twice: once without its error, to clear old scores, and once with it.
         listed = scored.withColumn("reason", F.expr("explode(array_distinct(array(NULL, error)))"))
         scores = mark_rejects(listed, F.col("reason"), ["date"]).select(*SENTIMENT.names, ERROR, RECORD)
@@ -95,6 +95,6 @@ def _new_texts(batch: DataFrame, stored: DataFrame, scores: DataFrame) -> DataFr
         "bool_or(old.place > new.place) AS is_stale",
         "bool_and(old.review <=> new.review) AS is_repeat",
     )
-    scored = per_review(scores.join(new, KEY, "left_semi"), "count(sentiment_score) > 0 AS has_score")
+    scored = per_review(scores, "count(sentiment_score) > 0 AS has_score")
     known = new.join(compared, KEY, "left").join(scored, KEY, "left")
     return known.where("(is_stale OR is_repeat AND has_score) IS NOT TRUE").select(*KEY, "date", "review")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.jobs.outcome import report, require
-from starsift.operators.keys import lookup
-from starsift.operators.wide import Country, check_countries, join_scores, wide_columns
-from starsift.schemas import KEY, WIDE, WIDE_REVIEW_COLUMNS
+from starsift.operators.keys import KeySieve
+from starsift.operators.wide import Country, check_countries, join_stored, wide_columns
+from starsift.schemas import WIDE, WIDE_REVIEW_COLUMNS
 from starsift.sources.table import Step, Table
 from starsift.streaming.run import Run
 
@@ -50,13 +50,13 @@ def join_arrivals(
             return
         written, counts = arrivals.write(batch, partition_by=["source"])
         new = arrivals.scan(written)
-        earlier = lookup(arrivals.read_or_empty(written.schema), new.select(*KEY).distinct(), KEY, "left_semi")
+        earlier = KeySieve(new, counts["rows_written"]).read(arrivals, written.schema)
         rows = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         sides = (
             rows.where(F.col("source") == name).select(*stream.columns, F.col("is_new").alias(f"new_{name}"))
             for name, stream in streams.items()
         )
-        completed = join_scores(*sides).where(" OR ".join(f"new_{name}" for name in streams))
+        completed = join_stored(*sides).where(" OR ".join(f"new_{name}" for name in streams))
         report("join_arrivals", table, table.append(wide_columns(completed, countries), step=step))
         arrivals.extend(written, counts, step)
 

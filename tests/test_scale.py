@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from starsift.operators.keys import has_hot_key, lookup, spread
+from starsift.operators import keys
+from starsift.operators.keys import KeySieve, has_hot_key, lookup, spread
 from starsift.operators.merge import Merge
 from starsift.operators.sequences import Sequences
 from starsift.operators.wide import join_scores
-from starsift.plans.catalog import QUERIES
+from starsift.plans.catalog import QUERIES, expected_sql
 from starsift.plans.monitoring_sql import REVIEW_EDIT_HISTORY
 from starsift.reports.feed import edit_history
 from starsift.schemas import COMPLAINTS, KEY, NEEDS, REVIEWS
@@ -98,6 +99,21 @@ def test_a_hot_stored_key_is_split_in_a_merge(spark, as_if_large):
     assert "skew=true" in final_plan(merged)
 
 
+def test_the_sieve_needs_no_shuffle_and_broadcasts_nothing_for_a_large_batch(spark, as_if_large):
+    stored, batch = keyed_rows(spark, "text", hot=False), keyed_rows(spark, "text", hot=False).where("id < '1'")
+    sieve = KeySieve(batch, batch.count())
+    assert "Exchange hashpartitioning" not in final_plan(sieve.others(stored))
+    assert (sieve.candidates(stored).count(), sieve.others(stored).count()) == (batch.count(), 30_000 - batch.count())
+    too_many = KeySieve(batch, keys.MAX_BROADCAST_ROWS + 1)
+    assert too_many.candidates(stored) is stored and too_many.others(stored).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["ingest_reviews", "refresh_obt_incremental", "stream_obt"])
+def test_batches_too_large_to_broadcast_give_the_same_tables(spark, awkward, nothing_is_small, monkeypatch, name):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(QUERIES[name](spark, awkward), run_sql(awkward, expected_sql(name)))
+
+
 def test_a_long_sequence_is_cut_into_pieces_even_if_all_its_times_tie(spark):
     rows = spark.range(3_000).selectExpr("IF(id < 2000, -1, id) AS key", "0 AS time", "id AS number")
     short, pieces = Sequences(["key"], ["time", "number"], piece_rows=200).split(rows)

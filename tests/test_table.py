@@ -147,7 +147,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_tuning_respects_the_sessions_own_settings(spark):
-    name = "spark.sql.maxConcurrentOutputFileWriters"
-    with settings(spark, {name: "0"}):
+    name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    with settings(spark, {name: "false"}):
         tune(spark)
-        assert spark.conf.get(name) == "0"
+        assert spark.conf.get(name) == "false"
