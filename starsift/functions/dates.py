@@ -47,3 +47,10 @@ def parse_day(day: datetime.date | str) -> datetime.date:
     if not isinstance(day, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", day):
         raise ValueError(f"a day must be given as YYYY-MM-DD, got {day!r}")
     return datetime.date.fromisoformat(day)
+
+
+def check_iso_week(week: int) -> int:
+    """A job's week parameter, which must be a number from 1 to 53."""
+    if isinstance(week, bool) or not isinstance(week, int) or not 1 <= week <= 53:
+        raise ValueError(f"an ISO week must be a number from 1 to 53, got {week!r}")
+    return week

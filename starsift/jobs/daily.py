@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.functions.dates import parse_day
+from starsift.functions.dates import check_iso_week, parse_day
 from starsift.functions.labels import topics_of
 from starsift.jobs.enrich import enrich_sentiment, enrich_topics
 from starsift.jobs.ingest import ingest_reviews
@@ -46,7 +46,7 @@ def daily_refresh(
     if any(is_per_country(location) for location, _ in tables.with_schemas()):
         raise ValueError("the daily flow needs tables that all markets share")
     day = parse_day(today)
-    week = day.isocalendar().week if iso_week is None else iso_week
+    week = day.isocalendar().week if iso_week is None else check_iso_week(iso_week)
     step = Step("daily_refresh", run or day.isoformat())
 
     load = partial(ingest_reviews, reviews=tables.reviews, pages=pages, products=products, today=day, **ingest_options)

@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.dates import utc_day
 from starsift.jobs.outcome import Outcome, report, require
 from starsift.operators.marks import plan_load
-from starsift.schemas import PAGES, PRODUCTS, REVIEWS
+from starsift.schemas import DATED_PAGES, PRODUCTS, REVIEWS
 from starsift.session import materialize
 from starsift.sources.api import PageClient, request_pages
 from starsift.sources.pages import OK, parse_pages
@@ -57,7 +58,8 @@ def fetch_pages(
         first, last = last + 1, 2 * last
 
     table = Table(spark, pages)
-    return report("fetch_pages", table, table.append(reduce(DataFrame.union, landed).select(*PAGES.names)))
+    dated = reduce(DataFrame.union, landed).withColumn("fetch_day", utc_day("fetched_at"))
+    return report("fetch_pages", table, table.append(dated.select(*DATED_PAGES.names)))
 
 
 def _requests(fetches: DataFrame, first: int, last: int, connections: int) -> DataFrame:

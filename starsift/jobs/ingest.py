@@ -17,7 +17,7 @@ from starsift.operators.marks import is_from_start, plan_load
 from starsift.operators.merge import Merge
 from starsift.operators.paging import before_stop, faults, lines_to_load, newest_records, walk_fetches
 from starsift.operators.privacy import redact_columns
-from starsift.schemas import PAGES, REVIEWS
+from starsift.schemas import DATED_PAGES, PAGES, REVIEWS
 from starsift.session import cached, materialize
 from starsift.sources.pages import EMPTY, FAILED, MALFORMED, page_lines, parse_pages
 from starsift.sources.staging import ERROR, NULL_ID, Staged, stage, with_rejects
@@ -54,10 +54,7 @@ def ingest_reviews(
     """
     require(reviews=reviews, pages=pages, products=products, today=today)
     table = Table(spark, reviews)
-    landed = Table(spark, pages).read(PAGES)
-    if fetched_since is not None:
-        midnight = datetime.datetime.combine(parse_day(fetched_since), datetime.time(), datetime.UTC)
-        landed = landed.where(F.col("fetched_at") >= midnight)
+    landed = _landed_since(Table(spark, pages), fetched_since)
     starts = _log_starts(table, products, parse_day(today), lookback_days, per_product, step)
 
     with cached(lines_to_load(of_products(spread(landed), products), keep_raw=not redact)) as lines:
@@ -125,6 +122,15 @@ def stage_records(table: Table, batch: DataFrame, lines: DataFrame, keep_rejects
     )
 
 
+def _landed_since(pages: Table, day: datetime.date | str | None) -> DataFrame:
+    if day is None:
+        return pages.read(PAGES)
+    first, fetch_day = parse_day(day), F.col("fetch_day")
+    midnight = datetime.datetime.combine(first, datetime.time(), datetime.UTC)
+    recent = pages.read(DATED_PAGES).where(fetch_day.isNull() | (fetch_day >= first))
+    return recent.where(F.col("fetched_at") >= midnight).drop("fetch_day")
+
+
 def _log_starts(
     table: Table, products: DataFrame, today: datetime.date, lookback_days: int, per_product: bool, step: Step | None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.dates import iso_year, parse_day, review_day
+from starsift.functions.dates import check_iso_week, iso_year, parse_day, review_day
 from starsift.operators.keys import lookup
 from starsift.schemas import KEY, PRODUCTS
 
@@ -33,9 +33,7 @@ def on_day(reviews: DataFrame, day: datetime.date | str) -> DataFrame:
 
 def in_iso_week(reviews: DataFrame, week: int, year: int | None = None) -> DataFrame:
     """The reviews with a valid date in that ISO week of the ISO ``year``, or of any year."""
-    if isinstance(week, bool) or not isinstance(week, int) or not 1 <= week <= 53:
-        raise ValueError(f"an ISO week must be a number from 1 to 53, got {week!r}")
-    selected = reviews.where(F.weekofyear(review_day()) == week)
+    selected = reviews.where(F.weekofyear(review_day()) == check_iso_week(week))
     if year is None:
         return selected
     monday = datetime.date.fromisocalendar(year, 1, 1) + datetime.timedelta(weeks=week - 1)

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -82,6 +83,8 @@ PAGES = StructType(
         body=_TEXT,
     )
 )
+# The fetch job adds the UTC day: Spark writes timestamps without statistics, so only a date can skip files.
+DATED_PAGES = StructType(PAGES.fields + _fields(fetch_day=DateType()))
 
 SENTIMENT_MEASURES = ("sentiment_score", "sentiment_magnitude")
 SENTIMENT = score_table(SENTIMENT_MEASURES)

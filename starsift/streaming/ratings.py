@@ -15,7 +15,7 @@ from starsift.operators.merge import Merge
 from starsift.operators.pairing import totals
 from starsift.schemas import PRODUCTS
 from starsift.sources.staging import stage
-from starsift.sources.table import Step, Table
+from starsift.sources.table import Step, Table, Version
 from starsift.streaming.feeds import once_each
 from starsift.streaming.run import Run
 
@@ -66,32 +66,42 @@ def low_star_bursts(
     that one of its messages could extend.
     """
     require(output=output, run=run)
-    product = PRODUCTS.names
     table = Table(messages.sparkSession, output)
     table.ensure(BURSTS)
-    log = table.side_table("messages")
+    log, reopened = table.side_table("messages"), table.side_table("reopened")
 
     def update(batch: DataFrame, step: Step) -> None:
-        written, counts = log.write(batch)
-        log.extend(written, counts, step)
-        earliest = totals(log.scan(written), product, "min(published_at) AS since")
-        reopened = lookup(table.read(), earliest, product, "inner").where(F.col("last_at") >= F.col("since") - gap)
-        starts = totals(earliest.union(reopened.select(*product, "first_at")), product, "min(since) AS since")
-        starts, bounds = table.write(starts, first=F.min(F.unix_micros("since")), products=F.count("*"))
-        if not bounds["products"]:
+        arrived, counts = log.write(batch)
+        if not counts["rows_written"]:
             return
-        starts = table.scan(starts)
-        recent = log.read().where(F.col("published_at") >= F.timestamp_micros(F.lit(bounds["first"])))
-        affected = recent.join(starts, product).where("published_at >= since").drop("since").distinct()
+        log.extend(arrived, counts, step)
+        starts = _recompute_from(log.scan(arrived), table.read(), gap)
+        written, earliest = reopened.write(starts, second=F.min(F.unix_seconds("since")))
+        recent = log.read().where(F.col("second") >= earliest["second"])
+        report("low_star_bursts", table, _replace_bursts(table, recent, reopened.scan(written), gap, step))
+
+    # Spark writes timestamps without statistics, so the log also has the time as a number to skip files by.
+    second = F.unix_seconds("published_at").alias("second")
+    one_star = messages.where("stars = 1 AND product_id IS NOT NULL")
+    return run.each_batch(one_star.select("message_id", "published_at", second, *PRODUCTS.names, "id"), update)
 
-        def stale(bursts: DataFrame) -> DataFrame:
-            return bursts.join(starts, product).where("first_at >= since")
 
-        def recomputed(bursts: DataFrame) -> DataFrame:
-            closed = bursts.join(starts, product, "left").where("since IS NULL OR first_at < since")
-            return closed.drop("since").unionByName(find_bursts(affected, gap))
+def _recompute_from(arrived: DataFrame, bursts: DataFrame, gap: datetime.timedelta) -> DataFrame:
+    """For each product with new messages, the time ``since`` which its bursts may change."""
+    product = PRODUCTS.names
+    earliest = totals(arrived, product, "min(published_at) AS since")
+    in_reach = lookup(bursts, earliest, product, "inner").where(F.col("last_at") >= F.col("since") - gap)
+    return totals(earliest.union(in_reach.select(*product, "first_at")), product, "min(since) AS since")
 
-        report("low_star_bursts", table, table.rewrite(stale, recomputed, BURSTS, step=step))
 
-    one_star = messages.where("stars = 1 AND product_id IS NOT NULL")
-    return run.each_batch(one_star.select("message_id", "published_at", *product, "id"), update)
+def _replace_bursts(table: Table, logged: DataFrame, starts: DataFrame, gap: datetime.timedelta, step: Step) -> Version:
+    affected = logged.join(starts, PRODUCTS.names).where("published_at >= since").drop("since").distinct()
+
+    def stale(bursts: DataFrame) -> DataFrame:
+        return bursts.join(starts, PRODUCTS.names).where("first_at >= since")
+
+    def recomputed(bursts: DataFrame) -> DataFrame:
+        closed = bursts.join(starts, PRODUCTS.names, "left").where("since IS NULL OR first_at < since")
+        return closed.drop("since").unionByName(find_bursts(affected, gap))
+
+    return table.rewrite(stale, recomputed, BURSTS, step=step)

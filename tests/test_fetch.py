@@ -40,7 +40,7 @@ def test_each_product_is_paged_to_its_first_empty_or_failed_page_and_can_be_load
         (4, 2, "empty", 0),
     ]
     assert landed.count() == 10 + 3 + 1 + 3
-    loaded = ingest_reviews(spark, **parameters).rows().groupBy("market", "title").count()
+    loaded = ingest_reviews(spark, **parameters, fetched_since="2025-01-13").rows().groupBy("market", "title").count()
     assert values(loaded) == [("gb", None, 1), ("gb", "2025-01-09", 11), ("nz", "None", 2)]
 
 
