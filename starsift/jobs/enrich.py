@@ -10,8 +10,10 @@ from starsift.functions.labels import topic_columns
 from starsift.functions.text import is_blank
 from starsift.jobs.outcome import Outcome, report, require
 from starsift.operators.filters import in_iso_week, on_day, pending
-from starsift.operators.keys import MESSAGE_ORDER, greatest_per_key, latest_messages, lookup, spread
+from starsift.operators.joins import lookup
+from starsift.operators.keys import MESSAGE_ORDER, greatest_per_key, latest_messages
 from starsift.operators.merge import Merge
+from starsift.operators.sizes import spread
 from starsift.schemas import KEY, MESSAGES, REVIEWS, SENTIMENT, SENTIMENT_MEASURES, score_table
 from starsift.scoring import BLANK_TEXT, SentimentScorer, TopicScorer
 from starsift.sources.staging import ERROR, NULL_ID, RECORD, Staged, mark_rejects, stage

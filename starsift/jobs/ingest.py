@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import parse_day, utc_day
 from starsift.jobs.outcome import Outcome, report, require
 from starsift.operators.filters import of_products
-from starsift.operators.keys import collect_at_most, lookup, spread
+from starsift.operators.joins import lookup
 from starsift.operators.marks import is_from_start, plan_load
 from starsift.operators.merge import Merge
 from starsift.operators.paging import before_stop, faults, lines_to_load, newest_records, walk_fetches
 from starsift.operators.privacy import redact_columns
+from starsift.operators.sizes import collect_at_most, spread
 from starsift.schemas import DATED_PAGES, PAGES, REVIEWS
 from starsift.session import cached, materialize
 from starsift.sources.pages import EMPTY, FAILED, MALFORMED, page_lines, parse_pages

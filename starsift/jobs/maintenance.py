@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starsift.functions.privacy import RULES, Rule
 from starsift.jobs.outcome import Outcome, report, require
 from starsift.operators.filters import with_calendar
-from starsift.operators.keys import greatest_per_key, spread
+from starsift.operators.keys import greatest_per_key
 from starsift.operators.privacy import redact_and_flag
+from starsift.operators.sizes import spread
 from starsift.schemas import KEY, REVIEW_FIELDS, REVIEWS
 from starsift.sources.contents import Contents
 from starsift.sources.staging import stage, with_null_ids

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.labels import is_usable_name
 from starsift.jobs.outcome import Outcome, report, require
-from starsift.operators.keys import latest_messages, lookup
+from starsift.operators.joins import lookup
+from starsift.operators.keys import latest_messages
 from starsift.operators.merge import Merge
 from starsift.operators.topics import label_columns, pivot_scores, with_column_name
 from starsift.schemas import KEY, REVIEWS, SENTIMENT

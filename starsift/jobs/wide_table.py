@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.jobs.outcome import Outcome, report, require
-from starsift.operators.keys import MESSAGE_ORDER, KeySieve, latest_messages
+from starsift.operators.joins import KeySieve
+from starsift.operators.keys import MESSAGE_ORDER, latest_messages
 from starsift.operators.merge import Merge
 from starsift.operators.wide import (
     Country,

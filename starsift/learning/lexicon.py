@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import SENTENCE_ENDS, is_negated, tokens_and_stops
 from starsift.jobs.outcome import Outcome, report, require
-from starsift.operators.keys import spread
 from starsift.operators.pairing import totals
+from starsift.operators.sizes import spread
 from starsift.sources.table import Table
 
 

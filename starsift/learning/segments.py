@@ -40,23 +40,30 @@ def segment_reviews(
     profiles = per_review(scores, *(f"max(`{label}`) AS `{label}`" for label in labels)).dropna()
     # Parquet columns read back as nullable. Saying that these are not keeps the generated distance code short.
     points = materialize(profiles, "profiles").withColumns({label: F.coalesce(label, F.lit(0.0)) for label in labels})
-    centres = means = _seed(points, labels, segments)
-    sizes = np.zeros(0, dtype=np.int64)
-    for _ in range(max_steps if len(centres) else 0):
+    centres, sizes, means = _settle(points, labels, _seed(points, labels, segments), tolerance, max_steps)
+    numbers = np.arange(len(sizes), dtype=np.int32)
+    summary = {"segment": numbers, "size": sizes} | dict(zip(labels, means.T, strict=True))
+    Table(scores.sparkSession, output).replace(scores.sparkSession.createDataFrame(pa.table(summary)))
+    assigned = _with_distances(_with_nearest(points, labels, centres, "segment"), labels, means)
+    return assigned.selectExpr("market", "id", "segment", "sqrt(distances[segment]) AS distance")
+
+
+def _settle(
+    points: DataFrame, labels: Sequence[str], start: np.ndarray, tolerance: float, max_steps: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The centres that define the final segments, and the sizes and means of those segments."""
+    centres, sizes, means = start, np.zeros(0, dtype=np.int64), start
+    if not len(start):
+        return centres, sizes, means
+    for _ in range(max_steps):
         centres = means
         sizes, means = _segment_means(points, labels, centres)
         if not sizes.all():
             means[np.argmin(sizes)] = _farthest_point(points, labels, means[sizes > 0])
         elif _moving_points(points, labels, centres, means) <= tolerance * sizes.sum():
-            break
-    else:
-        if len(centres):
-            log.warning("the segments still moved after %d steps", max_steps)
-
-    summary = {"segment": np.arange(len(sizes), dtype=np.int32), "size": sizes, **dict(zip(labels, means.T))}
-    Table(scores.sparkSession, output).replace(scores.sparkSession.createDataFrame(pa.table(summary)))
-    assigned = _with_distances(_with_nearest(points, labels, centres, "segment"), labels, means)
-    return assigned.selectExpr("market", "id", "segment", "sqrt(distances[segment]) AS distance")
+            return centres, sizes, means
+    log.warning("the segments still moved after %d steps", max_steps)
+    return centres, sizes, means
 
 
 def _with_distances(points: DataFrame, labels: Sequence[str], centres: np.ndarray) -> DataFrame:

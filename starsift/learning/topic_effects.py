@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starsift.learning.sums import sum_over_tasks
-from starsift.operators.keys import lookup
+from starsift.operators.joins import lookup
 from starsift.operators.pairing import join_totals, per_review
 from starsift.schemas import COMPLAINTS, KEY, NEEDS
 from starsift.session import cached

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import check_iso_week, iso_year, parse_day, review_day
-from starsift.operators.keys import lookup
+from starsift.operators.joins import lookup
 from starsift.schemas import KEY, PRODUCTS
 
 

@@ -1,24 +1,15 @@
-"""Choosing and matching rows by key when one key may hold a large share of a table."""
+"""Choosing one row per key, when one key may hold a large share of a table."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starsift.functions.labels import quoted
 from starsift.functions.text import is_blank
 from starsift.schemas import KEY
-from starsift.sources.files import few_file_sizes, is_small
-from starsift.sources.table import Table
 
 MESSAGE_ORDER = ("published_at", "message_id")
-HOT_KEY_ROWS = 100_000
-MAX_BROADCAST_ROWS = 2_000_000
-
-_HOT_KEY_SAMPLE = 10
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def keyed(rows: DataFrame) -> DataFrame:
@@ -47,74 +38,3 @@ def current_texts(reviews: DataFrame) -> DataFrame:
     """Each review's key with its latest text that is not blank, and that text's date."""
     scorable = keyed(reviews).where(~is_blank(F.col("review")))
     return greatest_per_key(scorable.select("market", "id", "date", "review"), KEY, ["date", "review"])
-
-
-def lookup(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``key`` such that a hot key can be split over several tasks.
-
-    Adaptive execution splits a join only if both sides come straight from a shuffle. The result of an
-    aggregation or another join on the same key does not. Joining on the key's hash as well gives it one.
-    """
-    fingerprint = F.xxhash64(*key)
-    left, right = rows.withColumn("_key_hash", fingerprint), others.withColumn("_key_hash", fingerprint)
-    return left.join(right, ["_key_hash", *key], how).drop("_key_hash")
-
-
-class KeySieve:
-    """Tells, without a shuffle, which rows of a large table can share a key with a batch of ``batch_rows`` rows.
-
-    It broadcasts eight bytes per batch row. Beyond ``MAX_BROADCAST_ROWS`` it lets every row through instead.
-    Either way the rows that pass must still be joined exactly.
-    """
-
-    def __init__(self, batch: DataFrame, batch_rows: int, key: Sequence[str] = KEY):
-        self.is_selective = batch_rows <= MAX_BROADCAST_ROWS
-        self._hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("_batch_hash")))
-        self._matches = F.xxhash64(*key) == F.col("_batch_hash")
-
-    def candidates(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._hashes, self._matches, "left_semi") if self.is_selective else rows
-
-    def others(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._hashes, self._matches, "left_anti") if self.is_selective else rows.where("false")
-
-    def read(self, table: Table, schema: StructType) -> DataFrame:
-        """A table's candidates, from just the files that hold any."""
-        return table.read_selected(self.candidates, schema) if self.is_selective else table.read_or_empty(schema)
-
-
-def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast rows of a few numbers each if their counted number allows it; else leave the join to Spark."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
-
-
-def has_hot_key(*tables: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> bool:
-    """Whether some review key has about ``hot_rows`` rows or more in these tables, judged by a sample of keys.
-
-    The answer only chooses between plans that give the same rows.
-    """
-    if is_small(*tables):
-        return False
-    keys = reduce(DataFrame.union, (keyed(rows).select(*KEY) for rows in tables))
-    sampled = keys.sample(min(1.0, _HOT_KEY_SAMPLE / hot_rows), seed=0)
-    return not sampled.groupBy(*KEY).count().where(F.col("count") >= _HOT_KEY_SAMPLE).isEmpty()
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to all cores before costly per-row work.
-
-    A Parquet row group is read by one task. Input that has enough of them is returned without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = few_file_sizes(rows)
-    if sizes and 2 * sum(size // _ROW_GROUP_BYTES + 1 for size in sizes) < cores:
-        return rows.repartition(cores)
-    return rows
-
-
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of something that must be small, such as a list of columns. Raises if it is not."""
-    found = rows.limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"more than {limit} {what}")
-    return found

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import quoted
-from starsift.operators.keys import KeySieve
+from starsift.operators.joins import KeySieve
 from starsift.schemas import KEY
 from starsift.sources.contents import Transform
 from starsift.sources.files import is_small

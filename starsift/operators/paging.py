@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import review_day
-from starsift.operators.keys import broadcast_if_few, greatest_per_key, keyed, lookup
+from starsift.operators.joins import broadcast_if_few, lookup
+from starsift.operators.keys import greatest_per_key, keyed
 from starsift.schemas import KEY, REVIEWS
 from starsift.sources.pages import FAILED, MALFORMED, OK, page_lines, parse_pages
 from starsift.sources.staging import NULL_ID

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant
 from starsift.functions.labels import is_usable_name, label_name
-from starsift.operators.keys import collect_at_most
+from starsift.operators.sizes import collect_at_most
 
 MAX_LABEL_COLUMNS = 1_000
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant
 from starsift.functions.labels import quoted
-from starsift.operators.keys import collect_at_most, has_hot_key, lookup
+from starsift.operators.joins import has_hot_key, lookup
+from starsift.operators.sizes import collect_at_most
 from starsift.schemas import KEY, WIDE
 
 MAX_COUNTRIES = 1_000

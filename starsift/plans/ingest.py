@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.dates import review_day
 from starsift.jobs import ingest
-from starsift.operators.keys import spread
 from starsift.operators.marks import high_water_marks, plan_load
 from starsift.operators.paging import read_pages
+from starsift.operators.sizes import spread
 from starsift.reports.fetches import distinct_fetched_reviews, fetch_metrics, products_to_refetch
 from starsift.schemas import PRODUCTS, REVIEWS
 from starsift.sources.dataset import Dataset

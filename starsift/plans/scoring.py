@@ -9,7 +9,8 @@ from starsift.functions.labels import topics_of
 from starsift.jobs import enrich
 from starsift.jobs.outcome import Outcome
 from starsift.operators.filters import pending
-from starsift.operators.keys import current_texts, spread
+from starsift.operators.keys import current_texts
+from starsift.operators.sizes import spread
 from starsift.operators.topics import best_topic, one_row_per_topic
 from starsift.schemas import COMPLAINTS, NEEDS
 from starsift.scoring.lexicon import LexiconScorer

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import maintenance
 from starsift.operators import filters
-from starsift.operators.keys import spread
 from starsift.operators.privacy import count_personal_data
+from starsift.operators.sizes import spread
 from starsift.sources.dataset import Dataset
 
 

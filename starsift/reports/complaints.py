@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant
 from starsift.functions.dates import review_day
-from starsift.operators.keys import spread
 from starsift.operators.pairing import review_totals, rows_of, topic_totals, totals
+from starsift.operators.sizes import spread
 from starsift.schemas import COMPLAINTS, KEY, NEEDS
 from starsift.scoring.lexicon import LexiconScorer
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import quoted
 from starsift.functions.text import is_blank
 from starsift.operators.filters import with_calendar
-from starsift.operators.keys import lookup
+from starsift.operators.joins import lookup
 from starsift.operators.pairing import per_review, rows_of, totals
 from starsift.schemas import KEY
 

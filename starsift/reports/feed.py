@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant
 from starsift.functions.dates import review_day, review_epoch_seconds
-from starsift.operators.keys import MESSAGE_ORDER, latest_messages, lookup
+from starsift.operators.joins import lookup
+from starsift.operators.keys import MESSAGE_ORDER, latest_messages
 from starsift.operators.pairing import per_review, totals
 from starsift.operators.quantiles import percentiles
 from starsift.operators.sequences import PIECE_ROWS, Sequences

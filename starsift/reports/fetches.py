@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import utc_day
-from starsift.operators.keys import greatest_per_key, spread
+from starsift.operators.keys import greatest_per_key
 from starsift.operators.paging import walk_fetches
 from starsift.operators.pairing import totals
+from starsift.operators.sizes import spread
 from starsift.schemas import PRODUCTS
 from starsift.sources.pages import EMPTY, distinct_pages, parse_pages, record_ids
 

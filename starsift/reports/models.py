@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starsift.functions.arrays import constant
 from starsift.functions.dates import review_day
 from starsift.functions.labels import topics_of
-from starsift.operators.keys import lookup, spread
+from starsift.operators.joins import lookup
 from starsift.operators.pairing import review_totals, rows_of, topic_totals, totals
+from starsift.operators.sizes import spread
 from starsift.schemas import COMPLAINTS, KEY
 from starsift.scoring import TopicScorer
 

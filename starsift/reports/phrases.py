@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.text import phrase_at, tokens
-from starsift.operators.keys import lookup, spread
+from starsift.operators.joins import lookup
 from starsift.operators.pairing import topic_totals, totals
+from starsift.operators.sizes import spread
 from starsift.schemas import COMPLAINTS, KEY, NEEDS
 
 _LOW_RATED = "stars <= 2 AND review IS NOT NULL"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from starsift.functions.arrays import constant
-from starsift.operators.keys import lookup
+from starsift.operators.joins import lookup
 
 MAX_INLINE_WORDS = 100_000
 

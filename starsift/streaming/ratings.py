@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from starsift.functions.dates import utc_hour
 from starsift.jobs.outcome import report, require
 from starsift.operators.bursts import find_bursts
-from starsift.operators.keys import lookup
+from starsift.operators.joins import lookup
 from starsift.operators.merge import Merge
 from starsift.operators.pairing import totals
 from starsift.schemas import PRODUCTS

@@ -11,7 +11,8 @@ from starsift.functions.arrays import constant
 from starsift.functions.text import tokens
 from starsift.jobs.ingest import stage_records
 from starsift.jobs.outcome import report, require
-from starsift.operators.keys import MESSAGE_ORDER, KeySieve, latest_messages
+from starsift.operators.joins import KeySieve
+from starsift.operators.keys import MESSAGE_ORDER, latest_messages
 from starsift.operators.merge import Merge
 from starsift.operators.paging import RECORD_ORDER, lines_to_load, newest_records
 from starsift.operators.pairing import per_review

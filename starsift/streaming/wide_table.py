@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.jobs.outcome import report, require
-from starsift.operators.keys import KeySieve
+from starsift.operators.joins import KeySieve
 from starsift.operators.wide import Country, check_countries, join_stored, wide_columns
 from starsift.schemas import WIDE, WIDE_REVIEW_COLUMNS
 from starsift.sources.table import Step, Table

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from starsift.operators import keys
-from starsift.operators.keys import KeySieve, has_hot_key, lookup, spread
+from starsift.operators import joins
+from starsift.operators.joins import KeySieve, has_hot_key, lookup
 from starsift.operators.merge import Merge
 from starsift.operators.sequences import Sequences
+from starsift.operators.sizes import spread
 from starsift.operators.wide import join_scores
 from starsift.plans.catalog import QUERIES, expected_sql
 from starsift.plans.monitoring_sql import REVIEW_EDIT_HISTORY
@@ -104,13 +105,13 @@ def test_the_sieve_needs_no_shuffle_and_broadcasts_nothing_for_a_large_batch(spa
     sieve = KeySieve(batch, batch.count())
     assert "Exchange hashpartitioning" not in final_plan(sieve.others(stored))
     assert (sieve.candidates(stored).count(), sieve.others(stored).count()) == (batch.count(), 30_000 - batch.count())
-    too_many = KeySieve(batch, keys.MAX_BROADCAST_ROWS + 1)
+    too_many = KeySieve(batch, joins.MAX_BROADCAST_ROWS + 1)
     assert too_many.candidates(stored) is stored and too_many.others(stored).isEmpty()
 
 
 @pytest.mark.parametrize("name", ["ingest_reviews", "refresh_obt_incremental", "stream_obt"])
 def test_batches_too_large_to_broadcast_give_the_same_tables(spark, awkward, nothing_is_small, monkeypatch, name):
-    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert_same_rows(QUERIES[name](spark, awkward), run_sql(awkward, expected_sql(name)))
 
 
