@@ -53,16 +53,22 @@ def test_the_topic_model_ranks_later_reviews_well(spark, sample, tmp_path):
     ("train", "schema", "column"),
     [(train_sentiment_model, SENTIMENT, "sentiment_score"), (train_topic_model, COMPLAINT_SCORES, "login")],
 )
-def test_held_out_scores_play_no_part_in_training(spark, tmp_path, train, schema, column):
+def test_models_learn_from_earlier_reviews_alone_and_skip_unusable_rows(spark, tmp_path, train, schema, column):
     earlier = [review(str(number), "stuck again" if number % 2 else "all fine", EARLY) for number in range(20)]
-    reviews = frame(spark, [*earlier, review("x", "stuck"), review("y", "fine"), review("z", "👍")], REVIEWS)
+    later = [review("x", "stuck"), review("x", "stuck"), review("x", "fine", EARLY), review("y"), review("z", "👍")]
+    unusable = [review(None), review("blank", " "), review("undated", date="2025-02-30T00:00:00")]
+    reviews = frame(spark, earlier + later + unusable, REVIEWS)
 
     def predictions(held_out_score):
         known = [(str(number), number % 2) for number in range(20)] + [("x", held_out_score), ("y", held_out_score)]
-        stored = frame(spark, [scores(id, **{column: score}) for id, score in known], schema)
+        stored = frame(spark, [scores(id, **{column: score}) for id, score in [*known, ("0", None), (None, 1)]], schema)
         return train(reviews, stored, model=tmp_path / str(held_out_score), held_out_from=HELD_OUT_FROM).predictions
 
-    assert_same_rows(predictions(0), predictions(1))
+    predicted = predictions(0)
+    assert_same_rows(predicted, predictions(1))
+    by_id = {row.id: row[-1] for row in predicted.collect() if row.asDict().get("label", column) == column}
+    assert by_id.keys() == {"x", "y", "z"}
+    assert by_id["x"] > by_id["z"] > by_id["y"]
 
 
 def test_a_learned_lexicon_can_score(spark, tmp_path):

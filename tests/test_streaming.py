@@ -130,6 +130,19 @@ def test_a_late_message_joins_two_bursts(spark, tmp_path, run):
     assert burst_sizes(160) == [1, 4, 1]
 
 
+def test_a_storm_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_path, run):
+    feed = read_feed(spark, land(tmp_path / "feed", [message(1, 0, "a")] * 5_000, MESSAGES), MESSAGES)
+    query = redact_and_tag(feed, output=tmp_path / "tagged", run=run)
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    assert Table(spark, tmp_path / "tagged").read().count() == 1
+
+
+def test_a_versioned_table_is_refused_as_a_feed(spark, awkward):
+    with pytest.raises(ValueError, match="versioned"):
+        read_feed(spark, Dataset(spark, awkward).working_copy("reviews"), REVIEWS)
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, awkward, tmp_path, run):
     data, sizes = Dataset(spark, awkward), []
     feed = replay(spark, data.location("reviews"), REVIEWS, str(tmp_path / "feed"), batches=4)

@@ -28,7 +28,11 @@ def test_replace_changes_rows_and_schema_and_keeps_the_old_version(spark, table)
     assert [version.counts["rows_written"] for version in table.history()] == [2, 1]
 
 
-@pytest.mark.parametrize("write", [Table.replace, Table.append])
+def rewrite_all(table, new_rows):
+    return table.rewrite(lambda old: old, lambda _: new_rows, REVIEWS)
+
+
+@pytest.mark.parametrize("write", [Table.replace, Table.append, rewrite_all])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
     table.replace(rows(spark, "a"))
     with pytest.raises(Exception, match="the disk is gone"):
