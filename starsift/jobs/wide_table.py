@@ -9,19 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.jobs.outcome import Outcome, report, require
-from starsift.operators.joins import KeySieve
+from starsift.operators.joins import KeySieve, join_on_key
 from starsift.operators.keys import MESSAGE_ORDER, latest_messages
 from starsift.operators.merge import Merge
-from starsift.operators.wide import (
-    Country,
-    check_countries,
-    in_countries,
-    is_per_country,
-    join_scores,
-    join_stored,
-    wide_columns,
-    with_market,
-)
+from starsift.operators.wide import Country, check_countries, in_countries, is_per_country, wide_columns, with_market
 from starsift.schemas import COMPLAINT_SCORES, NEED_SCORES, REVIEWS, SENTIMENT, WIDE_REVIEW_COLUMNS
 from starsift.sources.staging import stage
 from starsift.sources.table import Step, Table
@@ -70,7 +61,7 @@ def build_wide_table(
     require(tables=tables, countries=countries, output=output)
     check_countries(countries)
     table = Table(spark, output)
-    rows = wide_columns(join_stored(*tables.read(spark, countries)), countries)
+    rows = wide_columns(join_on_key(*tables.read(spark, countries)), countries)
     return report("build_wide_table", table, table.replace(rows, partition_by=["country"], step=step))
 
 
@@ -93,6 +84,6 @@ def refresh_wide_table(
     score_tables = [sieve.candidates(scores) for scores in tables.read(spark, countries)[1:]]
 
     def with_scores(unpublished: DataFrame) -> DataFrame:
-        return wide_columns(join_scores(with_market(unpublished, countries), *score_tables), countries)
+        return wide_columns(join_on_key(with_market(unpublished, countries), *score_tables), countries)
 
     return report("refresh_wide_table", table, Merge(("id", "country"), complete=with_scores).into(table, staged))

@@ -9,13 +9,14 @@ from pyspark.sql.types import StructType
 
 from starsift.operators.keys import keyed
 from starsift.schemas import KEY
+from starsift.session import materialize
 from starsift.sources.files import is_small
 from starsift.sources.table import Table
 
-HOT_KEY_ROWS = 100_000
+PIECE_ROWS = 50_000
 MAX_BROADCAST_ROWS = 2_000_000
 
-_HOT_KEY_SAMPLE = 10
+_MAX_PIECES = 100_000
 
 
 def lookup(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -57,13 +58,45 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
-def has_hot_key(*tables: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> bool:
-    """Whether some review key has about ``hot_rows`` rows or more in these tables, judged by a sample of keys.
+def join_on_key(*tables: DataFrame, piece_rows: int = PIECE_ROWS, sampled_share: float = 0.02) -> DataFrame:
+    """One row per combination of rows with the same review key, one from each table. Each is shuffled once.
 
-    The answer only chooses between plans that give the same rows.
+    A key that would give more than ``piece_rows`` combinations is salted: its rows in the table that has most
+    of them are dealt out to several pieces, and its other rows are copied to every piece. Adaptive execution
+    could not do this, as it splits only the first join of a chain and sees only the size of the input.
+    Repeated rows must come in a repeatable order, as they do from files.
     """
-    if is_small(*tables):
-        return False
-    keys = reduce(DataFrame.union, (keyed(rows).select(*KEY) for rows in tables))
-    sampled = keys.sample(min(1.0, _HOT_KEY_SAMPLE / hot_rows), seed=0)
-    return not sampled.groupBy(*KEY).count().where(F.col("count") >= _HOT_KEY_SAMPLE).isEmpty()
+    hot = None if is_small(*tables) else _hot_keys(tables, piece_rows, sampled_share)
+    if hot is None:
+        return reduce(lambda joined, rows: joined.join(rows, KEY), tables)
+
+    def salted(index: int, rows: DataFrame) -> DataFrame:
+        salts = f"IF(_dealt = {index}, array(_turn % _pieces), sequence(0L, coalesce(_pieces, 1) - 1))"
+        numbered = rows.withColumn("_turn", F.monotonically_increasing_id()).join(hot, KEY, "left")
+        return numbered.selectExpr("* EXCEPT (_turn, _pieces, _dealt)", f"explode({salts}) AS _salt").hint("merge")
+
+    sides = (salted(index, rows) for index, rows in enumerate(tables))
+    return reduce(lambda joined, rows: joined.join(rows, [*KEY, "_salt"]), sides).drop("_salt")
+
+
+def _hot_keys(tables: Sequence[DataFrame], piece_rows: int, sampled_share: float) -> DataFrame | None:
+    """The keys to salt, with their number of ``_pieces`` and the table that is ``_dealt``; ``None`` without any.
+
+    A sample of the key columns finds the keys with some hundreds of rows or more, and only those are counted.
+    It decides how the work is spread, never which rows come out.
+    """
+    tagged = (keyed(rows).select(*KEY, F.lit(index).alias("source")) for index, rows in enumerate(tables))
+    keys = reduce(DataFrame.union, tagged)
+    suspects = keys.sample(sampled_share, seed=0).groupBy(*KEY).count().where(F.col("count") > len(tables))
+    if suspects.isEmpty():
+        return None
+    counts = F.array(*(F.count_if(F.col("source") == index) for index in range(len(tables)))).alias("counts")
+    counted = keys.join(materialize(suspects, "suspects"), KEY, "left_semi").groupBy(*KEY).agg(counts)
+    wanted = f"aggregate(counts, 1D, (product, n) -> product * n) / {piece_rows}"
+    hot = counted.selectExpr(
+        *KEY,
+        f"ceil(least({wanted}, array_max(counts), {_MAX_PIECES})) AS _pieces",
+        "array_position(counts, array_max(counts)) - 1 AS _dealt",
+    )
+    # Once it is written, Spark knows the size of this table and broadcasts it only if it is small.
+    return materialize(hot.where("_pieces > 1"), "hot-keys")

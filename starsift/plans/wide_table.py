@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import daily
 from starsift.jobs.wide_table import ReviewTables, build_wide_table, refresh_wide_table
-from starsift.operators.wide import countries_of, join_stored, wide_columns
+from starsift.operators.joins import join_on_key
+from starsift.operators.wide import countries_of, wide_columns
 from starsift.plans.ingest import TODAY
 from starsift.plans.scoring import lexicon_scorer
 from starsift.scoring.overlap import word_overlap
@@ -43,13 +44,13 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrichment_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each review of any market with all its fields, joined to its three score rows."""
-    return join_stored(*Dataset(spark, folder).tables(*KEYED_TABLES))
+    return join_on_key(*Dataset(spark, folder).tables(*KEYED_TABLES))
 
 
 def obt_project(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the wide table as a view: nothing is written, and further filters reach the source tables."""
     data = Dataset(spark, folder)
-    return wide_columns(join_stored(*data.tables(*KEYED_TABLES)), countries_of(data.read("markets")))
+    return wide_columns(join_on_key(*data.tables(*KEYED_TABLES)), countries_of(data.read("markets")))
 
 
 def _publication(data: Dataset) -> dict:

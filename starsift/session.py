@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the plans count on. None changes a result, and a value that the session already has wins.
 TUNING = {
-    # Split a hot key even if the next step could have reused the join's partitioning, as in a chain of joins.
+    # Split a hot key even if the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Split it early: scoring and writing text cost far more per byte than the defaults assume.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",

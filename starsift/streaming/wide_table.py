@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.jobs.outcome import report, require
-from starsift.operators.joins import KeySieve
-from starsift.operators.wide import Country, check_countries, join_stored, wide_columns
+from starsift.operators.joins import KeySieve, join_on_key
+from starsift.operators.wide import Country, check_countries, wide_columns
 from starsift.schemas import WIDE, WIDE_REVIEW_COLUMNS
 from starsift.sources.table import Step, Table
 from starsift.streaming.run import Run
@@ -56,7 +56,7 @@ def join_arrivals(
             rows.where(F.col("source") == name).select(*stream.columns, F.col("is_new").alias(f"new_{name}"))
             for name, stream in streams.items()
         )
-        completed = join_stored(*sides).where(" OR ".join(f"new_{name}" for name in streams))
+        completed = join_on_key(*sides).where(" OR ".join(f"new_{name}" for name in streams))
         report("join_arrivals", table, table.append(wide_columns(completed, countries), step=step))
         arrivals.extend(written, counts, step)
 

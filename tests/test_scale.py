@@ -3,13 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.operators import joins
-from starsift.operators.joins import KeySieve, has_hot_key, lookup
+from starsift.operators.joins import KeySieve, join_on_key, lookup
 from starsift.operators.merge import Merge
 from starsift.operators.sequences import Sequences
 from starsift.operators.sizes import spread
-from starsift.operators.wide import join_scores
 from starsift.plans.catalog import QUERIES, expected_sql
 from starsift.plans.monitoring_sql import REVIEW_EDIT_HISTORY
 from starsift.reports.feed import edit_history
@@ -71,23 +71,32 @@ def test_reports_count_combinations_without_listing_them(spark, copies, name, co
     assert set(values(QUERIES[name](spark, copies).selectExpr(column))) == {(expected,)}
 
 
+def rows_per_task(spark, rows):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        return values(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+
+
 @pytest.mark.parametrize("hot_table", range(4))
 def test_a_hot_key_is_split_in_whichever_of_the_four_tables_it_is(spark, as_if_large, hot_table):
-    joined = join_scores(*(keyed_rows(spark, f"value_{index}", index == hot_table) for index in range(4)))
-    joins_that_the_table_enters = (1, 3, 3, 2)[hot_table]
-    assert final_plan(joined).count("skew=true") == joins_that_the_table_enters
+    tables = (keyed_rows(spark, f"value_{index}", index == hot_table) for index in range(4))
+    sizes = rows_per_task(spark, join_on_key(*tables, piece_rows=100))
+    assert sum(sizes) == 30_000 and max(sizes) < 1_500
+
+
+def test_a_key_that_is_hot_only_by_multiplying_is_split(spark, as_if_large):
+    tables = (spark.range(300).selectExpr("'a' AS id", "'gb' AS market", f"id AS value_{index}") for index in range(3))
+    sizes = rows_per_task(spark, join_on_key(*tables))
+    assert sum(sizes) == 300**3 and max(sizes) < 0.1 * 300**3
 
 
-def test_a_hot_key_is_noticed_and_without_one_each_table_is_shuffled_once(spark, sample, as_if_large):
-    even, lopsided = keyed_rows(spark, "text", hot=False), keyed_rows(spark, "text", hot=True)
-    assert has_hot_key(even, lopsided, hot_rows=2_000)
-    assert not has_hot_key(even, even, hot_rows=2_000)
+def test_each_table_of_the_wide_join_is_shuffled_once(spark, sample, as_if_large, nothing_is_small):
     assert final_plan(QUERIES["obt_project"](spark, sample)).count("Exchange hashpartitioning") == 4
 
 
-def test_both_join_plans_give_the_same_rows(spark, awkward):
-    tables = Dataset(spark, awkward).tables(*KEYED_TABLES)
-    assert_same_rows(join_scores(*tables, hot_keys=True), join_scores(*tables, hot_keys=False))
+def test_salting_changes_no_row(spark, awkward, nothing_is_small):
+    salted = join_on_key(*Dataset(spark, awkward).tables(*KEYED_TABLES), piece_rows=3, sampled_share=1.0)
+    assert "_salt" in optimized_plan(salted)
+    assert_same_rows(salted, run_sql(awkward, expected_sql("enrichment_join")))
 
 
 def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark, as_if_large):
