@@ -4,7 +4,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +54,11 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def tuned(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply, for a while, the settings of ``TUNING`` that the session has not set itself."""
+    return settings(spark, {name: value for name, value in TUNING.items() if spark.conf.get(name, None) is None})
+
+
 def send_code_with_tasks() -> None:
     """Ship the library's few Python task functions by value, so that executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -85,7 +90,8 @@ def scratch_location(spark: SparkSession, name: str) -> str:
 def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, so they are computed once and outlive executors."""
     location = scratch_location(rows.sparkSession, name)
-    rows.write.partitionBy(*partition_by).parquet(location)
+    with tuned(rows.sparkSession):
+        rows.write.partitionBy(*partition_by).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
