@@ -28,12 +28,13 @@ DICTIONARY_BYTES = 32 * 1024
 
 # A slot is a mark, which says whether a word starts here, and five bytes of the word.
 _SLOT_BYTES = 6
+_DIVIDER = 0xFF
 _FOLDS = 4
 _SAVINGS_TRIED = (1, 2, 3, 4)
 _LETTERS = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 # A run that always compresses, so that no window is stored raw, and a tail in which no match is looked for anyway.
-_LEAD, _TAIL = np.zeros(24, np.uint8), np.arange(1, 9, dtype=np.uint8)
+_LEAD, _TAIL = np.full(24, 0xFE, np.uint8), np.arange(1, 9, dtype=np.uint8)
 
 
 @dataclass(frozen=True)
@@ -132,20 +133,22 @@ def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return letters << 8 | marks, np.diff(np.searchsorted(places, offsets))
 
 
-def _windows(slots: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _windows(slots: np.ndarray, counts: np.ndarray, dividers: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of each window as one row, the last of a text filled with zeros, and the text that it is from."""
     per_text = -(-counts // WINDOW_SLOTS)
     grid = np.zeros(per_text.sum() * WINDOW_SLOTS, "<u8")
     grid[batches.ranges(batches.starts_of(per_text) * WINDOW_SLOTS, counts)] = slots
-    content = grid.view(np.uint8).reshape(-1, 8)[:, :_SLOT_BYTES].reshape(-1, WINDOW_SLOTS * _SLOT_BYTES)
-    return content, np.repeat(np.arange(len(counts)), per_text)
+    content = grid.view(np.uint8).reshape(-1, WINDOW_SLOTS, 8)[:, :, : _SLOT_BYTES + 1]
+    content[:, :, _SLOT_BYTES] = dividers
+    return content.reshape(-1, WINDOW_SLOTS * (_SLOT_BYTES + 1)), np.repeat(np.arange(len(counts)), per_text)
 
 
 def _savings(
     slots: np.ndarray, counts: np.ndarray, ordinary: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per window, the bytes that the toxic dictionary saves over the ordinary one, and the text that it is from."""
-    content, rows = _windows(slots, counts)
+    # Every slot of a window is followed by a different byte, so that no match runs on into the next slot.
+    content, rows = _windows(slots, counts, np.arange(1, WINDOW_SLOTS + 1))
     framed = np.hstack([np.tile(_LEAD, (len(rows), 1)), content, np.tile(_TAIL, (len(rows), 1))])
     windows = framed.view(f"V{framed.shape[1]}").ravel().tolist()
     lengths = [np.fromiter(map(len, map(one.compress, windows)), np.int64, len(rows)) for one in (ordinary, toxic)]
@@ -168,13 +171,11 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _train_dictionaries(slots: np.ndarray, rows: np.ndarray, is_toxic: np.ndarray) -> tuple[bytes, bytes]:
     plain = slots[~is_toxic]
-    ordinary = _train([window.tobytes() for window in _windows(plain, np.array([len(plain)]))[0]])
+    ordinary = _train([window.tobytes() for window in _windows(plain, np.array([len(plain)]), _DIVIDER)[0]])
     # A stem of four letters shows in many slots, which may be rare one by one.
     stems = slots & np.uint64(2 ** (8 * (_SLOT_BYTES - 1)) - 1)
     telling = slots[_is_telling(slots, rows, is_toxic) | _is_telling(stems, rows, is_toxic)]
-    distinct, counts = np.unique(telling, return_counts=True)
-    # Line ends keep the compressor from matching across two slots that merely lie next to each other here.
-    samples = [slot.to_bytes(_SLOT_BYTES, "little") + b"\n" for slot in np.repeat(distinct, counts).tolist()]
+    samples = [slot.to_bytes(_SLOT_BYTES, "little") + bytes([_DIVIDER]) for slot in telling.tolist()]
     return ordinary, _train(samples) + ordinary
 
 
