@@ -23,6 +23,7 @@ from starsift.llm.fitting import fit_ridge
 from starsift.llm.html_blocks import HEADINGS, Block, Zone, page_blocks
 from starsift.llm.min_cut import best_labels
 from starsift.llm.tables import sample_at_most, stored
+from starsift.session import send_code_with_tasks
 
 # Weights to start from, for: a constant, the log of the length, the share of links, a sentence end, a heading.
 DEFAULT_WEIGHTS = (-5.0, 1.1, -4.0, 0.8, 1.5)
@@ -37,6 +38,7 @@ _ZONE_EVIDENCE = {
 }
 _MAIN_CONTAINER_EVIDENCE = 4.0
 _SHAPE_RANGE = (-9.0, 3.0)
+_ZONE_LABELS = {Zone.FURNITURE: 0.0, Zone.ARTICLE: 1.0}
 
 # The cost of parting two blocks that follow each other, and two that lie in the same container.
 _ADJACENT = 0.3
@@ -50,16 +52,21 @@ def fit_block_weights(pages: DataFrame, max_pages: int = 1_000, max_blocks: int
     They are pulled towards ``DEFAULT_WEIGHTS``, and equal them if no sampled page has clear markup.
     """
 
-    def examples(htmls: pa.Array) -> pa.Array:
-        clear = ([one for one in page_blocks(html) if one.element.zone in labels] for html in htmls.to_pylist())
-        rows = [[(labels[block.element.zone], *_shape(block)) for block in blocks] for blocks in clear]
-        return pa.array(rows, pa.list_(pa.list_(pa.float64())))
-
-    labels = {Zone.FURNITURE: 0.0, Zone.ARTICLE: 1.0}
-    sample = sample_at_most(pages.select("html"), max_pages, F.col("html"))
-    found = sample.select(batches.text_function(lambda: examples, "array<array<double>>")("html").alias("rows"))
-    found = stored(found.select(F.xxhash64("rows").alias("page"), F.posexplode("rows")), "block-examples")
-    chosen = sample_at_most(found, max_blocks, F.struct("page", "pos")).toArrow()["col"].combine_chunks()
+    def examples(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            found = [
+                {"page": page, "block": index, "row": (_ZONE_LABELS[block.element.zone], *_shape(block))}
+                for page, html in zip(part["page"].to_pylist(), part["html"], strict=True)
+                for index, block in enumerate(page_blocks(html.as_py() or ""))
+                if block.element.zone in _ZONE_LABELS
+            ]
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
+
+    send_code_with_tasks()
+    sample = sample_at_most(pages.select(F.xxhash64("html").alias("page"), "html"), max_pages, F.col("page"))
+    labelled = stored(sample.mapInArrow(examples, "page long, block long, row array<double>"), "block-examples")
+    chosen = sample_at_most(labelled, max_blocks, F.struct("page", "block")).toArrow()["row"].combine_chunks()
     table = chosen.flatten().to_numpy().reshape(-1, 1 + len(DEFAULT_WEIGHTS))
     strength = 1 + 0.05 * len(table)
     return tuple(fit_ridge(table[:, 1:], table[:, 0], np.array(DEFAULT_WEIGHTS), strength).tolist())
