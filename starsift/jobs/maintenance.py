@@ -9,12 +9,13 @@ from starsift.functions.privacy import RULES, Rule
 from starsift.jobs.outcome import Outcome, report, require
 from starsift.operators.filters import with_calendar
 from starsift.operators.keys import greatest_per_key
-from starsift.operators.privacy import redact_and_flag
+from starsift.operators.privacy import redact_and_flag, redact_columns
 from starsift.operators.sizes import spread
 from starsift.schemas import KEY, REVIEW_FIELDS, REVIEWS
-from starsift.sources.contents import Contents
-from starsift.sources.staging import stage, with_null_ids
-from starsift.sources.table import MAIN, Table
+from starsift.sources.catalog import NamedTable, open_keyed, open_table
+from starsift.sources.contents import MONTH, Contents, merge_layout, with_derived
+from starsift.sources.staging import forget_batches, stage, with_null_ids
+from starsift.sources.table import MAIN
 
 WEEK_FOLDERS = ("market", "iso_year", "iso_week")
 
@@ -25,35 +26,56 @@ def deduplicate_reviews(spark: SparkSession, *, reviews: str) -> Outcome:
     Rows without id are quarantined. The staging table also shows how many ``copies`` each review had.
     """
     require(reviews=reviews)
-    table = Table(spark, reviews)
-    current = table.version()
-    stored = table.read(version=current.number)
+    table = open_keyed(spark, reviews)
+    current, stored = table.version(), table.read()
     order = ["date", *(name for name in REVIEW_FIELDS if name != "date")]
     kept = greatest_per_key(stored.where("id IS NOT NULL"), KEY, order, copies=F.count("*"))
-    staged = stage(table, with_null_ids(kept, stored))
-    repaired = Contents(stored.schema, staged.contents.paths)
+    staged = stage(table, with_null_ids(kept, stored), layout=[MONTH])
+    repaired = Contents(stored.schema, staged.contents.paths, [MONTH])
     return report("deduplicate_reviews", table, table.publish(repaired, staged.counts, after=current))
 
 
 def redact_reviews(spark: SparkSession, *, reviews: str, output: str, rules: Sequence[Rule] = RULES) -> Outcome:
-    """Replace ``output`` with the reviews without personal data, each flagged if it was ``redacted``."""
+    """Replace ``output`` with the reviews without personal data, each flagged if it was ``redacted``.
+
+    The output must be apart from the reviews and from other plain Parquet, whose files would stay readable there.
+    """
     require(reviews=reviews, output=output)
-    table = Table(spark, output)
-    cleaned = redact_and_flag(spread(Table(spark, reviews).read(REVIEWS)), rules=rules)
-    written, counts = table.write(cleaned, rows_written=F.count("*"), rows_redacted=F.count_if("redacted"))
+    source, table = open_table(spark, reviews), open_table(spark, output)
+    if table.location == source.location or table.shows_plain_files():
+        raise ValueError(f"the files that {output} has now would stay readable; redact into a new table")
+    cleaned = redact_and_flag(spread(source.read(REVIEWS)), rules=rules)
+    written, counts = table.write(cleaned, (), rows_written=F.count("*"), rows_redacted=F.count_if("redacted"))
     return report("redact_reviews", table, table.publish(written, counts))
 
 
+def redact_named_table(spark: SparkSession, *, reviews: str, rules: Sequence[Rule] = RULES) -> Outcome:
+    """Point the name of a reviews table at a copy without personal data, and forget its last batch and rejects.
+
+    Neither the name nor its location leads to the old text any more. The folder that it pointed at before is not
+    deleted; remove it by your own retention rules.
+    """
+    require(reviews=reviews)
+    table = open_table(spark, reviews)
+    if not isinstance(table, NamedTable):
+        raise ValueError("only a named table can be redacted in place; give an output instead")
+    current, cleaned = table.version(), redact_columns(spread(table.read()), rules=rules)
+    forget_batches(table)
+    return report("redact_named_table", table, table.publish(*table.write(cleaned), after=current))
+
+
 def compact(spark: SparkSession, *, location: str, sort_by: Sequence[str] = (), part: str = MAIN) -> Outcome:
     """Rewrite a table into few, even files, after many small batches were added to it.
 
-    Sorting reviews by ``date`` lets day filters skip files, and keeps later merges to the recent ones.
+    Sorting reviews by ``date`` lets day filters skip most files of a month.
     ``part`` names a side table, such as the ``arrivals`` of a stream, which must be stopped meanwhile.
     """
     require(location=location)
-    table = Table(spark, location, part)
-    current = table.version()
-    rows, folders = table.read(version=current.number), current.contents.partition_by
+    table = open_table(spark, location)
+    table = table if part == MAIN else table.side_table(part)
+    current, rows = table.version(), table.read()
+    folders = current.contents.partition_by or merge_layout(rows.schema)
+    rows = with_derived(rows, folders)
     if sort_by:
         # The row's hash comes last so that a very common value is still cut into several ranges.
         order = [*folders, *sort_by]
@@ -66,12 +88,12 @@ def compact(spark: SparkSession, *, location: str, sort_by: Sequence[str] = (),
 def export_by_week(spark: SparkSession, *, reviews: str, output: str) -> Outcome:
     """Replace ``output`` with all reviews in folders by market, ISO year and week; null without a valid date."""
     require(reviews=reviews, output=output)
-    table = Table(spark, output)
+    table = open_table(spark, output)
     # Rebalancing gives a quiet week one file and splits a busy one over several tasks.
-    rows = with_calendar(Table(spark, reviews).read(REVIEWS)).hint("rebalance", *WEEK_FOLDERS)
+    rows = with_calendar(open_table(spark, reviews).read(REVIEWS)).hint("rebalance", *WEEK_FOLDERS)
     return report("export_by_week", table, table.replace(rows, partition_by=WEEK_FOLDERS))
 
 
 def read_week(spark: SparkSession, export: str, iso_year: int, iso_week: int) -> DataFrame:
     """The reviews of one week from the folders that :func:`export_by_week` wrote."""
-    return Table(spark, export).read_folders(iso_year=iso_year, iso_week=iso_week)
+    return open_table(spark, export).read_folders(iso_year=iso_year, iso_week=iso_week)

@@ -24,12 +24,12 @@ class Outcome:
 
     def rows(self, schema: StructType | None = None) -> DataFrame:
         """The written table as read back."""
-        return self.table.read(schema, version=self.version.number)
+        return self.table.scan(self.version.contents, schema)
 
 
 def report(job: str, table: Table, version: Version) -> Outcome:
     """Log a finished job's counts."""
-    log.info("%s published version %d of %s: %s", job, version.number, table.location, version.counts)
+    log.info("%s published version %d of the %s: %s", job, version.number, table, version.counts)
     return Outcome(table, version)
 
 

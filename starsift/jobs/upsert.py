@@ -10,6 +10,7 @@ from starsift.operators.keys import latest_messages
 from starsift.operators.merge import Merge
 from starsift.operators.topics import label_columns, pivot_scores, with_column_name
 from starsift.schemas import KEY, REVIEWS, SENTIMENT
+from starsift.sources.catalog import open_keyed
 from starsift.sources.staging import NULL_ID, Staged, mark_rejects, stage, with_null_ids, with_rejects
 from starsift.sources.table import Table
 
@@ -17,7 +18,7 @@ from starsift.sources.table import Table
 def upsert_reviews(spark: SparkSession, *, reviews: str, messages: DataFrame) -> Outcome:
     """Overwrite or insert each review with its last message. Messages without id are quarantined."""
     require(reviews=reviews, messages=messages)
-    table = Table(spark, reviews)
+    table = open_keyed(spark, reviews)
     return report("upsert_reviews", table, Merge().into(table, stage_messages(table, messages)))
 
 
@@ -32,7 +33,7 @@ def upsert_sentiment(spark: SparkSession, *, sentiment: str, batch: DataFrame) -
     Identical rows count once. Rows without id, and all rows of a key with differing scores, are quarantined.
     """
     require(sentiment=sentiment, batch=batch)
-    table = Table(spark, sentiment)
+    table = open_keyed(spark, sentiment)
     rows = batch.select(*SENTIMENT.names).distinct()
     ambiguous = rows.groupBy(*KEY).agg(F.count("*").alias("variants")).where("variants > 1")
     error = F.when(F.col("id").isNull(), NULL_ID).when(F.col("variants").isNotNull(), "ambiguous_key")
@@ -47,7 +48,7 @@ def upsert_topics(spark: SparkSession, *, scores: str, batch: DataFrame) -> Outc
     Rows without id, or whose label cannot name a column, are quarantined.
     """
     require(scores=scores, batch=batch)
-    table = Table(spark, scores)
+    table = open_keyed(spark, scores)
     named = with_column_name(batch.select("market", "id", "label", "score"))
     error = F.when(F.col("id").isNull(), NULL_ID).when(~is_usable_name(F.col("column_name")), "unusable_label")
     wide = pivot_scores(named.where(error.isNull()), label_columns(batch.where("id IS NOT NULL")))

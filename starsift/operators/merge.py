@@ -1,4 +1,4 @@
-"""Upserts: overwrite the rows of known keys, insert new keys, delete nothing."""
+"""Upserts, which overwrite the rows of known keys and insert new keys, and the removal of keys."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -56,9 +56,9 @@ class Merge:
         return kept.unionByName(self.complete(unmatched) if self.complete else unmatched, allowMissingColumns=True)
 
     def into(self, table: Table, batch: Staged, step: Step | None = None) -> Version:
-        """Merge a staged batch into a table, rewriting only the files that hold one of its keys.
+        """Merge a staged batch into a table, rewriting only the folders that hold one of its keys.
 
-        The other rows of those files are not shuffled, and so keep their order, as long as the batch or at
+        The other rows of those folders are not shuffled, and so keep their order, as long as the batch or at
         least the hashes of its keys can be broadcast.
         """
         if not batch.row_count:
@@ -84,6 +84,20 @@ class Merge:
         return F.expr(" AND ".join(f"stored.{quoted(name)} {equals} batch.{quoted(name)}" for name in self.key))
 
 
+def remove_keys(table: Table, keys: DataFrame, key_count: int) -> Version:
+    """Remove the rows that equal one of the ``keys`` in its columns. A table without any is left as it is."""
+    sieve = KeySieve(keys, key_count, keys.columns)
+
+    def doomed(stored: DataFrame) -> DataFrame:
+        return sieve.candidates(stored).join(keys, keys.columns, "left_semi")
+
+    def spared(stored: DataFrame) -> DataFrame:
+        return sieve.others(stored).unionByName(sieve.candidates(stored).join(keys, keys.columns, "left_anti"))
+
+    removed = doomed(table.read()).count()
+    return table.rewrite(doomed, spared, keys.schema, counts={"rows_removed": removed}) if removed else table.version()
+
+
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Merge any batch into ``stored``. Refuses a batch that repeats a key, as the result would be ambiguous."""
     repeated = batch.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*key).first()

@@ -1,41 +1,65 @@
-"""Sets of Parquet files: writing a new one, reading one, and telling which files a change touches."""
+"""Sets of Parquet folders: writing a new one, reading them, and telling which of them a change touches."""
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from starsift.functions.labels import quoted
-from starsift.sources.files import Location, is_small
+from starsift.schemas import KEY
+from starsift.session import tuned
+from starsift.sources.files import Location
 
 DATA = "_data"
 
+# Partition columns that only name folders. They are derived when rows are written, and readers do not see them.
+MONTH = "_month"
+MARKET = "_market"
+DERIVED = {MONTH: "regexp_substr(date, '^[0-9]{4}-[0-9]{2}')", MARKET: "market"}
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def merge_layout(schema: StructType) -> list[str]:
+    """The folders that keep merges small: reviews by month, since most edits are recent, and scores by market."""
+    if {"id", "date"} <= set(schema.names):
+        return [MONTH]
+    is_score_table = {column.name for column in schema if column.dataType != DoubleType()} == set(KEY)
+    return [MARKET] if is_score_table else []
+
+
+def with_derived(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(DERIVED[name]) for name in partition_by if name in DERIVED})
+
+
 @dataclass(frozen=True)
 class Contents:
-    """Parquet files and how to read them. A schema of ``None`` is taken from the files.
+    """Parquet folders and how to read them. A schema of ``None`` is taken from the files.
 
-    ``paths`` lists files and folders by their root: ``DATA`` for a table's own, or the URI of adopted Parquet.
+    ``paths`` lists folders by their root: ``DATA`` for a table's own, or the URI of plain Parquet.
     """
 
     schema: StructType | None = None
     paths: dict[str, list[str]] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
 
+    @property
+    def names_columns(self) -> bool:
+        """Whether some column is stored only in the names of folders, which must then all be laid out alike."""
+        return any(name not in DERIVED for name in self.partition_by)
+
     def plus(self, new: "Contents") -> "Contents":
-        """The files of both, with these columns followed by those that ``new`` adds."""
+        """The folders of both, with these columns followed by those that ``new`` adds."""
         fields = {column.name: column for column in self.schema or []}
         for column in new.schema:
             if fields.setdefault(column.name, column).dataType != column.dataType:
                 raise ValueError(f"column {column.name} is stored as {fields[column.name].dataType.simpleString()}")
         paths = {root: self.paths.get(root, []) + new.paths.get(root, []) for root in self.paths | new.paths}
-        return Contents(StructType(list(fields.values())), paths, new.partition_by)
+        return Contents(StructType(list(fields.values())), paths, new.partition_by or self.partition_by)
 
 
 class DataFolder:
@@ -55,12 +79,14 @@ class DataFolder:
         folder = f"_write={name}-{uuid.uuid4().hex}"
         observation = Observation()
         observed = rows.observe(observation, *(measure.alias(alias) for alias, measure in measures.items()))
-        observed.write.partitionBy(*partition_by).parquet(f"{self.uri}/{folder}")
+        with tuned(rows.sparkSession):
+            with_derived(observed, partition_by).write.partitionBy(*partition_by).parquet(f"{self.uri}/{folder}")
         counts = {alias: value or 0 for alias, value in observation.get.items()}
-        return Contents(rows.schema.toNullable(), {DATA: [folder]}, list(partition_by)), counts
+        schema = StructType([column for column in rows.schema.toNullable() if column.name not in DERIVED])
+        return Contents(schema, {DATA: [folder]}, list(partition_by)), counts
 
     def scan(self, contents: Contents) -> DataFrame:
-        """The rows of the files. Columns that a file lacks are null."""
+        """The rows of the folders. Columns that a file lacks are null."""
         scans = self._scans(contents).values()
         if contents.schema is None:
             return reduce(DataFrame.unionByName, scans)
@@ -68,15 +94,9 @@ class DataFolder:
             return self._spark.range(0).select(F.inline(F.array(F.lit(None).cast(contents.schema.toNullable()))))
         return reduce(DataFrame.union, (scan.selectExpr(*map(quoted, contents.schema.names)) for scan in scans))
 
-    def described(self, contents: Contents) -> Contents:
-        """The same files, with their schema if it was not known."""
-        if contents.schema is None and contents.paths:
-            return replace(contents, schema=self.scan(contents).schema)
-        return contents
-
     def narrowed(self, contents: Contents, values: Mapping[str, int]) -> Contents:
-        """Fewer files that still hold all rows with these partition values, found without listing the others."""
-        if DATA not in contents.paths:
+        """Fewer folders that still hold all rows with these partition values, found without listing the others."""
+        if DATA not in contents.paths or not contents.partition_by:
             return contents
         folder, own = Location(self._spark, self.uri), []
         levels = [f"{name}={values.get(name, '*')}" for name in contents.partition_by]
@@ -84,23 +104,30 @@ class DataFolder:
             own += [path] if "/" in path else folder.matching("/".join([path, *levels]))
         return replace(contents, paths=contents.paths | {DATA: own})
 
+    def is_divided(self, contents: Contents) -> bool:
+        """Whether the rows lie in more than one folder."""
+        places = [(root, path) for root, paths in contents.paths.items() for path in paths]
+        return len(places) > 1 or any(self._root(root).partitions(path) for root, path in places)
+
     def split(self, contents: Contents, select: Transform) -> tuple[Contents, Contents]:
-        """The files that may hold a row kept by ``select``, and the others. Only file names are collected."""
+        """The folders that hold a row kept by ``select``, and the others. It reads just the columns that it needs."""
         scans = self._scans(contents)
-        if not scans or is_small(*scans.values()):
-            return contents, replace(contents, paths={})
+        in_folder = "regexp_replace(_metadata.file_path, '/[^/]*$', '') AS _folder"
         located = (
-            scan.selectExpr(*map(quoted, contents.schema.names), f"{index} AS _root", "_metadata.file_path AS _file")
+            scan.selectExpr(*map(quoted, contents.schema.names), f"{index} AS _root", in_folder)
             for index, scan in enumerate(scans.values())
         )
-        found = select(reduce(DataFrame.union, located)).select("_root", "_file").distinct().collect()
+        found = select(reduce(DataFrame.union, located)).select("_root", "_folder").distinct().collect()
         touched, untouched = {}, {}
-        for index, (root, scan) in enumerate(scans.items()):
-            folder = Location(self._spark, self.root_uri(root))
-            touched[root] = sorted(folder.relative([file for owner, file in found if owner == index]))
-            untouched[root] = _without(contents.paths[root], folder.relative(scan.inputFiles()), set(touched[root]))
+        for index, name in enumerate(scans):
+            root, uris = self._root(name), [uri for owner, uri in found if owner == index]
+            touched[name] = [""] * len(uris) if root.is_file() else sorted(root.relative(uris))
+            untouched[name] = list(_without(root, contents.paths[name], set(touched[name])))
         return replace(contents, paths=touched), replace(contents, paths=untouched)
 
+    def _root(self, root: str) -> Location:
+        return Location(self._spark, self.root_uri(root))
+
     def _scans(self, contents: Contents) -> dict[str, DataFrame]:
         return {root: self._scan_root(root, contents) for root, paths in contents.paths.items() if paths}
 
@@ -110,18 +137,17 @@ class DataFolder:
         if paths == [""]:
             return reader.parquet(uri)
         # Columns that are folder names are only found from the root. Plain Parquet may have such columns too.
-        if contents.partition_by or not uri.endswith(f"/{DATA}"):
-            reader = reader.option("basePath", uri)
+        from_root = contents.names_columns or root != DATA
+        reader = reader.option("basePath", uri) if from_root else reader.option("recursiveFileLookup", True)
         return reader.parquet(*(f"{uri}/{path}" for path in paths))
 
 
-def _without(paths: list[str], files: list[str], dropped: set[str]) -> list[str]:
-    """``paths`` less some of the ``files`` in them. Only a folder that loses a file is listed file by file."""
-    opened = {place for file in dropped for place in _enclosing(file)}.intersection(paths)
-    survivors = [file for file in files if file not in dropped and opened.intersection(_enclosing(file))]
-    return [path for path in paths if path not in opened] + sorted(survivors)
-
-
-def _enclosing(file: str) -> list[str]:
-    parts = file.split("/")
-    return ["/".join(parts[:length]) for length in range(len(parts) + 1)]
+def _without(root: Location, paths: list[str], dropped: set[str]) -> Iterator[str]:
+    """``paths`` less some folders. One that merely holds a dropped folder gives way to its other partitions."""
+    for path in paths:
+        if path in dropped:
+            continue
+        if any(not path or folder.startswith(f"{path}/") for folder in dropped):
+            yield from _without(root, root.partitions(path), dropped)
+        else:
+            yield path

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.schemas import TABLES
 from starsift.session import scratch_location
+from starsift.sources.contents import Contents
+from starsift.sources.files import Location
 from starsift.sources.table import Table
 
 KEYED_TABLES = ("reviews", "review_sentiment", "review_needs", "review_complaints")
@@ -34,7 +36,9 @@ class Dataset:
 
     def working_copy(self, name: str) -> str:
         """A new location that starts with the rows of the named table and that a job may change."""
-        return Table(self.spark, self.output(name)).adopt(self.location(name), TABLES[name]).location
+        table = Table(self.spark, self.output(name))
+        table.publish(Contents(TABLES[name], {Location(self.spark, self.location(name)).uri: [""]}))
+        return table.location
 
     @cached_property
     def _run_folder(self) -> str:

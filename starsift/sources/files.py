@@ -46,10 +46,14 @@ class Location:
         found = self._system.globStatus(self._below(pattern)) or []
         return [entry.getPath().toString().removeprefix(f"{self.uri}/") for entry in found]
 
-    def relative(self, file_uris: list[str]) -> list[str]:
-        """The paths below this location of files as Spark reports them."""
+    def partitions(self, relative: str) -> list[str]:
+        """The paths of the partition folders directly in a folder below this one."""
+        return self.matching(f"{relative}/*=*".lstrip("/"))
+
+    def relative(self, uris: list[str]) -> list[str]:
+        """The paths below this location of URIs as Spark reports them."""
         prefix = self._root.toUri().getPath()
-        return [unquote(urlsplit(uri).path).removeprefix(prefix).lstrip("/") for uri in file_uris]
+        return [unquote(urlsplit(uri).path).removeprefix(prefix).lstrip("/") for uri in uris]
 
     def read(self, relative: str) -> bytes:
         stream = self._system.open(self._below(relative))
@@ -71,11 +75,16 @@ class Location:
             raise FileExistsError(f"{self.uri}/{relative} was created by another writer")
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files the rows are read from. They are counted in the JVM, as copying a long list takes minutes."""
+    return len(rows._jdf.inputFiles())
+
+
 def few_file_sizes(*inputs: DataFrame) -> list[int] | None:
     """The sizes of the files that the inputs read, or ``None`` if there are too many to ask one by one."""
-    files = {file for rows in inputs for file in rows.inputFiles()}
-    if len(files) > _FEW_FILES:
+    if sum(map(file_count, inputs)) > _FEW_FILES:
         return None
+    files = {file for rows in inputs for file in rows.inputFiles()}
     return [Location(inputs[0].sparkSession, unquote(file)).size() for file in files]
 
 

@@ -1,7 +1,7 @@
 """The staging and quarantine tables that stand beside each written table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,11 @@ NULL_ID = "null_id"
 
 @dataclass(frozen=True)
 class Staged:
-    """A written batch: its accepted rows as read back, and how many were staged and rejected."""
+    """A written batch: its accepted rows as read back, its ``rejects``, and how many there are of each."""
 
     rows: DataFrame
     contents: Contents
+    rejects: Contents
     counts: dict[str, int]
 
     @property
@@ -32,7 +33,7 @@ class Staged:
 
     def counting(self, **counts: int) -> "Staged":
         """The same batch with further counts to report."""
-        return Staged(self.rows, self.contents, {**counts, **self.counts})
+        return replace(self, counts={**counts, **self.counts})
 
 
 def mark_rejects(rows: DataFrame, error: Column, record: Sequence[str] | None = None) -> DataFrame:
@@ -51,17 +52,20 @@ def with_null_ids(batch: DataFrame, source: DataFrame) -> DataFrame:
     return with_rejects(batch, source.where("id IS NULL"), F.lit(NULL_ID))
 
 
-def stage(table: Table, batch: DataFrame, keep_rejects: Step | None = None, **measures: Column) -> Staged:
+def stage(
+    table: Table, batch: DataFrame, keep_rejects: Step | None = None, layout: Sequence[str] = (), **measures: Column
+) -> Staged:
     """Replace the staging table with a batch's accepted rows, and the quarantine with its marked rejects.
 
     One write fills both, so each row is computed once and ends up in exactly one of them, even if it
     comes from a model that answers differently each time. With ``keep_rejects``, as in a stream, the
-    quarantine grows instead, once per step. Further ``measures`` are added to the counts.
+    quarantine grows instead, once per step. Further ``measures`` are added to the counts. A batch that will
+    become the table itself can be given its ``layout`` right away.
     """
     rejected = F.col(ERROR).isNotNull() if ERROR in batch.columns else F.lit(False)
     written, counts = table.staging.write(
         batch.withColumn("_rejected", rejected),
-        ["_rejected"],
+        ["_rejected", *layout],
         rows_staged=F.count_if(~rejected),
         rows_rejected=F.count_if(rejected),
         **measures,
@@ -74,7 +78,14 @@ def stage(table: Table, batch: DataFrame, keep_rejects: Step | None = None, **me
     else:
         table.quarantine.extend(rejects, counts, keep_rejects)
     table.staging.publish(accepted, counts)
-    return Staged(table.staging.scan(accepted), accepted, counts)
+    return Staged(table.staging.scan(accepted), accepted, rejects, counts)
+
+
+def forget_batches(table: Table) -> None:
+    """Empty the staging table and the quarantine, which may hold text that the table no longer has."""
+    for side in (table.staging, table.quarantine):
+        if (contents := side.version().contents).paths:
+            side.publish(Contents(contents.schema))
 
 
 def _partition(written: Contents, name: str, schema: StructType, row_count: int) -> Contents:

@@ -2,8 +2,8 @@
 
 Spark cannot overwrite a Parquet folder that it is reading, and an overwrite that fails has already removed
 the old rows. So every write goes to a new folder under ``_data``, and then a small JSON file under
-``_versions`` lists the paths that make up the table. Until that file exists, readers see the previous
-version. Nothing is ever overwritten or deleted. A table has one writer at a time.
+``_versions`` names the folders that make up the table and records the writer's progress. Until that file exists,
+readers see the table as it was. Nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 import json
@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.session import tune
-from starsift.sources.contents import DATA, Contents, DataFolder, Transform
+from starsift.sources.contents import Contents, DataFolder, Transform, merge_layout
 from starsift.sources.files import Location
 
 MAIN = "main"
@@ -45,6 +44,10 @@ class Version:
         """Whether ``step`` is the last write that its writer made."""
         return step is not None and self.progress.get(step.writer) == step.name
 
+    def followed_by(self, contents: Contents, counts: Mapping[str, int] | None, step: Step | None) -> "Version":
+        progress = {**self.progress, **({step.writer: step.name} if step else {})}
+        return Version(self.number + 1, contents, progress, dict(counts or {}))
+
     def to_json(self) -> bytes:
         return json.dumps(asdict(self), default=StructType.jsonValue).encode()
 
@@ -56,13 +59,15 @@ class Version:
 
 
 class Table:
-    """The table at ``location``. Plain Parquet that already lies there is its version 0."""
+    """The table at ``location``, which starts out as any plain Parquet that lies there.
+
+    With ``market`` it is that market's own table: it stores no such column, and its rows get one when read.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, name: str = MAIN):
+    def __init__(self, spark: SparkSession, location: str, name: str = MAIN, market: str | None = None):
         if not location:
             raise ValueError("a table needs a location")
-        tune(spark)
-        self.spark, self.name = spark, name
+        self.spark, self.name, self.market = spark, name, market
         self._folder = Location(spark, location)
         self.location = self._folder.uri
         self._data = DataFolder(spark, self.location)
@@ -70,7 +75,7 @@ class Table:
 
     def side_table(self, name: str) -> "Table":
         """Another table that is kept at the same location, such as the staging table."""
-        return Table(self.spark, self.location, name)
+        return Table(self.spark, self.location, name, self.market)
 
     @cached_property
     def staging(self) -> "Table":
@@ -82,27 +87,11 @@ class Table:
         """The rows that were kept out of this table, with the reason."""
         return self.side_table("quarantine")
 
-    def version(self, number: int | None = None) -> Version:
-        """The given version, or the current one."""
-        number = self._last_number() if number is None else number
-        if number:
+    def version(self) -> Version:
+        """The current state."""
+        if number := self._last_number():
             return Version.from_json(self._folder.read(self._version_file(number)))
-        if self.name == MAIN and (self._folder.is_file() or self._folder.names("[!_.]*", last_only=True)):
-            return Version(contents=Contents(paths={self.location: [""]}))
-        return Version()
-
-    def version_of(self, step: Step) -> Version | None:
-        """The version that ``step`` published, if it is the last step of its writer."""
-        found = self.version()
-        if not found.has_done(step):
-            return None
-        while (before := self.version(found.number - 1)).has_done(step):
-            found = before
-        return found
-
-    def history(self) -> list[Version]:
-        """All published versions, oldest first."""
-        return [self.version(number) for number in range(1, self._last_number() + 1)]
+        return Version(contents=Contents(paths={self.location: [""]})) if self.shows_plain_files() else Version()
 
     def exists(self) -> bool:
         return self.version() != Version()
@@ -110,18 +99,25 @@ class Table:
     def is_versioned(self) -> bool:
         return self._folder.exists(self._version_file(1))
 
-    def read(self, schema: StructType | None = None, *, version: int | None = None) -> DataFrame:
+    def shows_plain_files(self) -> bool:
+        """Whether plain Parquet lies at the location. Other readers keep seeing it, whatever is published later."""
+        return self.name == MAIN and (self._folder.is_file() or bool(self._folder.names("[!_.]*", last_only=True)))
+
+    def stored_columns(self) -> list[str]:
+        """The names of the columns, or of those that one of its plain files has."""
+        return (self._existing().schema or self.spark.read.parquet(self.location).schema).names
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows, with the declared columns or else the stored ones. Columns that a file lacks are null."""
-        contents = self._existing(version)
-        return self.scan(replace(contents, schema=schema or contents.schema))
+        return self.scan(self._existing(), schema)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """Like :meth:`read`, but a table that does not exist yet has no rows."""
-        return self.scan(replace(self.version().contents, schema=schema))
+        return self.scan(self.version().contents, schema)
 
     def read_selected(self, select: Transform, schema: StructType) -> DataFrame:
-        """The rows kept by ``select``. It first runs on the few columns that it needs, to skip files without any."""
-        holding, _ = self._data.split(replace(self.version().contents, schema=schema), select)
+        """The rows kept by ``select``. It first runs on the few columns that it needs, to skip folders without any."""
+        holding, _ = self._split(replace(self.version().contents, schema=schema), select)
         return select(self.scan(holding))
 
     def read_folders(self, **values: int) -> DataFrame:
@@ -131,23 +127,18 @@ class Table:
             rows = rows.where(F.col(name) == value)
         return rows
 
-    def scan(self, contents: Contents) -> DataFrame:
-        """The rows of some files of this table, published or not."""
-        return self._data.scan(contents)
+    def scan(self, contents: Contents, schema: StructType | None = None) -> DataFrame:
+        """The rows of some folders of this table, published or not."""
+        return self._with_market(self._stored_rows(replace(contents, schema=schema or contents.schema)))
 
     def ensure(self, schema: StructType, partition_by: Sequence[str] = ()) -> Version:
         """The current version, after creating the table without rows if it does not exist."""
-        return self.version() if self.exists() else self.publish(Contents(schema, {}, list(partition_by)))
+        empty = Contents(self._as_stored(schema), {}, list(partition_by))
+        return self.version() if self.exists() else self.publish(empty)
 
-    def adopt(self, source: str, schema: StructType) -> "Table":
-        """Make the current rows of the table at ``source`` this table's rows, without copying them."""
-        other = Table(self.spark, source)
-        contents = other._existing()
-        paths = {other._data.root_uri(root): paths for root, paths in contents.paths.items()}
-        self.publish(replace(contents, schema=contents.schema or schema, paths=paths))
-        return self
-
-    def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), step: Step | None = None) -> Version:
+    def replace(
+        self, rows: DataFrame, *, partition_by: Sequence[str] | None = None, step: Step | None = None
+    ) -> Version:
         """Replace the rows and the schema."""
         current = self.version()
         return self.publish(*self.write(rows, partition_by), step, after=current)
@@ -157,15 +148,16 @@ class Table:
         current = self.version()
         if current.has_done(step):
             return current
-        return self.extend(*self.write(rows, current.contents.partition_by if current.number else partition_by), step)
+        layout = current.contents.partition_by if current.number else partition_by
+        return self.extend(*self.write(rows, layout or None), step)
 
     def extend(self, written: Contents, counts: Mapping[str, int], step: Step | None = None) -> Version:
         """Like :meth:`append`, for rows already written at this location. They are copied only to change layout."""
         current = self.version()
         if current.has_done(step):
             return current
-        stored = self._data.described(current.contents)
-        if current.number and list(stored.partition_by) != list(written.partition_by):
+        stored = self._described(current.contents)
+        if stored.names_columns and list(stored.partition_by) != list(written.partition_by):
             written, _ = self.write(self.scan(written), stored.partition_by)
         return self.publish(stored.plus(written), counts, step, after=current)
 
@@ -178,21 +170,27 @@ class Table:
         counts: Mapping[str, int] | None = None,
         step: Step | None = None,
     ) -> Version:
-        """Replace the files that hold a row kept by ``select`` with ``change`` of all their rows.
+        """Replace the folders that hold a row kept by ``select`` with ``change`` of all their rows.
 
-        Other files are neither read in full nor written, so the cost follows the change rather than the
-        table; only a small table is rewritten whole. ``schema`` describes a table that does not exist yet.
+        Other folders are neither read in full nor written. A table that is still one folder is rewritten whole,
+        which divides it. ``schema`` describes a table that does not exist yet.
         """
         current = self.version()
-        stored = self._data.described(current.contents) if current != Version() else Contents(schema)
-        touched, untouched = self._data.split(stored, select)
-        written, new_counts = self.write(change(self.scan(touched)), stored.partition_by)
+        stored = self._described(current.contents) if current != Version() else Contents(self._as_stored(schema))
+        touched, untouched = self._split(stored, select)
+        written, new_counts = self.write(change(self.scan(touched)), stored.partition_by or None)
         return self.publish(untouched.plus(written), {**(counts or {}), **new_counts}, step, after=current)
 
     def write(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column
+        self, rows: DataFrame, partition_by: Sequence[str] | None = None, **measures: Column
     ) -> tuple[Contents, dict[str, int]]:
-        """Write rows without publishing them, and count them or take other ``measures`` on the way."""
+        """Write rows without publishing them, and count them or take other ``measures`` on the way.
+
+        Unless told otherwise, a main table is laid out for merging and a side table is not partitioned.
+        """
+        rows = rows.drop("market") if self.market else rows
+        if partition_by is None:
+            partition_by = merge_layout(rows.schema) if self.name == MAIN else ()
         return self._data.write(self.name, rows, partition_by, measures or {"rows_written": F.count("*")})
 
     def publish(
@@ -203,24 +201,35 @@ class Table:
         after: Version | None = None,
     ) -> Version:
         """Make ``contents`` the table. Fails if another writer has published since the version ``after``."""
-        current = after or self.version()
-        progress = {**current.progress, **({step.writer: step.name} if step else {})}
-        version = Version(current.number + 1, contents, progress, dict(counts or {}))
-        self._folder.create(self._version_file(version.number), version.to_json())
-        return version
+        return self._commit((after or self.version()).followed_by(contents, counts, step))
 
     def all_writes(self) -> str:
         """A glob of every folder written for this table. A stream can follow it if the table is only appended to."""
         return f"{self._data.uri}/_write={self.name}-*"
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Data folders that the last versions of the tables at this location do not need. Ask while none is written."""
-        used = set()
-        for table in map(self.side_table, self._folder.names(f"{_VERSIONS}/*")):
-            last = table._last_number()
-            for number in range(max(1, last - max(1, keep_versions) + 1), last + 1):
-                used.update(path.split("/")[0] for path in table.version(number).contents.paths.get(DATA, []))
-        return [f"{self._data.uri}/{name}" for name in self._folder.names(f"{DATA}/*") if name not in used]
+    def _commit(self, version: Version) -> Version:
+        self._folder.create(self._version_file(version.number), version.to_json())
+        return version
+
+    def _stored_rows(self, contents: Contents) -> DataFrame:
+        return self._data.scan(contents)
+
+    def _with_market(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("market", F.lit(self.market)) if self.market else rows
+
+    def _as_stored(self, schema: StructType) -> StructType:
+        return StructType([column for column in schema if not (self.market and column.name == "market")])
+
+    def _described(self, contents: Contents) -> Contents:
+        """The same folders, with their schema if it was not known."""
+        if contents.schema is None and contents.paths:
+            return replace(contents, schema=self._stored_rows(contents).schema)
+        return contents
+
+    def _split(self, contents: Contents, select: Transform) -> tuple[Contents, Contents]:
+        if not self._data.is_divided(contents):
+            return contents, replace(contents, paths={})
+        return self._data.split(contents, lambda rows: select(self._with_market(rows)))
 
     def _version_file(self, number: int) -> str:
         return f"{_VERSIONS}/{self.name}/{number:010d}.json"
@@ -234,8 +243,11 @@ class Table:
             self._last_seen += 1
         return self._last_seen
 
-    def _existing(self, number: int | None = None) -> Contents:
-        version = self.version(number)
+    def _existing(self) -> Contents:
+        version = self.version()
         if version == Version():
-            raise FileNotFoundError(f"there is no {self.name} table at {self.location}")
+            raise FileNotFoundError(f"there is no {self}")
         return version.contents
+
+    def __str__(self) -> str:
+        return f"{self.name} table at {self.location}"

@@ -7,6 +7,10 @@ from starsift.operators.merge import Merge, upsert
 from starsift.operators.topics import MAX_LABEL_COLUMNS, label_columns
 from starsift.schemas import LABEL_SCORES, MESSAGES, REVIEWS, SENTIMENT, score_table
 from starsift.sources.staging import ERROR, RECORD
+from starsift.sources.table import Table
+from starsift.streaming.feeds import read_feed
+from starsift.streaming.reviews import upsert_messages
+from starsift.streaming.run import Run
 from tests.support import arrow_table, assert_same_rows, frame, land, message, review, scores, values
 
 KEYS = st.tuples(st.sampled_from(["gb", "de"]), st.sampled_from([None, "a", "b", "c"]))
@@ -54,12 +58,28 @@ def test_merging_messages_stages_quarantines_and_can_be_repeated(spark, tmp_path
             ("a", "last", None),
             ("far away", "fine", None),
         ]
-    assert any(name.endswith("/part-00001.parquet") for name in outcome.rows().inputFiles())
     assert values(outcome.table.staging.read(), "review") == ["last"]
     ((error, rejected),) = values(outcome.table.quarantine.read(), ERROR, RECORD)
     assert error == "null_id" and "lost" in rejected
 
 
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_a_merge_rewrites_only_the_months_that_hold_its_keys(spark, tmp_path, as_stream):
+    def merge(*messages):
+        if as_stream:
+            feed = read_feed(spark, land(tmp_path / "feed", messages, MESSAGES), MESSAGES)
+            upsert_messages(feed, reviews=tmp_path / "reviews", run=Run(tmp_path / "checkpoint")).awaitTermination()
+        else:
+            upsert_reviews(spark, reviews=tmp_path / "reviews", messages=frame(spark, messages, MESSAGES))
+        return Table(spark, tmp_path / "reviews").read()
+
+    before = merge(*(message(month, 0, str(month), date=f"2024-{month:02d}-01T00:00:00") for month in range(1, 13)))
+    after = merge(message(20, 1, "12", "edited and moved to January"), message(21, 1, "new", date="2024-03-02"))
+    (replaced,) = set(before.inputFiles()) - set(after.inputFiles())
+    assert "2024-12" in replaced
+    assert after.count() == 13 and values(after.where("id = '12'"), "date") == ["2025-01-10T12:00:00"]
+
+
 def test_ambiguous_sentiment_is_quarantined(spark, tmp_path):
     staged = [("same", 1.0), ("same", 1.0), ("torn", 1.0), ("torn", None), (None, 1.0)]
     batch = frame(spark, [scores(id, sentiment_score=score) for id, score in staged], SENTIMENT)

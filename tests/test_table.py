@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.schemas import REVIEWS, SENTIMENT, score_table
-from starsift.session import scratch_location, settings, shared_folder, tune
+from starsift.session import TUNING, scratch_location, settings, shared_folder, tune
+from starsift.sources.dataset import Dataset
 from starsift.sources.staging import ERROR, mark_rejects, stage
 from starsift.sources.table import Step, Table
 from tests.support import failing, frame, land, review, scores, values
@@ -20,12 +21,12 @@ def rows(spark, *ids, **fields):
     return frame(spark, [review(id, **fields) for id in ids], REVIEWS)
 
 
-def test_replace_changes_rows_and_schema_and_keeps_the_old_version(spark, table):
+def test_replace_changes_rows_and_schema_while_earlier_readers_go_on(spark, table):
     table.replace(rows(spark, "a", "b"))
-    table.replace(table.read().where("id = 'a'").select("id"))
+    earlier = table.read()
+    assert table.replace(earlier.where("id = 'a'").select("id")).counts == {"rows_written": 1}
     assert values(table.read()) == [("a",)]
-    assert values(table.read(version=1), "id") == ["a", "b"]
-    assert [version.counts["rows_written"] for version in table.history()] == [2, 1]
+    assert values(earlier, "id") == ["a", "b"]
 
 
 def rewrite_all(table, new_rows):
@@ -69,7 +70,7 @@ def test_a_column_cannot_change_its_type(spark, table):
         table.append(rows(spark, "b").withColumn("stars", F.lit("five")))
 
 
-def test_plain_parquet_with_folders_can_be_changed_in_place(spark, tmp_path, nothing_is_small):
+def test_plain_parquet_with_folders_can_be_changed_in_place(spark, tmp_path):
     rows(spark, "a").union(rows(spark, "b", market="de")).write.partitionBy("market").parquet(str(tmp_path / "t"))
     table = Table(spark, tmp_path / "t")
     table.rewrite(lambda old: old.where("id = 'a'"), lambda old: old.withColumn("review", F.lit("new")), REVIEWS)
@@ -83,14 +84,13 @@ def test_a_column_that_only_some_plain_files_have_survives_a_rewrite(spark, tmp_
     assert values(table.read(), "id", "b") == [("new", 0.3), ("old", None)]
 
 
-def test_written_and_staged_files_can_make_up_one_table(spark, table, nothing_is_small):
+def test_written_and_staged_files_can_make_up_one_table(spark, table):
     table.replace(rows(spark, "a"))
     staged = stage(table, rows(spark, "b", "c").repartition(2))
     table.extend(staged.contents, staged.counts)
     assert values(table.read(), "id") == ["a", "b", "c"]
     table.rewrite(lambda old: old.where("id = 'b'"), lambda old: old.where("id != 'b'"), REVIEWS)
     assert values(table.read(), "id") == ["a", "c"]
-    assert values(Table(spark, f"{table.location} copy").adopt(table.location, REVIEWS).read(), "id") == ["a", "c"]
 
 
 def test_a_table_sees_what_another_handle_published(spark, table):
@@ -101,14 +101,15 @@ def test_a_table_sees_what_another_handle_published(spark, table):
     assert values(table.read(), "id") == ["a", "b", "c"]
 
 
-def test_an_adopted_source_is_never_changed(spark, table, tmp_path):
-    source = land(tmp_path / "source", [review("a")], REVIEWS)
-    table.adopt(source, REVIEWS).rewrite(lambda old: old, lambda old: old.limit(0), REVIEWS)
+def test_the_source_of_a_working_copy_is_never_changed(spark, tmp_path):
+    source = land(tmp_path / "reviews.parquet", [review("a")], REVIEWS)
+    table = Table(spark, Dataset(spark, tmp_path).working_copy("reviews"))
+    table.rewrite(lambda old: old, lambda old: old.limit(0), REVIEWS)
     assert table.read().count() == 0
     assert [path.name for path in Path(source).iterdir()] == ["part-00000.parquet"]
 
 
-def test_a_rewrite_keeps_the_files_that_it_does_not_touch(spark, table, nothing_is_small):
+def test_a_rewrite_keeps_the_folders_that_it_does_not_touch(spark, table):
     markets = ["a b", "c/d", "e%20f", "[g]", "007"]
     table.replace(frame(spark, [review(market, market=market) for market in markets], REVIEWS), partition_by=["market"])
     for market in markets:
@@ -119,14 +120,12 @@ def test_a_rewrite_keeps_the_files_that_it_does_not_touch(spark, table, nothing_
     assert values(table.read(), "market", "id", "title") == [(market, market, "seen") for market in sorted(markets)]
 
 
-def test_unused_folders_spare_what_any_side_table_needs(spark, table):
-    table.replace(rows(spark, "a"))
-    first_file = table.read().inputFiles()[0]
-    stage(table, rows(spark, "b"))
-    table.replace(rows(spark, "c"))
-    (unused,) = table.unused_folders()
-    assert Path(unused).name in first_file
-    assert table.unused_folders(keep_versions=2) == []
+def test_using_a_table_leaves_the_callers_settings_alone(spark, tmp_path):
+    session = spark.newSession()
+    table = Table(session, tmp_path)
+    table.replace(session.range(3))
+    assert table.read().count() == 3
+    assert [session.conf.get(name, None) for name in TUNING] == [None] * len(TUNING)
 
 
 def test_each_staged_row_is_accepted_or_rejected_even_if_that_is_random(spark, table):
