@@ -14,8 +14,11 @@ from starsift.operators.keys import MESSAGE_ORDER, latest_messages
 from starsift.operators.merge import Merge
 from starsift.operators.wide import Country, check_countries, in_countries, is_per_country, wide_columns, with_market
 from starsift.schemas import COMPLAINT_SCORES, NEED_SCORES, REVIEWS, SENTIMENT, WIDE_REVIEW_COLUMNS
-from starsift.sources.staging import stage
-from starsift.sources.table import Step, Table
+from starsift.sources.catalog import open_table
+from starsift.sources.contents import MONTH, with_derived
+from starsift.sources.files import is_small
+from starsift.sources.staging import forget_batches, stage
+from starsift.sources.table import Step
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,13 @@ class ReviewTables:
         """The location and schema of each table, reviews first."""
         return list(zip(vars(self).values(), (REVIEWS, SENTIMENT, NEED_SCORES, COMPLAINT_SCORES), strict=True))
 
+    def is_per_country(self) -> bool:
+        return any(map(is_per_country, vars(self).values()))
+
+    def of(self, country: Country) -> "ReviewTables":
+        """The tables of one country, if the locations have placeholders (see ``Country.locate``)."""
+        return ReviewTables(*map(country.locate, vars(self).values()))
+
     def read(self, spark: SparkSession, countries: Sequence[Country]) -> list[DataFrame]:
         return [read_countries(spark, *source, countries) for source in self.with_schemas()]
 
@@ -45,10 +55,10 @@ def read_countries(spark: SparkSession, location: str, schema: StructType, count
     needs no ``market`` column.
     """
     if not is_per_country(location):
-        return Table(spark, location).read(schema)
+        return open_table(spark, location).read(schema)
 
     def own_rows(country: Country) -> DataFrame:
-        rows, market = Table(spark, country.locate(location)).read(schema), F.col("market")
+        rows, market = open_table(spark, country.locate(location)).read(schema), F.col("market")
         return rows.where(market.isNull() | (market == country.market)).withColumn("market", F.lit(country.market))
 
     return reduce(DataFrame.unionByName, map(own_rows, countries))
@@ -57,12 +67,20 @@ def read_countries(spark: SparkSession, location: str, schema: StructType, count
 def build_wide_table(
     spark: SparkSession, *, tables: ReviewTables, countries: Sequence[Country], output: str, step: Step | None = None
 ) -> Outcome:
-    """Replace the table at ``output`` with all fully scored reviews of the ``countries``, a folder for each."""
+    """Replace the table at ``output`` with all fully scored reviews of the ``countries``.
+
+    Each country gets a folder. Unless the tables are tiny, that is divided by month to keep refreshes small.
+    """
     require(tables=tables, countries=countries, output=output)
     check_countries(countries)
-    table = Table(spark, output)
-    rows = wide_columns(join_on_key(*tables.read(spark, countries)), countries)
-    return report("build_wide_table", table, table.replace(rows, partition_by=["country"], step=step))
+    table = open_table(spark, output)
+    sources = tables.read(spark, countries)
+    folders = ["country"] if is_small(*sources) else ["country", MONTH]
+    # Rebalancing gives a quiet folder one file and splits a busy one over several tasks.
+    rows = with_derived(wide_columns(join_on_key(*sources), countries), folders).hint("rebalance", *folders)
+    built = table.replace(rows, partition_by=folders, step=step)
+    forget_batches(table)
+    return report("build_wide_table", table, built)
 
 
 def refresh_wide_table(
@@ -71,11 +89,11 @@ def refresh_wide_table(
     """Apply each review's last message to the published wide table without building it again.
 
     A published review gets the message's fields and keeps its scores. Any other is joined to the score
-    tables and added if it has all three. Only files that hold a changed review are rewritten.
+    tables and added if it has all three. Only folders that hold a changed review are rewritten.
     """
     require(tables=tables, countries=countries, messages=messages, output=output)
     check_countries(countries)
-    table = Table(spark, output)
+    table = open_table(spark, output)
     if not table.exists():
         raise FileNotFoundError(f"there is no wide table at {output} to refresh; build it first")
     latest = latest_messages(messages.select("market", *WIDE_REVIEW_COLUMNS, *MESSAGE_ORDER))

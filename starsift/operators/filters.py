@@ -32,13 +32,17 @@ def on_day(reviews: DataFrame, day: datetime.date | str) -> DataFrame:
 
 
 def in_iso_week(reviews: DataFrame, week: int, year: int | None = None) -> DataFrame:
-    """The reviews with a valid date in that ISO week of the ISO ``year``, or of any year."""
+    """The reviews with a valid date in that ISO week of the ISO ``year``, or of any year.
+
+    Without a year, a first pass over the dates alone finds the years in which the week has reviews.
+    """
     selected = reviews.where(F.weekofyear(review_day()) == check_iso_week(week))
     if year is None:
-        return selected
-    monday = datetime.date.fromisocalendar(year, 1, 1) + datetime.timedelta(weeks=week - 1)
-    next_monday = monday + datetime.timedelta(weeks=1)
-    return selected.where((F.col("date") >= monday.isoformat()) & (F.col("date") < next_monday.isoformat()))
+        spans = selected.groupBy(iso_year(review_day())).agg(F.min("date"), F.max("date")).collect()
+    else:
+        monday = datetime.date.fromisocalendar(year, 1, 1) + datetime.timedelta(weeks=week - 1)
+        spans = [(year, monday, f"{monday + datetime.timedelta(days=6)}T23:59:59")]
+    return selected.where(" OR ".join(f"date >= '{first}' AND date <= '{last}'" for _, first, last in spans) or "false")
 
 
 def with_calendar(reviews: DataFrame) -> DataFrame:

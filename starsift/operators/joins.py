@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from starsift.operators.keys import keyed
 from starsift.schemas import KEY
 from starsift.session import materialize
-from starsift.sources.files import is_small
 from starsift.sources.table import Table
 
 PIECE_ROWS = 50_000
@@ -49,7 +48,7 @@ class KeySieve:
         return rows.join(self._hashes, self._matches, "left_anti") if self.is_selective else rows.where("false")
 
     def read(self, table: Table, schema: StructType) -> DataFrame:
-        """A table's candidates, from just the files that hold any."""
+        """A table's candidates, from just the folders that hold any."""
         return table.read_selected(self.candidates, schema) if self.is_selective else table.read_or_empty(schema)
 
 
@@ -58,7 +57,7 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
-def join_on_key(*tables: DataFrame, piece_rows: int = PIECE_ROWS, sampled_share: float = 0.02) -> DataFrame:
+def join_on_key(*tables: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """One row per combination of rows with the same review key, one from each table. Each is shuffled once.
 
     A key that would give more than ``piece_rows`` combinations is salted: its rows in the table that has most
@@ -66,7 +65,7 @@ def join_on_key(*tables: DataFrame, piece_rows: int = PIECE_ROWS, sampled_share:
     could not do this, as it splits only the first join of a chain and sees only the size of the input.
     Repeated rows must come in a repeatable order, as they do from files.
     """
-    hot = None if is_small(*tables) else _hot_keys(tables, piece_rows, sampled_share)
+    hot = _hot_keys(tables, piece_rows)
     if hot is None:
         return reduce(lambda joined, rows: joined.join(rows, KEY), tables)
 
@@ -79,24 +78,20 @@ def join_on_key(*tables: DataFrame, piece_rows: int = PIECE_ROWS, sampled_share:
     return reduce(lambda joined, rows: joined.join(rows, [*KEY, "_salt"]), sides).drop("_salt")
 
 
-def _hot_keys(tables: Sequence[DataFrame], piece_rows: int, sampled_share: float) -> DataFrame | None:
+def _hot_keys(tables: Sequence[DataFrame], piece_rows: int) -> DataFrame | None:
     """The keys to salt, with their number of ``_pieces`` and the table that is ``_dealt``; ``None`` without any.
 
-    A sample of the key columns finds the keys with some hundreds of rows or more, and only those are counted.
-    It decides how the work is spread, never which rows come out.
+    Every key is counted, in one aggregation over the key columns.
     """
     tagged = (keyed(rows).select(*KEY, F.lit(index).alias("source")) for index, rows in enumerate(tables))
-    keys = reduce(DataFrame.union, tagged)
-    suspects = keys.sample(sampled_share, seed=0).groupBy(*KEY).count().where(F.col("count") > len(tables))
-    if suspects.isEmpty():
-        return None
     counts = F.array(*(F.count_if(F.col("source") == index) for index in range(len(tables)))).alias("counts")
-    counted = keys.join(materialize(suspects, "suspects"), KEY, "left_semi").groupBy(*KEY).agg(counts)
-    wanted = f"aggregate(counts, 1D, (product, n) -> product * n) / {piece_rows}"
-    hot = counted.selectExpr(
+    counted = reduce(DataFrame.union, tagged).groupBy(*KEY).agg(counts)
+    combinations = " * ".join(f"double(counts[{index}])" for index in range(len(tables)))
+    hot = counted.where(f"{combinations} > {piece_rows}").selectExpr(
         *KEY,
-        f"ceil(least({wanted}, array_max(counts), {_MAX_PIECES})) AS _pieces",
+        f"ceil(least({combinations} / {piece_rows}, array_max(counts), {_MAX_PIECES})) AS _pieces",
         "array_position(counts, array_max(counts)) - 1 AS _dealt",
     )
     # Once it is written, Spark knows the size of this table and broadcasts it only if it is small.
-    return materialize(hot.where("_pieces > 1"), "hot-keys")
+    hot = materialize(hot, "hot-keys")
+    return None if hot.isEmpty() else hot

@@ -89,12 +89,17 @@ def test_a_key_that_is_hot_only_by_multiplying_is_split(spark, as_if_large):
     assert sum(sizes) == 300**3 and max(sizes) < 0.1 * 300**3
 
 
+def test_every_key_with_forty_rows_in_each_table_is_split(spark, tmp_path):
+    rows = spark.read.parquet(land(tmp_path, [review(str(number)) for number in range(200)] * 40, REVIEWS))
+    assert values(joins._hot_keys([rows] * 4, joins.PIECE_ROWS), "_pieces") == [40] * 200
+
+
 def test_each_table_of_the_wide_join_is_shuffled_once(spark, sample, as_if_large, nothing_is_small):
     assert final_plan(QUERIES["obt_project"](spark, sample)).count("Exchange hashpartitioning") == 4
 
 
 def test_salting_changes_no_row(spark, awkward, nothing_is_small):
-    salted = join_on_key(*Dataset(spark, awkward).tables(*KEYED_TABLES), piece_rows=3, sampled_share=1.0)
+    salted = join_on_key(*Dataset(spark, awkward).tables(*KEYED_TABLES), piece_rows=3)
     assert "_salt" in optimized_plan(salted)
     assert_same_rows(salted, run_sql(awkward, expected_sql("enrichment_join")))
 
@@ -155,8 +160,8 @@ def test_built_in_scorers_stay_in_the_jvm_and_read_each_text_once(spark, sample,
 
 
 @pytest.mark.parametrize("name", ["review_json_flatten", "ingest_metrics", "approx_distinct_reviews"])
-def test_each_page_body_is_parsed_once(spark, sample, name):
-    assert optimized_plan(QUERIES[name](spark, sample)).count('{"documents":[') == 1
+def test_the_plan_has_one_parse_of_the_body_and_one_fallback_for_unfitting_bodies(spark, sample, name):
+    assert optimized_plan(QUERIES[name](spark, sample)).count("from_json(") == 2
 
 
 @pytest.mark.parametrize(
@@ -167,6 +172,13 @@ def test_day_filters_reach_the_files(spark, sample, name, pushed):
         assert pushed in final_plan(QUERIES[name](spark, sample))
 
 
+def test_a_week_of_any_year_reaches_the_files_as_one_range_per_year(spark, awkward):
+    week = QUERIES["isoweek_filter"](spark, awkward)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        pushed = final_plan(week).split("PushedFilters")[1]
+    assert sorted(re.findall(r"GreaterThanOrEqual\(date,(.{10})", pushed)) == ["2024-01-01", "2024-12-30"]
+
+
 def test_rank_limits_apply_before_their_shuffles(spark, sample, as_if_large):
     plan = final_plan(QUERIES["unanswered_negative_reviews"](spark, sample))
     assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == 3
