@@ -18,14 +18,17 @@ from starsift.operators.merge import Merge
 from starsift.operators.paging import before_stop, faults, lines_to_load, newest_records, walk_fetches
 from starsift.operators.privacy import redact_columns
 from starsift.operators.sizes import collect_at_most, spread
-from starsift.schemas import DATED_PAGES, PAGES, REVIEWS
+from starsift.schemas import DATED_PAGES, PAGES, PRODUCTS, REVIEWS, TEXT_FIELDS
 from starsift.session import cached, materialize
+from starsift.sources.catalog import open_keyed, open_table
 from starsift.sources.pages import EMPTY, FAILED, MALFORMED, page_lines, parse_pages
 from starsift.sources.staging import ERROR, NULL_ID, Staged, stage, with_rejects
 from starsift.sources.table import Step, Table
 
 MAX_CATCH_UP_DAYS = 10_000
 
+_OPENS_PAGE = "coalesce(pos, 0) = 0"
+
 
 class IncompleteFetch(Exception):
     """A fetch broke off before its last page, so loading it could move the mark past unread reviews."""
@@ -43,6 +46,7 @@ def ingest_reviews(
     fetched_since: datetime.date | str | None = None,
     redact: bool = False,
     strict: bool = False,
+    market: str | None = None,
     step: Step | None = None,
 ) -> Outcome:
     """Merge the new and edited reviews of the tracked ``products`` into the table at ``reviews``.
@@ -50,19 +54,22 @@ def ingest_reviews(
     Each fetch is read up to its first missing, failed, malformed or empty page; with ``strict``, anything
     but an empty one fails the run. Records from the start day on are kept (see ``plan_load``), and each
     review's newest record overwrites what is stored. A missing table counts as empty. ``fetched_since``
-    skips pages that landed before that UTC day. With ``redact``, personal data is removed before anything
-    is written, and the quarantine gets no raw text.
+    skips the fetches of which no page landed on or after that UTC day. With ``redact``, personal data is removed
+    before anything is written, and the quarantine gets no raw text. With ``market``, the table is that market's
+    own and has no such column.
     """
     require(reviews=reviews, pages=pages, products=products, today=today)
-    table = Table(spark, reviews)
-    landed = _landed_since(Table(spark, pages), fetched_since)
-    starts = _log_starts(table, products, parse_day(today), lookback_days, per_product, step)
+    table = open_keyed(spark, reviews, market)
+    tracked = products.where(F.col("market") == market) if market else products
+    starts = _log_starts(table, tracked, parse_day(today), lookback_days, per_product, step)
+    landed = _landed_since(open_table(spark, pages), fetched_since)
+    planned = spread(landed).join(starts.select(*PRODUCTS.names, "start_day"), PRODUCTS.names)
 
-    with cached(lines_to_load(of_products(spread(landed), products), keep_raw=not redact)) as lines:
+    with cached(_needed_lines(planned, keep_raw=not redact)) as lines:
         fetches, counts = _report_fetches(table, lines)
         if strict and counts["fetches_broken"]:
             raise IncompleteFetch(f"{counts['fetches_broken']} fetches broke off; see the fetches table of {reviews}")
-        batch = _batch(before_stop(lines, fetches, counts["pages_skipped"]), starts)
+        batch = _batch(before_stop(lines.where("is_due"), fetches, counts["pages_skipped"]))
         staged = stage_records(table, redact_columns(batch) if redact else batch, lines)
     return report("ingest_reviews", table, Merge().into(table, staged.counting(**counts), step))
 
@@ -77,8 +84,8 @@ def catch_up(
     the first unfinished day.
     """
     require(reviews=reviews, pages=pages, products=products, run=run)
-    table = Table(spark, reviews)
-    landed = Table(spark, pages).read(PAGES)
+    table = open_keyed(spark, reviews)
+    landed = open_table(spark, pages).read(PAGES)
     fetch_days = landed.groupBy("fetch_id").agg(F.min(utc_day("fetched_at")).alias("run_day"))
     if done := table.version().progress.get(run):
         fetch_days = fetch_days.where(F.col("run_day") > parse_day(done))
@@ -94,7 +101,9 @@ def catch_up(
         step = Step(run, day.isoformat())
         starts = _log_starts(table, products, day, lookback_days, False, step)
         of_day = lines.where(F.col("run_day") == day)
-        batch = _batch(before_stop(of_day, fetches, overall["pages_skipped"]), starts)
+        start_days = starts.selectExpr("market", "product_id AS requested_product", "start_day")
+        due = of_day.join(start_days, ["market", "requested_product"]).where(is_from_start())
+        batch = _batch(before_stop(due, fetches, overall["pages_skipped"]))
         staged = stage_records(table, batch, of_day, keep_rejects=step)
         report(f"catch_up {day}", table, Merge().into(table, staged.counting(**counts), step))
     return Outcome(table, table.ensure(REVIEWS))
@@ -103,8 +112,8 @@ def catch_up(
 def quarantine_faults(spark: SparkSession, *, pages: str, output: str) -> Outcome:
     """Check every landed page and record, and write each fault once with its raw body or record."""
     require(pages=pages, output=output)
-    table = Table(spark, output)
-    found = faults(page_lines(parse_pages(spread(Table(spark, pages).read(PAGES)))))
+    table = open_table(spark, output)
+    found = faults(page_lines(parse_pages(spread(open_table(spark, pages).read(PAGES)))))
     once = found.dropDuplicates(["fetch_id", "page", "pos", "reason"])
     return report("quarantine_faults", table, table.replace(once))
 
@@ -124,12 +133,25 @@ def stage_records(table: Table, batch: DataFrame, lines: DataFrame, keep_rejects
 
 
 def _landed_since(pages: Table, day: datetime.date | str | None) -> DataFrame:
+    """All pages of the fetches that have a page from that UTC day on."""
     if day is None:
         return pages.read(PAGES)
-    first, fetch_day = parse_day(day), F.col("fetch_day")
-    midnight = datetime.datetime.combine(first, datetime.time(), datetime.UTC)
-    recent = pages.read(DATED_PAGES).where(fetch_day.isNull() | (fetch_day >= first))
-    return recent.where(F.col("fetched_at") >= midnight).drop("fetch_day")
+
+    def from_day(first: datetime.date) -> DataFrame:
+        landed = pages.read(DATED_PAGES).where(F.isnull("fetch_day") | (F.col("fetch_day") >= first))
+        return landed.where(utc_day("fetched_at") >= first).drop("fetch_day")
+
+    recent = from_day(parse_day(day)).select("fetch_id").distinct()
+    # Finding the day on which these fetches began reads no bodies, and lets the load skip all older files.
+    began = pages.read(PAGES).join(recent, "fetch_id", "left_semi").agg(F.min(utc_day("fetched_at"))).first()[0]
+    return lookup(from_day(began or parse_day(day)), recent, ["fetch_id"], "left_semi")
+
+
+def _needed_lines(planned_pages: DataFrame, keep_raw: bool) -> DataFrame:
+    """The records that are due by their page's ``start_day``; and, without text, rejects and each page's first."""
+    lines = lines_to_load(planned_pages, keep_raw).withColumn("is_due", is_from_start())
+    needed = lines.where(f"is_due OR id IS NULL OR {_OPENS_PAGE}")
+    return needed.withColumns({name: F.expr(f"IF(is_due, {name}, NULL)") for name in TEXT_FIELDS})
 
 
 def _log_starts(
@@ -153,15 +175,11 @@ def _fetch_totals() -> dict[str, Column]:
 
 def _report_fetches(table: Table, lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     fetches = table.side_table("fetches")
-    pages = lines.selectExpr(
-        "fetch_id", "page", "market", "requested_product AS product_id", "state", "pos + 1 AS record_count"
-    )
+    pages = lines.where(_OPENS_PAGE).withColumn("product_id", F.col("requested_product"))
     written, counts = fetches.write(walk_fetches(pages), **_fetch_totals())
     fetches.publish(written, counts)
     return fetches.scan(written), counts
 
 
-def _batch(read: DataFrame, starts: DataFrame) -> DataFrame:
-    start_days = starts.selectExpr("market", "product_id AS requested_product", "start_day")
-    admitted = read.join(start_days, ["market", "requested_product"]).where(is_from_start())
-    return newest_records(admitted).select(*REVIEWS.names)
+def _batch(due: DataFrame) -> DataFrame:
+    return newest_records(due).select(*REVIEWS.names)

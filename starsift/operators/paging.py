@@ -80,8 +80,9 @@ def before_stop(lines: DataFrame, fetches: DataFrame, pages_skipped: int) -> Dat
 
 
 def lines_to_load(pages: DataFrame, keep_raw: bool = True) -> DataFrame:
-    """The lines of the pages. Only those without id, which may be quarantined, can keep their ``raw`` text."""
-    lines = page_lines(parse_pages(pages)).drop("status", "exact_stars")
+    """The lines with their page's ``record_count``. Only those without id, for the quarantine, keep ``raw`` text."""
+    counted = parse_pages(pages).withColumn("record_count", F.array_size("records"))
+    lines = page_lines(counted).drop("status", "exact_stars")
     return lines.withColumn("raw", F.when(F.col("id").isNull() & keep_raw, F.col("raw")))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import BooleanType, StringType, StructField
 
 from starsift.schemas import RECORD
 
@@ -12,51 +12,46 @@ EMPTY = "empty"
 FAILED = "failed"
 MALFORMED = "malformed"
 
-_ENVELOPE = "documents array<struct<reviews: array<string>>>, complete boolean, corrupt string"
-_RECORD_AS_TEXT = ", ".join(f"{name} string" for name in RECORD.names)
+# Every field keeps its JSON type until it is converted.
+_RECORDS = f"array<struct<{', '.join(f'{name}: variant' for name in RECORD.names)}>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_NUMBER = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's ``state`` and, for an OK page, its ``records`` as JSON texts.
+    """Add each page's ``state`` and, for an OK page, its ``records`` with their fields as variants.
 
     A page is failed without status 200, malformed unless its body is one JSON object whose ``reviews`` is
-    an array or null, and empty if there are no elements in that.
+    an array or null, and empty if there are no elements in that. An element that is no object is a null record.
     """
-    # from_json ignores whatever follows the first value. Inside an envelope, trailing text breaks the parse.
-    enveloped = F.concat(F.lit('{"documents":['), F.col("body"), F.lit('],"complete":true}'))
+    # Only a body that does not fit the declared records is read a second time, as elements of any type.
+    loosely = _document("array<variant>").try_cast(f"struct<reviews: {_RECORDS}>")
+    document = F.when(F.col("status") == 200, F.coalesce(_document(_RECORDS), loosely))
     state = f"""
-        CASE WHEN status IS DISTINCT FROM 200 THEN '{FAILED}'
-             WHEN _page.complete IS NOT TRUE OR _page.corrupt IS NOT NULL
-               OR size(_page.documents) != 1 OR get(_page.documents, 0) IS NULL THEN '{MALFORMED}'
-             WHEN size(get(_page.documents, 0).reviews) > 0 THEN '{OK}'
-             ELSE '{EMPTY}' END"""
-    return (
-        pages.withColumn("_page", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
-        .selectExpr("*", f"{state} AS state")
-        .selectExpr("* EXCEPT (_page)", f"IF(state = '{OK}', get(_page.documents, 0).reviews, NULL) AS records")
+        CASE WHEN status IS DISTINCT FROM 200 THEN '{FAILED}' WHEN _page IS NULL THEN '{MALFORMED}'
+             WHEN size(_page.reviews) > 0 THEN '{OK}' ELSE '{EMPTY}' END"""
+    return pages.withColumn("_page", document).selectExpr(
+        "* EXCEPT (_page)", f"{state} AS state", "IF(size(_page.reviews) > 0, _page.reviews, NULL) AS records"
     )
 
 
 def page_lines(parsed_pages: DataFrame) -> DataFrame:
     """One row per record of :func:`parse_pages`, and one with a null ``pos`` per page without records.
 
-    The page's ``product_id`` becomes ``requested_product``, as each record has its own. ``raw`` is the
-    record's JSON, or the body if there is no record, and ``exact_stars`` the rating before it is fitted to
-    two decimals. Fields are first read as text and then converted one by one, so a value of the wrong type
-    becomes null without costing the record its other fields.
+    The page's ``product_id`` becomes ``requested_product``, as each record has its own. A value that does not fit
+    its column becomes null without costing the record its other fields; ``exact_stars`` is the rating before it is
+    fitted to two decimals. ``raw`` is the record's JSON, or the body if there is no record. It is cut from the
+    body anew for each line, so use it only on the few lines that need it.
     """
     return (
-        parsed_pages.selectExpr(
-            "* EXCEPT (product_id, body)", "product_id AS requested_product", "IF(records IS NULL, body, NULL) AS body"
-        )
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (pos, _json)")
-        .withColumn("_text", F.from_json("_json", _RECORD_AS_TEXT, _STRICT_JSON))
+        parsed_pages.withColumnRenamed("product_id", "requested_product")
+        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (pos, _record)")
+        .selectExpr("*", *(f"string(_record.{name}) AS _{name}" for name in RECORD.names))
         .selectExpr(
-            "* EXCEPT (body, _json, _text)",
-            *map(_typed, RECORD.fields),
-            "try_cast(_text.stars AS DOUBLE) AS exact_stars",
-            "coalesce(_json, body) AS raw",
+            f"* EXCEPT (body, _record, {', '.join(f'_{name}' for name in RECORD.names)})",
+            *(f"{_typed(column)} AS {column.name}" for column in RECORD),
+            f"{_number('_stars', 'double')} AS exact_stars",
+            "IF(pos IS NULL, body, get_json_object(body, '$.reviews[' || pos || ']')) AS raw",
         )
     )
 
@@ -68,7 +63,7 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def record_ids(records: Column) -> Column:
     """The ids in a page's ``records``, without nulls."""
-    return F.array_compact(F.transform(records, lambda record: F.from_json(record, "id string", _STRICT_JSON)["id"]))
+    return F.array_compact(records["id"].cast("array<string>"))
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -76,10 +71,36 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["fetch_id", "page"])
 
 
+def _document(reviews_type: str) -> Column:
+    """The body as a struct with ``reviews`` of this type, or null unless it is exactly one such object.
+
+    ``from_json`` ignores whatever follows the first value, so the body is read inside an envelope. That ends with
+    the body's own hash, which a body that closes the envelope early cannot supply.
+    """
+    seal = F.xxhash64("body")
+    enveloped = F.concat(F.lit('{"documents":['), "body", F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    schema = f"documents array<struct<reviews: {reviews_type}>>, seal long, corrupt string"
+
+    def opened(envelope: Column) -> Column:
+        is_intact = (envelope["seal"] == seal) & envelope["corrupt"].isNull() & (F.size(envelope["documents"]) == 1)
+        return F.when(is_intact, envelope["documents"][0])
+
+    return F.transform(F.array(F.from_json(enveloped, schema, _STRICT_JSON)), opened)[0]
+
+
+def _number(text: str, kind: str) -> str:
+    return f"try_cast(IF({text} RLIKE '{_NUMBER}', {text}, NULL) AS {kind})"
+
+
 def _typed(column: StructField) -> str:
-    text = f"_text.{column.name}"
+    value, text = f"_record.{column.name}", f"_{column.name}"
+    if column.dataType == BooleanType():
+        return f"IF(schema_of_variant({value}) = 'BOOLEAN', {text} = 'true', NULL)"
     if column.dataType != StringType():
-        return f"try_cast({text} AS {column.dataType.simpleString()}) AS {column.name}"
-    # An object or array arrives here as its JSON text; the record tells it from a string that looks the same.
-    is_nested = f"""ascii({text}) IN (ascii('['), ascii('{{')) AND contains(_json, '"{column.name}":' || {text})"""
-    return f"IF({is_nested}, NULL, {text}) AS {column.name}"
+        return _number(text, column.dataType.simpleString())
+    # Asking for a value's type is slow, so it is done only where the text looks nested or has an exponent.
+    return f"""
+        CASE WHEN ascii({text}) IN (ascii('['), ascii('{{')) AND schema_of_variant({value}) != 'STRING' THEN NULL
+             WHEN ascii({text}) <= ascii('9') AND contains({text}, 'E') AND schema_of_variant({value}) = 'DOUBLE'
+              AND double({text}) % 1 = 0 THEN string(try_cast({text} AS decimal(38, 0)))
+             ELSE {text} END"""

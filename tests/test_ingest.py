@@ -1,4 +1,5 @@
 import datetime
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from starsift.jobs.ingest import IncompleteFetch, catch_up, ingest_reviews, quarantine_faults
 from starsift.operators.marks import plan_load
 from starsift.schemas import PAGES, PRODUCTS, REVIEWS
+from starsift.session import cached
 from starsift.sources.staging import ERROR, RECORD
 from starsift.sources.table import Table
 from tests.support import Stopped, frame, land, page, record, review, stop_before_publishing, values
@@ -93,6 +95,19 @@ def test_earlier_landings_can_be_skipped(spark, load):
     assert values(outcome.rows(), "id") == ["tuesday"]
 
 
+def test_a_fetch_that_spans_midnight_is_loaded_in_full(spark, load):
+    parameters = load(None, [page(1, 1, [record("monday")], DAY - 1), page(1, 2, [record("tuesday")], DAY + 1)])
+    outcome = ingest_reviews(spark, **parameters, today="2025-01-14", fetched_since="2025-01-14")
+    assert values(outcome.rows(), "id") == ["monday", "tuesday"]
+
+
+def test_the_text_of_records_before_the_start_day_is_not_cached(spark, load):
+    old = record("old", "long ago", "2020-01-01T00:00:00")
+    with mock.patch("starsift.jobs.ingest.cached", wraps=cached) as caching:
+        ingest_reviews(spark, **load([review("a")], [page(1, 1, [old, record("b"), old])]), today="2025-01-13")
+    assert values(caching.call_args.args[0], "id", "review") == [("b", "fine"), ("old", None)]
+
+
 def test_a_redacting_load_writes_personal_data_nowhere(spark, load, tmp_path):
     # The address and the cut-off body are made up.
     text = "ask someone@example.com"
@@ -113,7 +128,7 @@ def test_catching_up_resumes_at_the_first_unfinished_day(spark, load, stop_at):
         catch_up(spark, **parameters)
     outcome = catch_up(spark, **parameters)
     assert values(outcome.rows(), "id", "review") == [("a", "tuesday"), ("stored", "fine")]
-    assert [version.counts["records_read"] for version in outcome.table.history()] == [2, 2]
+    assert (outcome.version.number, outcome.counts["records_read"]) == (2, 2)
     assert [day.day for day in values(outcome.table.side_table("starts").read(), "start_day")] == [9, 12]
     assert values(outcome.table.quarantine.read(), ERROR) == ["null_id"]
 

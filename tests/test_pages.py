@@ -4,9 +4,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators.paging import walk_fetches
+from starsift.operators.paging import faults, walk_fetches
 from starsift.schemas import PAGES
-from starsift.sources.pages import page_records, parse_pages
+from starsift.sources.pages import page_lines, page_records, parse_pages
 from tests.support import frame, page, record, values
 
 # The damaged bodies are made up.
@@ -25,6 +25,9 @@ STATE_OF_BODY = {
     '{"reviews": [{}]': "malformed",
     '{"reviews": [{},]}': "malformed",
     '{"reviews": [{}]}]}': "malformed",
+    '{"reviews":[{"id":"x"}]}],"complete":true} <html>': "malformed",
+    '{"reviews":[{"id":"x"}]}],"seal":0}': "malformed",
+    '{"reviews": [{"id": "a", "id": "b"}]}': "ok",
     '{"reviews": [{}]}, {}': "malformed",
     '{"reviews": [{"stars": NaN}]}': "malformed",
     "{'reviews': [{}]}": "malformed",
@@ -58,6 +61,25 @@ def test_a_value_that_does_not_fit_costs_only_its_own_field(spark):
     ]
 
 
+def test_values_are_converted_by_their_json_type(spark):
+    records = [
+        record("a", deleted="yes", has_response=1, product=12000000000.0, stars="4d"),
+        record("b", deleted=True, has_response=False, product=1e21, stars=True),
+        '{"id": "inside a string"}',
+    ]
+    pages = frame(spark, [page(1, 1, records[:2]), page(2, 1, records)], PAGES)
+    found = values(page_records(pages), "fetch_id", "pos", "id", "deleted", "has_response", "product", "stars")
+    typed = [("a", None, None, "12000000000", None), ("b", True, False, "1" + "0" * 21, None)]
+    assert [row[2:] for row in found] == [*typed, *typed, (None,) * 5]
+    assert values(faults(page_lines(parse_pages(pages))).where("fetch_id = 2"), "pos", "reason") == [
+        (0, "invalid_stars"),
+        (1, "invalid_stars"),
+        (2, "invalid_date"),
+        (2, "invalid_stars"),
+        (2, "null_id"),
+    ]
+
+
 @pytest.mark.parametrize("block_pages", [1, 3, 65_536])
 def test_walking_in_blocks_equals_reading_page_by_page(spark, block_pages):
     chance = random.Random(0)
