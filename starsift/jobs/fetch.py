@@ -1,4 +1,4 @@
-"""Paging through the review API and landing its replies."""
+"""Paging through the review API, or through a recording of it, and landing the replies."""
 
 import datetime
 from collections.abc import Callable
@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import utc_day
 from starsift.jobs.outcome import Outcome, report, require
+from starsift.operators.joins import lookup
 from starsift.operators.marks import plan_load
-from starsift.schemas import DATED_PAGES, PRODUCTS, REVIEWS
+from starsift.reports.fetches import fetch_metrics
+from starsift.schemas import DATED_PAGES, PAGES, PRODUCTS, REVIEWS
 from starsift.session import materialize
 from starsift.sources.api import PageClient, request_pages
-from starsift.sources.pages import OK, parse_pages
-from starsift.sources.table import Table
-
-_FIRST_WAVE_PAGES = 2
+from starsift.sources.catalog import open_keyed, open_table
+from starsift.sources.pages import distinct_pages
 
 
 def fetch_pages(
@@ -30,43 +30,69 @@ def fetch_pages(
     lookback_days: int = 1,
     per_product: bool = False,
     connections: int | None = None,
+    look_ahead: int = 0,
+    wave_pages: int = 1_000,
 ) -> Outcome:
-    """Fetch each product's pages from its start day until one is empty or bad, and append them to ``pages``.
+    """Fetch each product's pages from its start day until one is empty or bad, and append every reply to ``pages``.
 
-    The start days come from the table at ``reviews``. How many pages a product has is only known at its
-    end, so pages are requested in waves that double in size, spread over ``connections`` tasks. A product
-    with a million pages thus takes twenty waves on all connections rather than one task, for at most as
-    many wasted requests as useful ones. Every wave is written before it is looked at, so a lost executor
-    cannot change a reply that was acted on. Replies after a fetch's last page are not landed.
+    The start days come from the table at ``reviews``. Products are spread over ``connections`` tasks. With each
+    page, ``look_ahead`` further ones are requested, so at most that many follow the last. The replies are written
+    after every ``wave_pages`` pages of a product, which is all that a lost executor makes it ask for again.
     """
-    require(pages=pages, reviews=reviews, products=products, today=today, connect=connect)
-    stored, tracked = Table(spark, reviews).read_or_empty(REVIEWS), products.select(*PRODUCTS.names).distinct()
-    plan = plan_load(stored, tracked, today, lookback_days=lookback_days, per_product=per_product)
-    unfinished = plan.withColumn("fetched_at", F.lit(datetime.datetime.now(datetime.UTC))).selectExpr(
-        "xxhash64(market, product_id, fetched_at) AS fetch_id", "market", "product_id", "start_day", "fetched_at"
-    )
-
-    landed, first, last = [], 1, _FIRST_WAVE_PAGES
+    require(pages=pages, connect=connect)
+    unfinished = _plan_fetches(spark, reviews, products, today, lookback_days, per_product)
+    landed = []
     while not landed or not unfinished.isEmpty():
-        requests = _requests(unfinished, first, last, connections or spark.sparkContext.defaultParallelism)
-        replies = materialize(parse_pages(request_pages(requests, connect)).drop("records"), "replies")
-        last_page = F.min(F.when(F.col("state") != OK, F.col("page"))).alias("last_page")
-        fetches = replies.groupBy(*unfinished.columns).agg(last_page)
-        ends = fetches.select("fetch_id", "last_page")
-        landed.append(replies.join(ends, "fetch_id").where("last_page IS NULL OR page <= last_page"))
-        unfinished = fetches.where("last_page IS NULL").drop("last_page")
-        first, last = last + 1, 2 * last
+        numbers = range(len(landed) * wave_pages + 1, (len(landed) + 1) * wave_pages + 1)
+        dealt = unfinished.repartition(connections or spark.sparkContext.defaultParallelism)
+        landed.append(materialize(request_pages(dealt, connect, numbers, look_ahead), "replies"))
+        going_on = landed[-1].groupBy(*unfinished.columns).agg(F.bool_and("has_reviews").alias("goes_on"))
+        unfinished = going_on.where("goes_on").drop("goes_on")
+    return _land(spark, pages, reduce(DataFrame.union, landed))
 
-    table = Table(spark, pages)
-    dated = reduce(DataFrame.union, landed).withColumn("fetch_day", utc_day("fetched_at"))
-    return report("fetch_pages", table, table.append(dated.select(*DATED_PAGES.names)))
 
+def fetch_recorded_pages(
+    spark: SparkSession,
+    *,
+    pages: str,
+    reviews: str,
+    products: DataFrame,
+    today: datetime.date | str,
+    recording: DataFrame,
+    lookback_days: int = 1,
+    per_product: bool = False,
+) -> Outcome:
+    """Like :func:`fetch_pages`, with the replies joined from a ``recording`` of the API, such as a proxy's log.
+
+    A request without a start is recorded under the start day ``none``. One that is not recorded has no reviews.
+    """
+    require(pages=pages, recording=recording)
+    fetches = materialize(_plan_fetches(spark, reviews, products, today, lookback_days, per_product), "fetches")
+    asked = fetches.withColumn("start_day", F.expr("coalesce(string(start_day), 'none')"))
+    replies = materialize(distinct_pages(recording.join(asked, [*PRODUCTS.names, "start_day"])), "replies")
+    walked = fetch_metrics(replies).select("fetch_id", "pages_read", "stop_reason")
+    ends = fetches.join(walked, "fetch_id", "left").withColumn("last_page", F.expr("int(coalesce(pages_read, 0) + 1)"))
+    ends = materialize(ends, "ends")
 
-def _requests(fetches: DataFrame, first: int, last: int, connections: int) -> DataFrame:
-    """Pages ``first`` to ``last`` of each fetch. A long range is cut into strides before it is listed."""
-    strides = min(connections, last - first + 1)
-    return (
-        fetches.selectExpr("*", f"explode(sequence({first}, {first + strides - 1})) AS _stride")
-        .repartition(connections, "fetch_id", "_stride")
-        .selectExpr("* EXCEPT (_stride)", f"explode(sequence(_stride, {last}, {strides})) AS page")
+    answered = lookup(replies, ends.select("fetch_id", "last_page"), ["fetch_id"]).where("page BETWEEN 1 AND last_page")
+    unrecorded = ends.where("coalesce(stop_reason, 'missing') = 'missing'").withColumns(
+        {"page": F.col("last_page"), "status": F.lit(200), "body": F.lit('{"reviews": []}')}
     )
+    stamped = (rows.withColumn("fetched_at", F.now()).select(*PAGES.names) for rows in (answered, unrecorded))
+    return _land(spark, pages, reduce(DataFrame.union, stamped))
+
+
+def _plan_fetches(
+    spark: SparkSession, reviews: str, products: DataFrame, today: datetime.date | str, lookback: int, per_product: bool
+) -> DataFrame:
+    require(reviews=reviews, products=products, today=today)
+    stored, tracked = open_keyed(spark, reviews).read_or_empty(REVIEWS), products.select(*PRODUCTS.names).distinct()
+    plan = plan_load(stored, tracked, today, lookback_days=lookback, per_product=per_product)
+    fetch_id = F.xxhash64(*PRODUCTS.names, F.lit(datetime.datetime.now(datetime.UTC)))
+    return plan.select(fetch_id.alias("fetch_id"), *PRODUCTS.names, "start_day")
+
+
+def _land(spark: SparkSession, pages: str, replies: DataFrame) -> Outcome:
+    table = open_table(spark, pages)
+    dated = replies.withColumn("fetch_day", utc_day("fetched_at"))
+    return report("fetch_pages", table, table.append(dated.select(*DATED_PAGES.names)))

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.dates import review_day
-from starsift.jobs import ingest
+from starsift.jobs import fetch, ingest
 from starsift.operators.marks import high_water_marks, plan_load
 from starsift.operators.paging import read_pages
 from starsift.operators.sizes import spread
@@ -17,6 +17,21 @@ from starsift.sources.pages import distinct_pages, page_records
 TODAY = datetime.date(2025, 1, 19)
 
 
+def fetch_review_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The replies landed by paging through the recorded API for every tracked product from its start day."""
+    data = Dataset(spark, folder)
+    outcome = fetch.fetch_recorded_pages(
+        spark,
+        pages=data.output("pages"),
+        reviews=data.location("reviews"),
+        products=data.read("tracked_products"),
+        today=TODAY,
+        recording=data.read("api_replies"),
+    )
+    # The number and time of a fetch differ from run to run.
+    return outcome.rows().select("market", "product_id", "page", "status", "body")
+
+
 def ingest_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews table after loading the landed pages, from one day before each market's newest review."""
     data = Dataset(spark, folder)

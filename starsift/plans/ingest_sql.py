@@ -67,6 +67,17 @@ LOOKBACK_START = f"""
     LEFT JOIN (SELECT market, product_id, max(date) AS product_mark FROM reviews GROUP BY ALL)
         USING (market, product_id)"""
 
+FETCH_REVIEW_PAGES = f"""
+    WITH review_pages AS (
+        SELECT market, product_id, page, status, body
+        FROM api_replies a JOIN ({LOOKBACK_START}) s USING (market, product_id)
+        WHERE a.start_day = coalesce(s.start_day::VARCHAR, 'none')),
+    numbers AS (SELECT unnest(generate_series(1, greatest(max(page), 0) + 1))::INTEGER AS page FROM review_pages)
+    SELECT market, product_id, page, IF(state IS NULL, 200, status) AS status,
+        IF(state IS NULL, '{{"reviews": []}}', body) AS body
+    FROM (FROM tracked_products, numbers) LEFT JOIN {PAGES} USING (market, product_id, page)
+    QUALIFY page <= min(page) FILTER (state IS DISTINCT FROM 'ok') OVER (PARTITION BY market, product_id)"""
+
 REVIEW_PAGE_SCAN = f"""
     SELECT fetch_id, page, market, product_id, {utc("fetched_at")} AS fetched_at, status, body
     FROM {read_pages(PAGES)}"""

@@ -16,6 +16,7 @@ from starsift.schemas import COMPLAINTS, NEEDS
 from starsift.scoring.lexicon import LexiconScorer
 from starsift.scoring.linear import LinearTopicScorer
 from starsift.scoring.overlap import word_overlap
+from starsift.scoring.service import RecordedScorer
 from starsift.sources.dataset import Dataset
 from starsift.sources.staging import ERROR
 from starsift.sources.table import Table
@@ -32,6 +33,13 @@ def enrich_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.enrich_sentiment(spark, **tables, scorer=lexicon_scorer(data)).rows()
 
 
+def enrich_sentiment_service(spark: SparkSession, folder: str) -> DataFrame:
+    """The sentiment table after scoring the pending reviews by the service's recorded replies; failures stay out."""
+    data = Dataset(spark, folder)
+    tables = {"reviews": data.location("reviews"), "sentiment": data.working_copy("review_sentiment")}
+    return enrich.enrich_sentiment(spark, **tables, scorer=RecordedScorer(data.read("sentiment_replies"))).rows()
+
+
 def enrich_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The needs table after classifying all reviews by word overlap."""
     return _classified(Dataset(spark, folder), "review_needs", topics_of(NEEDS))

@@ -47,6 +47,16 @@ def _per_topic(topics: Sequence[str]) -> str:
 
 ENRICH_SENTIMENT = f"FROM {sentiment_after('reviews')}"
 
+ENRICH_SENTIMENT_SERVICE = f"""
+    SELECT {_SENTIMENT_COLUMNS} FROM review_sentiment
+    UNION ALL
+    SELECT market, id, (reply ->> '$.sentiment.score')::DOUBLE AS score,
+        (reply ->> '$.sentiment.magnitude')::DOUBLE AS magnitude
+    FROM {current_texts("(FROM reviews ANTI JOIN review_sentiment USING (market, id))")}
+    JOIN (SELECT DISTINCT text, IF(json_valid(body), body, NULL) AS reply FROM sentiment_replies WHERE status = 200)
+        ON text = review
+    WHERE score BETWEEN -1 AND 1 AND magnitude >= 0"""
+
 ENRICH_TOPICS = f"FROM {topics_after('reviews', 'true', 'review_needs', NEEDS)}"
 
 ENRICH_TOPICS_ISOWEEK = f"FROM {topics_after('reviews', f'week({DAY}) = 1', 'review_complaints', COMPLAINTS)}"

@@ -105,6 +105,10 @@ PRODUCTS = StructType(_fields(market=_TEXT, product_id=LongType()))
 LEXICON = StructType(_fields(word=_TEXT, weight=DoubleType()))
 TOKEN_WEIGHTS = StructType(_fields(label=_TEXT, token=_TEXT, weight=DoubleType()))
 
+# Recorded replies of the review API by request, and of the sentiment service by text.
+API_REPLIES = StructType(PRODUCTS.fields + _fields(start_day=_TEXT) + [PAGES["page"], PAGES["status"], PAGES["body"]])
+SENTIMENT_REPLIES = StructType(_fields(text=_TEXT) + [PAGES["status"], PAGES["body"]])
+
 TABLES = {
     "reviews": REVIEWS,
     "review_pages": PAGES,
@@ -118,4 +122,6 @@ TABLES = {
     "tracked_products": PRODUCTS,
     "sentiment_lexicon": LEXICON,
     "topic_model": TOKEN_WEIGHTS,
+    "api_replies": API_REPLIES,
+    "sentiment_replies": SENTIMENT_REPLIES,
 }

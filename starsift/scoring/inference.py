@@ -16,6 +16,10 @@ Model = Callable[[list[str]], Sequence[tuple | Exception]]
 _ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 
+class ModelUnavailable(Exception):
+    """A model cannot answer any text, which fails the run instead of rejecting rows."""
+
+
 def apply_model(
     rows: DataFrame, load_model: Callable[[], Model], outputs: StructType, batch_size: int = 256
 ) -> DataFrame:
@@ -58,6 +62,8 @@ def _answer_all(model: Model, texts: list[str | None], batch_size: int) -> list[
 def _ask(model: Model, texts: list[str]) -> list[tuple | Exception]:
     try:
         return list(model(texts))
+    except ModelUnavailable:
+        raise
     except Exception as error:
         if len(texts) == 1:
             return [error]

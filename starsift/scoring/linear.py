@@ -11,7 +11,7 @@ from starsift.functions.text import is_blank, map_with_negation, sentences, toke
 from starsift.schemas import TOKEN_WEIGHTS
 from starsift.scoring import BLANK_TEXT, TOO_LONG
 from starsift.scoring.words import MAX_INLINE_WORDS, WordTable
-from starsift.sources.table import Table
+from starsift.sources.catalog import open_table
 
 BIAS = "<bias>"
 
@@ -30,7 +30,7 @@ class LinearTopicScorer:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str, max_tokens: int | None = None) -> "LinearTopicScorer":
-        return cls(Table(spark, location).read(TOKEN_WEIGHTS), max_tokens)
+        return cls(open_table(spark, location).read(TOKEN_WEIGHTS), max_tokens)
 
     def __call__(self, rows: DataFrame, topics: Sequence[str]) -> DataFrame:
         review = F.col("review")
@@ -73,7 +73,7 @@ class LinearSentimentScorer:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "LinearSentimentScorer":
-        return cls(Table(spark, location).read(TOKEN_WEIGHTS))
+        return cls(open_table(spark, location).read(TOKEN_WEIGHTS))
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         review, hits = F.col("review"), F.col("_hits")

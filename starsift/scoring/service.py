@@ -1,4 +1,4 @@
-"""Sentiment from an outside service that is asked once per text."""
+"""Sentiment from an outside service that is asked once per text, or from its recorded replies."""
 
 import math
 import time
@@ -7,10 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.functions.text import is_blank
+from starsift.operators.joins import lookup
 from starsift.schemas import SENTIMENT, SENTIMENT_MEASURES
-from starsift.scoring.inference import Model, apply_model
+from starsift.scoring import BLANK_TEXT
+from starsift.scoring.inference import Model, ModelUnavailable, apply_model
 
 # A client takes a text and returns its score and magnitude, or raises.
 Client = Callable[[str], tuple[float, float]]
@@ -18,13 +22,12 @@ Client = Callable[[str], tuple[float, float]]
 
 @dataclass(frozen=True)
 class ServiceScorer:
-    """Sends each text to the client that ``connect`` opens, once per task.
+    """Sends every text to the client that ``connect`` opens, once per task.
 
     At most ``tasks * calls_per_task`` calls are in flight, which is how to stay within a quota; without
     ``tasks`` the rows keep their partitioning. The client must be thread-safe if ``calls_per_task`` is above
-    one. Errors in ``retry_on`` are tried again after a pause that doubles; after ``give_up_after`` texts in
-    a row have failed so, the service counts as down and the task rejects its other rows without asking. Any
-    other error, or an answer out of range, rejects that row alone.
+    one. Errors in ``retry_on`` are tried again after a pause that doubles. An error that remains, or an answer
+    out of range, rejects that row alone. If a task gets no reply at all for ``outage_seconds``, the run fails.
     """
 
     connect: Callable[[], Client]
@@ -32,7 +35,7 @@ class ServiceScorer:
     calls_per_task: int = 8
     attempts: int = 3
     pause_seconds: float = 0.5
-    give_up_after: int = 100
+    outage_seconds: float = 900
     retry_on: tuple[type[Exception], ...] = (ConnectionError, TimeoutError)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
@@ -40,17 +43,17 @@ class ServiceScorer:
         return apply_model(rows.repartition(self.tasks) if self.tasks else rows, self._open, outputs)
 
     def _open(self) -> Model:
-        client, unanswered = self.connect(), 0
+        client, silent_since = self.connect(), math.inf
 
         def answer(text: str) -> tuple[float, float] | Exception:
-            nonlocal unanswered
-            if unanswered >= self.give_up_after:
-                return ConnectionError("the service is down")
+            nonlocal silent_since
             try:
                 result = _checked(*self._with_retries(client, text))
             except Exception as error:
                 result = error
-            unanswered = unanswered + 1 if isinstance(result, self.retry_on) else 0
+            silent_since = min(silent_since, time.monotonic()) if isinstance(result, self.retry_on) else math.inf
+            if time.monotonic() - silent_since > self.outage_seconds:
+                raise ModelUnavailable(f"the service has not replied for {self.outage_seconds} s: {result}")
             return result
 
         def answer_all(texts: list[str]) -> list[tuple[float, float] | Exception]:
@@ -70,6 +73,33 @@ class ServiceScorer:
         return client(text)
 
 
+@dataclass(frozen=True)
+class RecordedScorer:
+    """Answers each text from the service's recorded ``replies`` to exactly that text, so none is paid for twice.
+
+    A text is rejected if it was never sent, or if its reply failed or lacks a score and magnitude in range.
+    """
+
+    replies: DataFrame
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        numbers = F.from_json("body", "sentiment struct<score: double, magnitude: double>")["sentiment"]
+        is_usable = F.try_parse_json("body").isNotNull() & numbers["score"].between(-1, 1) & (numbers["magnitude"] >= 0)
+        status = F.concat(F.lit("status_"), F.coalesce(F.col("status").cast("string"), F.lit("none")))
+        failure = F.when(~F.col("status").eqNullSafe(200), status).when(is_usable, None).otherwise("unusable_reply")
+        reply = F.struct(numbers.alias("numbers"), failure.alias("failure"))
+        known = self.replies.groupBy(F.sha2("text", 256).alias("_text")).agg(F.max(reply).alias("_reply"))
+
+        unasked = F.when(is_blank(F.col("review")), BLANK_TEXT).when(F.isnull("_reply"), "not_recorded")
+        error = F.coalesce(unasked, "_reply.failure")
+        return lookup(rows.withColumn("_text", F.sha2("review", 256)), known, ["_text"]).select(
+            *rows.columns,
+            F.when(error.isNull(), F.col("_reply.numbers.score")).alias("sentiment_score"),
+            F.when(error.isNull(), F.col("_reply.numbers.magnitude")).alias("sentiment_magnitude"),
+            error.alias("error"),
+        )
+
+
 def _checked(score: float, magnitude: float) -> tuple[float, float]:
     if not (-1 <= score <= 1 and 0 <= magnitude < math.inf):
         raise ValueError(f"score {score} or magnitude {magnitude} is out of range")

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 from starsift.functions.arrays import constant
 from starsift.operators.joins import lookup
 
-MAX_INLINE_WORDS = 100_000
+MAX_INLINE_WORDS = 2_000
 
 
 class WordTable:
@@ -42,10 +42,10 @@ class WordTable:
 
     @cached_property
     def _inlined(self) -> Callable[[Column], Column] | None:
-        return inline_lookup(self._entries, self._max_inline_words)
+        return _inline_lookup(self._entries, self._max_inline_words)
 
 
-def inline_lookup(entries: DataFrame, max_words: int) -> Callable[[Column], Column] | None:
+def _inline_lookup(entries: DataFrame, max_words: int) -> Callable[[Column], Column] | None:
     """A lookup from the first column to the second that is part of the plan; ``None`` if there are too many."""
     words, values = entries.schema
     found = entries.select("*", F.hash(words.name)).limit(max_words + 1).collect()

@@ -1,15 +1,20 @@
 """Asking a paged review API from the executors."""
 
 import datetime
+import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.schemas import PAGES
@@ -19,6 +24,7 @@ from starsift.session import send_code_with_tasks
 PageClient = Callable[[str, int, int, datetime.date | None], tuple[int, str | None]]
 
 _PASSING_STATUSES = (429, 500, 502, 503, 504)
+_REPLIES_PER_BATCH = 100
 
 
 @dataclass(frozen=True)
@@ -59,29 +65,47 @@ class HttpPages:
             return reply.code, reply.read().decode(errors="replace")
 
 
-def request_pages(requests: DataFrame, connect: Callable[[], PageClient]) -> DataFrame:
-    """Add the ``status`` and ``body`` of the reply to each row's market, product, page and start day.
+def request_pages(fetches: DataFrame, connect: Callable[[], PageClient], pages: range, look_ahead: int) -> DataFrame:
+    """For each row's market, product and start day, the replies to ``pages`` until one has no reviews.
 
-    ``connect`` is called once per task. A request that raises gets no status, and the error as its body.
+    Each reply has its ``page``, ``status`` and ``body``, the time it was ``fetched_at``, and whether it
+    ``has_reviews``. ``connect`` is called once per task, and with a ``look_ahead`` its client must be thread-safe.
+    A request that raises gets no status, and the error as its body.
     """
     send_code_with_tasks()
-    schema = StructType([*requests.schema, PAGES["status"], PAGES["body"]])
+    added = [PAGES[name] for name in ("page", "fetched_at", "status", "body")]
+    schema = StructType([*fetches.schema, *added]).add("has_reviews", "boolean").toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def replies(client: PageClient, pool: ThreadPoolExecutor, fetch: dict) -> Iterator[dict]:
+        for together in batched(pages, look_ahead + 1):
+            answered = list(pool.map(partial(_reply, client, fetch), together))
+            yield from answered
+            if not all(reply["has_reviews"] for reply in answered):
+                return
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = connect()
-        for batch in batches:
-            # Bodies are far larger than requests, so they are handed on in small batches.
-            for start in range(0, batch.num_rows, 100):
-                part = batch.slice(start, 100)
-                statuses, bodies = zip(*(_reply(client, request) for request in part.to_pylist()), strict=True)
-                replies = [pa.array(statuses, pa.int32()), pa.array(bodies, pa.string())]
-                yield pa.RecordBatch.from_arrays([*part.columns, *replies], schema.names)
+        with ThreadPoolExecutor(look_ahead + 1) as pool:
+            for fetch in (row for batch in batches for row in batch.to_pylist()):
+                for some in batched(replies(client, pool, fetch), _REPLIES_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    return requests.mapInArrow(ask, schema)
+    return fetches.mapInArrow(ask, schema)
 
 
-def _reply(client: PageClient, request: dict) -> tuple[int | None, str | None]:
+def _reply(client: PageClient, fetch: dict, page: int) -> dict:
     try:
-        return client(request["market"], request["product_id"], request["page"], request["start_day"])
+        status, body = client(fetch["market"], fetch["product_id"], page, fetch["start_day"])
     except Exception as error:
-        return None, f"{type(error).__name__}: {error}"
+        status, body = None, f"{type(error).__name__}: {error}"
+    reply = {"page": page, "fetched_at": datetime.datetime.now(datetime.UTC), "status": status, "body": body}
+    return fetch | reply | {"has_reviews": status == 200 and _lists_reviews(body)}
+
+
+def _lists_reviews(body: str | None) -> bool:
+    try:
+        reviews = json.loads(body)["reviews"]
+    except (ValueError, TypeError, KeyError):
+        return False
+    return isinstance(reviews, list) and bool(reviews)

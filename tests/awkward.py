@@ -159,6 +159,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         body = {"reviews": [any_record() for _ in range(pick((1, 2, 5)))]}
         return json.dumps(body, indent=pick((None, 1)), ensure_ascii=pick((True, False)))
 
+    def recorded_fetch(number: int) -> list[dict]:
+        request = {"market": ("gb", "de", "ch", "nz")[number % 4], "product_id": number // 4 % 2 + 1}
+        start_day = ("none", "2025-01-11", "2025-01-18")[number // 8]
+        return [reply | request | {"start_day": start_day} for reply in any_fetch(number)]
+
+    def sentiment_reply(text: str | None) -> dict:
+        body = json.dumps({"sentiment": {"magnitude": pick((0, 1.4)), "score": pick((1, -0.7, -0.7, 0.1, None))}})
+        return {"text": text, "status": pick((200,) * 8 + (500, None)), "body": pick((body,) * 8 + (body[:-1], "{}"))}
+
     def any_message(message_id: int) -> dict:
         minutes = 30 * chance.randrange(24) + pick((0, 0, 0.00001))
         return {"message_id": message_id, "published_at": at(minutes), **any_review(arriving=True)}
@@ -178,4 +187,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "review_complaints": score_rows(120, **dict.fromkeys(COMPLAINTS, topic_scores)),
         "staging_sentiment": score_rows(50, **sentiment),
         "staging_topics": score_rows(200, label=labels, score=topic_scores[:6], topic_table=("needs", "complaints")),
+        "api_replies": with_copies([row for fetch_id in range(24) for row in recorded_fetch(fetch_id)]),
+        "sentiment_replies": with_copies([sentiment_reply(text) for text in (*TEXTS[:-2], "not NOT good")]),
     }

@@ -5,6 +5,8 @@ import urllib.error
 import urllib.request
 import urllib.response
 
+import pytest
+
 from starsift.jobs.fetch import fetch_pages
 from starsift.jobs.ingest import ingest_reviews
 from starsift.reports.fetches import fetch_metrics
@@ -32,7 +34,7 @@ def test_each_product_is_paged_to_its_first_empty_or_failed_page_and_can_be_load
         "products": frame(spark, tracked, PRODUCTS),
         "today": "2025-01-13",
     }
-    landed = fetch_pages(spark, **parameters, connect=connect, connections=3).rows()
+    landed = fetch_pages(spark, **parameters, connect=connect, connections=3, wave_pages=4).rows()
     assert values(fetch_metrics(landed), "product_id", "pages_read", "stop_reason", "pages_skipped") == [
         (1, 9, "empty", 0),
         (2, 2, "failed", 0),
@@ -44,6 +46,20 @@ def test_each_product_is_paged_to_its_first_empty_or_failed_page_and_can_be_load
     assert values(loaded) == [("gb", None, 1), ("gb", "2025-01-09", 11), ("nz", "None", 2)]
 
 
+@pytest.mark.parametrize(("look_ahead", "requested"), [(0, 17), (3, 20)])
+def test_paging_stops_within_its_look_ahead_and_lands_each_reply_with_its_time(spark, tmp_path, look_ahead, requested):
+    def get(market, product_id, page, start):
+        (tmp_path / f"request-{page}").touch()
+        return 429 if page == 17 else 200, '{"reviews": [{}]}'
+
+    tracked = frame(spark, [{"market": "gb", "product_id": 1}], PRODUCTS)
+    places = {"pages": tmp_path / "pages", "reviews": tmp_path / "reviews", "products": tracked, "today": "2025-01-13"}
+    outcome = fetch_pages(spark, **places, connect=lambda: get, look_ahead=look_ahead)
+    landed = values(outcome.rows(), "page", "fetched_at")
+    assert len(list(tmp_path.glob("request-*"))) == len(landed) == requested
+    assert landed[0][1] < landed[8][1] < landed[16][1]
+
+
 def test_the_http_client_builds_the_request_and_retries_passing_faults(monkeypatch):
     requests = []
 

@@ -123,13 +123,25 @@ def test_the_service_is_retried_and_its_answers_are_checked(spark):
     assert results == [(0.5, None), (None, "TimeoutError"), (None, "ValueError"), (None, "ValueError")]
 
 
-def test_a_service_that_is_down_is_not_asked_for_every_row(spark):
+def silent_on_short_texts():
     def analyse(text):
-        raise TimeoutError("no reply")
+        if len(text) < 3:
+            raise TimeoutError("no reply")
+        return 0, 0
 
-    scorer = ServiceScorer(lambda: analyse, calls_per_task=1, pause_seconds=0, give_up_after=2)
-    errors = values(scorer(texts(spark, *"abcde")), "error")
-    assert errors == ["ConnectionError: the service is down"] * 3 + ["TimeoutError: no reply"] * 2
+    return lambda: analyse
+
+
+def test_every_text_is_asked_however_many_timed_out_before_it(spark):
+    scorer = ServiceScorer(silent_on_short_texts(), calls_per_task=1, pause_seconds=0)
+    errors = values(scorer(texts(spark, *map(str, range(1000)))), "error")
+    assert errors == [None] * 900 + ["TimeoutError: no reply"] * 100
+
+
+def test_a_lasting_outage_fails_the_run(spark):
+    scorer = ServiceScorer(silent_on_short_texts(), calls_per_task=2, pause_seconds=0.01, outage_seconds=0.1)
+    with pytest.raises(Exception, match="has not replied"):
+        scorer(texts(spark, *map(str, range(100)))).collect()
 
 
 class WordMatchSession:
