@@ -7,7 +7,7 @@ from starsift.functions.text import SENTENCE_ENDS, is_negated, tokens_and_stops
 from starsift.jobs.outcome import Outcome, report, require
 from starsift.operators.pairing import totals
 from starsift.operators.sizes import spread
-from starsift.sources.table import Table
+from starsift.sources.catalog import open_table
 
 
 def word_weights(reviews: DataFrame, min_occurrences: int = 5, smoothing: int = 10) -> DataFrame:
@@ -30,5 +30,5 @@ def word_weights(reviews: DataFrame, min_occurrences: int = 5, smoothing: int =
 def learn_lexicon(reviews: DataFrame, *, output: str) -> Outcome:
     """Replace ``output`` with the :func:`word_weights` of the reviews, a table that ``LexiconScorer`` accepts."""
     require(output=output)
-    table = Table(reviews.sparkSession, output)
+    table = open_table(reviews.sparkSession, output)
     return report("learn_lexicon", table, table.replace(word_weights(reviews)))

@@ -11,13 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.jobs.outcome import log, require
+from starsift.functions.arrays import constant
+from starsift.jobs.outcome import require
 from starsift.operators.pairing import per_review, totals
 from starsift.schemas import COMPLAINTS
 from starsift.session import materialize
-from starsift.sources.table import Table
+from starsift.sources.catalog import open_table
 
-_SEED_POINTS = 4_096
+_SEED_ROUNDS = 4
+_SEEDS_PER_SEGMENT = 2
 _SEED_TRIALS = 8
 _SEED_STEPS = 30
 
@@ -33,17 +35,16 @@ def segment_reviews(
 ) -> DataFrame:
     """Each fully scored review's ``segment`` and its ``distance`` to that segment's mean.
 
-    Steps over all reviews go on until at most the share ``tolerance`` of them would move. The mean and size
-    of each segment replace the table at ``output``.
+    Steps over all reviews go on until at most the share ``tolerance`` of them would move; if that takes
+    more than ``max_steps``, the run fails. The mean and size of each segment replace the table at ``output``.
     """
     require(output=output)
     profiles = per_review(scores, *(f"max(`{label}`) AS `{label}`" for label in labels)).dropna()
-    # Parquet columns read back as nullable. Saying that these are not keeps the generated distance code short.
-    points = materialize(profiles, "profiles").withColumns({label: F.coalesce(label, F.lit(0.0)) for label in labels})
+    points = materialize(profiles, "profiles")
     centres, sizes, means = _settle(points, labels, _seed(points, labels, segments), tolerance, max_steps)
     numbers = np.arange(len(sizes), dtype=np.int32)
     summary = {"segment": numbers, "size": sizes} | dict(zip(labels, means.T, strict=True))
-    Table(scores.sparkSession, output).replace(scores.sparkSession.createDataFrame(pa.table(summary)))
+    open_table(scores.sparkSession, output).replace(scores.sparkSession.createDataFrame(pa.table(summary)))
     assigned = _with_distances(_with_nearest(points, labels, centres, "segment"), labels, means)
     return assigned.selectExpr("market", "id", "segment", "sqrt(distances[segment]) AS distance")
 
@@ -62,19 +63,15 @@ def _settle(
             means[np.argmin(sizes)] = _farthest_point(points, labels, means[sizes > 0])
         elif _moving_points(points, labels, centres, means) <= tolerance * sizes.sum():
             return centres, sizes, means
-    log.warning("the segments still moved after %d steps", max_steps)
-    return centres, sizes, means
+    raise ValueError(f"the segments have not settled after {max_steps} steps")
 
 
 def _with_distances(points: DataFrame, labels: Sequence[str], centres: np.ndarray) -> DataFrame:
     """Add the squared ``distances`` to the centres."""
-
-    def squared_distance(centre: list[float]) -> str:
-        offsets = (f"(`{label}` - {value!r}D)" for label, value in zip(labels, centre, strict=True))
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
-
-    distances = ", ".join(map(squared_distance, centres.tolist()))
-    return points.withColumn("distances", F.expr(f"array({distances})").cast("array<double>"))
+    offsets = (f"(`{label}` - centre[{index}])" for index, label in enumerate(labels))
+    squares = " + ".join(f"{offset} * {offset}" for offset in offsets)
+    listed = points.withColumn("distances", constant(centres.tolist(), "array<array<double>>"))
+    return listed.withColumn("distances", F.expr(f"transform(distances, centre -> {squares})"))
 
 
 def _with_nearest(points: DataFrame, labels: Sequence[str], centres: np.ndarray, name: str) -> DataFrame:
@@ -101,27 +98,41 @@ def _farthest_point(points: DataFrame, labels: Sequence[str], centres: np.ndarra
 
 
 def _seed(points: DataFrame, labels: Sequence[str], count: int) -> np.ndarray:
-    """Starting centres: the best of a few k-means++ runs on the different points with the lowest hashes."""
-    chosen = points.select(*labels).distinct().orderBy(F.xxhash64(*labels), *labels).limit(_SEED_POINTS)
-    sample = np.array(chosen.collect(), dtype=np.float64).reshape(-1, len(labels))
-    if len(sample) <= count:
-        return sample
+    """Starting centres by k-means|| (Bahmani et al., 2012), with hashes in place of random numbers.
+
+    Each round draws a few of all points, by their squared distance to those drawn before, so that even a rare
+    profile is drawn if it lies far out. The drawn points, weighed by how many are nearest, are then clustered.
+    """
+    different = materialize(totals(points, list(labels), "count(*) AS _copies"), "different-profiles")
+    drawn = np.zeros((0, len(labels)))
+    for number in range(_SEED_ROUNDS):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(number), *labels), 12) + 0.5) / 2**52
+        chance = F.expr("_copies * coalesce(array_min(distances), 1)")
+        # Points race with exponential waiting times, so the first to arrive are a draw by their chances.
+        racing = _with_distances(different, labels, drawn).withColumn("_time", F.try_divide(-F.log(uniform), chance))
+        first = racing.where("_time IS NOT NULL").orderBy("_time", *labels).limit(_SEEDS_PER_SEGMENT * count)
+        drawn = np.vstack([drawn, *first.select(*labels).collect()])
+    if len(drawn) <= count:
+        return drawn
+    return _cluster_weighted(*_segment_means(points, labels, drawn), count)
+
+
+def _cluster_weighted(weights: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
+    """The best of a few k-means++ runs on the drawn points."""
 
     def squares(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        return ((candidates[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
     def trial(random: np.random.Generator) -> np.ndarray:
-        centres = random.choice(sample, 1)
+        centres = random.choice(candidates, 1, p=weights / weights.sum())
         while len(centres) < count:
-            nearest = squares(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, 1, p=nearest / nearest.sum())])
+            costs = weights * squares(centres).min(axis=1)
+            centres = np.vstack([centres, random.choice(candidates, 1, p=costs / costs.sum())])
         for _ in range(_SEED_STEPS):
-            owners, before = squares(centres).argmin(axis=1), centres.copy()
+            owners = squares(centres).argmin(axis=1)
             for index in np.unique(owners):
-                centres[index] = sample[owners == index].mean(axis=0)
-            if np.array_equal(before, centres):
-                break
+                centres[index] = np.average(candidates[owners == index], axis=0, weights=weights[owners == index])
         return centres
 
     trials = (trial(np.random.default_rng(number)) for number in range(_SEED_TRIALS))
-    return min(trials, key=lambda centres: squares(centres).min(axis=1).sum())
+    return min(trials, key=lambda centres: weights @ squares(centres).min(axis=1))

@@ -2,6 +2,7 @@
 
 Both train on the reviews dated before a cut-off day and are judged on the later ones, whose scores play no
 part in training. A model is saved as a table of token weights, which the scorers in ``scoring.linear`` load.
+Every token is hashed to a feature, and is saved with that feature's weight, so none is too rare to count.
 """
 
 import datetime
@@ -14,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import parse_day, review_day
@@ -28,10 +29,12 @@ from starsift.operators.pairing import MENTION, per_review, rows_of, totals
 from starsift.schemas import COMPLAINTS, KEY, TOKEN_WEIGHTS
 from starsift.scoring.linear import BIAS, LinearSentimentScorer, LinearTopicScorer, sentiment_features
 from starsift.session import cached, materialize
+from starsift.sources.catalog import open_table
 from starsift.sources.table import Table
 
-VOCABULARY_SIZE = 50_000
-
+# Tokens get many more features than they need, up to a number that the fit can hold; beyond it they share.
+_FEATURES_PER_TOKEN = 32
+_MAX_FEATURES = 1 << 18
 _AUC_BINS = 10_000
 _FITS_AT_ONCE = 6
 
@@ -59,14 +62,15 @@ def train_sentiment_model(
     earlier, later = _examples(reviews, per_review(sentiment, "avg(sentiment_score) AS label"), held_out_from)
     training = earlier.where("label IS NOT NULL")
     mean = training.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
-    vocabulary, vectors = _vectorize(training.select(sentiment_features(F.col("review")).alias("words"), "label"))
-    weights = [mean]
-    if vocabulary:
+    hashed = _Hashed(training.select(sentiment_features(F.col("review")).alias("words"), "label"))
+    weights = [*np.zeros(hashed.size), mean]
+    if hashed.has_tokens:
         ridge = LinearRegression(featuresCol="unit", regParam=0.01, solver="l-bfgs", maxIter=20, tol=1e-3)
-        with cached(Normalizer(inputCol="features", outputCol="unit").transform(vectors).drop("features")) as unit:
+        normalised = Normalizer(inputCol="features", outputCol="unit").transform(hashed.vectors)
+        with cached(normalised.drop("features")) as unit:
             fitted = ridge.fit(unit)
         weights = [*fitted.coefficients.toArray(), fitted.intercept]
-    table = _save(spark, model, vocabulary, {"sentiment_score": weights})
+    table = hashed.save(model, {"sentiment_score": weights})
 
     scored = LinearSentimentScorer.load(spark, model)(later).withColumnRenamed("sentiment_score", "predicted_score")
     held_out = _keep(table, "predictions", scored.select("market", "id", "predicted_score", "label"))
@@ -99,21 +103,21 @@ def train_topic_model(
     training = earlier.dropna(how="all", subset=targets)
     seen = training.selectExpr(*(f"array(count_if({name} = 1), count_if({name} = 0)) AS {name}" for name in targets))
     classes = seen.first()
-    vocabulary, vectors = _vectorize(training.select(tokens(F.col("review")).alias("words"), *targets))
+    hashed = _Hashed(training.select(tokens(F.col("review")).alias("words"), *targets))
 
     def fit(target: str) -> Sequence[float]:
         positives, negatives = classes[target]
-        if not (vocabulary and positives and negatives):
-            return [*np.zeros(len(vocabulary)), math.log((positives + 1) / (negatives + 1))]
+        if not (hashed.has_tokens and positives and negatives):
+            return [*np.zeros(hashed.size), math.log((positives + 1) / (negatives + 1))]
         logistic = LogisticRegression(labelCol=target, family="binomial", regParam=0.01, maxIter=20, tol=1e-3)
-        fitted = logistic.fit(vectors.where(F.col(target).isNotNull()))
+        fitted = logistic.fit(hashed.vectors.where(F.col(target).isNotNull()))
         return [*fitted.coefficients.toArray(), fitted.intercept]
 
     # The fits are independent and each waits on many short jobs, so they run side by side.
-    with cached(vectors), ThreadPoolExecutor(_FITS_AT_ONCE) as pool:
+    with cached(hashed.vectors), ThreadPoolExecutor(_FITS_AT_ONCE) as pool:
         fits = [pool.submit(inheritable_thread_target(spark)(fit), target) for target in targets]
         weights = {label: pending.result() for label, pending in zip(labels, fits, strict=True)}
-    table = _save(spark, model, vocabulary, weights)
+    table = hashed.save(model, weights)
 
     scored = LinearTopicScorer.load(spark, model)(later, topics_of(labels))
     per_label = (f"'{label}', scores[{index}], is_{label}" for index, label in enumerate(labels))
@@ -150,25 +154,28 @@ def _examples(reviews: DataFrame, labels: DataFrame, day: datetime.date | str) -
     return texts.where(is_earlier), texts.where(~is_earlier)
 
 
-def _vectorize(examples: DataFrame) -> tuple[list[str], DataFrame]:
-    """The commonest of the examples' ``words``, ties broken by spelling, and which of them each example has."""
-    counts = examples.selectExpr("explode_outer(words) AS word").dropna().groupBy("word").count()
-    vocabulary = [word for word, _ in counts.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
-    if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-        examples = vectorizer.transform(examples)
-    return vocabulary, examples.drop("words")
-
-
-def _save(spark: SparkSession, location: str, vocabulary: list[str], weights: Mapping[str, Sequence[float]]) -> Table:
-    rows = [
-        {"label": label, "token": token, "weight": float(weight)}
-        for label, values in weights.items()
-        for token, weight in zip([*vocabulary, BIAS], values, strict=True)
-    ]
-    table = Table(spark, location)
-    table.replace(spark.createDataFrame(pa.Table.from_pylist(rows), TOKEN_WEIGHTS))
-    return table
+class _Hashed:
+    """Examples as ``vectors`` that say which features their ``words`` are hashed to."""
+
+    def __init__(self, examples: DataFrame):
+        self._tokens = materialize(examples.selectExpr("explode_outer(words) AS token").dropna().distinct(), "tokens")
+        count = self._tokens.count()
+        self.has_tokens, self.size = count > 0, min(_FEATURES_PER_TOKEN * count + 1, _MAX_FEATURES)
+        self._hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=self.size, binary=True)
+        self.vectors = self._hashing.transform(examples).drop("words")
+
+    def save(self, location: str, weights: Mapping[str, Sequence[float]]) -> Table:
+        """Write each token's weight per label, given those of the features and, last, of the bias."""
+        spark = self._tokens.sparkSession
+        alone = self._hashing.transform(self._tokens.withColumn("words", F.array("token")))
+        features = alone.select("token", F.unwrap_udt("features")["indices"][0].alias("feature"))
+        features = features.union(spark.range(1).select(F.lit(BIAS), F.lit(self.size)))
+        fitted = pa.table({"feature": np.arange(self.size + 1), "weights": list(zip(*weights.values(), strict=True))})
+        by_label = F.explode(F.map_from_arrays(F.lit(list(weights)), "weights")).alias("label", "weight")
+        rows = features.join(spark.createDataFrame(fitted), "feature").select("token", by_label)
+        table = open_table(spark, location)
+        table.replace(rows.select(*TOKEN_WEIGHTS.names))
+        return table
 
 
 def _keep(model: Table, name: str, rows: DataFrame) -> DataFrame:

@@ -1,32 +1,30 @@
 """Finding themes in review text without labels, as candidates for the topic list.
 
-Words of a stock phrase meet within one sentence, whereas words of a theme keep coming back across the
-sentences of a review. So Spark counts how often two words occur in *different* sentences of the same text,
-and the excess over chance is factorised into themes (symmetric non-negative factorisation; Ding, He and
-Simon 2005). On texts this short that gives far cleaner themes than LDA, in a fixed three passes.
+Words of a stock phrase meet within one sentence, whereas words of a theme keep coming back from one sentence to
+the next. So Spark counts in how many texts two words occur in *neighbouring* sentences, keeps the pairs that meet
+clearly more often than chance, and factorises that sparse matrix into non-negative themes with its distributed
+alternating least squares. Every word takes part, and neither the matrix nor its factors reach the driver.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.privacy import EMAIL, may_match
-from starsift.functions.text import sentences
-from starsift.learning.sums import sum_over_tasks
-from starsift.scoring.words import inline_lookup
-from starsift.session import cached
+from starsift.functions.text import sentences, tokens_of
+from starsift.operators.joins import lookup
+from starsift.operators.pairing import totals
+from starsift.session import materialize
 
-_THEMES = pa.schema(
-    {"theme": pa.int32(), "place": pa.int32(), "word": pa.string(), "weight": pa.float64(), "reviews": pa.int64()}
-)
-_FACTOR_TRIALS = 4
-_FACTOR_STEPS = 400
-_SHORT_LIST = 64
-_LONG_TEXT = 50
+# A longer sentence is read as several, and a sentence meets the next few. So pairs grow in step with the text.
+_SENTENCE_WORDS = 16
+_SENTENCES_AHEAD = 3
+# How many times more often than by chance two words must meet.
+_LIFT = 1.5
+_WORDS_PER_BLOCK = 100_000
 
 
 def discover_themes(
@@ -34,115 +32,99 @@ def discover_themes(
     *,
     themes: int = 24,
     leading_words: int = 8,
-    vocabulary_size: int = 2_000,
-    min_texts: int = 5,
     languages: Sequence[str] = ("english", "german", "french", "spanish", "dutch"),
 ) -> DataFrame:
     """The leading words of each theme, and the number of ``reviews`` that fit it best. Big themes come first.
 
-    The vocabulary is the commonest words that are no stop words of the ``languages``. Copies of a text count
-    once towards the themes. A word's ``weight`` is its share of the theme.
+    Stop words of the ``languages`` and mail addresses are skipped. Copies of a text count once towards the
+    themes. A word's ``weight`` is its share of the theme.
     """
-    spark, review = reviews.sparkSession, F.col("review")
+    texts = materialize(_texts(reviews, languages), "sentences")
+    loadings = _factorise(materialize(_associations(texts), "associations"), themes)
+    uses = texts.selectExpr("text_id", "copies", "explode(array_distinct(flatten(sentences))) AS word")
+    fits = totals(uses.join(loadings, "word"), ["text_id", "copies", "factor"], "sum(loading) AS fit")
+    best = totals(fits, ["text_id", "copies"], "max(struct(round(fit, 9), factor)).factor AS factor")
+    # The windows without a key run over one row per theme.
+    sizes = (
+        totals(loadings, ["factor"], "sum(loading) AS total")
+        .join(totals(best, ["factor"], "sum(copies) AS reviews"), "factor")
+        .withColumn("theme", F.row_number().over(Window.orderBy(F.desc("reviews"), "factor")) - 1)
+    )
+    place = F.row_number().over(Window.partitionBy("factor").orderBy(F.desc("loading"), "word"))
+    leading = loadings.withColumn("place", place).where(F.col("place") <= leading_words).join(sizes, "factor")
+    return leading.selectExpr("theme", "place", "word", "round(loading / total, 6) AS weight", "reviews")
+
+
+def _texts(reviews: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Each different text's number of ``copies``, and the distinct words of each of its ``sentences``."""
+    listed = (word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language))
+    stop_words = ", ".join(f"'{token}'" for token in sorted({token for word in listed for token in tokens_of(word)}))
+    review = F.col("review")
     prose = F.when(may_match(review, [EMAIL]), EMAIL.remove(review)).otherwise(review)
-    texts = reviews.where(review.isNotNull()).groupBy("review").agg(F.count("*").alias("copies"))
-    with cached(texts.select(sentences(prose).alias("sentences"), "copies")) as split:
-        vocabulary = _vocabulary(split, vocabulary_size, min_texts, languages)
-        numbers = pa.table({"word": pa.array(vocabulary, pa.string()), "number": np.arange(len(vocabulary))})
-        number_of = inline_lookup(spark.createDataFrame(numbers), len(vocabulary))
-        numbered = F.transform("sentences", lambda words: F.array_compact(F.transform(words, number_of)))
-        coded = split.withColumn("sentences", F.transform(numbered, lambda words: F.array_distinct(words)))
-        loadings = _factorise(_association(_cooccurrence(coded, len(vocabulary))), themes)
-        sizes = _theme_sizes(coded, loadings)
-
-    rows = []
-    for theme, column in enumerate(np.argsort(-sizes, kind="stable")):
-        shares = loadings[:, column] / loadings[:, column].sum()
-        leading = [word for word in np.argsort(-shares, kind="stable")[:leading_words] if shares[word] > 1e-6]
-        rows += [
-            {"theme": theme, "place": place, "word": vocabulary[word], "weight": shares[word], "reviews": sizes[column]}
-            for place, word in enumerate(leading, start=1)
-        ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _THEMES)).withColumn("weight", F.round("weight", 6))
-
-
-def _vocabulary(texts: DataFrame, size: int, min_texts: int, languages: Sequence[str]) -> list[str]:
-    stop_words = {word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language)}
-    counts = texts.selectExpr("explode(array_distinct(flatten(sentences))) AS word").groupBy("word").count()
-    common = counts.where((F.col("count") >= min_texts) & (F.length("word") > 2)).orderBy(F.desc("count"), "word")
-    return [word for word, _ in common.limit(size + len(stop_words)).collect() if word not in stop_words][:size]
-
-
-def _cooccurrence(texts: DataFrame, size: int) -> np.ndarray:
-    """Meetings of two words in different sentences of a text.
-
-    A text's meetings together weigh as much as it has words, up to a point, so that one essay cannot outvote
-    a thousand reviews.
-    """
-
-    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        words, sentence_lengths, owners, text_lengths = _unpack(batch)
-        weights = np.minimum(text_lengths, _LONG_TEXT) / np.maximum(text_lengths, 1) ** 2
-        _add_products(total, words, text_lengths, weights)
-        _add_products(total, words, sentence_lengths, -weights[owners])
-
-    return np.maximum(sum_over_tasks(texts.select("sentences"), (size, size), add).round(9), 0)
-
-
-def _theme_sizes(texts: DataFrame, loadings: np.ndarray) -> np.ndarray:
-    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        words, _, _, lengths = _unpack(batch)
-        if len(words):
-            fits = np.add.reduceat(loadings[words], (np.cumsum(lengths) - lengths)[lengths > 0])
-            copies = batch.column("copies").to_numpy()[lengths > 0]
-            np.add.at(total, fits.argmax(axis=1), copies * fits.any(axis=1))
-
-    return sum_over_tasks(texts, loadings.shape[1:], add).astype(np.int64)
-
-
-def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All word numbers end to end, each sentence's length and text, and each text's length."""
-    texts = batch.column("sentences")
-    sentence_lengths = texts.flatten().value_lengths().to_numpy()
-    owners = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
-    text_lengths = np.bincount(owners, sentence_lengths, len(texts)).astype(np.int64)
-    return texts.flatten().flatten().to_numpy(), sentence_lengths, owners, text_lengths
-
-
-def _add_products(total: np.ndarray, words: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> None:
-    """Add the weighted outer product of each list's word counts. Short lists of one length are done at once."""
-    starts = np.cumsum(lengths) - lengths
-    for length in np.unique(lengths[lengths <= _SHORT_LIST]):
-        chosen = lengths == length
-        lists = words[starts[chosen, None] + np.arange(length)]
-        cells = lists[:, :, None] * len(total) + lists[:, None, :]
-        np.add.at(total.reshape(-1), cells.ravel(), np.repeat(weights[chosen], length * length))
-    for index in np.flatnonzero(lengths > _SHORT_LIST):
-        present, counts = np.unique(words[starts[index] : starts[index] + lengths[index]], return_counts=True)
-        total[np.ix_(present, present)] += weights[index] * np.outer(counts, counts)
-
-
-def _association(observed: np.ndarray) -> np.ndarray:
-    """The excess over chance in standard deviations, scaled so that well-connected words do not take over."""
-    if not observed.any():
-        return observed
-    expected = np.outer(observed.sum(axis=1), observed.sum(axis=1)) / observed.sum()
-    excess = np.maximum(observed - expected, 0) / np.sqrt(observed + expected + 0.5)
-    degrees = excess.sum(axis=1) + excess.sum() / len(excess) + np.finfo(float).eps
-    return excess / np.sqrt(np.outer(degrees, degrees))
-
-
-def _factorise(association: np.ndarray, themes: int) -> np.ndarray:
-    """Non-negative loadings ``H``, a column per theme, such that ``H @ H.T`` is near the association."""
-    if not association.any():
-        return np.zeros((len(association), 0))
-    shape = (len(association), min(themes, len(association)))
-
-    def trial(seed: int) -> np.ndarray:
-        found = np.random.default_rng(seed).random(shape) * np.sqrt(association.mean() / themes)
-        for _ in range(_FACTOR_STEPS):
-            found *= 0.5 + 0.5 * (association @ found) / (found @ (found.T @ found) + 1e-12)
-        return found.round(9)
-
-    best = min(map(trial, range(_FACTOR_TRIALS)), key=lambda found: np.linalg.norm(association - found @ found.T))
-    return best[:, best.any(axis=0)]
+    telling = f"transform(sentences, words -> filter(words, word -> word NOT IN ('', {stop_words or "''"})))"
+    cut = f"""words -> transform(
+        sequence(1, size(words), {_SENTENCE_WORDS}), start -> array_distinct(slice(words, start, {_SENTENCE_WORDS})))"""
+    return (
+        totals(reviews.where(review.isNotNull()), ["review"], "count(*) AS copies")
+        .select(F.monotonically_increasing_id().alias("text_id"), "copies", sentences(prose).alias("sentences"))
+        .withColumn("sentences", F.expr(f"flatten(transform(filter({telling}, words -> size(words) > 0), {cut}))"))
+    )
+
+
+def _associations(texts: DataFrame) -> DataFrame:
+    """Both orders of each ``word`` and ``other`` that meet too often for chance, with the ``excess``."""
+    following = f"flatten(slice(sentences, place + 2, {_SENTENCES_AHEAD}))"
+    pairs = f"""array_distinct(flatten(transform(sentences, (words, place) -> flatten(transform(words, word ->
+        transform({following}, other -> least(word, other) || ' ' || greatest(word, other)))))))"""
+    counted = totals(texts.selectExpr(f"explode_outer({pairs}) AS pair").dropna(), ["pair"], "count(*) AS met")
+    words = counted.selectExpr("met", "split(pair, ' ') AS ends")
+    both = words.selectExpr("met", "explode(array_distinct(array(ends, reverse(ends)))) AS ends")
+    met = materialize(both.selectExpr("ends[0] AS word", "ends[1] AS other", "met"), "meetings")
+    total, vocabulary = met.agg(F.sum("met"), F.count_distinct("word")).first()
+    compared = _with_sums(met, "met").withColumn("expected", F.expr(f"word_sum * (other_sum / {total or 1})"))
+    # The likelihood ratio must exceed what the luckiest of a word's possible partners would reach by chance.
+    is_significant = f"met * ln(met / expected) - (met - expected) > ln({vocabulary}) AND met > {_LIFT} * expected"
+    excess = "(met - expected) / sqrt(met + expected) AS excess"
+    return compared.where(is_significant).selectExpr("word", "other", excess)
+
+
+def _with_sums(pairs: DataFrame, column: str) -> DataFrame:
+    """Add the sum of a column over all pairs of the ``word``, and over all of the ``other``."""
+    sums = totals(pairs, ["word"], f"sum({column}) AS word_sum")
+    return lookup(lookup(pairs, sums, ["word"]), sums.toDF("other", "other_sum"), ["other"])
+
+
+def _factorise(associations: DataFrame, themes: int) -> DataFrame:
+    """Each ``word``'s positive ``loading`` on each ``factor``."""
+    words = associations.select("word").distinct()
+    count = words.count()
+    if not count:
+        return words.selectExpr("word", "0 AS factor", "0D AS loading")
+    blocks = count // _WORDS_PER_BLOCK + 1
+    block = F.pmod(F.hash("word"), F.lit(blocks))
+    number = F.row_number().over(Window.partitionBy(block).orderBy("word")) * blocks + block
+    numbered = materialize(words.withColumn("id", number), "words")
+    # Dividing by their degrees keeps well-connected words from taking over every theme.
+    strength = F.expr("excess / pow(word_sum * other_sum, 0.25)").alias("strength")
+    # Tying each word to itself lets one factor explain a close group, where it would otherwise take one per word.
+    loops = totals(associations, ["word"], "word AS other", "max(excess) AS excess")
+    links = associations.where("word != other").union(loops)
+    matrix = _with_sums(links, "excess").join(numbered, "word").join(numbered.toDF("other", "partner"), "other")
+    factors = ALS(
+        rank=themes,
+        userCol="id",
+        itemCol="partner",
+        ratingCol="strength",
+        implicitPrefs=True,
+        nonnegative=True,
+        alpha=10.0,
+        regParam=0.1,
+        maxIter=12,
+        seed=0,
+    ).setNumBlocks(blocks)
+    fitted = factors.fit(materialize(matrix.select("id", "partner", strength), "matrix"))
+    ties = totals(associations, ["word"], "sum(excess) AS ties")
+    both = fitted.userFactors.join(fitted.itemFactors.toDF("id", "mirrored"), "id").join(numbered, "id")
+    parts = "posexplode(zip_with(features, mirrored, (a, b) -> a * b)) AS (factor, part)"
+    loadings = both.join(ties, "word").selectExpr("word", "ties", parts).where("part > 0.001")
+    return materialize(loadings.selectExpr("word", "factor", "part * sqrt(ties) AS loading"), "loadings")

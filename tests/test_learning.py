@@ -1,3 +1,6 @@
+from itertools import islice, product
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +21,10 @@ HELD_OUT = current_texts(selection=f"{DAY} >= DATE '{HELD_OUT_FROM}'")
 EARLY = "2024-01-01T00:00:00"
 
 
+def made_up_words(count: int) -> list[str]:
+    return ["q" + "".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), count)]
+
+
 def test_the_sentiment_model_clearly_beats_the_mean_on_later_reviews(spark, sample, tmp_path):
     tables = Dataset(spark, sample).tables("reviews", "review_sentiment")
     trained = train_sentiment_model(*tables, model=tmp_path, held_out_from=HELD_OUT_FROM)
@@ -71,6 +78,21 @@ def test_models_learn_from_earlier_reviews_alone_and_skip_unusable_rows(spark, t
     assert by_id["x"] > by_id["z"] > by_id["y"]
 
 
+@pytest.mark.parametrize(
+    ("train", "schema", "column"),
+    [(train_sentiment_model, SENTIMENT, "sentiment_score"), (train_topic_model, COMPLAINT_SCORES, "login")],
+)
+def test_a_word_rarer_than_fifty_thousand_others_still_counts(spark, tmp_path, train, schema, column):
+    common = made_up_words(51_000)
+    texts = [" ".join(common[start : start + 510]) for start in range(0, 51_000, 510)] * 5 + ["zzzzz", "?"] * 4
+    rows = [review(str(number), text, EARLY) for number, text in enumerate(texts)]
+    stored = frame(spark, [scores(row["id"], **{column: float(row["review"] == "zzzzz")}) for row in rows], schema)
+    reviews = frame(spark, [*rows, review("rare", "zzzzz"), review("unseen", "yyyyy")], REVIEWS)
+    predicted = train(reviews, stored, model=tmp_path, held_out_from=HELD_OUT_FROM).predictions
+    by_id = {row.id: row[-1] for row in predicted.collect() if row.asDict().get("label", column) == column}
+    assert by_id["rare"] > by_id["unseen"] + 0.1
+
+
 def test_a_learned_lexicon_can_score(spark, tmp_path):
     rated = frame(spark, [review("a", "rad", stars=5), review("b", "meh, not rad", stars=1)] * 5, REVIEWS)
     scorer = LexiconScorer(learn_lexicon(rated, output=tmp_path).rows())
@@ -116,6 +138,26 @@ def test_as_many_segments_are_used_as_there_are_different_points(spark, tmp_path
     assert set(values(segments, "segment")) == set(range(min(different, 7)))
 
 
+def test_one_far_point_among_very_many_gets_a_segment(spark, tmp_path):
+    levels = (f"IF(id = 0, 1, id % 6 / 20 + pmod(hash(id, '{name}'), 100) / 1e6) AS `{name}`" for name in COMPLAINTS)
+    segment_reviews(spark.range(24_000).selectExpr("'gb' AS market", "id", *levels), output=tmp_path)
+    assert values(Table(spark, tmp_path).read(), "size") == [1, 3_999, *[4_000] * 5]
+
+
+def test_segments_that_have_not_settled_are_not_returned(spark, tmp_path):
+    levels = (f"pmod(hash(id, '{name}'), 1000) / 1000 AS `{name}`" for name in COMPLAINTS)
+    with pytest.raises(ValueError, match="not settled"):
+        segment_reviews(spark.range(3_000).selectExpr("'gb' AS market", "id", *levels), output=tmp_path, max_steps=1)
+
+
+def test_a_theme_of_rare_short_words_is_found_beside_thousands_of_commoner_ones(spark):
+    chance, common, planted = np.random.default_rng(0), made_up_words(2_100), ["地図", "店", "道"]
+    rows = [review(None, ". ".join(words)) for _ in range(15) for words in chance.permutation(common).reshape(-1, 6)]
+    rows += [review(None, ". ".join([*chance.permutation(planted), str(number)])) for number in range(12)]
+    themes = discover_themes(frame(spark, rows, REVIEWS), leading_words=3)
+    assert sorted(planted) in values(themes.groupBy("theme").agg(F.sort_array(F.collect_list("word")).alias("w")), "w")
+
+
 def test_planted_themes_are_found_and_a_stock_phrase_is_not_one(spark):
     planted = [["login", "password", "account"], ["coffee", "muffin", "latte"], ["map", "branch", "hours"]]
     chance = np.random.default_rng(0)
