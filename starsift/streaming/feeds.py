@@ -1,13 +1,12 @@
 """Streams of arriving Parquet files."""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.sources.files import file_count
 from starsift.sources.table import Table
 
 FILES_PER_BATCH = 1_000
@@ -26,16 +25,11 @@ def read_feed(
 def once_each(messages: DataFrame) -> DataFrame:
     """Each message of a stream once, however late a copy comes. The state holds only the message numbers.
 
-    A stream drops duplicates only after its shuffle. So each Arrow batch is thinned out first, lest a storm
-    of redeliveries of one message all travel to one task.
+    A stream drops duplicates only after its shuffle. So copies are first dropped per input partition, lest a
+    storm of redeliveries of one message all travel to one task.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch.column("message_id").to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return messages.mapInArrow(thin, messages.schema).dropDuplicates(["message_id"])
+    thinned = messages.withColumn("_salt", F.spark_partition_id()).dropDuplicates(["message_id", "_salt"])
+    return thinned.drop("_salt").dropDuplicates(["message_id"])
 
 
 def replay(spark: SparkSession, source: str, schema: StructType, location: str, batches: int = 3) -> DataFrame:
@@ -46,5 +40,5 @@ def replay(spark: SparkSession, source: str, schema: StructType, location: str,
     rows = spark.read.schema(schema).parquet(source)
     dealt = rows.selectExpr("*", f"_metadata.row_index % {batches} AS delivery")
     dealt.write.partitionBy("delivery").parquet(location)
-    files = len(spark.read.schema(schema).parquet(location).inputFiles())
+    files = file_count(spark.read.schema(schema).parquet(location))
     return read_feed(spark, location, schema, max(1, math.ceil(files / batches)))

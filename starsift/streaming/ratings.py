@@ -14,6 +14,7 @@ from starsift.operators.joins import lookup
 from starsift.operators.merge import Merge
 from starsift.operators.pairing import totals
 from starsift.schemas import PRODUCTS
+from starsift.sources.catalog import open_table
 from starsift.sources.staging import stage
 from starsift.sources.table import Step, Table, Version
 from starsift.streaming.feeds import once_each
@@ -47,7 +48,7 @@ def hourly_ratings(messages: DataFrame, *, output: str, run: Run) -> StreamingQu
         "count_if(stars <= 2) AS low_messages",
         "try_divide(sum(bigint(stars * 100)), 100 * count(stars)) AS mean_stars",
     )
-    table = Table(messages.sparkSession, output)
+    table = open_table(messages.sparkSession, output)
     table.ensure(hours.schema.toNullable())
 
     def merge(changed: DataFrame, step: Step) -> None:
@@ -66,7 +67,7 @@ def low_star_bursts(
     that one of its messages could extend.
     """
     require(output=output, run=run)
-    table = Table(messages.sparkSession, output)
+    table = open_table(messages.sparkSession, output)
     table.ensure(BURSTS)
     log, reopened = table.side_table("messages"), table.side_table("reopened")
 

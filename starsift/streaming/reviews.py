@@ -13,13 +13,14 @@ from starsift.jobs.ingest import stage_records
 from starsift.jobs.outcome import report, require
 from starsift.operators.joins import KeySieve
 from starsift.operators.keys import MESSAGE_ORDER, latest_messages
-from starsift.operators.merge import Merge
+from starsift.operators.merge import Merge, remove_keys
 from starsift.operators.paging import RECORD_ORDER, lines_to_load, newest_records
 from starsift.operators.pairing import per_review
 from starsift.operators.privacy import redact_columns
 from starsift.schemas import COMPLAINTS, KEY, MESSAGES, REVIEWS, SENTIMENT, TEXT_FIELDS
-from starsift.scoring import SentimentScorer
+from starsift.scoring import BLANK_TEXT, SentimentScorer
 from starsift.session import cached
+from starsift.sources.catalog import open_keyed
 from starsift.sources.staging import ERROR, RECORD, mark_rejects, stage, with_null_ids
 from starsift.sources.table import Step, Table
 from starsift.streaming.feeds import once_each
@@ -36,7 +37,7 @@ def upsert_messages(messages: DataFrame, *, reviews: str, run: Run) -> Streaming
     arrives late cannot undo a later one. No state is held outside the table.
     """
     require(reviews=reviews, run=run)
-    table = Table(messages.sparkSession, reviews)
+    table = open_keyed(messages.sparkSession, reviews)
     table.ensure(REVIEWS)
 
     def merge(batch: DataFrame, step: Step) -> None:
@@ -51,12 +52,13 @@ def enrich_pages(
 ) -> StreamingQuery:
     """Merge the records of arriving pages into the reviews table, and score each new or changed text.
 
-    The table keeps where each row came from, so the newest record wins whenever it arrives. A text that the
-    scorer rejects gets null scores and a row in the sentiment quarantine. Scores are merged before their
-    reviews: if the flow stops in between, the repeated batch still finds the same texts to be new.
+    The table keeps where each row came from, so the newest record wins whenever it arrives. Texts that the
+    scorer rejects go to the sentiment quarantine. A blank one gets null scores; any other loses its row, so that
+    it is pending for the next sentiment run. Scores are merged before their reviews: if the flow stops in
+    between, the repeated batch still finds the same texts to be new.
     """
     require(reviews=reviews, sentiment=sentiment, scorer=scorer, run=run)
-    review_table, score_table = Table(pages.sparkSession, reviews), Table(pages.sparkSession, sentiment)
+    review_table, score_table = (open_keyed(pages.sparkSession, location) for location in (reviews, sentiment))
     review_table.ensure(REVIEWS)
     score_table.ensure(SENTIMENT)
 
@@ -66,10 +68,7 @@ def enrich_pages(
         sieve = KeySieve(staged.rows, staged.row_count)
         stored = sieve.read(review_table, staged.contents.schema)
         scored = scorer(_new_texts(staged.rows, stored, sieve.candidates(score_table.read())))
-        # A rejected text is listed twice: once without its error, to clear old scores, and once with it.
-        listed = scored.withColumn("reason", F.expr("explode(array_distinct(array(NULL, error)))"))
-        scores = mark_rejects(listed, F.col("reason"), ["date"]).select(*SENTIMENT.names, ERROR, RECORD)
-        report("enrich_pages", score_table, Merge().into(score_table, stage(score_table, scores, step), step))
+        _merge_scores(score_table, scored, step)
         report("enrich_pages", review_table, Merge(newer_by=RECORD_ORDER).into(review_table, staged, step))
 
     return run.each_batch(pages, merge)
@@ -87,6 +86,17 @@ def redact_and_tag(messages: DataFrame, *, output: str, run: Run, words: Sequenc
     return run.start(messages.sparkSession, tagged.writeStream.format("parquet").option("path", str(output)))
 
 
+def _merge_scores(table: Table, scored: DataFrame, step: Step) -> None:
+    # A blank text is listed twice: once without its error, to clear old scores, and once with it.
+    reasons = F.expr(f"explode(IF(error = '{BLANK_TEXT}', array(NULL, error), array(error)))")
+    marked = mark_rejects(scored.withColumn("reason", reasons), F.col("reason"), ["date"])
+    has_failed = F.col(ERROR) != BLANK_TEXT
+    staged = stage(table, marked.select(*SENTIMENT.names, ERROR, RECORD), step, rows_failed=F.count_if(has_failed))
+    if failures := staged.counts["rows_failed"]:
+        remove_keys(table, table.quarantine.scan(staged.rejects).where(has_failed).select(*KEY), failures)
+    report("enrich_pages", table, Merge().into(table, staged, step))
+
+
 def _new_texts(batch: DataFrame, stored: DataFrame, scores: DataFrame) -> DataFrame:
     """The batch's rows, less those that are older than what is stored or repeat a text that has a score."""
     described = [*KEY, "date", "review", f"struct({', '.join(RECORD_ORDER)}) AS place"]

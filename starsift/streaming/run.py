@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsift.jobs.outcome import require
-from starsift.session import settings
+from starsift.session import settings, tuned
 from starsift.sources.files import Location
 from starsift.sources.table import Step
 
@@ -46,7 +46,7 @@ class Run:
             own = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
             if self.state_partitions:
                 own["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-            with settings(spark, own):
+            with tuned(spark), settings(spark, own):
                 return writer.option("checkpointLocation", str(self.checkpoint)).trigger(**trigger).start()
 
     def each_batch(

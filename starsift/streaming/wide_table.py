@@ -11,7 +11,9 @@ from starsift.jobs.outcome import report, require
 from starsift.operators.joins import KeySieve, join_on_key
 from starsift.operators.wide import Country, check_countries, wide_columns
 from starsift.schemas import WIDE, WIDE_REVIEW_COLUMNS
-from starsift.sources.table import Step, Table
+from starsift.session import materialize
+from starsift.sources.catalog import open_table
+from starsift.sources.table import Step
 from starsift.streaming.run import Run
 
 
@@ -24,17 +26,20 @@ def join_arrivals(
     countries: Sequence[Country],
     output: str,
     run: Run,
+    buckets: int = 2,
 ) -> StreamingQuery:
     """Append to the wide table every combination of the four streams' rows when its last row arrives.
 
     A partner may come any time later, so a stream-to-stream join would hold every review's text in its
     state for good, and could not split a hot key. Instead the rows seen so far lie in a Parquet side table,
     ``arrivals``. Each batch looks up the earlier rows of its own keys there, joins them as the batch build
-    does, and keeps the combinations that have a new row.
+    does, and keeps the combinations that have a new row. The side table has a folder per market and per hash
+    bucket of the id, and a batch reads only those that it has rows for. More ``buckets`` help batches with fewer
+    keys per market than that; their number must stay the same for the life of the table.
     """
     require(countries=countries, output=output, run=run)
     check_countries(countries)
-    table = Table(reviews.sparkSession, output)
+    table = open_table(reviews.sparkSession, output)
     table.ensure(WIDE, partition_by=["country"])
     arrivals = table.side_table("arrivals")
     streams = {
@@ -48,10 +53,14 @@ def join_arrivals(
         # Arrivals are published last. Until then, a repeated batch sees the same earlier rows as before.
         if arrivals.version().has_done(step):
             return
-        written, counts = arrivals.write(batch, partition_by=["source"])
+        folders, folder = ["market", "bucket"], F.concat_ws("/", "market", "bucket")
+        filed = batch.withColumn("bucket", F.pmod(F.hash("id"), F.lit(buckets))).hint("rebalance", *folders)
+        written, counts = arrivals.write(filed, folders, rows_written=F.count("*"), folders=F.collect_set(folder))
         new = arrivals.scan(written)
-        earlier = KeySieve(new, counts["rows_written"]).read(arrivals, written.schema)
+        nearby = arrivals.read_or_empty(written.schema).where(folder.isin(counts.pop("folders") or []))
+        earlier = KeySieve(new, counts["rows_written"]).candidates(nearby)
         rows = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        rows = materialize(rows, "partners", partition_by=["source"])
         sides = (
             rows.where(F.col("source") == name).select(*stream.columns, F.col("is_new").alias(f"new_{name}"))
             for name, stream in streams.items()

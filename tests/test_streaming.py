@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starsift.jobs.enrich import enrich_sentiment
 from starsift.operators.wide import countries_of
 from starsift.plans import streams_sql
 from starsift.plans.scoring import lexicon_scorer
@@ -75,7 +76,8 @@ def test_pages_are_upserted_and_scored_exactly_once(spark, awkward, rough_ride,
     assert_same_rows(joined, run_sql(awkward, streams_sql.STREAM_ENRICH))
 
 
-def test_only_new_texts_are_sent_to_the_scorer(spark, tmp_path, run):
+@pytest.mark.parametrize(("order", "expected_calls"), [((0, 1), 5), ((1, 0), 4)])
+def test_only_new_texts_are_sent_to_the_scorer(spark, tmp_path, run, order, expected_calls):
     calls = spark.sparkContext.accumulator(0)
 
     def analyse(text):
@@ -83,17 +85,37 @@ def test_only_new_texts_are_sent_to_the_scorer(spark, tmp_path, run):
         return 0, len(text)
 
     tables = {"reviews": tmp_path / "reviews", "sentiment": tmp_path / "sentiment"}
-    land(tmp_path / "pages", [page(1, 1, [record(id, id) for id in ("same", "stale", "edited", "blanked")])], PAGES)
+    first = [record(id, id) for id in ("same", "stale", "edited", "blanked")]
     later = [record("same", "same"), record("stale", "x", "2020"), record("edited", "xy"), record("blanked", "")]
-    feed = read_feed(spark, land(tmp_path / "pages", [page(2, 1, later), page(2, 2, status=500)], PAGES), PAGES, 1)
-    enrich_pages(feed, **tables, scorer=ServiceScorer(lambda: analyse, calls_per_task=1), run=run).awaitTermination()
+    deliveries = [page(1, 1, first)], [page(2, 1, later), page(2, 2, status=500)]
+    scorer = ServiceScorer(lambda: analyse, calls_per_task=1)
+    for index in order:
+        feed = read_feed(spark, land(tmp_path / "pages", deliveries[index], PAGES), PAGES)
+        enrich_pages(feed, **tables, scorer=scorer, run=run).awaitTermination()
     scored = dict(values(Table(spark, tables["sentiment"]).read(), "id", "sentiment_magnitude"))
     assert scored == {"same": 4, "stale": 5, "edited": 2, "blanked": None}
-    assert calls.value == 5
+    assert calls.value == expected_calls
     assert values(Table(spark, tables["reviews"]).quarantine.read(), ERROR) == ["failed"]
     assert values(Table(spark, tables["sentiment"]).quarantine.read(), "id", ERROR) == [("blanked", "blank_text")]
 
 
+def test_a_text_whose_call_failed_is_scored_by_the_next_sentiment_run(spark, tmp_path, run):
+    def service(*answered):
+        def analyse(text):
+            if text not in answered:
+                raise TimeoutError
+            return 0, len(text)
+
+        return ServiceScorer(lambda: analyse, pause_seconds=0)
+
+    tables = {"reviews": tmp_path / "reviews", "sentiment": tmp_path / "sentiment"}
+    for fetch_id, records in enumerate([[record("a", "old")], [record("a", "edited"), record("b", "edited")]]):
+        feed = read_feed(spark, land(tmp_path / "pages", [page(fetch_id, 1, records)], PAGES), PAGES)
+        enrich_pages(feed, **tables, scorer=service("old"), run=run).awaitTermination()
+    scored = enrich_sentiment(spark, **tables, scorer=service("edited")).rows()
+    assert values(scored, "id", "sentiment_magnitude") == [("a", 6), ("b", 6)]
+
+
 def test_wide_rows_are_appended_exactly_once(spark, awkward, rough_ride, run, tmp_path):
     options = {"countries": countries_of(Dataset(spark, awkward).read("markets")), "output": tmp_path / "wide"}
     rough_ride(lambda *feeds: join_arrivals(*feeds, **options, run=run), KEYED_TABLES, [("main", 1), ("arrivals", 1)])
