@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
 from starsift.functions.dates import parse_day
-from starsift.jobs import daily, enrich, fetch, ingest, maintenance, upsert, wide_table
+from starsift.jobs import daily, enrich, erase, fetch, ingest, maintenance, upsert, wide_table
 from starsift.jobs.outcome import Outcome
 from starsift.learning import lexicon, text_models
 from starsift.operators.wide import Country, countries_of
@@ -26,7 +26,8 @@ from starsift.scoring.overlap import word_overlap
 from starsift.scoring.service import ServiceScorer
 from starsift.session import build_session
 from starsift.sources.api import HttpPages
-from starsift.sources.table import MAIN, Table
+from starsift.sources.catalog import open_table
+from starsift.sources.table import MAIN
 from starsift.streaming import ratings as rating_streams
 from starsift.streaming import reviews as review_streams
 from starsift.streaming.feeds import read_feed
@@ -44,17 +45,20 @@ _OPTIONS = {
     "batch": {"help": "location of the scores to merge"},
     "products": {"help": "location of the tracked products"},
     "markets": {"help": "location of the country list"},
+    "wide": {"help": "location of the wide table"},
     "table": {"help": "location of a table"},
     "output": {"help": "location to write to"},
     "today": {"type": parse_day, "help": "the day of the run, YYYY-MM-DD; by default the current UTC day"},
     "lookback-days": {"type": int, "default": 1, "help": "days of overlap before the newest stored review"},
     "per-product": {"action": "store_true", "help": "keep one mark per product instead of one per market"},
-    "fetched-since": {"type": parse_day, "help": "skip pages that landed before this UTC day"},
+    "fetched-since": {"type": parse_day, "help": "skip fetches that had fully landed before this UTC day"},
     "redact": {"action": "store_true", "help": "remove personal data before anything is stored"},
     "strict": {"action": "store_true", "help": "fail if a fetch broke off"},
     "url": {"help": "address of the review API; may hold {market}"},
     "token-variable": {"help": "name of the environment variable that holds the API's bearer token"},
     "connections": {"type": int, "help": "number of tasks that call the API or service"},
+    "look-ahead": {"type": int, "default": 0, "help": "further pages to request with each page of a product"},
+    "market": {"help": "the market whose own tables these are, if they have no market column"},
     "lexicon": {"help": "score sentiment with the word weights at this location"},
     "sentiment-model": {"help": "score sentiment with the learned model at this location"},
     "service": {"help": "score sentiment with the client that this module:function returns"},
@@ -71,18 +75,22 @@ _OPTIONS = {
     "interval": {"help": "keep running and look for input this often, such as '1 minute'"},
     "sort-by": {"nargs": "+", "default": (), "help": "columns to sort the files by"},
     "part": {"default": MAIN, "help": "a side table instead of the table itself, such as quarantine"},
-    "keep-versions": {"type": int, "default": 2, "help": "how many of the latest versions must stay readable"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "folder that holds the tables as <name>.parquet"},
 }
 _FOUR_TABLES = "reviews sentiment needs complaints"
+_FETCH_OPTIONS = "connections look-ahead lookback-days per-product"
 _LOAD_OPTIONS = "lookback-days per-product fetched-since redact strict"
 _SENTIMENT_SCORERS = "lexicon sentiment-model service connections"
 _TOPIC_SCORERS = "topic-model entailment-model"
 
 Handler = Callable[[SparkSession, Options], object]
 
-_parser = argparse.ArgumentParser(prog="starsift", description="Load, score and analyse app-store reviews.")
+_parser = argparse.ArgumentParser(
+    prog="starsift",
+    description="Load, score and analyse app-store reviews.",
+    epilog="A location is a path, a URI, or table:database.name for a table of the session's catalog.",
+)
 _parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
 _parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 _subcommands = _parser.add_subparsers(required=True, metavar="COMMAND")
@@ -99,21 +107,21 @@ def _command(name: str, required: str, optional: str = "") -> Callable[[Handler]
     return register
 
 
-@_command("fetch", "url pages reviews products", "today token-variable connections lookback-days per-product")
+@_command("fetch", "url pages reviews products", f"today token-variable {_FETCH_OPTIONS}")
 def _fetch(spark: SparkSession, given: Options) -> Outcome:
     """Page through the review API and land the replies."""
     headers = {"Authorization": f"Bearer {os.environ[given.token_variable]}"} if given.token_variable else {}
     client = HttpPages(given.url, headers)
-    options = _pick(given, "pages reviews connections lookback-days per-product")
+    options = _pick(given, f"pages reviews {_FETCH_OPTIONS}")
     return fetch.fetch_pages(
         spark, products=_products(spark, given), today=_today(given), connect=lambda: client, **options
     )
 
 
-@_command("ingest", "pages reviews products", f"today {_LOAD_OPTIONS}")
+@_command("ingest", "pages reviews products", f"today market {_LOAD_OPTIONS}")
 def _ingest(spark: SparkSession, given: Options) -> Outcome:
     """Load new and edited reviews from landed pages."""
-    options = _pick(given, f"pages reviews {_LOAD_OPTIONS}")
+    options = _pick(given, f"pages reviews market {_LOAD_OPTIONS}")
     return ingest.ingest_reviews(spark, products=_products(spark, given), today=_today(given), **options)
 
 
@@ -129,10 +137,11 @@ def _check_pages(spark: SparkSession, given: Options) -> Outcome:
     return ingest.quarantine_faults(spark, **_pick(given, "pages output"))
 
 
-@_command("sentiment", "reviews sentiment", _SENTIMENT_SCORERS)
+@_command("sentiment", "reviews sentiment", f"market {_SENTIMENT_SCORERS}")
 def _sentiment(spark: SparkSession, given: Options) -> Outcome:
     """Score the reviews that have no sentiment yet."""
-    return enrich.enrich_sentiment(spark, scorer=_sentiment_scorer(spark, given), **_pick(given, "reviews sentiment"))
+    options = _pick(given, "reviews sentiment market")
+    return enrich.enrich_sentiment(spark, scorer=_sentiment_scorer(spark, given), **options)
 
 
 @_command("rescore", "reviews messages sentiment", _SENTIMENT_SCORERS)
@@ -142,10 +151,10 @@ def _rescore(spark: SparkSession, given: Options) -> Outcome:
     return enrich.rescore_edited(spark, scorer=_sentiment_scorer(spark, given), **tables)
 
 
-@_command("topics", "reviews scores topics", f"iso-week iso-year day only-pending {_TOPIC_SCORERS}")
+@_command("topics", "reviews scores topics", f"iso-week iso-year day only-pending market {_TOPIC_SCORERS}")
 def _topics(spark: SparkSession, given: Options) -> Outcome:
     """Classify reviews against a list of topics."""
-    options = _pick(given, "reviews scores topics iso-week iso-year day only-pending")
+    options = _pick(given, "reviews scores topics iso-week iso-year day only-pending market")
     return enrich.enrich_topics(spark, scorer=_topic_scorer(spark, given), **options)
 
 
@@ -186,14 +195,15 @@ def _merge_reviews(spark: SparkSession, given: Options) -> Outcome:
 @_command("merge-sentiment", "sentiment batch")
 def _merge_sentiment(spark: SparkSession, given: Options) -> Outcome:
     """Merge sentiment scores from elsewhere."""
-    batch = Table(spark, given.batch).read(schemas.SENTIMENT)
+    batch = open_table(spark, given.batch).read(schemas.SENTIMENT)
     return upsert.upsert_sentiment(spark, sentiment=given.sentiment, batch=batch)
 
 
 @_command("merge-topics", "scores batch")
 def _merge_topics(spark: SparkSession, given: Options) -> Outcome:
     """Merge label scores from elsewhere into a topic table."""
-    return upsert.upsert_topics(spark, scores=given.scores, batch=Table(spark, given.batch).read(schemas.LABEL_SCORES))
+    batch = open_table(spark, given.batch).read(schemas.LABEL_SCORES)
+    return upsert.upsert_topics(spark, scores=given.scores, batch=batch)
 
 
 @_command("dedup", "reviews")
@@ -202,12 +212,21 @@ def _dedup(spark: SparkSession, given: Options) -> Outcome:
     return maintenance.deduplicate_reviews(spark, reviews=given.reviews)
 
 
-@_command("redact", "reviews output")
+@_command("redact", "reviews", "output")
 def _redact(spark: SparkSession, given: Options) -> Outcome:
-    """Write the reviews without personal data."""
+    """Write the reviews without personal data to --output, or under the same name if they are a named table."""
+    if not given.output:
+        return maintenance.redact_named_table(spark, reviews=given.reviews)
     return maintenance.redact_reviews(spark, **_pick(given, "reviews output"))
 
 
+@_command("erase", f"{_FOUR_TABLES} wide markets messages")
+def _erase(spark: SparkSession, given: Options) -> list[dict]:
+    """Remove the reviews that were taken down from all five tables."""
+    sources = {"tables": _tables(given), "countries": _countries(spark, given), "messages": _messages(spark, given)}
+    return [row.asDict() for row in erase.erase_deleted(spark, wide=given.wide, **sources).collect()]
+
+
 @_command("export", "reviews output")
 def _export(spark: SparkSession, given: Options) -> Outcome:
     """Lay the reviews out by market and ISO week."""
@@ -220,31 +239,33 @@ def _compact(spark: SparkSession, given: Options) -> Outcome:
     return maintenance.compact(spark, location=given.table, **_pick(given, "sort-by part"))
 
 
-@_command("history", "table", "keep-versions")
-def _history(spark: SparkSession, given: Options) -> dict:
-    """Show a table's versions, and the folders that it no longer needs."""
-    table = Table(spark, given.table)
-    versions = [{"version": entry.number, **entry.counts, "progress": entry.progress} for entry in table.history()]
-    return {"versions": versions, "unused_folders": table.unused_folders(given.keep_versions)}
+@_command("status", "table", "part")
+def _status(spark: SparkSession, given: Options) -> dict:
+    """Show the counts of a table's last write, its writers' progress, and the folders that it consists of."""
+    table = open_table(spark, given.table)
+    current = (table if given.part == MAIN else table.side_table(given.part)).version()
+    return {**current.counts, "progress": current.progress, "folders": current.contents.paths}
 
 
 @_command("learn-lexicon", "reviews output")
 def _learn_lexicon(spark: SparkSession, given: Options) -> Outcome:
     """Learn word weights from star ratings, for --lexicon."""
-    return lexicon.learn_lexicon(Table(spark, given.reviews).read(schemas.REVIEWS), output=given.output)
+    return lexicon.learn_lexicon(open_table(spark, given.reviews).read(schemas.REVIEWS), output=given.output)
 
 
 @_command("learn-sentiment", "reviews sentiment held-out-from output")
 def _learn_sentiment(spark: SparkSession, given: Options) -> None:
     """Train a model on the stored sentiment, for --sentiment-model."""
-    tables = Table(spark, given.reviews).read(schemas.REVIEWS), Table(spark, given.sentiment).read(schemas.SENTIMENT)
-    text_models.train_sentiment_model(*tables, model=given.output, held_out_from=given.held_out_from).quality.show()
+    reviews = open_table(spark, given.reviews).read(schemas.REVIEWS)
+    scores = open_table(spark, given.sentiment).read(schemas.SENTIMENT)
+    trained = text_models.train_sentiment_model(reviews, scores, model=given.output, held_out_from=given.held_out_from)
+    trained.quality.show()
 
 
 @_command("learn-topics", "reviews scores held-out-from output")
 def _learn_topics(spark: SparkSession, given: Options) -> None:
     """Train a model on a topic table, for --topic-model."""
-    reviews, scores = Table(spark, given.reviews).read(schemas.REVIEWS), Table(spark, given.scores).read()
+    reviews, scores = open_table(spark, given.reviews).read(schemas.REVIEWS), open_table(spark, given.scores).read()
     labels = [name for name in scores.columns if name not in schemas.KEY]
     options = {"model": given.output, "held_out_from": given.held_out_from, "labels": labels}
     text_models.train_topic_model(reviews, scores, **options).quality.show(len(labels))
@@ -253,7 +274,7 @@ def _learn_topics(spark: SparkSession, given: Options) -> None:
 @_command("stream-pages", "pages reviews sentiment checkpoint", f"interval {_SENTIMENT_SCORERS}")
 def _stream_pages(spark: SparkSession, given: Options) -> None:
     """Upsert and score reviews as page files land."""
-    landed = Table(spark, given.pages)
+    landed = open_table(spark, given.pages)
     pages = read_feed(spark, landed.all_writes() if landed.is_versioned() else given.pages, schemas.PAGES)
     scorer, tables = _sentiment_scorer(spark, given), _pick(given, "reviews sentiment")
     review_streams.enrich_pages(pages, scorer=scorer, run=_run(given), **tables).awaitTermination()
@@ -328,15 +349,15 @@ def _tables(given: Options) -> wide_table.ReviewTables:
 
 
 def _products(spark: SparkSession, given: Options) -> DataFrame:
-    return Table(spark, given.products).read(schemas.PRODUCTS)
+    return open_table(spark, given.products).read(schemas.PRODUCTS)
 
 
 def _countries(spark: SparkSession, given: Options) -> list[Country]:
-    return countries_of(Table(spark, given.markets).read(schemas.MARKETS))
+    return countries_of(open_table(spark, given.markets).read(schemas.MARKETS))
 
 
 def _messages(spark: SparkSession, given: Options) -> DataFrame:
-    return Table(spark, given.messages).read(schemas.MESSAGES)
+    return open_table(spark, given.messages).read(schemas.MESSAGES)
 
 
 def _feed(spark: SparkSession, given: Options) -> DataFrame:
@@ -354,7 +375,7 @@ def _sentiment_scorer(spark: SparkSession, given: Options) -> SentimentScorer:
         return ServiceScorer(pkgutil.resolve_name(given.service), tasks=given.connections)
     if given.sentiment_model:
         return LinearSentimentScorer.load(spark, given.sentiment_model)
-    return LexiconScorer(Table(spark, given.lexicon).read(schemas.LEXICON))
+    return LexiconScorer(open_table(spark, given.lexicon).read(schemas.LEXICON))
 
 
 def _topic_scorer(spark: SparkSession, given: Options) -> TopicScorer:

@@ -1,71 +1,119 @@
 """The daily flow from landed pages to the published wide table."""
 
 import datetime
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.dates import check_iso_week, parse_day
 from starsift.functions.labels import topics_of
-from starsift.jobs.enrich import enrich_sentiment, enrich_topics
+from starsift.jobs.enrich import classify_texts, enrich_sentiment, texts_to_score
 from starsift.jobs.ingest import ingest_reviews
 from starsift.jobs.outcome import Outcome, log, require
 from starsift.jobs.wide_table import ReviewTables, build_wide_table
-from starsift.operators.wide import Country, check_countries, is_per_country
-from starsift.schemas import COMPLAINTS, NEEDS
+from starsift.operators.filters import in_iso_week
+from starsift.operators.wide import Country, check_countries
+from starsift.schemas import COMPLAINTS, NEEDS, REVIEWS
 from starsift.scoring import SentimentScorer, TopicScorer
+from starsift.session import materialize, tuned
+from starsift.sources.catalog import open_keyed, open_table
 from starsift.sources.table import Step, Table
 
+_COUNTRIES_AT_ONCE = 4
+
 
 def daily_refresh(
     spark: SparkSession,
     *,
-    pages: str,
     tables: ReviewTables,
     output: str,
-    products: DataFrame,
     countries: Sequence[Country],
     today: datetime.date | str,
-    sentiment_scorer: SentimentScorer,
-    topic_scorer: TopicScorer,
     iso_week: int | None = None,
     run: str | None = None,
-    **ingest_options: object,
+    **options: object,
 ) -> dict[str, Outcome]:
     """Load, score sentiment, classify one ISO week for complaints and needs, and rebuild the wide table.
 
     The week is today's unless given. Each job reads what the one before wrote, and a failure stops the
     chain with the last wide table still published. A job records the ``run`` name, by default the day, in
     the same write that publishes its table, so calling this again goes on after the last finished job.
-    Returns the outcome of each job by name; ``ingest_options`` go to ``ingest_reviews``.
+    Returns the outcome of each job by name; further ``options`` are those of :func:`load_and_score`.
     """
-    require(pages=pages, tables=tables, output=output, products=products, countries=countries, today=today)
-    require(sentiment_scorer=sentiment_scorer, topic_scorer=topic_scorer)
+    require(tables=tables, output=output, countries=countries, today=today)
     check_countries(countries)
-    if any(is_per_country(location) for location, _ in tables.with_schemas()):
-        raise ValueError("the daily flow needs tables that all markets share")
     day = parse_day(today)
     week = day.isocalendar().week if iso_week is None else check_iso_week(iso_week)
     step = Step("daily_refresh", run or day.isoformat())
+    update = partial(refresh_countries, countries=countries) if tables.is_per_country() else load_and_score
+    outcomes = update(spark, tables=tables, today=day, iso_week=week, step=step, **options)
+    build = partial(build_wide_table, spark, tables=tables, countries=countries, output=output)
+    return outcomes | {"wide_table": _once(open_table(spark, output), build, step)}
+
+
+def refresh_countries(
+    spark: SparkSession, *, tables: ReviewTables, countries: Sequence[Country], **options: object
+) -> dict[str, Outcome]:
+    """Run :func:`load_and_score` on each country's own four tables, which have no ``market`` column.
+
+    Countries do not affect each other, so a few run side by side. Outcomes are named ``<market>/<job>``.
+    """
+    require(tables=tables, countries=countries)
+    check_countries(countries)
+    located = {country.market: tables.of(country) for country in countries}
+    locations = [location for own in located.values() for location, _ in own.with_schemas()]
+    if len(set(locations)) < len(locations):
+        raise ValueError("every country needs four tables of its own")
+    update = inheritable_thread_target(spark)(partial(load_and_score, spark, **options))
+    with tuned(spark), ThreadPoolExecutor(_COUNTRIES_AT_ONCE) as pool:
+        runs = {market: pool.submit(update, tables=own, market=market) for market, own in located.items()}
+        return {f"{market}/{job}": outcome for market, run in runs.items() for job, outcome in run.result().items()}
+
+
+def load_and_score(
+    spark: SparkSession,
+    *,
+    tables: ReviewTables,
+    pages: str,
+    products: DataFrame,
+    today: datetime.date | str,
+    sentiment_scorer: SentimentScorer,
+    topic_scorer: TopicScorer,
+    iso_week: int | None = None,
+    market: str | None = None,
+    step: Step | None = None,
+    **ingest_options: object,
+) -> dict[str, Outcome]:
+    """Load the landed pages, score the pending sentiment, and classify all reviews or those of one ISO week."""
+    require(tables=tables, pages=pages, products=products, today=today)
+    require(sentiment_scorer=sentiment_scorer, topic_scorer=topic_scorer)
+    reviews, sentiment, needs, complaints = (open_keyed(spark, place, market) for place, _ in tables.with_schemas())
+    shared = {"spark": spark, "reviews": tables.reviews, "market": market}
 
-    load = partial(ingest_reviews, reviews=tables.reviews, pages=pages, products=products, today=day, **ingest_options)
-    score = partial(enrich_sentiment, reviews=tables.reviews, sentiment=tables.sentiment, scorer=sentiment_scorer)
-    classify = partial(enrich_topics, reviews=tables.reviews, scorer=topic_scorer, iso_week=week)
+    @cache
+    def texts() -> DataFrame:
+        stored = reviews.read(REVIEWS)
+        return materialize(texts_to_score(stored if iso_week is None else in_iso_week(stored, iso_week)), "texts")
+
+    def classify(table: Table, columns: Sequence[str], step: Step | None) -> Outcome:
+        return classify_texts(texts(), table, topics_of(columns), topic_scorer, step)
+
+    load = partial(ingest_reviews, **shared, pages=pages, products=products, today=today, **ingest_options)
+    score = partial(enrich_sentiment, **shared, sentiment=tables.sentiment, scorer=sentiment_scorer)
     chain = {
-        "ingest": (tables.reviews, load),
-        "sentiment": (tables.sentiment, score),
-        "complaints": (tables.complaints, partial(classify, scores=tables.complaints, topics=topics_of(COMPLAINTS))),
-        "needs": (tables.needs, partial(classify, scores=tables.needs, topics=topics_of(NEEDS))),
-        "wide_table": (output, partial(build_wide_table, tables=tables, countries=countries, output=output)),
+        "ingest": (reviews, load),
+        "sentiment": (sentiment, score),
+        "complaints": (complaints, partial(classify, complaints, COMPLAINTS)),
+        "needs": (needs, partial(classify, needs, NEEDS)),
     }
+    return {name: _once(table, job, step) for name, (table, job) in chain.items()}
+
 
-    outcomes = {}
-    for name, (location, job) in chain.items():
-        table = Table(spark, location)
-        if published := table.version_of(step):
-            log.info("%s of run %s is already done", name, step.name)
-            outcomes[name] = Outcome(table, published)
-        else:
-            outcomes[name] = job(spark, step=step)
-    return outcomes
+def _once(table: Table, job: Callable[..., Outcome], step: Step | None) -> Outcome:
+    if (current := table.version()).has_done(step):
+        log.info("the %s is already done in run %s", table, step.name)
+        return Outcome(table, current)
+    return job(step=step)

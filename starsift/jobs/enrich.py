@@ -16,22 +16,30 @@ from starsift.operators.merge import Merge
 from starsift.operators.sizes import spread
 from starsift.schemas import KEY, MESSAGES, REVIEWS, SENTIMENT, SENTIMENT_MEASURES, score_table
 from starsift.scoring import BLANK_TEXT, SentimentScorer, TopicScorer
+from starsift.sources.catalog import open_keyed, open_table
 from starsift.sources.staging import ERROR, NULL_ID, RECORD, Staged, mark_rejects, stage
 from starsift.sources.table import Step, Table
 
 
 def enrich_sentiment(
-    spark: SparkSession, *, reviews: str, sentiment: str, scorer: SentimentScorer, step: Step | None = None
+    spark: SparkSession,
+    *,
+    reviews: str,
+    sentiment: str,
+    scorer: SentimentScorer,
+    market: str | None = None,
+    step: Step | None = None,
 ) -> Outcome:
     """Score the reviews that have no row in the ``sentiment`` table yet, each once, and add them to it.
 
     Rejected rows go to the quarantine and stay pending for the next run. All scored keys are new, so the
-    staged files simply join the table and no stored file is rewritten.
+    staged files simply join the table and no stored file is rewritten. With ``market``, both tables are that
+    market's own and have no such column.
     """
     require(reviews=reviews, sentiment=sentiment, scorer=scorer)
-    table = Table(spark, sentiment)
-    unscored = pending(Table(spark, reviews).read(REVIEWS), table.read_or_empty(SENTIMENT))
-    staged = _stage_scores(table, scorer(_texts_to_score(unscored)), SENTIMENT_MEASURES)
+    table = open_keyed(spark, sentiment, market)
+    unscored = pending(open_keyed(spark, reviews, market).read(REVIEWS), table.read_or_empty(SENTIMENT))
+    staged = _stage_scores(table, scorer(texts_to_score(unscored)), SENTIMENT_MEASURES)
     return report("enrich_sentiment", table, table.extend(staged.contents, staged.counts, step))
 
 
@@ -46,6 +54,7 @@ def enrich_topics(
     iso_year: int | None = None,
     day: datetime.date | str | None = None,
     only_pending: bool = False,
+    market: str | None = None,
     step: Step | None = None,
 ) -> Outcome:
     """Score reviews against ``topics`` and merge one column per topic into the table at ``scores``.
@@ -53,18 +62,26 @@ def enrich_topics(
     All reviews are taken, scored before or not, unless ``iso_week`` (in any year, or in ``iso_year``) or
     ``day`` narrows them down. ``only_pending`` skips those that have a score for every topic, which fills
     gaps without paying for the model again. A new topic adds a column; other columns keep their values.
+    With ``market``, both tables are that market's own and have no such column.
     """
     require(reviews=reviews, scores=scores, topics=topics, scorer=scorer)
-    columns = _score_columns(topics)
-    selected = Table(spark, reviews).read(REVIEWS)
+    schema = score_table(topic_columns(topics))
+    selected = open_keyed(spark, reviews, market).read(REVIEWS)
     if iso_week is not None or iso_year is not None:
         selected = in_iso_week(selected, iso_week, iso_year)
     if day is not None:
         selected = on_day(selected, day)
-    table = Table(spark, scores)
+    table = open_keyed(spark, scores, market)
     if only_pending:
-        selected = pending(selected, table.read_or_empty(score_table(topic_columns(topics))).dropna())
-    staged = _stage_scores(table, scorer(_texts_to_score(selected), topics), columns)
+        selected = pending(selected, table.read_or_empty(schema).dropna())
+    return classify_texts(texts_to_score(selected), table, topics, scorer, step)
+
+
+def classify_texts(
+    texts: DataFrame, table: Table, topics: Sequence[str], scorer: TopicScorer, step: Step | None = None
+) -> Outcome:
+    """Score the result of :func:`texts_to_score` against ``topics``, then stage and merge it."""
+    staged = _stage_scores(table, scorer(texts, topics), _score_columns(topics))
     return report("enrich_topics", table, Merge().into(table, staged, step))
 
 
@@ -76,10 +93,10 @@ def rescore_edited(
     Run it before the messages are merged into ``reviews``: afterwards the edit can no longer be seen.
     """
     require(reviews=reviews, messages=messages, sentiment=sentiment, scorer=scorer)
-    table = Table(spark, sentiment)
-    feed = Table(spark, messages).read(MESSAGES).select(*KEY, *MESSAGE_ORDER, "date", "review")
+    table = open_keyed(spark, sentiment)
+    feed = open_table(spark, messages).read(MESSAGES).select(*KEY, *MESSAGE_ORDER, "date", "review")
     texts = latest_messages(feed).where(~is_blank(F.col("review")))
-    stored = Table(spark, reviews).read(REVIEWS).selectExpr(*KEY, "review AS stored_review")
+    stored = open_keyed(spark, reviews).read(REVIEWS).selectExpr(*KEY, "review AS stored_review")
     changed = (
         lookup(stored, texts.select(*KEY, "review"), KEY, "inner")
         .groupBy(*KEY)
@@ -98,14 +115,14 @@ def score_all_rows(
 ) -> Outcome:
     """Score every row of ``reviews`` as it is. Scored rows replace ``output``; refused rows are its quarantine."""
     require(reviews=reviews, output=output, topics=topics, scorer=scorer)
-    table = Table(spark, output)
-    texts = spread(Table(spark, reviews).read(REVIEWS).select("market", "id", "date", "review"))
+    table = open_table(spark, output)
+    texts = spread(open_keyed(spark, reviews).read(REVIEWS).select("market", "id", "date", "review"))
     marked = mark_rejects(scorer(texts, topics), F.col("error"), ["date"])
     staged = stage(table, marked.select("market", "id", *_score_columns(topics), ERROR, RECORD))
     return report("score_all_rows", table, table.publish(staged.contents, staged.counts))
 
 
-def _texts_to_score(reviews: DataFrame) -> DataFrame:
+def texts_to_score(reviews: DataFrame) -> DataFrame:
     """Each key's latest text. Rows that cannot be scored travel along without text, so one scan finds both."""
     problem = F.when(F.col("id").isNull(), NULL_ID).when(is_blank(F.col("review")), BLANK_TEXT)
     rows = reviews.withColumn("problem", problem).selectExpr(

@@ -1,14 +1,22 @@
-"""Queries that build and refresh the wide table."""
+"""Queries that build, refresh, publish and purge the wide table."""
+
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import daily
+from starsift.jobs.erase import erase_deleted
+from starsift.jobs.maintenance import redact_named_table
+from starsift.jobs.upsert import upsert_reviews
 from starsift.jobs.wide_table import ReviewTables, build_wide_table, refresh_wide_table
 from starsift.operators.joins import join_on_key
 from starsift.operators.wide import countries_of, wide_columns
 from starsift.plans.ingest import TODAY
 from starsift.plans.scoring import lexicon_scorer
 from starsift.scoring.overlap import word_overlap
+from starsift.session import materialize
+from starsift.sources.catalog import NAMED, create_database, open_table
 from starsift.sources.dataset import KEYED_TABLES, Dataset
 
 
@@ -42,6 +50,40 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes["wide_table"].rows()
 
 
+def erase_deleted_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and market, the rows before and after the reviews that were taken down are erased everywhere."""
+    data = Dataset(spark, folder)
+    tables, countries = _written_copies(data, data.output), countries_of(data.read("markets"))
+    build_wide_table(spark, tables=tables, countries=countries, output=data.output("wide"))
+    messages = data.read("review_messages")
+    return erase_deleted(spark, tables=tables, wide=data.output("wide"), countries=countries, messages=messages)
+
+
+def publish_named_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What plain SQL finds per country under the wide table's name after a build, a refresh and a redaction."""
+    data, database = Dataset(spark, folder), f"reviews_{uuid.uuid4().hex}"
+    create_database(spark, database, data.output("database"))
+    tables, messages = _written_copies(data, lambda name: f"{NAMED}{database}.{name}"), data.read("review_messages")
+    publication = _publication(data) | {"tables": tables, "output": f"{NAMED}{database}.wide"}
+
+    def figures(stage: str) -> DataFrame:
+        summary = f"""
+            SELECT '{stage}' AS stage, country, count(*) AS row_count, count(DISTINCT id) AS ids,
+                avg(double(stars)) AS mean_stars, avg(sentiment_score) AS mean_score,
+                count_if(contains(review, '@') OR contains(title, '@')) AS at_sign_rows
+            FROM {database}.wide GROUP BY country"""
+        return materialize(spark.sql(summary), stage)
+
+    build_wide_table(spark, **publication)
+    built = figures("built")
+    upsert_reviews(spark, reviews=tables.reviews, messages=messages)
+    refresh_wide_table(spark, **publication, messages=messages)
+    refreshed = figures("refreshed")
+    redact_named_table(spark, reviews=tables.reviews)
+    build_wide_table(spark, **publication)
+    return built.union(refreshed).union(figures("redacted"))
+
+
 def enrichment_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each review of any market with all its fields, joined to its three score rows."""
     return join_on_key(*Dataset(spark, folder).tables(*KEYED_TABLES))
@@ -53,6 +95,12 @@ def obt_project(spark: SparkSession, folder: str) -> DataFrame:
     return wide_columns(join_on_key(*data.tables(*KEYED_TABLES)), countries_of(data.read("markets")))
 
 
+def _written_copies(data: Dataset, locate: Callable[[str], str]) -> ReviewTables:
+    for name in KEYED_TABLES:
+        open_table(data.spark, locate(name)).replace(data.read(name))
+    return ReviewTables(*map(locate, KEYED_TABLES))
+
+
 def _publication(data: Dataset) -> dict:
     return {
         "tables": ReviewTables(*map(data.location, KEYED_TABLES)),

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import quoted
@@ -82,3 +82,21 @@ def _score_rows(*score_tables: DataFrame) -> DataFrame:
     tagged = (scores.selectExpr(*KEY, f"{index} AS source") for index, scores in enumerate(score_tables))
     counts = (f"count_if(source = {index}) AS {name}_rows" for index, name in enumerate(_SCORES))
     return per_review(reduce(DataFrame.union, tagged), *counts)
+
+
+def review_census(reviews: DataFrame, sentiment: DataFrame, needs: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Per key of any of the four tables: its rows in each, and its greatest date and scores. Null ids are one key."""
+
+    def top_score(scores: DataFrame) -> Column:
+        return F.array_max(F.array(*(scores[name] for name in scores.columns if name not in KEY)))
+
+    sources = {
+        "review_rows": (reviews, "date", F.col("date")),
+        "sentiment_rows": (sentiment, "sentiment_score", F.col("sentiment_score")),
+        "need_rows": (needs, "need_score", top_score(needs)),
+        "complaint_rows": (complaints, "complaint_score", top_score(complaints)),
+    }
+    tagged = (rows.select(*KEY, F.lit(1).alias(tag), value.alias(name)) for tag, (rows, name, value) in sources.items())
+    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    greatest = (F.max(name).alias(name) for _, name, _ in sources.values())
+    return together.groupBy("market", "id").agg(*(F.count(tag).alias(tag) for tag in sources), *greatest)

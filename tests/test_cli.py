@@ -42,8 +42,7 @@ def test_the_daily_command_publishes_the_wide_table_and_prints_each_jobs_counts(
     expected = run_sql(data.folder, expected_sql("daily_refresh"))
     assert_same_rows(Table(spark, data.output("wide")).read(), expected)
     assert list(json.loads(printed)) == ["ingest", "sentiment", "complaints", "needs", "wide_table"]
-    (version,) = json.loads(call("history", table=data.output("wide")))["versions"]
-    assert version["rows_written"] == expected.num_rows
+    assert json.loads(call("status", table=data.output("wide")))["rows_written"] == expected.num_rows
 
 
 def test_a_learned_model_can_score_in_the_topics_command(spark, data, call):
@@ -83,6 +82,8 @@ def test_a_query_can_be_written_to_a_folder(spark, data, call):
         ("merge-sentiment", "sentiment batch", "upsert.upsert_sentiment"),
         ("merge-topics", "scores batch", "upsert.upsert_topics"),
         ("redact", "reviews output", "maintenance.redact_reviews"),
+        ("redact", "reviews", "maintenance.redact_named_table"),
+        ("erase", "reviews sentiment needs complaints wide markets messages", "erase.erase_deleted"),
         ("export", "reviews output", "maintenance.export_by_week"),
         ("compact", "table", "maintenance.compact"),
         ("learn-lexicon", "reviews output", "lexicon.learn_lexicon"),

@@ -1,12 +1,12 @@
 import pytest
 from pyspark.sql.types import StructType
 
-from starsift.jobs.daily import daily_refresh
+from starsift.jobs.daily import daily_refresh, load_and_score
 from starsift.jobs.wide_table import ReviewTables, build_wide_table, refresh_wide_table
 from starsift.operators.wide import Country, countries_of
 from starsift.plans.scoring import lexicon_scorer
 from starsift.plans.wide_table_sql import DAILY_REFRESH
-from starsift.schemas import MESSAGES, TABLES, WIDE
+from starsift.schemas import MESSAGES, PAGES, REVIEWS, TABLES, WIDE
 from starsift.scoring.overlap import word_overlap
 from starsift.sources.dataset import KEYED_TABLES, Dataset
 from starsift.sources.table import Table
@@ -16,6 +16,8 @@ from tests.support import (
     frame,
     land,
     message,
+    page,
+    record,
     review,
     run_sql,
     stop_before_publishing,
@@ -57,7 +59,32 @@ def test_each_country_may_have_tables_of_its_own(spark, tmp_path):
     assert values(wide, "country", "sentiment_score") == [("germany", 0.75), ("uk", 0.25)]
 
 
-def test_a_refresh_touches_only_changed_files_and_can_be_repeated(spark, tables, tmp_path, nothing_is_small):
+def test_a_countrys_own_tables_are_loaded_and_scored_without_a_market_column_and_only_once(spark, awkward, tmp_path):
+    own_schema = StructType([column for column in REVIEWS if column.name != "market"])
+    for market in ("gb", "de"):
+        land(tmp_path / market / "reviews", [review("a")], own_schema)
+    pages = [page(1, 1, [record("b"), record(None)]), page(2, 1, [record("c")], market="de")]
+    data = Dataset(spark, awkward)
+    parameters = {
+        "tables": ReviewTables(*(f"{tmp_path}/{{market}}/{name}" for name in KEYED_TABLES)),
+        "pages": land(tmp_path / "pages", pages, PAGES),
+        "products": data.read("tracked_products"),
+        "today": "2025-01-10",
+        "sentiment_scorer": lexicon_scorer(data),
+        "topic_scorer": word_overlap,
+    }
+    for run in ("first", "second"):
+        outcomes = daily_refresh(spark, **parameters, countries=[UK], output=tmp_path / "wide", run=run)
+    for outcome in outcomes.values():
+        assert values(outcome.rows(), "id") == ["a", "b"]
+        assert "market" not in spark.read.parquet(*outcome.rows().inputFiles()).columns
+    assert values(outcomes["gb/ingest"].table.quarantine.read(), "market", "id") == [("gb", None)]
+    assert [path.name for path in (tmp_path / "de").rglob("*")] == ["reviews", "part-00000.parquet"]
+    with pytest.raises(ValueError, match="no market column"):
+        load_and_score(spark, **parameters | {"tables": parameters["tables"].of(GERMANY)})
+
+
+def test_a_refresh_touches_only_changed_folders_and_can_be_repeated(spark, tables, tmp_path, nothing_is_small):
     publication = {"tables": tables, "countries": [UK, GERMANY], "output": tmp_path / "wide"}
     built = build_wide_table(spark, **publication).rows()
     feed = [message(1, 0, "a", "edited"), message(2, 0, "late", "new"), message(3, 0, "unscored")]
