@@ -55,21 +55,22 @@ class Windows:
         """The indexes of the windows that are new in their text."""
         return np.flatnonzero(self.first_in_text == np.arange(len(self.hash)))
 
-    def postings(self, buckets: int, **payload: np.ndarray) -> pa.RecordBatch:
+    def postings(self, buckets: int, apart: bool = False, **payload: np.ndarray) -> pa.RecordBatch:
         """The ``hash``, ``doc_id`` and payload of each text's distinct windows, packed by the hash's bucket.
 
         A window that crowds this piece is salted: its holders meet in a bucket of the piece's choice, and only the
         first of them also goes to the window's own bucket. So a posting still meets an earlier holder if there is
         one, and another holder if there is one, while a bucket gets a few postings per piece and window at most.
+        With ``apart``, salted postings carry the salted hash, so that they meet those of their own piece only.
         """
         first = self.first_in_piece[self.distinct]
         crowded = np.bincount(first)[first] > _CROWD
         home, away = self.distinct[~crowded | (first == self.distinct)], self.distinct[crowded]
         salted = batches.scramble(self.hash[away] + self.doc_ids[:1].view(np.uint64))
-        sent = np.concatenate([home, away])
-        columns = {"hash": self.hash[sent], "doc_id": self.doc_ids[self.row[sent]]}
+        sent, routes = np.concatenate([home, away]), np.concatenate([self.hash[home], salted])
+        columns = {"hash": routes if apart else self.hash[sent], "doc_id": self.doc_ids[self.row[sent]]}
         columns |= {name: values[sent] for name, values in payload.items()}
-        return pack(np.concatenate([self.hash[home], salted]), buckets, **columns)
+        return pack(routes, buckets, **columns)
 
 
 def ordered_pieces(docs: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:

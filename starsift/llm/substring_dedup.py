@@ -104,7 +104,7 @@ def _scatter(docs: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterat
         heads = batches.run_starts(first - np.arange(len(first)))
         breaks = np.zeros(len(first) + 1, np.int64)
         breaks[first[heads]] = breaks[first[heads - 1] + 1] = 1
-        yield windows.postings(buckets, place=(2 * windows.position + breaks[:-1]).astype(np.uint32))
+        yield windows.postings(buckets, apart=True, place=(2 * windows.position + breaks[:-1]).astype(np.uint32))
 
 
 def _cut_passages(texts: DataFrame, spans: DataFrame) -> DataFrame:
