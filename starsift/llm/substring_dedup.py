@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm import batches, postings
+from starsift.llm.bloom import BloomFilter
 from starsift.llm.columns import WORD, let
 from starsift.llm.tables import group_count, one_text_per_id, stored
 from starsift.session import send_code_with_tasks
@@ -108,7 +109,7 @@ def _scatter(docs: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterat
 
 
 def _cut_passages(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each distinct span with its words as ``passage``. A source is split once, however many ask for it."""
+    """Each distinct span with its words as ``passage``. Only sources are shuffled, and each is split once."""
 
     def cut(words: Column) -> Column:
         def with_passage(span: Column) -> Column:
@@ -117,8 +118,10 @@ def _cut_passages(texts: DataFrame, spans: DataFrame) -> DataFrame:
 
         return F.transform("spans", with_passage)
 
-    wanted = spans.groupBy("source").agg(F.collect_set(F.struct("start", "words")).alias("spans"))
-    sources = wanted.join(texts, F.col("source") == F.col("doc_id"))
+    per_source = spans.groupBy(F.col("source").alias("doc_id"))
+    wanted = stored(per_source.agg(F.collect_set(F.struct("start", "words")).alias("spans")), "wanted-spans")
+    candidates, _ = BloomFilter(wanted, F.col("doc_id")).split(texts)
+    sources = wanted.join(candidates, "doc_id").withColumnRenamed("doc_id", "source")
     passages = let(F.regexp_extract_all("text", F.lit(WORD), 0), cut)
     return stored(sources.select("source", F.inline_outer(passages)), "passages")
 
