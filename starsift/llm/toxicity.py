@@ -26,8 +26,12 @@ from starsift.llm.tables import stored
 WINDOW_SLOTS = 16
 DICTIONARY_BYTES = 32 * 1024
 
-# A slot is a mark, which says whether a word starts here, and five bytes of the word.
-_SLOT_BYTES = 6
+# A slot is a mark and five bytes of a word; a longer word has another slot every two bytes. The mark tells the first
+# slot from later ones, ties those to the word's beginning, and says whether the word goes on.
+_SLOT_LETTERS = 5
+_SLOT_BYTES = 1 + _SLOT_LETTERS
+_SLOT_STEP = 2
+_GOES_ON = np.uint64(0x80)
 _DIVIDER = 0xFF
 _FOLDS = 4
 _SAVINGS_TRIED = (1, 2, 3, 4)
@@ -89,7 +93,7 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     slots, counts = (np.concatenate(arrays) for arrays in zip(*parts, strict=True))
     rows = np.repeat(np.arange(len(labels)), counts)
     # A slot counts only between neighbours that it has not had before, so copied text is evidence just once.
-    contexts = batches.hash_runs(batches.scramble(np.pad(slots, 2)), 5)
+    contexts = batches.hash_runs(batches.scramble(np.pad(slots, 4)), 9)
     is_fresh = batches.first_equal(contexts) == np.arange(len(slots))
 
     def dictionaries(used: np.ndarray) -> tuple[bytes, bytes]:
@@ -105,7 +109,7 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
 
     def calibrated(least: int, found: np.ndarray) -> tuple[float, int, tuple[float, ...]]:
         evidence = _evidence(found, windows)
-        weights = fit_ridge(evidence, labels, np.array([base_log_odds(labels), 0, 0]), strength=0.05)
+        weights = fit_ridge(evidence, labels, np.array([base_log_odds(labels), 0, 0, 0]), strength=0.05)
         loss = np.logaddexp(0, (1 - 2 * labels) * (evidence @ weights)).sum()
         return loss, least, tuple(weights.tolist())
 
@@ -114,7 +118,8 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
 
 
 def _evidence(hits: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(hits)), np.log1p(hits), np.sqrt(hits / (windows + 1))])
+    """A constant, whether there is more than a stray hit, and the number and share of the hits."""
+    return np.column_stack([np.ones(len(hits)), hits > 1, np.log1p(hits), np.sqrt(hits / (windows + 1))])
 
 
 def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,14 +127,14 @@ def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     spaced = pc.binary_join_element_wise(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "), "", " ")
     data, offsets = batches.bytes_of(pc.utf8_lower(spaced))
     starts, ends = np.flatnonzero(np.diff(_LETTERS[data], prepend=False)).reshape(-1, 2).T
-    width = _SLOT_BYTES - 1
-    per_word = (ends - starts + width - 1) // width
+    per_word = 1 + np.maximum(ends - starts - _SLOT_LETTERS + _SLOT_STEP - 1, 0) // _SLOT_STEP
     numbers = batches.ranges(0, per_word)
-    places = np.repeat(starts, per_word) + width * numbers
-    bits = 8 * np.minimum(np.repeat(ends, per_word) - places, width).astype(np.uint64)
+    places = np.repeat(starts, per_word) + _SLOT_STEP * numbers
+    left = (np.repeat(ends, per_word) - places).astype(np.uint64)
     from_each_byte = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
-    letters = from_each_byte[places] & ((1 << bits) - 1)
-    marks = np.where(numbers == 0, np.uint64(ord(" ")), np.uint64(ord("-")))
+    letters = from_each_byte[places] & ((1 << 8 * np.minimum(left, _SLOT_LETTERS)) - 1)
+    family = 0x21 + batches.scramble(letters[numbers == 0]) % np.uint64(0x5D)
+    marks = np.where(numbers == 0, 0x20, np.repeat(family, per_word)) | (left > _SLOT_LETTERS) * _GOES_ON
     return letters << 8 | marks, np.diff(np.searchsorted(places, offsets))
 
 
@@ -170,11 +175,12 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _train_dictionaries(slots: np.ndarray, rows: np.ndarray, is_toxic: np.ndarray) -> tuple[bytes, bytes]:
-    plain = slots[~is_toxic]
-    ordinary = _train([window.tobytes() for window in _windows(plain, np.array([len(plain)]), _DIVIDER)[0]])
-    # A stem of four letters shows in many slots, which may be rare one by one.
-    stems = slots & np.uint64(2 ** (8 * (_SLOT_BYTES - 1)) - 1)
+    # Slots that differ only in their last letter share a stem, and may be too rare to be judged one by one.
+    last_letter = np.uint64(0xFF << 8 * _SLOT_LETTERS)
+    stems = np.where(slots & last_letter, slots | last_letter | _GOES_ON, slots)
     telling = slots[_is_telling(slots, rows, is_toxic) | _is_telling(stems, rows, is_toxic)]
+    plain = slots[~is_toxic & ~pc.is_in(slots, pa.array(telling)).to_numpy(False)]
+    ordinary = _train([window.tobytes() for window in _windows(plain, np.array([len(plain)]), _DIVIDER)[0]])
     samples = [slot.to_bytes(_SLOT_BYTES, "little") + bytes([_DIVIDER]) for slot in telling.tolist()]
     return ordinary, _train(samples) + ordinary
 
