@@ -20,7 +20,13 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     """Cut a batch between rows. A piece exceeds ``piece_bytes`` by one text at most."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     edges = [*run_starts(starts_of(sizes) // piece_bytes).tolist(), len(texts)]
-    return (slice(start, end) for start, end in pairwise(edges))
+    yield from (slice(start, end) for start, end in pairwise(edges))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Python workers outlive their tasks, and idle ones would go on holding it."""
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(

@@ -98,15 +98,22 @@ def _shared_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     def keep_shared(bucket: pa.Table) -> pa.Table:
         hashes, doc_ids = postings.unpack(bucket, "hash"), postings.unpack(bucket, "doc_id")
         first = batches.first_equal(hashes)
-        shared = np.flatnonzero(np.bincount(first)[first] > 1)
-        shared = shared[np.argsort(doc_ids[shared])]
-        starts = batches.run_starts(doc_ids[shared])
-        tokens = batches.lists(hashes[shared], np.append(starts, len(shared)))
-        return pa.table({"doc_id": doc_ids[shared[starts]], "tokens": tokens})
-
-    scattered = texts.mapInArrow(scatter, postings.packed_schema("hash", "doc_id"))
-    parts = scattered.groupBy("bucket").applyInArrow(keep_shared, "doc_id long, tokens array<long>")
-    return parts.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        shared = np.bincount(first)[first] > 1
+        holders = doc_ids[shared]
+        batches.release_memory()
+        return pa.table(postings.pack(batches.scramble(holders), buckets, hash=hashes[shared], doc_id=holders))
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        hashes, doc_ids = postings.unpack(bucket, "hash"), postings.unpack(bucket, "doc_id")
+        order = np.lexsort((hashes, doc_ids))
+        order = order[batches.run_starts(doc_ids[order], hashes[order])]
+        starts = batches.run_starts(doc_ids[order])
+        tokens = batches.lists(hashes[order], np.append(starts, len(order)))
+        return pa.table({"doc_id": doc_ids[order[starts]], "tokens": tokens})
+
+    packed = postings.packed_schema("hash", "doc_id")
+    by_holder = texts.mapInArrow(scatter, packed).groupBy("bucket").applyInArrow(keep_shared, packed)
+    return by_holder.groupBy("bucket").applyInArrow(gather, "doc_id long, tokens array<long>")
 
 
 def _may_link(similarity: Fraction) -> Column:
