@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from starsift.session import materialize, settings
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a result is written, the shuffles that made it are not needed again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows here are whole documents, and both the JVM and the Python worker hold a batch of them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, read them back, and let Spark free the shuffles that made them."""
-    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """Write ``rows`` to the shared folder and read them back, so they are computed once and outlive executors."""
+    with settings(rows.sparkSession, _WHILE_STORING):
         return materialize(rows, name)
 
 
