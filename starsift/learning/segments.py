@@ -18,7 +18,7 @@ from starsift.schemas import COMPLAINTS
 from starsift.session import materialize
 from starsift.sources.catalog import open_table
 
-_SEED_ROUNDS = 4
+_SEED_PASSES = 4
 _SEEDS_PER_SEGMENT = 2
 _SEED_TRIALS = 8
 _SEED_STEPS = 30
@@ -100,12 +100,12 @@ def _farthest_point(points: DataFrame, labels: Sequence[str], centres: np.ndarra
 def _seed(points: DataFrame, labels: Sequence[str], count: int) -> np.ndarray:
     """Starting centres by k-means|| (Bahmani et al., 2012), with hashes in place of random numbers.
 
-    Each round draws a few of all points, by their squared distance to those drawn before, so that even a rare
+    Each pass draws a few of all points, by their squared distance to those drawn before, so that even a rare
     profile is drawn if it lies far out. The drawn points, weighed by how many are nearest, are then clustered.
     """
     different = materialize(totals(points, list(labels), "count(*) AS _copies"), "different-profiles")
     drawn = np.zeros((0, len(labels)))
-    for number in range(_SEED_ROUNDS):
+    for number in range(_SEED_PASSES):
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(number), *labels), 12) + 0.5) / 2**52
         chance = F.expr("_copies * coalesce(array_min(distances), 1)")
         # Points race with exponential waiting times, so the first to arrive are a draw by their chances.

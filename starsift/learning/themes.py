@@ -3,7 +3,7 @@
 Words of a stock phrase meet within one sentence, whereas words of a theme keep coming back from one sentence to
 the next. So Spark counts in how many texts two words occur in *neighbouring* sentences, keeps the pairs that meet
 clearly more often than chance, and factorises that sparse matrix into non-negative themes with its distributed
-alternating least squares. Every word takes part, and neither the matrix nor its factors reach the driver.
+alternating least squares. Every word takes part, and neither the matrix nor its factors are collected.
 """
 
 from collections.abc import Sequence
@@ -24,7 +24,7 @@ _SENTENCE_WORDS = 16
 _SENTENCES_AHEAD = 3
 # How many times more often than by chance two words must meet.
 _LIFT = 1.5
-_WORDS_PER_BLOCK = 100_000
+_WORDS_PER_BLOCK = 5_000
 
 
 def discover_themes(
