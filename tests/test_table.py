@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from starsift.schemas import REVIEWS, SENTIMENT, score_table
 from starsift.session import TUNING, scratch_location, settings, shared_folder, tune
 from starsift.sources.dataset import Dataset
+from starsift.sources.files import on_executors
 from starsift.sources.staging import ERROR, mark_rejects, stage
 from starsift.sources.table import Step, Table
 from tests.support import failing, frame, land, review, scores, values
@@ -139,6 +140,14 @@ def test_each_staged_row_is_accepted_or_rejected_even_if_that_is_random(spark, t
     assert table.staging.read().columns == ["market", "id"]
 
 
+def test_a_folder_on_another_file_system_is_fetched_to_the_executors(spark, tmp_path):
+    (tmp_path / "remote-model").mkdir()
+    (tmp_path / "remote-model" / "weights").write_text("42")
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./models", tmp_path.as_uri())
+    folder = on_executors(spark, "viewfs://store/models/remote-model")
+    assert values(spark.range(1).select(F.udf(lambda: Path(folder(), "weights").read_text())())) == [("42",)]
+
+
 def test_scratch_space_is_in_the_folder_that_the_session_names(spark):
     assert scratch_location(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
