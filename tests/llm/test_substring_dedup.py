@@ -1,6 +1,8 @@
 import random
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from starsift.llm import substring_dedup
 from starsift.llm.substring_dedup import remove_repeated_passages
@@ -62,5 +64,16 @@ def test_a_repeated_row_is_not_its_own_source_and_rows_without_id_take_no_part(s
     assert values(remove_repeated_passages(docs, 2), "doc_id", "text") == [(1, "a b c"), (2, "x y A")]
 
 
+def test_tasks_that_die_and_run_again_change_nothing(spark):
+    @F.udf
+    def fragile(text):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the machine is going down")
+        return text
+
+    docs = spark.range(0, 4, 1, 2).select(F.col("id").alias("doc_id"), fragile(F.expr("'a b ' || id")).alias("text"))
+    assert values(remove_repeated_passages(docs, 2), "doc_id", "text") == [(0, "a b 0"), (1, "1"), (2, "2"), (3, "3")]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(corpus(spark, [])).count() == 0
