@@ -1,5 +1,7 @@
 """Whole-batch operations on Arrow and NumPy arrays, for use inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -20,24 +22,27 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     """Cut a batch between rows. A piece exceeds ``piece_bytes`` by one text at most."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     edges = [*run_starts(starts_of(sizes) // piece_bytes).tolist(), len(texts)]
-    yield from (slice(start, end) for start, end in pairwise(edges))
-    release_memory()
+    for start, end in pairwise(edges):
+        yield slice(start, end)
+        release_memory()
 
 
 def release_memory() -> None:
-    """Hand back what Arrow has freed. Python workers outlive their tasks, and idle ones would go on holding it."""
+    """Hand freed memory back to the system. Python workers outlive their tasks, and would go on holding it."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def text_function(
-    prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, piece_bytes: int = PIECE_BYTES
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function from one over arrays of texts, which ``prepare`` makes once per task. Null is empty."""
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for texts in batches:
-            for piece in pieces(texts, piece_bytes):
+            for piece in pieces(texts):
                 yield compute(texts[piece].cast(pa.string()).fill_null(""))
 
     send_code_with_tasks()

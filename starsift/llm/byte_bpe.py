@@ -5,9 +5,7 @@ there are no special tokens: their strings are ordinary text.
 """
 
 import base64
-import json
 from collections.abc import Iterator, Sequence
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +17,6 @@ from starsift.llm import batches
 from starsift.session import send_code_with_tasks
 from starsift.sources.files import Location
 
-# Each distinct word of a piece is tokenised once, so larger pieces save work.
-_PIECE_BYTES = 4 * 1024 * 1024
 _WORDS_PER_CALL = 2048
 _IDS_AT_ONCE = 250_000
 
@@ -79,7 +75,7 @@ class Vocabulary:
 
             return encode
 
-        return batches.text_function(prepare, f"struct<{', '.join(fields)}>", _PIECE_BYTES)(text)
+        return batches.text_function(prepare, f"struct<{', '.join(fields)}>")(text)
 
     def decode_bytes(self, ids: Column | str) -> Column:
         """The bytes of a list of ids. An id that is null or unknown gives U+FFFD."""
@@ -100,19 +96,17 @@ class _Codec:
     """A task's tokenizer, and its table of token bytes."""
 
     def __init__(self, definition: str):
-        self._definition = definition
-        ids = json.loads(definition)["model"]["vocab"]
+        self._tokenizer = Tokenizer.from_str(definition)
         to_bytes = {ord(character): byte for byte, character in enumerate(_byte_characters())}
-        tokens = [token.translate(to_bytes).encode("latin-1") for token in sorted(ids, key=ids.get)]
+        spelled = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        tokens = [token.translate(to_bytes).encode("latin-1") for token in spelled]
         self._unknown = len(tokens)
         self._tokens = pa.array([*tokens, "\N{REPLACEMENT CHARACTER}".encode()], pa.large_binary())
         self._lengths = np.array([len(token) for token in tokens], np.int32)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
+        batches.release_memory()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Each distinct word is tokenised once."""
         data, text_offsets = batches.bytes_of(texts)
         word_offsets = _word_offsets(data, text_offsets)
         words = batches.binaries(data, word_offsets).dictionary_encode()
