@@ -58,7 +58,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     buckets = group_count(docs.sparkSession, described.agg(F.sum("size")).first()[0], postings.BUCKET_POSTINGS)
     shared = _shared_shingles(texts, shingle_words, buckets).join(distinct.drop("digest"), "doc_id")
     sets = _by_frequency(stored(shared.where(_may_link(similarity)), "shared-shingles"), similarity)
-    components = connected_components(_links(sets, similarity))
+    # Two Python steps in one stage would leave every executor with twice as many workers.
+    components = connected_components(stored(_links(sets, similarity), "verified-links"))
 
     labels = distinct.join(components, F.col("doc_id") == F.col("node"), "left")
     labels = labels.selectExpr("digest", "size", "coalesce(parent, doc_id) AS label")
