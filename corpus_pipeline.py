@@ -14,8 +14,15 @@ from starsift.llm.queries import DECISION_SCORE, MIX, multilingual_vocabulary, q
 from starsift.llm.tables import stored
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand documents to Python a few megabytes at a time, unless the session says otherwise. The setting stays."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(name, spark.conf.get(name, None) or "4m")
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that rules learned from the folder's labels accept."""
+    _use_small_batches(spark)
     return drop_low_quality(docs, quality_model(spark, docs, sf_dir), DECISION_SCORE)
 
 
@@ -36,6 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, and whether they decode to its text again."""
+    _use_small_batches(spark)
     tokens = multilingual_vocabulary(spark).encode("text", decoded=True)
     return docs.select("doc_id", "source", "text", tokens.alias("tokens")).selectExpr(
         "doc_id",
