@@ -37,13 +37,18 @@ _TOKENS_PER_PRODUCT = 8192
 _SETS_PER_BATCH = 256
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id that links lead to.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case; a shorter text
     is one shingle. Documents link if their similarity is ``threshold`` or more, in exact arithmetic. A text
     without words links to nothing. Rows that share an id are one document, with the greatest of their texts, and
     rows without an id are left out.
+
+    With ``count_links``, ``n_links`` is the number of other documents that each links to. Equal sets are counted
+    without being compared, but the different sets of a clan are, so its work grows with the square of its size.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be in (0, 1] and a shingle must have a word")
@@ -52,20 +57,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     texts = one_text_per_id(docs)
     described = texts.mapInArrow(partial(_describe_sets, width=shingle_words), "doc_id long, size long, digest binary")
     described = stored(described, "shingle-sets")
-    distinct = described.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"))
-    distinct = stored(distinct, "distinct-sets")
+    equal_sets = described.where("size > 0").groupBy("digest", "size")
+    distinct = stored(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "distinct-sets")
 
     buckets = group_count(docs.sparkSession, described.agg(F.sum("size")).first()[0], postings.BUCKET_POSTINGS)
-    shared = _shared_shingles(texts, shingle_words, buckets).join(distinct.drop("digest"), "doc_id")
-    sets = _by_frequency(stored(shared.where(_may_link(similarity)), "shared-shingles"), similarity)
+    shared = _shared_shingles(texts, shingle_words, buckets).join(distinct.select("doc_id", "size"), "doc_id")
+    ranked = _by_frequency(stored(shared.where(_may_link(similarity)), "shared-shingles"), similarity)
+    sets, index = ranked.drop("counts"), _index(ranked, similarity)
+    members = _clans(sets, index, similarity)
+    pairs = _group_pairs(index, members)
     # Two Python steps in one stage would leave every executor with twice as many workers.
-    components = connected_components(stored(_links(sets, similarity), "verified-links"))
+    components = connected_components(stored(_links(sets, members, pairs, similarity), "verified-links"))
 
     labels = distinct.join(components, F.col("doc_id") == F.col("node"), "left")
-    labels = labels.selectExpr("digest", "size", "coalesce(parent, doc_id) AS label")
-    return described.join(labels, ["digest", "size"], "left").selectExpr(
-        "doc_id", "size AS n_shingles", "coalesce(label, doc_id) AS component_id"
-    )
+    result = ["doc_id", "size AS n_shingles", "coalesce(parent, first_id, doc_id) AS component_id"]
+    if count_links:
+        weighted = sets.join(distinct.select("doc_id", "copies"), "doc_id")
+        labels = labels.join(_partner_counts(weighted, members, pairs, similarity), "doc_id", "left")
+        result.append("coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links")
+    labels = labels.withColumnRenamed("doc_id", "first_id")
+    return described.join(labels, ["digest", "size"], "left").selectExpr(*result)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -169,19 +180,38 @@ def _index(sets: DataFrame, similarity: Fraction) -> DataFrame:
     return stored(lookup(entries.drop("typical"), totals, ["signature"], "inner"), "signature-index")
 
 
-def _links(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Links that connect the same sets as all similar pairs would."""
-    index = _index(sets, similarity)
-    sets = sets.drop("counts")
-    members = _clans(sets, index, similarity)
-    clan_links = members.where("group.is_clan").selectExpr("doc_id AS node", "group.pivot AS parent")
-
+def _group_pairs(index: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``group`` with every ``other``, itself included, in which its members may have a similar set."""
     held = index.join(members, "doc_id").groupBy("signature", "group").agg(F.bool_or("indexed").alias("indexed"))
     others = held.selectExpr("signature", "group AS other")
-    pairs = held.where("indexed").join(others, "signature").where("group != other OR NOT group.is_clan")
+    pairs = held.where("indexed").join(others, "signature")
     pairs = pairs.selectExpr("least(group, other) AS group", "greatest(group, other) AS other").distinct()
-    tiles = _tiles(sets, members, stored(pairs, "group-pairs"))
-    return clan_links.union(tiles.mapInArrow(partial(_verify_tiles, similarity=similarity), LINKS))
+    return stored(pairs, "group-pairs")
+
+
+def _links(sets: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links that connect the same sets as all similar pairs would."""
+
+    def connect(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for left, right in _similar_pairs(tiles, similarity):
+            yield stars(left["doc_id"].to_numpy(), right["doc_id"].to_numpy())
+
+    clan_links = members.where("group.is_clan").selectExpr("doc_id AS node", "group.pivot AS parent")
+    tiles = _tiles(sets, members, pairs.where("group != other OR NOT group.is_clan"))
+    return clan_links.union(tiles.mapInArrow(connect, LINKS))
+
+
+def _partner_counts(sets: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Fraction) -> DataFrame:
+    """Per set, as ``partners``, the summed ``copies`` of the sets that are similar to it. No pair leaves its tile."""
+
+    def count(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for left, right in _similar_pairs(tiles, similarity):
+            doc_ids, ends = np.unique(np.concatenate([left["doc_id"], right["doc_id"]]), return_inverse=True)
+            partners = np.bincount(ends, np.concatenate([right["copies"], left["copies"]]))
+            yield pa.record_batch({"doc_id": doc_ids, "partners": partners.astype(np.int64)})
+
+    per_tile = _tiles(sets, members, pairs).mapInArrow(count, "doc_id long, partners long")
+    return stored(per_tile.groupBy("doc_id").agg(F.sum("partners").alias("partners")), "partner-counts")
 
 
 def _clans(sets: DataFrame, index: DataFrame, similarity: Fraction) -> DataFrame:
@@ -208,7 +238,7 @@ def _tiles(sets: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
     cells = (
         needed.join(cuts, "group")
         .groupBy("group", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
-        .agg(F.collect_list(F.struct("doc_id", "size", "tokens")).alias("cell"))
+        .agg(F.collect_list(F.struct(*sets.columns)).alias("cell"))
     )
     cells = stored(cells, "cells")
     wanted = (
@@ -220,15 +250,18 @@ def _tiles(sets: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
     return wanted.join(cells, ["group", "part"]).join(other_cells, ["other", "other_part"]).select("cell", "other_cell")
 
 
-def _verify_tiles(tiles: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
+def _similar_pairs(
+    tiles: Iterator[pa.RecordBatch], similarity: Fraction
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Per tile that has any, both ends of each pair of similar sets, without their tokens."""
     for batch in tiles:
-        for cell, other_cell in zip(batch["cell"], batch["other_cell"], strict=True):
-            left, right = cell.values, other_cell.values
-            size_sums = np.add.outer(left.field("size").to_numpy(), right.field("size").to_numpy())
-            overlaps = _overlaps(left.field("tokens"), right.field("tokens"))
-            rows, columns = np.nonzero(_is_similar(overlaps, size_sums, similarity))
+        for cells in zip(batch["cell"], batch["other_cell"], strict=True):
+            left, right = (pa.RecordBatch.from_struct_array(cell.values) for cell in cells)
+            size_sums = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy())
+            similar = _is_similar(_overlaps(left["tokens"], right["tokens"]), size_sums, similarity)
+            rows, columns = np.nonzero(np.triu(similar, 1) if left["doc_id"].equals(right["doc_id"]) else similar)
             if len(rows):
-                yield stars(left.field("doc_id").to_numpy()[rows], right.field("doc_id").to_numpy()[columns])
+                yield left.drop_columns("tokens").take(rows), right.drop_columns("tokens").take(columns)
 
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:

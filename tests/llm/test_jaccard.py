@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -16,7 +17,9 @@ from tests.llm.support import CLASHING, ODD_TEXTS, corpus, edited, random_words,
 from tests.support import values
 
 
-def brute_force(texts: dict[int, str | None], width: int = 5, percent: int = 80) -> list[tuple[int, int, int]]:
+def brute_force(texts: dict[int, str | None], width: int = 5, percent: int = 80) -> list[tuple[int, ...]]:
+    """Each document's id, size, component and number of links."""
+
     def shingles(text: str | None) -> set:
         words = [word.encode().lower() for word in words_of(text)]
         return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
@@ -24,10 +27,12 @@ def brute_force(texts: dict[int, str | None], width: int = 5, percent: int = 80)
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
-    return sorted((doc_id, len(sets[doc_id]), root) for doc_id, root in smallest_reachable(sets, links).items())
+    roots, degrees = smallest_reachable(sets, links), Counter(end for link in links for end in link)
+    return sorted((doc_id, len(sets[doc_id]), roots[doc_id], degrees[doc_id]) for doc_id in sets)
 
 
-def test_groups_equal_brute_force_on_crowds_chains_ties_and_odd_texts(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_groups_equal_brute_force_on_crowds_chains_ties_and_odd_texts(spark, monkeypatch, count_links):
     monkeypatch.setattr(jaccard, "CELL_SETS", 16)
     chance = random.Random(1)
     base, passage, drifting = (random_words(chance, count) for count in (140, 70, 100))
@@ -43,13 +48,14 @@ def test_groups_equal_brute_force_on_crowds_chains_ties_and_odd_texts(spark, mon
     texts += [first, first[:12], second, second[:11], ["É"], ["é"]]
     joined = [chance.choice((" ", "\n ")).join(words) for words in texts] + [*ODD_TEXTS, *ODD_TEXTS]
     numbered = dict(zip(chance.sample(range(-500, 500), len(joined)), joined, strict=True))
-    assert values(near_duplicate_groups(corpus(spark, numbered.items()))) == brute_force(numbered)
+    found = near_duplicate_groups(corpus(spark, numbered.items()), count_links=count_links)
+    assert values(found) == [row if count_links else row[:-1] for row in brute_force(numbered)]
 
 
 def test_other_widths_and_thresholds_over_a_vocabulary_in_which_every_token_is_frequent(spark):
     chance = random.Random(2)
     texts = {number: " ".join(random_words(chance, chance.randrange(1, 40), vocabulary=40)) for number in range(200)}
-    found = near_duplicate_groups(corpus(spark, texts.items()), shingle_words=1, threshold=0.6)
+    found = near_duplicate_groups(corpus(spark, texts.items()), shingle_words=1, threshold=0.6, count_links=True)
     assert values(found) == brute_force(texts, width=1, percent=60)
 
 
