@@ -1,7 +1,8 @@
 """Turn raw documents into a tokenised training mix: filter, deduplicate twice, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables.
-Its operator's docstring says what becomes of null, empty and repeated rows.
+All but the last return rows with the columns that they were given, whatever their names. Texts are read whole however
+long they are, a null text counts as empty, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,28 +22,41 @@ def _use_small_batches(spark: SparkSession) -> None:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that rules learned from the folder's labels accept."""
+    """Keep the documents that rules learned from the folder's labelled documents accept.
+
+    Each row is judged by its text alone, so repeated rows and rows without an id or source fare like any other.
+    """
     _use_small_batches(spark)
-    return drop_low_quality(docs, quality_model(spark, docs, sf_dir), DECISION_SCORE)
+    return drop_low_quality(docs, quality_model(spark, sf_dir), DECISION_SCORE)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal apart from white space."""
+    """Keep one row of those that are equal apart from white space: the longest, then the smallest id, null last.
+
+    All texts without words are equal, and a repeated row stays once.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by a Jaccard similarity of 0.8 over five-word shingles."""
+    """Keep the first of each group of documents linked by a Jaccard similarity of 0.8 over five-word shingles.
+
+    Rows without an id or without words stay. Rows that share an id stay or go together, by the greatest text.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source gives its share of the words."""
+    """Leave out or repeat documents so that each source gives its share of the words.
+
+    Null is a source of its own. Rows equal in id, text and source are taken equally often, and a source without
+    any words gives no rows.
+    """
     return mix_documents(docs, MIX)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids``, and whether they decode to its text again."""
+    """Each row's token ``ids``, and whether they decode to its text again. An empty text has no ids."""
     _use_small_batches(spark)
     tokens = multilingual_vocabulary(spark).encode("text", decoded=True)
     return docs.select("doc_id", "source", "text", tokens.alias("tokens")).selectExpr(

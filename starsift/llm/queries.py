@@ -35,9 +35,9 @@ def multilingual_vocabulary(spark: SparkSession, tokenizer_folder: str | None =
     return Vocabulary.from_rank_file(spark, f"{folder}/{RANK_FILE}")
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> RuleEnsemble:
-    """Rules learned from the quality labels, of which a quarter is held out."""
-    return fit_quality_model(docs, _training_labels(spark, folder, "quality", _in_fold(2, of=4)))
+def quality_model(spark: SparkSession, folder: str) -> RuleEnsemble:
+    """Rules learned from the folder's documents and their quality labels, of which a quarter is held out."""
+    return fit_quality_model(read_table(spark, folder), _training_labels(spark, folder, "quality", _in_fold(2, of=4)))
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +117,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, by rules that have not seen the labels of the ``held_out`` quarter."""
-    docs = read_table(spark, folder)
-    return _decisions(score_quality(docs, quality_model(spark, docs, folder)), _in_fold(2, of=4))
+    return _decisions(score_quality(read_table(spark, folder), quality_model(spark, folder)), _in_fold(2, of=4))
 
 
 def _in_fold(fold: int, of: int) -> Column:
