@@ -13,7 +13,7 @@ from starsift.operators.privacy import redact_and_flag, redact_columns
 from starsift.operators.sizes import spread
 from starsift.schemas import KEY, REVIEW_FIELDS, REVIEWS
 from starsift.sources.catalog import NamedTable, open_keyed, open_table
-from starsift.sources.contents import MONTH, Contents, merge_layout, with_derived
+from starsift.sources.contents import MONTH, Contents, by_folder, merge_layout, with_derived
 from starsift.sources.staging import forget_batches, stage, with_null_ids
 from starsift.sources.table import MAIN
 
@@ -30,7 +30,7 @@ def deduplicate_reviews(spark: SparkSession, *, reviews: str) -> Outcome:
     current, stored = table.version(), table.read()
     order = ["date", *(name for name in REVIEW_FIELDS if name != "date")]
     kept = greatest_per_key(stored.where("id IS NOT NULL"), KEY, order, copies=F.count("*"))
-    staged = stage(table, with_null_ids(kept, stored), layout=[MONTH])
+    staged = stage(table, by_folder(with_null_ids(kept, stored), [MONTH]), layout=[MONTH])
     repaired = Contents(stored.schema, staged.contents.paths, [MONTH])
     return report("deduplicate_reviews", table, table.publish(repaired, staged.counts, after=current))
 
@@ -75,13 +75,12 @@ def compact(spark: SparkSession, *, location: str, sort_by: Sequence[str] = (),
     table = table if part == MAIN else table.side_table(part)
     current, rows = table.version(), table.read()
     folders = current.contents.partition_by or merge_layout(rows.schema)
-    rows = with_derived(rows, folders)
     if sort_by:
         # The row's hash comes last so that a very common value is still cut into several ranges.
-        order = [*folders, *sort_by]
+        rows, order = with_derived(rows, folders), [*folders, *sort_by]
         rows = rows.repartitionByRange(*order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
     else:
-        rows = rows.hint("rebalance", *folders)
+        rows = by_folder(rows, folders)
     return report("compact", table, table.publish(*table.write(rows, folders), after=current))
 
 
@@ -89,8 +88,7 @@ def export_by_week(spark: SparkSession, *, reviews: str, output: str) -> Outcome
     """Replace ``output`` with all reviews in folders by market, ISO year and week; null without a valid date."""
     require(reviews=reviews, output=output)
     table = open_table(spark, output)
-    # Rebalancing gives a quiet week one file and splits a busy one over several tasks.
-    rows = with_calendar(open_table(spark, reviews).read(REVIEWS)).hint("rebalance", *WEEK_FOLDERS)
+    rows = by_folder(with_calendar(open_table(spark, reviews).read(REVIEWS)), WEEK_FOLDERS)
     return report("export_by_week", table, table.replace(rows, partition_by=WEEK_FOLDERS))
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ PIECE_ROWS = 50_000
 MAX_BROADCAST_ROWS = 2_000_000
 
 _MAX_PIECES = 100_000
+_SIEVE_WORDS = 2_000_000
 
 
 def lookup(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,24 +33,40 @@ def lookup(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "l
 class KeySieve:
     """Tells, without a shuffle, which rows of a large table can share a key with a batch of ``batch_rows`` rows.
 
-    It broadcasts eight bytes per batch row. Beyond ``MAX_BROADCAST_ROWS`` it lets every row through instead.
-    Either way the rows that pass must still be joined exactly.
+    Up to ``MAX_BROADCAST_ROWS`` it broadcasts the hash of each key, and hardly any other row passes. Beyond that,
+    each key sets three bits in one of two million 64-bit words. About 1% of the other rows then pass with ten million
+    keys, and a third with fifty million. Either way the rows that pass must still be joined exactly.
     """
 
     def __init__(self, batch: DataFrame, batch_rows: int, key: Sequence[str] = KEY):
-        self.is_selective = batch_rows <= MAX_BROADCAST_ROWS
-        self._hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("_batch_hash")))
-        self._matches = F.xxhash64(*key) == F.col("_batch_hash")
+        self.is_sharp = batch_rows <= MAX_BROADCAST_ROWS
+        hashed = F.xxhash64(*key)
+        if self.is_sharp:
+            marks, self._matches = batch.select(hashed.alias("_batch_hash")), hashed == F.col("_batch_hash")
+        else:
+            word, bits = F.pmod(hashed, _SIEVE_WORDS), _three_bits(hashed)
+            marks = batch.withColumn("_word", word).groupBy("_word").agg(F.bit_or(bits).alias("_bits"))
+            self._matches = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        self._marks = F.broadcast(marks)
 
     def candidates(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._hashes, self._matches, "left_semi") if self.is_selective else rows
+        return rows.join(self._marks, self._matches, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._hashes, self._matches, "left_anti") if self.is_selective else rows.where("false")
+        return rows.join(self._marks, self._matches, "left_anti")
 
     def read(self, table: Table, schema: StructType) -> DataFrame:
-        """A table's candidates, from just the folders that hold any."""
-        return table.read_selected(self.candidates, schema) if self.is_selective else table.read_or_empty(schema)
+        """A table's candidates. A sharp sieve reads just the folders that hold any."""
+        if self.is_sharp:
+            return table.read_selected(self.candidates, schema)
+        return self.candidates(table.read_or_empty(schema))
+
+
+def _three_bits(hashed: Column) -> Column:
+    """A word with the bits that the three highest groups of six bits in a hash name."""
+    places = (F.shiftrightunsigned(hashed, shift).cast("int") % 64 for shift in (46, 52, 58))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
@@ -60,8 +77,8 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
 def join_on_key(*tables: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """One row per combination of rows with the same review key, one from each table. Each is shuffled once.
 
-    A key that would give more than ``piece_rows`` combinations is salted: its rows in the table that has most
-    of them are dealt out to several pieces, and its other rows are copied to every piece. Adaptive execution
+    A key that would give more than ``piece_rows`` combinations is salted: its rows in each table are dealt out to
+    shares, and every choice of one share from each table is joined as a piece of its own. Adaptive execution
     could not do this, as it splits only the first join of a chain and sees only the size of the input.
     Repeated rows must come in a repeatable order, as they do from files.
     """
@@ -70,16 +87,20 @@ def join_on_key(*tables: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
         return reduce(lambda joined, rows: joined.join(rows, KEY), tables)
 
     def salted(index: int, rows: DataFrame) -> DataFrame:
-        salts = f"IF(_dealt = {index}, array(_turn % _pieces), sequence(0L, coalesce(_pieces, 1) - 1))"
-        numbered = rows.withColumn("_turn", F.monotonically_increasing_id()).join(hot, KEY, "left")
-        return numbered.selectExpr("* EXCEPT (_turn, _pieces, _dealt)", f"explode({salts}) AS _salt").hint("merge")
+        # A salt has one digit per table. A row draws its own table's digit and is copied for all of the others.
+        shares = [f"coalesce(_shares[{number}], 1)" for number in range(len(tables))]
+        lower, higher = (f"({' * '.join(['1L', *some])})" for some in (shares[:index], shares[index + 1 :]))
+        salt = f"(_copy DIV {lower} * {shares[index]} + pmod(_draw, {shares[index]})) * {lower} + _copy % {lower}"
+        drawn = rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())).join(hot, KEY, "left")
+        copied = drawn.selectExpr("*", f"explode(sequence(0L, {lower} * {higher} - 1)) AS _copy")
+        return copied.selectExpr("* EXCEPT (_draw, _shares, _copy)", f"{salt} AS _salt").hint("merge")
 
     sides = (salted(index, rows) for index, rows in enumerate(tables))
     return reduce(lambda joined, rows: joined.join(rows, [*KEY, "_salt"]), sides).drop("_salt")
 
 
 def _hot_keys(tables: Sequence[DataFrame], piece_rows: int) -> DataFrame | None:
-    """The keys to salt, with their number of ``_pieces`` and the table that is ``_dealt``; ``None`` without any.
+    """The keys to salt, with their number of ``_shares`` in each table; ``None`` without any.
 
     Every key is counted, in one aggregation over the key columns.
     """
@@ -87,11 +108,13 @@ def _hot_keys(tables: Sequence[DataFrame], piece_rows: int) -> DataFrame | None:
     counts = F.array(*(F.count_if(F.col("source") == index) for index in range(len(tables)))).alias("counts")
     counted = reduce(DataFrame.union, tagged).groupBy(*KEY).agg(counts)
     combinations = " * ".join(f"double(counts[{index}])" for index in range(len(tables)))
-    hot = counted.where(f"{combinations} > {piece_rows}").selectExpr(
-        *KEY,
-        f"ceil(least({combinations} / {piece_rows}, array_max(counts), {_MAX_PIECES})) AS _pieces",
-        "array_position(counts, array_max(counts)) - 1 AS _dealt",
-    )
+    # Equal shares copy the fewest rows. Tables with less than a share stay whole, which leaves more to the others.
+    room, share_sizes = f"greatest({piece_rows}, {combinations} / {_MAX_PIECES})", []
+    for whole in range(len(tables)):
+        share_sizes.append(f"pow({room}, 1 / {len(tables) - whole})")
+        room += f" / sort_array(counts)[{whole}]"
+    shares = f"transform(counts, held -> ceil(held / array_max(array({', '.join(share_sizes)})))) AS _shares"
+    hot = counted.where(f"{combinations} > {piece_rows}").selectExpr(*KEY, shares)
     # Once it is written, Spark knows the size of this table and broadcasts it only if it is small.
     hot = materialize(hot, "hot-keys")
     return None if hot.isEmpty() else hot

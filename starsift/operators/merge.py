@@ -58,20 +58,20 @@ class Merge:
     def into(self, table: Table, batch: Staged, step: Step | None = None) -> Version:
         """Merge a staged batch into a table, rewriting only the folders that hold one of its keys.
 
-        The other rows of those folders are not shuffled, and so keep their order, as long as the batch or at
-        least the hashes of its keys can be broadcast.
+        Of the other rows of those folders, only the few that pass the ``KeySieve`` are shuffled.
         """
         if not batch.row_count:
             return table.extend(batch.contents, batch.counts, step)
         sieve = KeySieve(batch.rows, batch.row_count, self.key)
 
         def touched(stored: DataFrame) -> DataFrame:
-            return sieve.candidates(stored) if sieve.is_selective else self._matched(stored, batch.rows)
+            candidates = sieve.candidates(stored)
+            return candidates if sieve.is_sharp else self._matched(candidates, batch.rows)
 
         def merged(stored: DataFrame) -> DataFrame:
             if is_small(batch.rows):
                 return self.apply(stored, batch.rows)
-            changed = self.apply(sieve.candidates(stored), batch.rows)
+            changed = table.gathered(self.apply(sieve.candidates(stored), batch.rows))
             return sieve.others(stored).unionByName(changed, allowMissingColumns=True)
 
         return table.rewrite(touched, merged, batch.contents.schema, counts=batch.counts, step=step)

@@ -79,6 +79,9 @@ class NamedTable(Table):
     ) -> tuple[Contents, dict[str, int]]:
         return super().write(rows.drop(*DERIVED), (), **measures)
 
+    def _layout(self, rows: DataFrame) -> Sequence[str]:
+        return ()
+
     def _stored_rows(self, contents: Contents) -> DataFrame:
         if not contents.paths.get(NAMED):
             return self._data.scan(contents)

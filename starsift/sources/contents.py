@@ -36,6 +36,16 @@ def with_derived(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.expr(DERIVED[name]) for name in partition_by if name in DERIVED})
 
 
+def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows by the folder that they will be written to, lest every task write a file into every folder.
+
+    A quiet folder gets one file, and a busy one is split over several tasks.
+    """
+    if not partition_by:
+        return rows
+    return with_derived(rows, partition_by).hint("rebalance", *partition_by).drop(*DERIVED)
+
+
 @dataclass(frozen=True)
 class Contents:
     """Parquet folders and how to read them. A schema of ``None`` is taken from the files.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.sources.contents import Contents, DataFolder, Transform, merge_layout
+from starsift.sources.contents import Contents, DataFolder, Transform, by_folder, merge_layout
 from starsift.sources.files import Location
 
 MAIN = "main"
@@ -178,9 +178,14 @@ class Table:
         current = self.version()
         stored = self._described(current.contents) if current != Version() else Contents(self._as_stored(schema))
         touched, untouched = self._split(stored, select)
-        written, new_counts = self.write(change(self.scan(touched)), stored.partition_by or None)
+        rows = change(self.scan(touched))
+        written, new_counts = self.write(rows if stored.partition_by else self.gathered(rows), self._layout(rows))
         return self.publish(untouched.plus(written), {**(counts or {}), **new_counts}, step, after=current)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows in no useful order, shuffled by the folder of this table that each belongs in."""
+        return by_folder(rows, self._layout(rows))
+
     def write(
         self, rows: DataFrame, partition_by: Sequence[str] | None = None, **measures: Column
     ) -> tuple[Contents, dict[str, int]]:
@@ -190,7 +195,7 @@ class Table:
         """
         rows = rows.drop("market") if self.market else rows
         if partition_by is None:
-            partition_by = merge_layout(rows.schema) if self.name == MAIN else ()
+            partition_by = self._default_layout(rows)
         return self._data.write(self.name, rows, partition_by, measures or {"rows_written": F.count("*")})
 
     def publish(
@@ -211,6 +216,12 @@ class Table:
         self._folder.create(self._version_file(version.number), version.to_json())
         return version
 
+    def _layout(self, rows: DataFrame) -> Sequence[str]:
+        return self.version().contents.partition_by or self._default_layout(rows)
+
+    def _default_layout(self, rows: DataFrame) -> Sequence[str]:
+        return merge_layout(self._as_stored(rows.schema)) if self.name == MAIN else ()
+
     def _stored_rows(self, contents: Contents) -> DataFrame:
         return self._data.scan(contents)
 

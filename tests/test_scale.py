@@ -1,10 +1,13 @@
 """Properties of the plans that only matter on large or lopsided data."""
 
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.jobs.maintenance import deduplicate_reviews
+from starsift.jobs.upsert import upsert_reviews
 from starsift.operators import joins
 from starsift.operators.joins import KeySieve, join_on_key, lookup
 from starsift.operators.merge import Merge
@@ -13,11 +16,11 @@ from starsift.operators.sizes import spread
 from starsift.plans.catalog import QUERIES, expected_sql
 from starsift.plans.monitoring_sql import REVIEW_EDIT_HISTORY
 from starsift.reports.feed import edit_history
-from starsift.schemas import COMPLAINTS, KEY, NEEDS, REVIEWS
+from starsift.schemas import COMPLAINTS, KEY, MESSAGES, NEEDS, REVIEWS
 from starsift.session import settings
 from starsift.sources.dataset import KEYED_TABLES, Dataset
 from tests.awkward import fixed_tables, write_tables
-from tests.support import assert_same_rows, final_plan, land, optimized_plan, review, run_sql, values
+from tests.support import assert_same_rows, final_plan, frame, land, message, optimized_plan, review, run_sql, values
 
 COPIES = 20_000
 
@@ -91,7 +94,14 @@ def test_a_key_that_is_hot_only_by_multiplying_is_split(spark, as_if_large):
 
 def test_every_key_with_forty_rows_in_each_table_is_split(spark, tmp_path):
     rows = spark.read.parquet(land(tmp_path, [review(str(number)) for number in range(200)] * 40, REVIEWS))
-    assert values(joins._hot_keys([rows] * 4, joins.PIECE_ROWS), "_pieces") == [40] * 200
+    assert values(joins._hot_keys([rows] * 4, joins.PIECE_ROWS), "_shares") == [[3, 3, 3, 3]] * 200
+
+
+@pytest.mark.parametrize("counts", [(100, 100, 100, 100), (1, 3, 5_000, 400), (1, 200_000, 1, 1)])
+def test_pieces_stay_within_their_size_however_a_key_is_spread_over_the_tables(spark, counts):
+    tables = [spark.range(count).selectExpr("'a' AS id", "'gb' AS market") for count in counts]
+    (shares,) = values(joins._hot_keys(tables, joins.PIECE_ROWS), "_shares")
+    assert joins.PIECE_ROWS / 2 < math.prod(counts) / math.prod(shares) <= joins.PIECE_ROWS
 
 
 def test_each_table_of_the_wide_join_is_shuffled_once(spark, sample, as_if_large, nothing_is_small):
@@ -114,13 +124,34 @@ def test_a_hot_stored_key_is_split_in_a_merge(spark, as_if_large):
     assert "skew=true" in final_plan(merged)
 
 
-def test_the_sieve_needs_no_shuffle_and_broadcasts_nothing_for_a_large_batch(spark, as_if_large):
+def test_the_sieve_of_a_small_batch_is_exact_and_needs_no_shuffle(spark, as_if_large):
     stored, batch = keyed_rows(spark, "text", hot=False), keyed_rows(spark, "text", hot=False).where("id < '1'")
     sieve = KeySieve(batch, batch.count())
     assert "Exchange hashpartitioning" not in final_plan(sieve.others(stored))
     assert (sieve.candidates(stored).count(), sieve.others(stored).count()) == (batch.count(), 30_000 - batch.count())
-    too_many = KeySieve(batch, joins.MAX_BROADCAST_ROWS + 1)
-    assert too_many.candidates(stored) is stored and too_many.others(stored).isEmpty()
+
+
+def test_the_sieve_of_a_large_batch_is_bounded_and_still_holds_most_rows_back(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 400)
+    stored, batch = keyed_rows(spark, "text", hot=False), keyed_rows(spark, "text", hot=False).where("id < '1'")
+    sieve = KeySieve(batch, joins.MAX_BROADCAST_ROWS + 1)
+    passed, held_back = sieve.candidates(stored), sieve.others(stored)
+    assert sieve._marks.count() <= 400 < batch.count() / 4
+    assert batch.subtract(passed).isEmpty() and passed.count() < batch.count() + 0.03 * 30_000
+    assert_same_rows(passed.union(held_back), stored)
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(held_back))) == {"_word"}
+
+
+def test_merging_and_deduplicating_leave_few_files_however_many_tasks_run(spark, tmp_path, nothing_is_small):
+    rows = [review(str(number), date=f"2024-{number % 3 + 1:02d}-01T00:00:00") for number in range(400)]
+    for part in range(8):
+        location = land(tmp_path, rows[part::8], REVIEWS)
+    feed = frame(spark, [message(number, 0, None) | row for number, row in enumerate(rows[::2])], MESSAGES)
+    scattered = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, scattered):
+        divided, merged = (upsert_reviews(spark, reviews=location, messages=feed) for _ in range(2))
+        repaired = deduplicate_reviews(spark, reviews=location)
+    assert [len(outcome.rows().inputFiles()) for outcome in (divided, merged, repaired)] == [3, 6, 3]
 
 
 @pytest.mark.parametrize("name", ["ingest_reviews", "refresh_obt_incremental", "stream_obt"])
