@@ -1,7 +1,7 @@
 """Bring equal word windows of different documents together.
 
 A corpus has about as many windows as words. They cross the shuffle as packed arrays, one row per piece of input
-and bucket, which spares Spark a row for each of them.
+and bucket, which spares Spark a row for each of them. Hashes travel as they are, and ids and positions as gaps.
 """
 
 from collections.abc import Iterator
@@ -10,7 +10,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from starsift.llm import batches
+from starsift.llm import batches, gaps
 
 BUCKET_POSTINGS = 1_000_000
 
@@ -86,15 +86,19 @@ def packed_schema(*names: str) -> str:
 
 
 def pack(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket that any hash falls into, with the raw bytes of the columns' elements that belong there."""
+    """One row per bucket that any hash falls into, with the elements of the 64-bit columns that belong there."""
     bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     starts = batches.run_starts(bucket[order])
     offsets = np.append(starts, len(order))
-    packed = {name: batches.binaries(values[order], offsets) for name, values in columns.items()}
+    packed = {
+        name: (batches.binaries if name == "hash" else gaps.encode)(values[order], offsets)
+        for name, values in columns.items()
+    }
     return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **packed})
 
 
-def unpack(bucket: pa.Table, name: str, dtype: type = np.int64) -> np.ndarray:
+def unpack(bucket: pa.Table, name: str) -> np.ndarray:
     """All elements of one packed column."""
-    return np.concatenate([batches.bytes_of(chunk)[0] for chunk in bucket[name].chunks]).view(dtype)
+    packed = bucket[name].combine_chunks()
+    return batches.bytes_of(packed)[0].view(np.int64) if name == "hash" else gaps.decode(packed)

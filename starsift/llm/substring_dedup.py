@@ -64,7 +64,7 @@ def _suspected_passages(texts: DataFrame, width: int, buckets: int) -> DataFrame
     def find_sources(bucket: pa.Table) -> pa.Table:
         hashes, doc_ids = postings.unpack(bucket, "hash"), postings.unpack(bucket, "doc_id")
         order = np.argsort(doc_ids, kind="stable")
-        doc_ids, places = doc_ids[order], postings.unpack(bucket, "place", np.uint32)[order]
+        doc_ids, places = doc_ids[order], postings.unpack(bucket, "place")[order]
         first = batches.first_equal(hashes[order])
         batches.release_memory()
         later = np.flatnonzero(doc_ids[first] < doc_ids)
@@ -74,7 +74,7 @@ def _suspected_passages(texts: DataFrame, width: int, buckets: int) -> DataFrame
 
     def chain(bucket: pa.Table) -> pa.Table:
         doc_ids, sources = postings.unpack(bucket, "doc_id"), postings.unpack(bucket, "source")
-        places, starts = (postings.unpack(bucket, name, np.uint32).astype(np.int64) for name in ("place", "start"))
+        places, starts = postings.unpack(bucket, "place"), postings.unpack(bucket, "start")
         order = np.lexsort((places, sources, doc_ids))
         doc_ids, sources, places, starts = doc_ids[order], sources[order], places[order], starts[order]
         steps = np.arange(len(order))
@@ -106,7 +106,7 @@ def _scatter(docs: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterat
         heads = batches.run_starts(first - np.arange(len(first)))
         breaks = np.zeros(len(first) + 1, np.int64)
         breaks[first[heads]] = breaks[first[heads - 1] + 1] = 1
-        yield windows.postings(buckets, apart=True, place=(2 * windows.position + breaks[:-1]).astype(np.uint32))
+        yield windows.postings(buckets, apart=True, place=2 * windows.position + breaks[:-1])
 
 
 def _cut_passages(texts: DataFrame, spans: DataFrame) -> DataFrame:
