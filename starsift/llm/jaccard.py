@@ -60,8 +60,9 @@ def near_duplicate_groups(
     equal_sets = described.where("size > 0").groupBy("digest", "size")
     distinct = stored(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "distinct-sets")
 
-    buckets = group_count(docs.sparkSession, described.agg(F.sum("size")).first()[0], postings.BUCKET_POSTINGS)
-    shared = _shared_shingles(texts, shingle_words, buckets).join(distinct.select("doc_id", "size"), "doc_id")
+    representatives = without_ids(texts, described.join(distinct, "doc_id", "left_anti"))
+    buckets = group_count(docs.sparkSession, distinct.agg(F.sum("size")).first()[0], postings.BUCKET_POSTINGS)
+    shared = _shared_shingles(representatives, shingle_words, buckets).join(distinct.select("doc_id", "size"), "doc_id")
     ranked = _by_frequency(stored(shared.where(_may_link(similarity)), "shared-shingles"), similarity)
     sets, index = ranked.drop("counts"), _index(ranked, similarity)
     members = _clans(sets, index, similarity)
