@@ -34,11 +34,13 @@ _SLOT_STEP = 2
 _GOES_ON = np.uint64(0x80)
 _DIVIDER = 0xFF
 _FOLDS = 4
+_MOST_SAVED_BY_A_SLOT = 4
 _SAVINGS_TRIED = (1, 2, 3, 4)
 _LETTERS = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-# A run that always compresses, so that no window is stored raw, and a tail in which no match is looked for anyway.
-_LEAD, _TAIL = np.full(24, 0xFE, np.uint8), np.arange(1, 9, dtype=np.uint8)
+# A run that always compresses, so that no window is stored raw, and a tail for the last 16 bytes, in which
+# the compressor looks for no match.
+_LEAD, _TAIL = np.full(24, 0xFE, np.uint8), np.arange(0xE0, 0xF0, dtype=np.uint8)
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
         def score(texts: pa.Array) -> pa.Array:
             savings, rows = _savings(*_slots(texts), *compressors)
-            windows, hits = (np.bincount(of, minlength=len(texts)) for of in (rows, rows[savings >= model.min_saving]))
+            windows, hits = np.bincount(rows, minlength=len(texts)), _hits(savings, rows, len(texts), model.min_saving)
             scores = probability(_evidence(hits, windows) @ model.weights)
             return pa.StructArray.from_arrays([windows, hits, scores], ["windows", "hits", "score"])
 
@@ -105,7 +107,7 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
         unseen = np.arange(len(labels)) % _FOLDS == fold
         savings, of = _savings(slots[unseen[rows]], counts * unseen, *map(_compressor, dictionaries(~unseen)))
         windows += np.bincount(of, minlength=len(labels))
-        hits += [np.bincount(of[savings >= least], minlength=len(labels)) for least in _SAVINGS_TRIED]
+        hits += [_hits(savings, of, len(labels), least) for least in _SAVINGS_TRIED]
 
     def calibrated(least: int, found: np.ndarray) -> tuple[float, int, tuple[float, ...]]:
         evidence = _evidence(found, windows)
@@ -117,6 +119,12 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     return ToxicityModel(*dictionaries(np.ones(len(labels), bool)), min_saving, weights)
 
 
+def _hits(savings: np.ndarray, rows: np.ndarray, texts: int, min_saving: int) -> np.ndarray:
+    """The hits of each text. A window that saves more than one slot can counts twice, as it is no stray hit."""
+    counted = (savings >= min_saving) * (1 + (savings > _MOST_SAVED_BY_A_SLOT))
+    return np.bincount(rows, counted, texts).astype(np.int64)
+
+
 def _evidence(hits: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """A constant, whether there is more than a stray hit, and the number and share of the hits."""
     return np.column_stack([np.ones(len(hits)), hits > 1, np.log1p(hits), np.sqrt(hits / (windows + 1))])

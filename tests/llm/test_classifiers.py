@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.llm.fitting import labelled_texts
 from starsift.llm.quality import drop_low_quality, fit_quality_model, score_quality, text_statistics
 from starsift.llm.rules import fit_rule_ensemble
-from starsift.llm.toxicity import fit_toxicity_model, score_toxicity
+from starsift.llm.toxicity import WINDOW_SLOTS, fit_toxicity_model, score_toxicity
 from tests.llm.support import CLASHING, ODD_TEXTS, corpus, labels_of
 from tests.support import values
 
@@ -48,6 +48,15 @@ def test_toxicity_is_learned_and_found_at_the_very_end_of_a_long_text(spark):
     assert [score >= 0.7 for _, score in scored] == [*toxic[180:], 0, 1, *[0] * len(ODD_TEXTS)]
 
 
+def test_an_insult_is_a_hit_at_every_place_of_a_window_and_a_burst_of_them_is_toxic(spark):
+    rows, toxic = examples(insulting)
+    model = fit_toxicity_model(corpus(spark, rows), labels_of(spark, enumerate(toxic)))
+    shifted = ["ba " * before + "zork" + " ke" * 20 for before in range(2 * WINDOW_SLOTS)]
+    assert values(score_toxicity(corpus(spark, enumerate(shifted)), model), "hits") == [1] * len(shifted)
+    (burst,) = score_toxicity(corpus(spark, [(1, "zork grumz zork" + " ke" * 100)]), model).collect()
+    assert burst.hits == 2 and burst.score >= 0.7
+
+
 def test_quality_is_learned_as_a_few_rules_and_rejected_documents_go(spark):
     rows, spoiled = examples(junk)
     model = fit_quality_model(corpus(spark, rows), labels_of(spark, [(n, 1 - spoiled[n]) for n in range(180)]))
