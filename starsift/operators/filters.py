@@ -53,5 +53,8 @@ def with_calendar(reviews: DataFrame) -> DataFrame:
 
 
 def pending(rows: DataFrame, done: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """The rows whose key has no row in ``done``. A null id matches nothing, so it is always pending."""
-    return lookup(rows, done.select(*key).distinct(), key, "left_anti").select(*rows.columns)
+    """The rows whose key has no row in ``done``. A null id matches nothing, so it is always pending.
+
+    ``done`` holds nearly every key there is, so it is never broadcast, however small its files look to Spark.
+    """
+    return lookup(rows, done.select(*key).distinct().hint("merge"), key, "left_anti").select(*rows.columns)

@@ -14,6 +14,9 @@ from starsift.sources.files import is_small
 from starsift.sources.staging import Staged
 from starsift.sources.table import Step, Table, Version
 
+# Broadcasts are gathered in one process and add up over the tables of a job, so a batch with more keys is shuffled.
+_FEW_KEYS = 10_000
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -58,20 +61,28 @@ class Merge:
     def into(self, table: Table, batch: Staged, step: Step | None = None) -> Version:
         """Merge a staged batch into a table, rewriting only the folders that hold one of its keys.
 
-        Of the other rows of those folders, only the few that pass the ``KeySieve`` are shuffled.
+        Of the other rows of those folders, only the few that pass the ``KeySieve`` are shuffled. A batch with at
+        least half as many rows as the table, as when all reviews are scored again, is not worth a sieve.
         """
         if not batch.row_count:
             return table.extend(batch.contents, batch.counts, step)
+        is_few = batch.row_count <= _FEW_KEYS
+        is_bulk = not is_few and 2 * batch.row_count >= table.read_or_empty(batch.contents.schema).count()
+        rows = batch.rows if is_few else batch.rows.hint("merge")
         sieve = KeySieve(batch.rows, batch.row_count, self.key)
 
         def touched(stored: DataFrame) -> DataFrame:
+            if is_bulk:
+                return self._matched(stored, rows)
             candidates = sieve.candidates(stored)
-            return candidates if sieve.is_sharp else self._matched(candidates, batch.rows)
+            return candidates if sieve.is_sharp else self._matched(candidates, rows)
 
         def merged(stored: DataFrame) -> DataFrame:
-            if is_small(batch.rows):
-                return self.apply(stored, batch.rows)
-            changed = table.gathered(self.apply(sieve.candidates(stored), batch.rows))
+            if is_few and is_small(rows):
+                return self.apply(stored, rows)
+            if is_bulk:
+                return table.gathered(self.apply(stored, rows))
+            changed = table.gathered(self.apply(sieve.candidates(stored), rows))
             return sieve.others(stored).unionByName(changed, allowMissingColumns=True)
 
         return table.rewrite(touched, merged, batch.contents.schema, counts=batch.counts, step=step)

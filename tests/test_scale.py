@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.jobs.maintenance import deduplicate_reviews
 from starsift.jobs.upsert import upsert_reviews
 from starsift.operators import joins
+from starsift.operators.filters import pending
 from starsift.operators.joins import KeySieve, join_on_key, lookup
 from starsift.operators.merge import Merge
 from starsift.operators.sequences import Sequences
@@ -19,6 +20,8 @@ from starsift.reports.feed import edit_history
 from starsift.schemas import COMPLAINTS, KEY, MESSAGES, NEEDS, REVIEWS
 from starsift.session import settings
 from starsift.sources.dataset import KEYED_TABLES, Dataset
+from starsift.sources.staging import stage
+from starsift.sources.table import Table
 from tests.awkward import fixed_tables, write_tables
 from tests.support import assert_same_rows, final_plan, frame, land, message, optimized_plan, review, run_sql, values
 
@@ -38,6 +41,19 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The rows of each write to a table, in order."""
+    seen, write = [], Table.write
+
+    def note_and_write(table, rows, *arguments, **options):
+        seen.append(rows)
+        return write(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "write", note_and_write)
+    return seen
+
+
 @pytest.fixture(scope="module")
 def copies(tmp_path_factory):
     """One review with 20,000 rows in each of the four keyed tables: far too many combinations to list."""
@@ -142,6 +158,27 @@ def test_the_sieve_of_a_large_batch_is_bounded_and_still_holds_most_rows_back(sp
     assert set(re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(held_back))) == {"_word"}
 
 
+def scored(spark, ids, score, market="gb"):
+    numbers = spark.range(ids.start, ids.stop)
+    return numbers.selectExpr(f"'{market}' AS market", "string(id) AS id", f"{score}D AS score")
+
+
+@pytest.mark.parametrize(("stored", "sieves"), [(12_000, 0), (40_000, 1)])
+def test_a_merge_of_many_keys_broadcasts_at_most_one_sieve(spark, tmp_path, written, stored, sieves):
+    table = Table(spark, tmp_path)
+    table.replace(scored(spark, range(stored), 0).union(scored(spark, range(5), 0, "de")))
+    elsewhere = {file for file in table.read().inputFiles() if "=de/" in file}
+    Merge().into(table, stage(table, scored(spark, range(stored - 11_000, stored + 1_000), 1)))
+    assert len(re.findall(r"- BroadcastExchange", final_plan(written[-1]))) == sieves
+    assert values(table.read().groupBy("score").count()) == [(0, stored - 11_000 + 5), (1, 12_000)]
+    assert elsewhere and elsewhere < set(table.read().inputFiles())
+
+
+def test_the_keys_that_are_done_are_not_broadcast(spark):
+    left = pending(scored(spark, range(1_000), 0), scored(spark, range(999), 0))
+    assert "Broadcast" not in final_plan(left) and values(left, "id") == ["999"]
+
+
 def test_merging_and_deduplicating_leave_few_files_however_many_tasks_run(spark, tmp_path, nothing_is_small):
     rows = [review(str(number), date=f"2024-{number % 3 + 1:02d}-01T00:00:00") for number in range(400)]
     for part in range(8):
