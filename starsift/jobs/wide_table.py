@@ -15,7 +15,7 @@ from starsift.operators.merge import Merge
 from starsift.operators.wide import Country, check_countries, in_countries, is_per_country, wide_columns, with_market
 from starsift.schemas import COMPLAINT_SCORES, NEED_SCORES, REVIEWS, SENTIMENT, WIDE_REVIEW_COLUMNS
 from starsift.sources.catalog import open_table
-from starsift.sources.contents import MONTH, by_folder
+from starsift.sources.contents import MONTH
 from starsift.sources.files import is_small
 from starsift.sources.staging import forget_batches, stage
 from starsift.sources.table import Step
@@ -76,7 +76,7 @@ def build_wide_table(
     table = open_table(spark, output)
     sources = tables.read(spark, countries)
     folders = ["country"] if is_small(*sources) else ["country", MONTH]
-    rows = by_folder(wide_columns(join_on_key(*sources), countries), folders)
+    rows = table.gathered(wide_columns(join_on_key(*sources), countries), folders)
     built = table.replace(rows, partition_by=folders, step=step)
     forget_batches(table)
     return report("build_wide_table", table, built)

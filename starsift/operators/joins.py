@@ -91,22 +91,24 @@ def join_on_key(*tables: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
         shares = [f"coalesce(_shares[{number}], 1)" for number in range(len(tables))]
         lower, higher = (f"({' * '.join(['1L', *some])})" for some in (shares[:index], shares[index + 1 :]))
         salt = f"(_copy DIV {lower} * {shares[index]} + pmod(_draw, {shares[index]})) * {lower} + _copy % {lower}"
-        drawn = rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())).join(hot, KEY, "left")
-        copied = drawn.selectExpr("*", f"explode(sequence(0L, {lower} * {higher} - 1)) AS _copy")
-        return copied.selectExpr("* EXCEPT (_draw, _shares, _copy)", f"{salt} AS _salt").hint("merge")
+        drawn = rows.withColumns({"_draw": F.xxhash64(F.monotonically_increasing_id()), "_key_hash": F.xxhash64(*KEY)})
+        marked = drawn.join(hot, "_key_hash", "left")
+        copied = marked.selectExpr("*", f"explode(sequence(0L, {lower} * {higher} - 1)) AS _copy")
+        return copied.selectExpr("* EXCEPT (_draw, _key_hash, _shares, _copy)", f"{salt} AS _salt").hint("merge")
 
     sides = (salted(index, rows) for index, rows in enumerate(tables))
     return reduce(lambda joined, rows: joined.join(rows, [*KEY, "_salt"]), sides).drop("_salt")
 
 
 def _hot_keys(tables: Sequence[DataFrame], piece_rows: int) -> DataFrame | None:
-    """The keys to salt, with their number of ``_shares`` in each table; ``None`` without any.
+    """The ``_key_hash`` of each key to salt, with its number of ``_shares`` in each table; ``None`` without any.
 
-    Every key is counted, in one aggregation over the key columns.
+    Every key is counted by its hash, which is less to shuffle. Keys that share one are at worst salted needlessly.
     """
-    tagged = (keyed(rows).select(*KEY, F.lit(index).alias("source")) for index, rows in enumerate(tables))
+    hashed = F.xxhash64(*KEY).alias("_key_hash")
+    tagged = (keyed(rows).select(hashed, F.lit(index).alias("source")) for index, rows in enumerate(tables))
     counts = F.array(*(F.count_if(F.col("source") == index) for index in range(len(tables)))).alias("counts")
-    counted = reduce(DataFrame.union, tagged).groupBy(*KEY).agg(counts)
+    counted = reduce(DataFrame.union, tagged).groupBy("_key_hash").agg(counts)
     combinations = " * ".join(f"double(counts[{index}])" for index in range(len(tables)))
     # Equal shares copy the fewest rows. Tables with less than a share stay whole, which leaves more to the others.
     room, share_sizes = f"greatest({piece_rows}, {combinations} / {_MAX_PIECES})", []
@@ -114,7 +116,7 @@ def _hot_keys(tables: Sequence[DataFrame], piece_rows: int) -> DataFrame | None:
         share_sizes.append(f"pow({room}, 1 / {len(tables) - whole})")
         room += f" / sort_array(counts)[{whole}]"
     shares = f"transform(counts, held -> ceil(held / array_max(array({', '.join(share_sizes)})))) AS _shares"
-    hot = counted.where(f"{combinations} > {piece_rows}").selectExpr(*KEY, shares)
+    hot = counted.where(f"{combinations} > {piece_rows}").selectExpr("_key_hash", shares)
     # Once it is written, Spark knows the size of this table and broadcasts it only if it is small.
     hot = materialize(hot, "hot-keys")
     return None if hot.isEmpty() else hot

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import quoted
-from starsift.sources.contents import DATA, DERIVED, Contents, Transform
+from starsift.sources.contents import DATA, DERIVED, Contents, DataFolder, Transform
 from starsift.sources.files import Location
 from starsift.sources.table import MAIN, Table, Version
 
@@ -59,6 +59,8 @@ class NamedTable(Table):
             raise FileNotFoundError(f"there is no database named {database}")
         self._identifier = f"{quoted(database)}.{quoted(short)}"
         super().__init__(spark, f"{spark.catalog.getDatabase(database).locationUri}/{short}.starsift", market=market)
+        # Every change leaves another whole copy on disk, which is worth a denser codec than Spark's default.
+        self._data = DataFolder(spark, self.location, codec="zstd")
 
     def version(self) -> Version:
         if not self.spark.catalog.tableExists(self._identifier):
@@ -74,6 +76,10 @@ class NamedTable(Table):
     def stored_columns(self) -> list[str]:
         return self.spark.table(self._identifier).columns
 
+    def gathered(self, rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
+        """All rows go to one folder, whatever the layout, so none has to move."""
+        return rows
+
     def write(
         self, rows: DataFrame, partition_by: Sequence[str] | None = None, **measures: Column
     ) -> tuple[Contents, dict[str, int]]:

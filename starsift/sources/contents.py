@@ -73,10 +73,13 @@ class Contents:
 
 
 class DataFolder:
-    """The folder below a table's location to which each write adds a subfolder."""
+    """The folder below a table's location to which each write adds a subfolder.
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
+    Files are compressed with ``codec`` unless the session has chosen one.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, codec: str | None = None):
+        self._spark, self._codec = spark, codec
         self.uri = f"{location}/{DATA}"
 
     def root_uri(self, root: str) -> str:
@@ -89,8 +92,10 @@ class DataFolder:
         folder = f"_write={name}-{uuid.uuid4().hex}"
         observation = Observation()
         observed = rows.observe(observation, *(measure.alias(alias) for alias, measure in measures.items()))
+        codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", self._codec)
         with tuned(rows.sparkSession):
-            with_derived(observed, partition_by).write.partitionBy(*partition_by).parquet(f"{self.uri}/{folder}")
+            writer = with_derived(observed, partition_by).write.partitionBy(*partition_by)
+            writer.parquet(f"{self.uri}/{folder}", compression=codec)
         counts = {alias: value or 0 for alias, value in observation.get.items()}
         schema = StructType([column for column in rows.schema.toNullable() if column.name not in DERIVED])
         return Contents(schema, {DATA: [folder]}, list(partition_by)), counts

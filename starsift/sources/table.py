@@ -182,9 +182,9 @@ class Table:
         written, new_counts = self.write(rows if stored.partition_by else self.gathered(rows), self._layout(rows))
         return self.publish(untouched.plus(written), {**(counts or {}), **new_counts}, step, after=current)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows in no useful order, shuffled by the folder of this table that each belongs in."""
-        return by_folder(rows, self._layout(rows))
+    def gathered(self, rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
+        """Rows in no useful order, shuffled by the folder that each belongs in, by this layout or else the table's."""
+        return by_folder(rows, self._layout(rows) if partition_by is None else partition_by)
 
     def write(
         self, rows: DataFrame, partition_by: Sequence[str] | None = None, **measures: Column

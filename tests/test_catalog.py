@@ -9,6 +9,7 @@ from starsift.jobs.maintenance import redact_named_table, redact_reviews
 from starsift.jobs.upsert import upsert_reviews
 from starsift.schemas import MESSAGES, REVIEWS
 from starsift.scoring.overlap import word_overlap
+from starsift.session import settings
 from starsift.sources.catalog import create_database, open_table
 from starsift.sources.table import Step
 from tests.support import failing, frame, land, message, review, values
@@ -31,6 +32,13 @@ def test_publishing_replaces_rows_and_schema_and_a_failed_write_changes_nothing(
     assert spark.table(name).schema == REVIEWS and values(spark.sql(f"FROM {name}"), "id") == ["c"]
 
 
+@pytest.mark.parametrize(("chosen", "codec"), [({}, "zstd"), ({"spark.sql.parquet.compression.codec": "gzip"}, "gz")])
+def test_files_are_compressed_densely_unless_the_session_chooses_a_codec(spark, name, chosen, codec):
+    with settings(spark, chosen):
+        open_table(spark, f"table:{name}").replace(spark.range(3))
+    assert {file.split(".")[-2] for file in spark.table(name).inputFiles()} == {codec}
+
+
 def test_an_append_is_made_once_per_step(spark, name):
     for id in "abb":
         open_table(spark, f"table:{name}").append(frame(spark, [review(id)], REVIEWS), step=Step("stream", id))

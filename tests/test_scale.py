@@ -2,23 +2,27 @@
 
 import math
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.jobs.maintenance import deduplicate_reviews
 from starsift.jobs.upsert import upsert_reviews
+from starsift.jobs.wide_table import ReviewTables, build_wide_table
 from starsift.operators import joins
 from starsift.operators.filters import pending
 from starsift.operators.joins import KeySieve, join_on_key, lookup
 from starsift.operators.merge import Merge
 from starsift.operators.sequences import Sequences
 from starsift.operators.sizes import spread
+from starsift.operators.wide import countries_of
 from starsift.plans.catalog import QUERIES, expected_sql
 from starsift.plans.monitoring_sql import REVIEW_EDIT_HISTORY
 from starsift.reports.feed import edit_history
 from starsift.schemas import COMPLAINTS, KEY, MESSAGES, NEEDS, REVIEWS
 from starsift.session import settings
+from starsift.sources.catalog import create_database
 from starsift.sources.dataset import KEYED_TABLES, Dataset
 from starsift.sources.staging import stage
 from starsift.sources.table import Table
@@ -124,6 +128,24 @@ def test_each_table_of_the_wide_join_is_shuffled_once(spark, sample, as_if_large
     assert final_plan(QUERIES["obt_project"](spark, sample)).count("Exchange hashpartitioning") == 4
 
 
+def test_a_named_wide_table_is_written_without_shuffling_its_rows_again(spark, awkward, tmp_path, as_if_large, written):
+    data, database = Dataset(spark, awkward), f"test_{uuid.uuid4().hex}"
+    create_database(spark, database, str(tmp_path))
+    tables, countries = ReviewTables(*map(data.location, KEYED_TABLES)), countries_of(data.read("markets"))
+    build_wide_table(spark, tables=tables, countries=countries, output=f"table:{database}.wide")
+    assert final_plan(written[-1]).count("Exchange hashpartitioning") == 4
+    assert_same_rows(spark.table(f"{database}.wide"), run_sql(awkward, expected_sql("build_obt")))
+
+
+def test_keys_that_share_a_hash_are_still_joined_apart(spark, monkeypatch):
+    xxhash64 = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.pmod(xxhash64(*columns), 3))
+    left, right = scored(spark, range(30), 0), scored(spark, range(20, 50), 1).withColumnRenamed("score", "other")
+    joined = join_on_key(left, right, piece_rows=4)
+    assert joined.columns == ["id", "market", "score", "other"]
+    assert values(joined) == [(str(id), "gb", 0, 1) for id in range(20, 30)]
+
+
 def test_salting_changes_no_row(spark, awkward, nothing_is_small):
     salted = join_on_key(*Dataset(spark, awkward).tables(*KEYED_TABLES), piece_rows=3)
     assert "_salt" in optimized_plan(salted)
