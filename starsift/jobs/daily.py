@@ -99,7 +99,7 @@ def load_and_score(
         return materialize(texts_to_score(stored if iso_week is None else in_iso_week(stored, iso_week)), "texts")
 
     def classify(table: Table, columns: Sequence[str], step: Step | None) -> Outcome:
-        return classify_texts(texts(), table, topics_of(columns), topic_scorer, step)
+        return classify_texts(texts(), table, topics_of(columns), topic_scorer, step, all_reviews=iso_week is None)
 
     load = partial(ingest_reviews, **shared, pages=pages, products=products, today=today, **ingest_options)
     score = partial(enrich_sentiment, **shared, sentiment=tables.sentiment, scorer=sentiment_scorer)

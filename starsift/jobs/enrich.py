@@ -78,11 +78,20 @@ def enrich_topics(
 
 
 def classify_texts(
-    texts: DataFrame, table: Table, topics: Sequence[str], scorer: TopicScorer, step: Step | None = None
+    texts: DataFrame,
+    table: Table,
+    topics: Sequence[str],
+    scorer: TopicScorer,
+    step: Step | None = None,
+    *,
+    all_reviews: bool = False,
 ) -> Outcome:
-    """Score the result of :func:`texts_to_score` against ``topics``, then stage and merge it."""
+    """Score the result of :func:`texts_to_score` against ``topics``, then stage and merge it.
+
+    If the texts are those of ``all_reviews``, the merge need not find out how much of the table they cover.
+    """
     staged = _stage_scores(table, scorer(texts, topics), _score_columns(topics))
-    return report("enrich_topics", table, Merge().into(table, staged, step))
+    return report("enrich_topics", table, Merge().into(table, staged, step, is_bulk=all_reviews))
 
 
 def rescore_edited(

@@ -33,15 +33,16 @@ class Merge:
     null_safe: bool = False
     complete: Transform | None = None
 
-    def apply(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def apply(self, stored: DataFrame, batch: DataFrame, *, most_match: bool = False) -> DataFrame:
         """The merged rows.
 
         A left join and an anti join do the work of one full outer join, because Spark can broadcast a small
         batch to the first and split a hot stored key in it, and can do neither with a full outer join.
+        ``most_match`` says that most stored rows have a key of the batch. It changes the plan, not the result.
         """
         added = [column for column in batch.schema if column.name not in stored.columns]
         stored = stored.withColumns({column.name: F.lit(None).cast(column.dataType) for column in added})
-        overwrite = "batch._matched"
+        overwrite = "batch._matched" if self.null_safe else f"batch.{quoted(self.key[0])} IS NOT NULL"
         if self.newer_by:
             new, old = (", ".join(f"{side}.{quoted(name)}" for name in self.newer_by) for side in ("batch", "stored"))
             overwrite += f" AND struct({new}) >= struct({old})"
@@ -54,20 +55,20 @@ class Merge:
 
         marked = batch.selectExpr("*", "true AS _matched").alias("batch")
         kept = stored.alias("stored").join(marked, self._same_key(), "left").selectExpr(*map(merged, stored.columns))
-        matched_keys = self._matched(stored.select(*self.key), batch).distinct().alias("stored")
-        unmatched = batch.alias("batch").join(matched_keys, self._same_key(), "left_anti")
+        unmatched = self._unmatched(stored.select(*self.key), batch, most_match)
         return kept.unionByName(self.complete(unmatched) if self.complete else unmatched, allowMissingColumns=True)
 
-    def into(self, table: Table, batch: Staged, step: Step | None = None) -> Version:
+    def into(self, table: Table, batch: Staged, step: Step | None = None, *, is_bulk: bool = False) -> Version:
         """Merge a staged batch into a table, rewriting only the folders that hold one of its keys.
 
         Of the other rows of those folders, only the few that pass the ``KeySieve`` are shuffled. A batch with at
-        least half as many rows as the table, as when all reviews are scored again, is not worth a sieve.
+        least half as many rows as the table, as when all reviews are scored again, is not worth a sieve. A caller
+        that knows this says so with ``is_bulk``, which saves counting the table.
         """
         if not batch.row_count:
             return table.extend(batch.contents, batch.counts, step)
-        is_few = batch.row_count <= _FEW_KEYS
-        is_bulk = not is_few and 2 * batch.row_count >= table.read_or_empty(batch.contents.schema).count()
+        is_few = not is_bulk and batch.row_count <= _FEW_KEYS
+        is_bulk = is_bulk or (not is_few and 2 * batch.row_count >= table.row_count(batch.contents.schema))
         rows = batch.rows if is_few else batch.rows.hint("merge")
         sieve = KeySieve(batch.rows, batch.row_count, self.key)
 
@@ -81,8 +82,8 @@ class Merge:
             if is_few and is_small(rows):
                 return self.apply(stored, rows)
             if is_bulk:
-                return table.gathered(self.apply(stored, rows))
-            changed = table.gathered(self.apply(sieve.candidates(stored), rows))
+                return table.gathered(self.apply(stored, rows, most_match=True))
+            changed = table.gathered(self.apply(sieve.candidates(stored), rows, most_match=True))
             return sieve.others(stored).unionByName(changed, allowMissingColumns=True)
 
         return table.rewrite(touched, merged, batch.contents.schema, counts=batch.counts, step=step)
@@ -90,6 +91,17 @@ class Merge:
     def _matched(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         return stored.alias("stored").join(batch.select(*self.key).alias("batch"), self._same_key(), "left_semi")
 
+    def _unmatched(self, stored_keys: DataFrame, batch: DataFrame, most_match: bool) -> DataFrame:
+        def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+            return rows.alias("batch").join(keys.distinct().alias("stored"), self._same_key(), "left_anti")
+
+        if not most_match:
+            return without(batch, self._matched(stored_keys, batch))
+        # The left join shuffles only the rows that can match. Taking the same ones here reuses that shuffle.
+        whole_key = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.key)
+        can_match = F.lit(self.null_safe) | F.expr(whole_key)
+        return without(batch.where(can_match), stored_keys).unionByName(batch.where(~can_match))
+
     def _same_key(self) -> Column:
         equals = "<=>" if self.null_safe else "="
         return F.expr(" AND ".join(f"stored.{quoted(name)} {equals} batch.{quoted(name)}" for name in self.key))

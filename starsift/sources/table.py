@@ -115,6 +115,10 @@ class Table:
         """Like :meth:`read`, but a table that does not exist yet has no rows."""
         return self.scan(self.version().contents, schema)
 
+    def row_count(self, schema: StructType) -> int:
+        """How many rows :meth:`read_or_empty` gives."""
+        return self.read_or_empty(schema).count()
+
     def read_selected(self, select: Transform, schema: StructType) -> DataFrame:
         """The rows kept by ``select``. It first runs on the few columns that it needs, to skip folders without any."""
         holding, _ = self._split(replace(self.version().contents, schema=schema), select)

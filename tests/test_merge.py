@@ -33,6 +33,24 @@ def test_upsert_matches_a_row_by_row_merge(spark, stored, batch):
     assert_same_rows(merged, arrow_table(wanted, score_table("xy")))
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("most_match", [False, True])
+def test_either_plan_merges_null_keys_repeats_and_empty_sides_alike(spark, most_match, null_safe):
+    def rows(found):
+        return frame(spark, [scores(id, market, x=x) for market, id, x in found], score_table("x"))
+
+    def merged(stored, batch):
+        return Merge(null_safe=null_safe).apply(rows(stored), rows(batch), most_match=most_match)
+
+    without_key = [("gb", None, 0.0), ("gb", None, 0.0), (None, "a", 0.0)]
+    stored = [("gb", "a", 0.0), ("gb", "a", 0.5), ("de", "a", 0.0), *without_key]
+    batch = [("gb", "a", None), ("gb", "", 1.0), ("gb", None, 1.0), (None, "a", 1.0), (None, None, 1.0)]
+    others = [("gb", "a", None), ("de", "a", 0.0), *([("gb", None, 1.0)] if null_safe else without_key)]
+    assert_same_rows(merged(stored, batch), rows(batch + others))
+    assert_same_rows(merged([], batch), rows(batch))
+    assert_same_rows(merged(stored, []), rows(stored))
+
+
 def test_a_batch_that_repeats_a_key_is_refused(spark):
     twice = frame(spark, [review("a"), review("a")], REVIEWS)
     with pytest.raises(ValueError, match="repeats"):

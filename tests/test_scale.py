@@ -196,6 +196,22 @@ def test_a_merge_of_many_keys_broadcasts_at_most_one_sieve(spark, tmp_path, writ
     assert elsewhere and elsewhere < set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize("market", [None, "gb"])
+@pytest.mark.parametrize("stored", [12_000, 40_000])
+def test_both_joins_of_a_large_merge_share_one_shuffle_of_the_batch(spark, tmp_path, written, stored, market):
+    table = Table(spark, tmp_path, market=market)
+    table.replace(scored(spark, range(stored), 0))
+    Merge().into(table, stage(table, scored(spark, range(stored - 11_000, stored + 1_000), 1)))
+    plan = final_plan(written[-1])
+    assert re.findall(r"SortMergeJoin.*(Left\w+)", plan) == ["LeftOuter", "LeftAnti"]
+    assert len(re.findall(r"ReusedExchange .*hashpartitioning", plan)) == 1
+
+
+def test_a_hot_stored_key_is_split_when_most_rows_match(spark, as_if_large):
+    stored, batch = keyed_rows(spark, "text", hot=True), keyed_rows(spark, "text", hot=False)
+    assert "skew=true" in final_plan(Merge().apply(stored, batch, most_match=True))
+
+
 def test_the_keys_that_are_done_are_not_broadcast(spark):
     left = pending(scored(spark, range(1_000), 0), scored(spark, range(999), 0))
     assert "Broadcast" not in final_plan(left) and values(left, "id") == ["999"]

@@ -3,6 +3,7 @@ from pyspark.sql.types import StructType
 
 from starsift.jobs.daily import daily_refresh, load_and_score
 from starsift.jobs.wide_table import ReviewTables, build_wide_table, refresh_wide_table
+from starsift.operators import merge
 from starsift.operators.wide import Country, countries_of
 from starsift.plans.scoring import lexicon_scorer
 from starsift.plans.wide_table_sql import DAILY_REFRESH
@@ -84,6 +85,22 @@ def test_a_countrys_own_tables_are_loaded_and_scored_without_a_market_column_and
         load_and_score(spark, **parameters | {"tables": parameters["tables"].of(GERMANY)})
 
 
+def test_topic_tables_are_not_counted_when_all_reviews_are_scored(spark, awkward, monkeypatch):
+    counted, row_count = [], Table.row_count
+
+    def note_and_count(table, schema):
+        counted.append(table.location)
+        return row_count(table, schema)
+
+    monkeypatch.setattr(Table, "row_count", note_and_count)
+    monkeypatch.setattr(merge, "_FEW_KEYS", 0)
+    data = Dataset(spark, awkward)
+    tables = ReviewTables(*map(data.working_copy, KEYED_TABLES))
+    landed = {"pages": data.location("review_pages"), "products": data.read("tracked_products"), "today": "2025-01-19"}
+    load_and_score(spark, tables=tables, **landed, sentiment_scorer=lexicon_scorer(data), topic_scorer=word_overlap)
+    assert counted == [tables.reviews]
+
+
 def test_a_refresh_touches_only_changed_folders_and_can_be_repeated(spark, tables, tmp_path, nothing_is_small):
     publication = {"tables": tables, "countries": [UK, GERMANY], "output": tmp_path / "wide"}
     built = build_wide_table(spark, **publication).rows()
