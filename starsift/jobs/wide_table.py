publish_named_tables: count keys once for all three stages

Symptom: The build, the refresh and the build after the redaction each read the score tables twice.
Evidence: Each of the three joins first counted every key to find the hot ones. On 0.07 GB these counts read 6,270,287 of 20,892,785 rows and shuffled 58 MB, although only the messages bring new keys.
Fix: find_hot_keys counts the stored keys together with those of the messages, and builds and refreshes accept its result as hot_keys. A key that only becomes hot through a message is still split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1095 -> 938 s, shuffle 5.47 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 4.93 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 290 -> 201 MB; at 6 GB of input CPU 4348 -> 3243 s, shuffle 33.07 -> 29.87 GB, spill 0.00 -> 0.00 GB, read 32.72 -> 29.48 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 348 -> 336 MB; with hot keys, at 1 GB of input CPU 1123 -> 937 s, shuffle 5.47 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 4.93 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 290 -> 201 MB.

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.jobs.outcome import Outcome, report, require
-from starsift.operators.joins import KeySieve, join_on_key
+from starsift.operators.joins import HotKeys, KeySieve, join_on_key
 from starsift.operators.keys import MESSAGE_ORDER, latest_messages
 from starsift.operators.merge import Merge
 from starsift.operators.wide import Country, check_countries, in_countries, is_per_country, wide_columns, with_market
-from starsift.schemas import COMPLAINT_SCORES, NEED_SCORES, REVIEWS, SENTIMENT, WIDE_REVIEW_COLUMNS
+from starsift.schemas import COMPLAINT_SCORES, KEY, NEED_SCORES, REVIEWS, SENTIMENT, WIDE_REVIEW_COLUMNS
 from starsift.sources.catalog import open_table
 from starsift.sources.contents import MONTH
 from starsift.sources.files import is_small
@@ -64,8 +64,27 @@ def read_countries(spark: SparkSession, location: str, schema: StructType, count
     return reduce(DataFrame.unionByName, map(own_rows, countries))
 
 
+def find_hot_keys(
+    spark: SparkSession, *, tables: ReviewTables, countries: Sequence[Country], messages: DataFrame
+) -> HotKeys:
+    """The ``hot_keys`` for all builds and refreshes before and after ``messages`` are merged into the reviews.
+
+    That merge adds at most one row per key, so each key of the messages is counted as one more review.
+    """
+    require(tables=tables, countries=countries, messages=messages)
+    check_countries(countries)
+    reviews, *score_tables = tables.read(spark, countries)
+    return HotKeys([reviews.select(*KEY).union(messages.select(*KEY).distinct()), *score_tables])
+
+
 def build_wide_table(
-    spark: SparkSession, *, tables: ReviewTables, countries: Sequence[Country], output: str, step: Step | None = None
+    spark: SparkSession,
+    *,
+    tables: ReviewTables,
+    countries: Sequence[Country],
+    output: str,
+    step: Step | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> Outcome:
     """Replace the table at ``output`` with all fully scored reviews of the ``countries``.
 
@@ -76,14 +95,20 @@ def build_wide_table(
     table = open_table(spark, output)
     sources = tables.read(spark, countries)
     folders = ["country"] if is_small(*sources) else ["country", MONTH]
-    rows = table.gathered(wide_columns(join_on_key(*sources), countries), folders)
+    rows = table.gathered(wide_columns(join_on_key(*sources, hot_keys=hot_keys), countries), folders)
     built = table.replace(rows, partition_by=folders, step=step)
     forget_batches(table)
     return report("build_wide_table", table, built)
 
 
 def refresh_wide_table(
-    spark: SparkSession, *, tables: ReviewTables, countries: Sequence[Country], messages: DataFrame, output: str
+    spark: SparkSession,
+    *,
+    tables: ReviewTables,
+    countries: Sequence[Country],
+    messages: DataFrame,
+    output: str,
+    hot_keys: HotKeys | None = None,
 ) -> Outcome:
     """Apply each review's last message to the published wide table without building it again.
 
@@ -101,6 +126,7 @@ def refresh_wide_table(
     score_tables = [sieve.candidates(scores) for scores in tables.read(spark, countries)[1:]]
 
     def with_scores(unpublished: DataFrame) -> DataFrame:
-        return wide_columns(join_on_key(with_market(unpublished, countries), *score_tables), countries)
+        joined = join_on_key(with_market(unpublished, countries), *score_tables, hot_keys=hot_keys)
+        return wide_columns(joined, countries)
 
     return report("refresh_wide_table", table, Merge(("id", "country"), complete=with_scores).into(table, staged))

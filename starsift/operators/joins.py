@@ -74,15 +74,26 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
-def join_on_key(*tables: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+class HotKeys:
+    """The keys that :func:`join_on_key` salts in these tables. Finding them takes a pass over all keys.
+
+    Several joins can share them while the tables keep their keys. They only decide how the work is dealt out, so
+    a join gives the same rows even if they are out of date.
+    """
+
+    def __init__(self, tables: Sequence[DataFrame], piece_rows: int = PIECE_ROWS):
+        self.shares = _hot_keys(tables, piece_rows)
+
+
+def join_on_key(*tables: DataFrame, piece_rows: int = PIECE_ROWS, hot_keys: HotKeys | None = None) -> DataFrame:
     """One row per combination of rows with the same review key, one from each table. Each is shuffled once.
 
     A key that would give more than ``piece_rows`` combinations is salted: its rows in each table are dealt out to
     shares, and every choice of one share from each table is joined as a piece of its own. Adaptive execution
     could not do this, as it splits only the first join of a chain and sees only the size of the input.
-    Repeated rows must come in a repeatable order, as they do from files.
+    Repeated rows must come in a repeatable order, as they do from files. Given ``hot_keys``, no key is counted.
     """
-    hot = _hot_keys(tables, piece_rows)
+    hot = (hot_keys or HotKeys(tables, piece_rows)).shares
     if hot is None:
         return reduce(lambda joined, rows: joined.join(rows, KEY), tables)
 

@@ -9,7 +9,7 @@ from starsift.jobs import daily
 from starsift.jobs.erase import erase_deleted
 from starsift.jobs.maintenance import redact_named_table
 from starsift.jobs.upsert import upsert_reviews
-from starsift.jobs.wide_table import ReviewTables, build_wide_table, refresh_wide_table
+from starsift.jobs.wide_table import ReviewTables, build_wide_table, find_hot_keys, refresh_wide_table
 from starsift.operators.joins import join_on_key
 from starsift.operators.wide import countries_of, wide_columns
 from starsift.plans.ingest import TODAY
@@ -74,13 +74,15 @@ def publish_named_tables(spark: SparkSession, folder: str) -> DataFrame:
             FROM {database}.wide GROUP BY country"""
         return materialize(spark.sql(summary), stage)
 
-    build_wide_table(spark, **publication)
+    # Only the messages bring new keys, so one count serves all three stages.
+    hot_keys = find_hot_keys(spark, tables=tables, countries=publication["countries"], messages=messages)
+    build_wide_table(spark, **publication, hot_keys=hot_keys)
     built = figures("built")
     upsert_reviews(spark, reviews=tables.reviews, messages=messages)
-    refresh_wide_table(spark, **publication, messages=messages)
+    refresh_wide_table(spark, **publication, messages=messages, hot_keys=hot_keys)
     refreshed = figures("refreshed")
     redact_named_table(spark, reviews=tables.reviews)
-    build_wide_table(spark, **publication)
+    build_wide_table(spark, **publication, hot_keys=hot_keys)
     return built.union(refreshed).union(figures("redacted"))
 
 

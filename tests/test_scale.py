@@ -12,7 +12,7 @@ from starsift.jobs.upsert import upsert_reviews
 from starsift.jobs.wide_table import ReviewTables, build_wide_table
 from starsift.operators import joins
 from starsift.operators.filters import pending
-from starsift.operators.joins import KeySieve, join_on_key, lookup
+from starsift.operators.joins import HotKeys, KeySieve, join_on_key, lookup
 from starsift.operators.merge import Merge
 from starsift.operators.sequences import Sequences
 from starsift.operators.sizes import spread
@@ -152,6 +152,30 @@ def test_salting_changes_no_row(spark, awkward, nothing_is_small):
     assert_same_rows(salted, run_sql(awkward, expected_sql("enrichment_join")))
 
 
+def test_hot_keys_that_are_out_of_date_change_no_row(spark, awkward):
+    tables = Dataset(spark, awkward).tables(*KEYED_TABLES)
+    salted = join_on_key(*tables, hot_keys=HotKeys(tables[::-1], piece_rows=3))
+    assert "_salt" in optimized_plan(salted)
+    assert_same_rows(salted, run_sql(awkward, expected_sql("enrichment_join")))
+
+
+def test_a_publication_counts_keys_once_and_foresees_one_that_a_message_makes_hot(spark, tmp_path, monkeypatch):
+    found, hot_keys = [], joins._hot_keys
+
+    def find_and_note(*arguments):
+        found.append(hot_keys(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(joins, "_hot_keys", find_and_note)
+    stored = [review("a"), review("a", None), review(None)]
+    scores = dict.fromkeys(KEYED_TABLES[1:], stored + [review("late"), review("never")] * 40)
+    feed = [message(1, 0, "late"), message(2, 0, "late", None), message(3, 0, None)]
+    folder = write_tables(tmp_path, fixed_tables() | scores | {"reviews": stored, "review_messages": feed})
+    figures = QUERIES["publish_named_tables"](spark, folder)
+    assert_same_rows(figures, run_sql(folder, expected_sql("publish_named_tables")))
+    assert len(found) == 1 and values(found[0], "_shares") == [[1, 2, 2, 2]]
+
+
 def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark, as_if_large):
     per_key = keyed_rows(spark, "score", hot=False).groupBy(*KEY).count()
     assert "skew=true" in final_plan(lookup(keyed_rows(spark, "text", hot=True), per_key, KEY))
