stream_obt: join large batches straight from the arrivals

Symptom: Every batch wrote its rows a second time, with their earlier partners, and shuffled them all even if a score was still missing.
Evidence: On 0.06 GB that copy read 5,633,369 rows and wrote 142 MB, and was then read twice. The joins shuffled 3,154,614 rows to give 453,570.
Fix: Arrivals get a folder per stream, so a large batch reads them in place. One count of the keys finds both the hot ones and those that the batch completes, and only these are joined. Small batches keep the copy, which spares them a second pass over a long history. Existing arrivals keep their layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1119 -> 805 s, shuffle 4.67 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 4.39 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 407 -> 310 MB; at 6 GB of input CPU 3884 -> 3000 s, shuffle 26.96 -> 21.44 GB, spill 2.31 -> 0.00 GB, read 36.14 -> 26.09 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 952 -> 537 MB; with hot keys, at 1 GB of input CPU 1236 -> 840 s, shuffle 4.71 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 4.36 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 407 -> 310 MB.

@@ -1,9 +1,9 @@
 """Joins that hold up when one key is hot, or when a small batch meets a very large table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,15 +74,28 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def with_key_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_key_hash", F.xxhash64(*KEY))
+
+
+def count_keys(rows: DataFrame, sources: Iterable[str | int], *totals: Column) -> DataFrame:
+    """Per ``_key_hash``: the ``counts`` of its rows by ``source``, their product ``combinations``, and ``totals``."""
+    counts = [F.count_if(F.col("source") == source) for source in sources]
+    combinations = " * ".join(f"double(counts[{index}])" for index in range(len(counts)))
+    counted = rows.groupBy("_key_hash").agg(F.array(*counts).alias("counts"), *totals)
+    return counted.withColumn("combinations", F.expr(combinations))
+
+
 class HotKeys:
-    """The keys that :func:`join_on_key` salts in these tables. Finding them takes a pass over all keys.
+    """The keys that :func:`join_on_key` salts in these tables.
 
-    Several joins can share them while the tables keep their keys. They only decide how the work is dealt out, so
-    a join gives the same rows even if they are out of date.
+    Finding them takes a pass over all keys, unless :func:`count_keys` has ``counted`` them already. Several joins
+    can share them while the tables keep their keys. They only decide how the work is dealt out, so a join gives
+    the same rows even if they are out of date.
     """
 
-    def __init__(self, tables: Sequence[DataFrame], piece_rows: int = PIECE_ROWS):
-        self.shares = _hot_keys(tables, piece_rows)
+    def __init__(self, tables: Sequence[DataFrame], piece_rows: int = PIECE_ROWS, counted: DataFrame | None = None):
+        self.shares = _hot_keys(tables, piece_rows, counted)
 
 
 def join_on_key(*tables: DataFrame, piece_rows: int = PIECE_ROWS, hot_keys: HotKeys | None = None) -> DataFrame:
@@ -111,23 +124,23 @@ def join_on_key(*tables: DataFrame, piece_rows: int = PIECE_ROWS, hot_keys: HotK
     return reduce(lambda joined, rows: joined.join(rows, [*KEY, "_salt"]), sides).drop("_salt")
 
 
-def _hot_keys(tables: Sequence[DataFrame], piece_rows: int) -> DataFrame | None:
+def _hot_keys(tables: Sequence[DataFrame], piece_rows: int, counted: DataFrame | None = None) -> DataFrame | None:
     """The ``_key_hash`` of each key to salt, with its number of ``_shares`` in each table; ``None`` without any.
 
     Every key is counted by its hash, which is less to shuffle. Keys that share one are at worst salted needlessly.
     """
-    hashed = F.xxhash64(*KEY).alias("_key_hash")
-    tagged = (keyed(rows).select(hashed, F.lit(index).alias("source")) for index, rows in enumerate(tables))
-    counts = F.array(*(F.count_if(F.col("source") == index) for index in range(len(tables)))).alias("counts")
-    counted = reduce(DataFrame.union, tagged).groupBy("_key_hash").agg(counts)
-    combinations = " * ".join(f"double(counts[{index}])" for index in range(len(tables)))
+    if counted is None:
+        hashed = (with_key_hash(keyed(rows)) for rows in tables)
+        tagged = (rows.select("_key_hash", F.lit(index).alias("source")) for index, rows in enumerate(hashed))
+        counted = count_keys(reduce(DataFrame.union, tagged), range(len(tables)))
     # Equal shares copy the fewest rows. Tables with less than a share stay whole, which leaves more to the others.
-    room, share_sizes = f"greatest({piece_rows}, {combinations} / {_MAX_PIECES})", []
+    room, share_sizes = f"greatest({piece_rows}, combinations / {_MAX_PIECES})", []
     for whole in range(len(tables)):
         share_sizes.append(f"pow({room}, 1 / {len(tables) - whole})")
         room += f" / sort_array(counts)[{whole}]"
     shares = f"transform(counts, held -> ceil(held / array_max(array({', '.join(share_sizes)})))) AS _shares"
-    hot = counted.where(f"{combinations} > {piece_rows}").selectExpr("_key_hash", shares)
+    hot = counted.where(f"combinations > {piece_rows}").selectExpr("_key_hash", shares)
+    found = Observation()
     # Once it is written, Spark knows the size of this table and broadcasts it only if it is small.
-    hot = materialize(hot, "hot-keys")
-    return None if hot.isEmpty() else hot
+    hot = materialize(hot.observe(found, F.count("*").alias("keys")), "hot-keys")
+    return hot if found.get["keys"] else None

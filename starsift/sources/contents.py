@@ -72,6 +72,12 @@ class Contents:
         return Contents(StructType(list(fields.values())), paths, new.partition_by or self.partition_by)
 
 
+def is_from(written: Contents) -> Column:
+    """Whether a row of a scan of a table's own folders comes from this write."""
+    (folder,) = written.paths[DATA]
+    return F.col("_metadata.file_path").contains(f"{folder}/")
+
+
 class DataFolder:
     """The folder below a table's location to which each write adds a subfolder.
 

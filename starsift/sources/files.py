@@ -80,6 +80,11 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def estimated_size(rows: DataFrame) -> int:
+    """Spark's estimate of the bytes of some stored rows. It goes by the sizes of their files and reads none."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def few_file_sizes(*inputs: DataFrame) -> list[int] | None:
     """The sizes of the files that the inputs read, or ``None`` if there are too many to ask one by one."""
     if sum(map(file_count, inputs)) > _FEW_FILES:

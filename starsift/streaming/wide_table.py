@@ -1,6 +1,6 @@
 """Adding each review to the wide table as soon as the last of its scores arrives."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.jobs.outcome import report, require
-from starsift.operators.joins import KeySieve, join_on_key
+from starsift.operators.joins import HotKeys, KeySieve, count_keys, join_on_key, with_key_hash
 from starsift.operators.wide import Country, check_countries, wide_columns
 from starsift.schemas import WIDE, WIDE_REVIEW_COLUMNS
 from starsift.session import materialize
 from starsift.sources.catalog import open_table
+from starsift.sources.contents import is_from
+from starsift.sources.files import estimated_size
 from starsift.sources.table import Step
 from starsift.streaming.run import Run
 
+_BUCKET = ("market", "bucket")
+
+# Copying a row costs several times as much as counting its key. Once the arrivals are this many times the size of
+# a batch, it is cheaper to copy out the rows of the batch's keys than to count all others and read them again.
+_SMALL_BATCH_RATIO = 5
+
 
 def join_arrivals(
     reviews: DataFrame,
@@ -33,9 +41,9 @@ def join_arrivals(
     A partner may come any time later, so a stream-to-stream join would hold every review's text in its
     state for good, and could not split a hot key. Instead the rows seen so far lie in a Parquet side table,
     ``arrivals``. Each batch looks up the earlier rows of its own keys there, joins them as the batch build
-    does, and keeps the combinations that have a new row. The side table has a folder per market and per hash
-    bucket of the id, and a batch reads only those that it has rows for. More ``buckets`` help batches with fewer
-    keys per market than that; their number must stay the same for the life of the table.
+    does, and keeps the combinations that have a new row. The side table has a folder per market, hash bucket
+    of the id and stream, and a batch reads only the buckets that it has rows for. More ``buckets`` help batches
+    with fewer keys per market than that; their number must stay the same for the life of the table.
     """
     require(countries=countries, output=output, run=run)
     check_countries(countries)
@@ -51,21 +59,17 @@ def join_arrivals(
 
     def complete(batch: DataFrame, step: Step) -> None:
         # Arrivals are published last. Until then, a repeated batch sees the same earlier rows as before.
-        if arrivals.version().has_done(step):
+        if (current := arrivals.version()).has_done(step):
             return
-        folders, folder = ["market", "bucket"], F.concat_ws("/", "market", "bucket")
-        filed = batch.withColumn("bucket", F.pmod(F.hash("id"), F.lit(buckets))).hint("rebalance", *folders)
+        folders, folder = current.contents.partition_by or [*_BUCKET, "source"], F.concat_ws("/", *_BUCKET)
+        filed = batch.withColumn("bucket", F.pmod(F.hash("id"), F.lit(buckets))).hint("rebalance", *_BUCKET)
         written, counts = arrivals.write(filed, folders, rows_written=F.count("*"), folders=F.collect_set(folder))
-        new = arrivals.scan(written)
-        nearby = arrivals.read_or_empty(written.schema).where(folder.isin(counts.pop("folders") or []))
-        earlier = KeySieve(new, counts["rows_written"]).candidates(nearby)
-        rows = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        rows = materialize(rows, "partners", partition_by=["source"])
-        sides = (
-            rows.where(F.col("source") == name).select(*stream.columns, F.col("is_new").alias(f"new_{name}"))
-            for name, stream in streams.items()
-        )
-        completed = join_on_key(*sides).where(" OR ".join(f"new_{name}" for name in streams))
+        new, seen = arrivals.scan(written), arrivals.scan(current.contents.plus(written))
+        rows = seen.withColumn("is_new", is_from(written)).where(folder.isin(counts.pop("folders") or []))
+        if estimated_size(seen) > _SMALL_BATCH_RATIO * estimated_size(new):
+            partners = KeySieve(new, counts["rows_written"]).candidates(rows)
+            rows = materialize(partners, "partners", partition_by=["source"])
+        completed = _new_combinations(rows, counts["rows_written"], streams)
         report("join_arrivals", table, table.append(wide_columns(completed, countries), step=step))
         arrivals.extend(written, counts, step)
 
@@ -73,3 +77,20 @@ def join_arrivals(
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
     can_match = F.col("id").isNotNull() & F.col("market").isin([country.market for country in countries])
     return run.each_batch(together.where(can_match), complete)
+
+
+def _new_combinations(rows: DataFrame, new_rows: int, streams: Mapping[str, DataFrame]) -> DataFrame:
+    """The combinations of one row from each ``source`` that have a row that ``is_new``.
+
+    One count of the keys tells which of them give any, so that no other row is shuffled, and which are hot.
+    """
+    hashed = with_key_hash(rows)
+    counted = count_keys(hashed, streams, F.bool_or("is_new").alias("is_new"))
+    due = materialize(counted.where("is_new AND combinations > 0"), "due-keys")
+    needed = KeySieve(due, new_rows, ["_key_hash"]).candidates(hashed)
+    sides = [
+        needed.where(F.col("source") == name).select(*stream.columns, F.col("is_new").alias(f"new_{name}"))
+        for name, stream in streams.items()
+    ]
+    joined = join_on_key(*sides, hot_keys=HotKeys(sides, counted=due))
+    return joined.where(" OR ".join(f"new_{name}" for name in streams))

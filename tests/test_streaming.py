@@ -1,13 +1,14 @@
 """Each flow is stopped in the middle of a batch, resumed, fed more files and restarted without any."""
 
 from contextlib import suppress
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift.jobs.enrich import enrich_sentiment
-from starsift.operators.wide import countries_of
+from starsift.operators.wide import Country, countries_of
 from starsift.plans import streams_sql
 from starsift.plans.scoring import lexicon_scorer
 from starsift.schemas import KEY, MESSAGES, PAGES, REVIEWS, SENTIMENT_MEASURES, TABLES
@@ -15,12 +16,24 @@ from starsift.scoring.service import ServiceScorer
 from starsift.sources.dataset import KEYED_TABLES, Dataset
 from starsift.sources.staging import ERROR
 from starsift.sources.table import Table
+from starsift.streaming import wide_table
 from starsift.streaming.feeds import read_feed, replay
 from starsift.streaming.ratings import hourly_ratings, low_star_bursts
 from starsift.streaming.reviews import enrich_pages, redact_and_tag, upsert_messages
 from starsift.streaming.run import Run
 from starsift.streaming.wide_table import join_arrivals
-from tests.support import assert_same_rows, land, message, page, record, run_sql, stop_before_publishing, values
+from tests.support import (
+    assert_same_rows,
+    frame,
+    land,
+    message,
+    page,
+    record,
+    review,
+    run_sql,
+    stop_before_publishing,
+    values,
+)
 
 
 @pytest.fixture
@@ -125,6 +138,47 @@ def test_wide_rows_are_appended_exactly_once(spark, awkward, rough_ride, run, tm
     assert_same_rows(Table(spark, options["output"]).read(), run_sql(awkward, streams_sql.STREAM_OBT))
 
 
+@pytest.fixture
+def deliver(spark, tmp_path, run):
+    """Stream one batch with these ids of reviews and of the three score tables. Returns the wide table's ids."""
+
+    def work_off(*ids):
+        folders = {name: tmp_path / name for name in KEYED_TABLES}
+        for name, own in zip(KEYED_TABLES, ids, strict=True):
+            land(folders[name], map(review, own), TABLES[name])
+        feeds = (read_feed(spark, folder, TABLES[name]) for name, folder in folders.items())
+        join_arrivals(*feeds, countries=[Country("gb", "uk")], output=tmp_path / "wide", run=run).awaitTermination()
+        return values(Table(spark, tmp_path / "wide").read(), "id")
+
+    return work_off
+
+
+def test_a_large_batch_joins_only_the_keys_that_it_completes_straight_from_the_arrivals(deliver):
+    assert deliver(["a", "b", "c", None], ["a", "b", "b", None], ["a", "b", None], ["a", None]) == ["a"]
+    with mock.patch.object(wide_table, "join_on_key", wraps=wide_table.join_on_key) as join:
+        assert deliver("d", "c", "", "b") == ["a", "b", "b"]
+    sides = join.call_args.args
+    assert [values(side, "id") for side in sides] == [["b"], ["b", "b"], ["b"], ["b"]]
+    assert not any("/partners-" in file for side in sides for file in side.inputFiles())
+
+
+@pytest.mark.parametrize("ratio", [0, 1_000], ids=["small", "large"])
+def test_late_repeats_null_ids_and_hot_keys_are_joined_alike_in_batches_of_any_size(deliver, monkeypatch, ratio):
+    monkeypatch.setattr(wide_table, "_SMALL_BATCH_RATIO", ratio)
+    assert deliver([None], [None], [None], [None]) == []
+    assert deliver("a", *["a" + "h" * 40] * 3) == ["a"]
+    with mock.patch.object(wide_table, "join_on_key", wraps=wide_table.join_on_key) as join:
+        assert deliver("ah", "a", "", "") == ["a"] * 4 + ["h"] * 40**3
+    assert values(join.call_args.kwargs["hot_keys"].shares, "_shares") == [[1, 2, 2, 2]]
+
+
+def test_arrivals_without_a_folder_per_stream_are_still_found(spark, deliver, tmp_path):
+    stored = frame(spark, [review("a"), review("b")], REVIEWS)
+    filed = stored.selectExpr("*", "'reviews' AS source", "pmod(hash(id), 2) AS bucket")
+    Table(spark, tmp_path / "wide").side_table("arrivals").append(filed, partition_by=["market", "bucket"])
+    assert deliver("c", "ac", "abc", "abc") == ["a", "c"]
+
+
 @pytest.mark.parametrize(
     ("flow", "stops", "expected"),
     [
